@@ -1,0 +1,58 @@
+"""Where streaming jobs put their results."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from tallyweir.sinks.table import Load, Table
+from tallyweir.streaming.runner import StreamSettings, for_each_batch, start
+
+
+@dataclass(frozen=True)
+class ResultLog:
+    """A folder that one query appends to, exactly once, through Spark's file sink."""
+
+    spark: SparkSession
+    path: str
+    schema: str
+    partition_by: tuple[str, ...] = ()
+
+    def write(self, rows: DataFrame, settings: StreamSettings) -> StreamingQuery:
+        rows = rows.select(StructType.fromDDL(self.schema).names)
+        writer = rows.writeStream.format("parquet").option("path", self.path)
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        return start(self.spark, writer, settings)
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
+    def follow(self) -> DataFrame:
+        """The committed rows as a stream, for the next stage of a job."""
+        return self.spark.readStream.schema(self.schema).parquet(self.path)
+
+
+def run_with_memory(
+    closed_windows: DataFrame,
+    settings: StreamSettings,
+    results: Table,
+    memory: Table,
+    step: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]],
+) -> StreamingQuery:
+    """Run ``step(batch, remembered) -> (new results, what to remember)`` on each batch.
+
+    Unlike a keyed state function, which sees all rows of a key in one task, the step is an
+    ordinary batch query that can aggregate and split a busy key. The memory is committed after
+    the results, so a batch that is replayed in between starts from the same memory.
+    """
+
+    def handle(batch: DataFrame, load: Load) -> None:
+        new_results, to_remember = step(batch, memory.read())
+        results.append(new_results, load)
+        memory.replace(to_remember, load=load)
+        memory.drop_superseded()
+
+    return for_each_batch(closed_windows, settings, handle)

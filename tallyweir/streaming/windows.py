@@ -1,0 +1,91 @@
+"""Windows over a stream that close even when no further row comes.
+
+Spark closes a window when its watermark passes it, and only rows move the watermark. So a second
+stream of clock ticks is merged in: the wall clock for processing-time windows, and one tick at
+the end of time when a query is drained.
+"""
+
+from collections.abc import Sequence
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tallyweir.functions.time import interval
+from tallyweir.streaming.runner import Mode, StreamSettings
+
+_END_OF_TIME = "TIMESTAMP '9999-01-01 00:00:00Z'"
+
+
+def on_clock(
+    rows: DataFrame, time: Column | str, settings: StreamSettings, heartbeat: bool = False
+) -> DataFrame:
+    """Add the watermarked column ``clock_ts`` and merge in the ticks, which have no ``is_row``.
+
+    Ask for a ``heartbeat`` only if ``time`` is the moment of processing. Any other time may lag
+    behind the wall clock, and would be made late by it.
+    """
+    source = rows.sparkSession.readStream.format("rate-micro-batch")
+    ticks = source.options(rowsPerBatch=1, numPartitions=1).load()
+    if settings.mode is Mode.DRAIN:
+        ticks = ticks.selectExpr(f"{_END_OF_TIME} AS clock_ts")
+    else:
+        # The source stays in the plan either way, because the checkpoint lists it.
+        ticks = ticks.where(F.lit(heartbeat)).selectExpr("current_timestamp() AS clock_ts")
+    time = F.col(time) if isinstance(time, str) else time
+    return (
+        rows.withColumns({"clock_ts": time, "is_row": F.lit(True)})
+        .unionByName(ticks, allowMissingColumns=True)
+        .withWatermark("clock_ts", interval(settings.delay))
+    )
+
+
+def windowed(
+    clocked: DataFrame,
+    length: timedelta,
+    keys: Sequence[Column | str],
+    aggregates: Sequence[Column] = (),
+    slide: timedelta | None = None,
+) -> DataFrame:
+    """Aggregate per epoch-aligned window and key; adds ``window_start`` and ``row_count``.
+
+    Each window comes out once, when it closes, and all its keys come in the same batch. Batches
+    therefore follow each other in time, whatever the order of the rows within the delay.
+    """
+    window = F.window("clock_ts", interval(length), interval(slide or length))
+    # Ticks are removed by a test on an aggregate. One on a key would be pushed below the
+    # watermark and take them out before they could move it.
+    return (
+        clocked.groupBy(window, *keys)
+        .agg(F.count("is_row").alias("row_count"), *aggregates)
+        .where("row_count > 0")
+        .withColumn("window_start", F.col("window.start"))
+    )
+
+
+def only_where(condition: str, *columns: str) -> list[Column]:
+    """Grouping keys that are null unless ``condition`` holds.
+
+    They let the rows that meet it pass through an aggregation one by one, so that a single query
+    and a single pass over the input produce both the totals and a side output.
+    """
+    return [F.expr(f"if({condition}, {name}, NULL) AS {name}") for name in columns]
+
+
+def await_silence(query: StreamingQuery, length: timedelta, poll_s: float = 0.1) -> None:
+    """Wait until a live wall-clock query has read all its input and published those windows."""
+    due = None
+    while not query.awaitTermination(poll_s):
+        batches = query.recentProgress
+        for batch in batches:
+            # Every batch reads one tick; anything more is input.
+            if batch.numInputRows > 1:
+                stamp = _instant(batch.eventTime["max"])
+                due = stamp - stamp % length.total_seconds() + length.total_seconds()
+        if batches and (due is None or _instant(batches[-1].eventTime["watermark"]) >= due):
+            return
+
+
+def _instant(text: str) -> float:
+    return datetime.fromisoformat(text.replace("Z", "+00:00")).timestamp()
