@@ -1,0 +1,190 @@
+"""Command line: ``python -m tallyweir <command>``, also under ``spark-submit``."""
+
+import argparse
+import logging
+import os
+from collections.abc import Mapping, Sequence
+from datetime import datetime, timedelta, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from tallyweir.jobs.compaction import compact_objects
+from tallyweir.jobs.dashboard import dashboard_from_samples
+from tallyweir.jobs.routing import RoutingJob
+from tallyweir.operators.dashboard import ALL_DATA, TimeGrid
+from tallyweir.operators.sink_objects import committed_objects, newest_per_route
+from tallyweir.plans import catalog
+from tallyweir.session import build_session
+from tallyweir.sinks.http import Endpoint
+from tallyweir.sources.kafka import TopicSettings, read_topic
+from tallyweir.sources.objects import read_objects
+from tallyweir.sources.records import records_from_text, records_from_values
+from tallyweir.sources.tables import INPUT_RECORDS, METRIC_SAMPLES, TOPIC_MESSAGES
+from tallyweir.streaming.routing import route_stream
+from tallyweir.streaming.runner import Mode, StreamSettings, late_rows
+from tallyweir.streaming.totals import TotalsJob
+
+log = logging.getLogger(__name__)
+
+_WATCH_INTERVAL_S = 60
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    if arguments.command == "list":
+        for name, plan in catalog().items():
+            print(f"{name:28} {plan.__doc__.splitlines()[0]}")
+        return
+    if arguments.command == "totals":
+        required = ["OUTPUT_DIR", "CHECKPOINT_DIR"]
+        required += [] if os.environ.get("SOURCE_DIR") else ["KAFKA_BOOTSTRAP", "TOPIC"]
+        if missing := [name for name in required if not os.environ.get(name)]:
+            parser.error(f"set the environment variables {', '.join(missing)}")
+    arguments.run(build_session(f"tallyweir {arguments.command}"), arguments)
+
+
+def start_totals(
+    spark: SparkSession, environment: Mapping[str, str], mode: Mode
+) -> list[StreamingQuery]:
+    """Start the totals job as the environment configures it; the README lists the variables."""
+    if source_dir := environment.get("SOURCE_DIR"):
+        messages, clock = TOPIC_MESSAGES.read_stream(spark, source_dir), "arrival"
+    else:
+        messages, clock = read_topic(spark, TopicSettings.from_environment(environment)), "wall"
+    clock = environment.get("CLOCK", clock)
+    if clock not in ("arrival", "wall"):
+        raise ValueError("CLOCK must be 'arrival' or 'wall'")
+
+    deployment = environment.get("DEPLOYMENT", "1")
+    settings = StreamSettings(
+        f"{environment['CHECKPOINT_DIR']}/{deployment}",
+        mode,
+        _seconds(environment.get("DELAY_SECONDS", StreamSettings.delay.seconds)),
+    )
+    job = TotalsJob(spark, f"{environment['OUTPUT_DIR']}/{deployment}")
+    queries = [job.aggregate(messages, settings, wall_clock=clock == "wall"), job.publish(settings)]
+    if url := environment.get("SINK_ENDPOINT"):
+        queries.append(job.deliver(Endpoint(url), settings))
+    return queries
+
+
+def _totals(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    _watch(spark, start_totals(spark, os.environ, Mode(arguments.mode)))
+
+
+def _route(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    if arguments.values:
+        records = records_from_values(spark, arguments.values, job_id="values")
+    elif arguments.text:
+        records = records_from_text(spark, arguments.text, job_id="text")
+    else:
+        records = INPUT_RECORDS.read(spark, arguments.input)
+    job = RoutingJob(spark, arguments.output)
+    run_id = job.run(records)
+    _show(job.runs().where(f"run_id = '{run_id}'"), vertical=True)
+
+
+def _route_stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    records = INPUT_RECORDS.read_stream(spark, arguments.input)
+    settings = StreamSettings(arguments.checkpoint, Mode(arguments.mode))
+    _watch(spark, [route_stream(records, arguments.output, settings)])
+
+
+def _dashboard(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    grid = TimeGrid(arguments.step, arguments.lookback, arguments.start, arguments.end)
+    samples = METRIC_SAMPLES.read(spark, arguments.input)
+    panels = dashboard_from_samples(samples, arguments.output, grid)
+    _show(panels.gauge.orderBy("range_end", ascending=False))
+
+
+def _latest(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    _show(newest_per_route(committed_objects(read_objects(spark, arguments.input))), vertical=True)
+
+
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    _show(compact_objects(read_objects(spark, arguments.input), arguments.output))
+
+
+def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    result = catalog()[arguments.name](spark, arguments.data)
+    if arguments.output:
+        result.write.parquet(arguments.output)
+    else:
+        _show(result)
+
+
+def _watch(spark: SparkSession, queries: Sequence[StreamingQuery]) -> None:
+    """Block while all queries run, raising the error of one that fails."""
+    while all(query.isActive for query in queries):
+        spark.streams.awaitAnyTermination(_WATCH_INTERVAL_S)
+        if dropped := sum(map(late_rows, queries)):
+            log.error("%d rows came too late for their window; raise DELAY_SECONDS", dropped)
+    for query in queries:
+        query.stop()
+    for query in queries:
+        query.awaitTermination()
+
+
+def _show(rows: DataFrame, vertical: bool = False) -> None:
+    rows.show(truncate=False, vertical=vertical)
+
+
+def _seconds(text: str | int) -> timedelta:
+    return timedelta(seconds=float(text))
+
+
+def _instant(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tallyweir")
+    commands = parser.add_subparsers(dest="command", required=True)
+    modes = {"choices": [mode.value for mode in Mode], "default": Mode.LIVE.value}
+
+    def command(name: str, run, purpose: str) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=purpose, description=purpose)
+        subparser.set_defaults(run=run)
+        return subparser
+
+    totals = command("totals", _totals, "publish window totals, configured by the environment")
+    totals.add_argument("--mode", **modes)
+
+    route = command("route", _route, "route records to the data and errors folders, once")
+    source = route.add_mutually_exclusive_group(required=True)
+    source.add_argument("--input", help="Parquet records")
+    source.add_argument("--text", help="text files with one record per line")
+    source.add_argument("--values", nargs="+", help="the records themselves")
+    route.add_argument("--output", required=True)
+
+    stream = command("route-stream", _route_stream, "route records as their files appear")
+    stream.add_argument("--input", required=True, help="folder of Parquet records")
+    stream.add_argument("--output", required=True)
+    stream.add_argument("--checkpoint", required=True)
+    stream.add_argument("--mode", **modes)
+
+    dashboard = command("dashboard", _dashboard, "store the panels of the error dashboard")
+    dashboard.add_argument("--input", required=True, help="Parquet metric samples")
+    dashboard.add_argument("--output", required=True, help="a new folder")
+    dashboard.add_argument("--start", type=_instant, help="ISO time, UTC unless it says otherwise")
+    dashboard.add_argument("--end", type=_instant, help="by default the newest sample")
+    dashboard.add_argument("--step", type=_seconds, default=ALL_DATA.step, help="seconds")
+    dashboard.add_argument("--lookback", type=_seconds, default=ALL_DATA.lookback, help="seconds")
+
+    latest = command("latest", _latest, "show the newest file of each route")
+    latest.add_argument("--input", required=True, help="the folder that holds both routes")
+
+    compact = command("compact", _compact, "rewrite small line files as few large ones")
+    compact.add_argument("--input", required=True, help="the folder that holds both routes")
+    compact.add_argument("--output", required=True, help="a new folder")
+
+    query = command("query", _query, "run a named query over a folder of input tables")
+    query.add_argument("name", choices=catalog(), metavar="name")
+    query.add_argument("--data", required=True)
+    query.add_argument("--output", help="a new folder; without it the first rows are shown")
+
+    command("list", None, "list the named queries")
+    return parser
