@@ -8,20 +8,22 @@ from pyspark.sql import functions as F
 
 from tallyweir.operators.runs import FAILED, FINISHED
 
-# What is known about a run before it ends. The numbers are scaled to lie around 0 to 1.
+# What is known about a run before it ends.
 _PREDICTORS = {
     "release": "jar_version",
     "origin": "submitted_by",
     "is_rerun": "rerun_of IS NOT NULL",
     "log_tasks": "ln(greatest(parallelism, 1))",
-    "log_records": "log1p(success_count + error_count) / 4",
+    "log_records": "log1p(success_count + error_count)",
     "bad_share": "error_count / greatest(success_count + error_count, 1)",
     "has_bad_record": "error_count > 0",
 }
 # Predictors are hashed into this many features, so a new release needs no new vocabulary.
 _FEATURES = 2**12
 # The weight of the ridge penalty, in runs: it matters for a short history and fades in a long one.
-_PRIOR_RUNS = 1.0
+_PRIOR_RUNS = 10.0
+_TOLERANCE = 1e-5
+# Scores are rounded so that the order in which tasks add up gradients leaves no trace.
 _SCORE_DIGITS = 6
 
 
@@ -43,10 +45,8 @@ def train_failure_model(training_runs: DataFrame, path: str) -> None:
     examples = _hashed(examples.unionByName(blanks, allowMissingColumns=True))
     examples = examples.select("features", "label").persist()
     try:
-        regression = LogisticRegression(
-            regParam=_PRIOR_RUNS / examples.count(), standardization=False, tol=1e-9
-        )
-        regression.fit(examples).write().save(path)
+        penalty = _PRIOR_RUNS / examples.count()
+        LogisticRegression(regParam=penalty, tol=_TOLERANCE).fit(examples).write().save(path)
     finally:
         examples.unpersist()
 

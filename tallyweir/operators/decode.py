@@ -21,20 +21,21 @@ REJECT_REASONS = (MALFORMED, UNKNOWN_FIELD, BAD_TYPE, NULL_KEY)
 
 MESSAGE_ID = ("partition_no", "offset_no")
 
-# The shape that producers normally send: both fields in order, a name without escapes and an
-# integer that cannot overflow. Such text is valid as it stands, so it is sliced, not parsed.
-_PLAIN_PATTERN = (
-    r'\A\{"user": ?"[^"\\\x00-\x1f]*+", ?"counter": ?'
-    r'(?:-?(?:0|[1-9][0-9]{0,8})|"-?[0-9]{1,9}")\}\z'
-)
-_PLAIN_OUTCOME = f"""
+# The shape that producers normally send: both fields, a name without escapes and an integer that
+# cannot overflow. Such text is valid as it stands, so it is sliced instead of parsed.
+_PLAIN_USER = r'"user": ?"[^"\\\x00-\x1f]*+"'
+_PLAIN_COUNTER = r'"counter": ?(?:-?(?:0|[1-9][0-9]{0,8})|"-?[0-9]{1,9}")'
+_PLAIN = rf"\A\{{(?:{_PLAIN_USER}, ?{_PLAIN_COUNTER}|{_PLAIN_COUNTER}, ?{_PLAIN_USER})\}}\z"
+_SLICED_OUTCOME = f"""
     struct(
         '{OK}' AS reason,
-        substring_index(substring_index(_text, '"', 4), '"', -1) AS user_name,
-        cast(btrim(substring_index(_text, ':', -1), ' "}}') AS int) AS counter
+        substring_index(substring_index(substring_index(_text, '"user":', -1), '"', 2), '"', -1)
+            AS user_name,
+        int(btrim(substring_index(substring_index(_text, '"counter":', -1), ',', 1), ' "}}'))
+            AS counter
     )"""
 
-# The general rules, in three steps, over a map ``_fields`` from field names to JSON values.
+# The general rules, step by step, over the map ``_fields`` from field names to JSON values.
 _USER = "try_element_at(_fields, 'user')"
 _COUNTER = "try_element_at(_fields, 'counter')"
 _FIELD_TYPES = (
@@ -58,10 +59,15 @@ _REASON = f"""
         WHEN _user_type = 'null' THEN '{NULL_KEY}'
         ELSE '{OK}'
     END AS _reason"""
-_JUDGED_OUTCOME = f"""
+# A numeric user is read again as text, because a variant rounds integers of over 38 digits.
+_PARSED_OUTCOME = f"""
     struct(
         _reason AS reason,
-        if(_reason = '{OK}', try_cast({_USER} AS string), NULL) AS user_name,
+        CASE
+            WHEN _reason <> '{OK}' THEN NULL
+            WHEN _user_type = 'number' THEN from_json(_text, 'user string').user
+            ELSE string({_USER})
+        END AS user_name,
         if(_reason = '{OK}', _counter, NULL) AS counter
     )"""
 
@@ -79,10 +85,18 @@ def decode_messages(messages: DataFrame, payload: str = "payload") -> DataFrame:
     A missing, null or blank counter is 0 and a fraction is cut toward zero.
     """
     rows = messages.withColumn("_text", utf8_text(payload))
-    rows = rows.withColumn("_plain", F.col("_text").rlike(_PLAIN_PATTERN))
-    rows = with_first_value(rows, "_document", F.expr("if(_plain, NULL, _text)"))
-    rows = _judge(rows.withColumn("_fields", fields_of("_document")))
-    return _with_outcome(rows, messages.columns, f"if(_plain, {_PLAIN_OUTCOME}, {_JUDGED_OUTCOME})")
+    rows = rows.selectExpr("*", f"_text RLIKE r'{_PLAIN}' AS _plain")
+    judged = (
+        with_first_value(rows, "_document", F.expr("if(_plain, NULL, _text)"))
+        .withColumn("_fields", fields_of("_document"))
+        .selectExpr("*", *_FIELD_TYPES)
+        .selectExpr("*", _USABLE_COUNTER)
+        .selectExpr("*", _REASON)
+    )
+    # A filter on a plain projection is pushed below it with its own copy of the expression, which
+    # would parse each message many times. A filter on a generator's output stays above it.
+    outcome = F.expr(f"inline(array(if(_plain, {_SLICED_OUTCOME}, {_PARSED_OUTCOME})))")
+    return judged.select(*messages.columns, outcome)
 
 
 def accepted_events(messages: DataFrame, payload: str = "payload") -> DataFrame:
@@ -118,27 +132,9 @@ def recover_misnamed(rejects: DataFrame) -> DataFrame:
     rows = with_first_value(rows, "_document", F.col("_text")).withColumns(
         {"_sent": fields_of("_document"), "_names": F.json_object_keys("_text")}
     )
-    entries = []
+    fields = []
     for field in EVENT_FIELDS:
-        spellings = F.expr(rf"filter(_names, name -> name RLIKE r'(?i)\A{field}\z')")
-        entries += [F.lit(field), F.try_element_at("_sent", F.try_element_at(spellings, F.lit(-1)))]
-    rows = _judge(rows.withColumn("_fields", F.create_map(*entries)))
-    repaired = _with_outcome(rows, misnamed.columns, _JUDGED_OUTCOME)
-    return repaired.where(F.col("reason") == OK).drop("reason")
-
-
-def _judge(rows: DataFrame) -> DataFrame:
-    return (
-        rows.selectExpr("*", *_FIELD_TYPES)
-        .selectExpr("*", _USABLE_COUNTER)
-        .selectExpr("*", _REASON)
-    )
-
-
-def _with_outcome(rows: DataFrame, kept: list[str], outcome: str) -> DataFrame:
-    """Expand the outcome struct through a generator.
-
-    A filter on a plain projection is pushed below it together with a copy of the expression,
-    which would parse each message many times. Filters on a generator's output stay above it.
-    """
-    return rows.select(*kept, F.expr(f"inline(array({outcome}))"))
+        spellings = rf"filter(_names, name -> name RLIKE r'(?i)\A{field}\z')"
+        fields.append(f"try_element_at(_sent, try_element_at({spellings}, -1)) AS {field}")
+    repaired = rows.selectExpr(*misnamed.columns, f"to_json(struct({', '.join(fields)})) AS _repaired")
+    return accepted_events(repaired, payload="_repaired").drop("_repaired")

@@ -1,2 +1,2 @@
--- uses: envelope_unnest
-SELECT *, message AS text FROM envelope_unnest
+-- uses: envelope_records
+SELECT *, message AS text FROM envelope_records

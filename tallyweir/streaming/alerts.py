@@ -20,11 +20,13 @@ from tallyweir.streaming.windows import on_clock, only_where, windowed
 class ErrorAlerts:
     """One alert for every sample at which an error counter rose.
 
-    The window puts samples in order and removes repeats. Each series' last sample is remembered
-    without expiry, because a series may go on after any pause.
+    The window puts samples in order and removes repeats. Each series' last sample is remembered,
+    by default for ever. With ``forget_after``, a series that was silent for that long counts as
+    new if it goes on, and the memory stays as small as the number of recent series.
     """
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, forget_after: timedelta | None = None):
+        self.forget_after = forget_after
         self.results = Table(
             spark,
             f"{output}/alerts",
@@ -40,8 +42,7 @@ class ErrorAlerts:
         ).select(samples.columns)
         return run_with_memory(in_order, settings, self.results, self._last_samples, self._step)
 
-    @staticmethod
-    def _step(new: DataFrame, last: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _step(self, new: DataFrame, last: DataFrame) -> tuple[DataFrame, DataFrame]:
         readings = new.withColumn("is_new", F.lit(True)).unionByName(last, allowMissingColumns=True)
         alerts = (
             with_rises(readings)
@@ -58,6 +59,9 @@ class ErrorAlerts:
             F.max("sample_ts").alias("sample_ts"),
             F.max_by("sample_value", "sample_ts").alias("sample_value"),
         )
+        if self.forget_after:
+            oldest_kept = new.agg(shift(F.max("sample_ts"), -self.forget_after)).scalar()
+            newest = newest.where(F.col("sample_ts") >= oldest_kept)
         return alerts, newest
 
 

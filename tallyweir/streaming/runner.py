@@ -22,6 +22,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Keeping count of the state's rows would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # A busy key's events are merged into sessions before the shuffle, not after it.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
