@@ -21,9 +21,9 @@ from tallyweir.sources.kafka import TopicSettings, read_topic
 from tallyweir.sources.objects import read_objects
 from tallyweir.sources.records import records_from_text, records_from_values
 from tallyweir.sources.tables import INPUT_RECORDS, METRIC_SAMPLES, TOPIC_MESSAGES
+from tallyweir.streaming.deployments import Deployment
 from tallyweir.streaming.routing import route_stream
 from tallyweir.streaming.runner import Mode, StreamSettings, late_rows
-from tallyweir.streaming.totals import TotalsJob
 
 log = logging.getLogger(__name__)
 
@@ -57,17 +57,16 @@ def start_totals(
     if clock not in ("arrival", "wall"):
         raise ValueError("CLOCK must be 'arrival' or 'wall'")
 
-    deployment = environment.get("DEPLOYMENT", "1")
-    settings = StreamSettings(
-        f"{environment['CHECKPOINT_DIR']}/{deployment}",
-        mode,
-        _seconds(environment.get("DELAY_SECONDS", StreamSettings.delay.seconds)),
+    not_before, url = environment.get("NOT_BEFORE"), environment.get("SINK_ENDPOINT")
+    deployment = Deployment(
+        environment["OUTPUT_DIR"],
+        int(environment.get("DEPLOYMENT", 1)),
+        not_before=_instant(not_before) if not_before else None,
+        wall_clock=clock == "wall",
+        endpoint=Endpoint(url) if url else None,
     )
-    job = TotalsJob(spark, f"{environment['OUTPUT_DIR']}/{deployment}")
-    queries = [job.aggregate(messages, settings, wall_clock=clock == "wall"), job.publish(settings)]
-    if url := environment.get("SINK_ENDPOINT"):
-        queries.append(job.deliver(Endpoint(url), settings))
-    return queries
+    delay = _seconds(environment.get("DELAY_SECONDS", StreamSettings.delay.seconds))
+    return deployment.start(messages, StreamSettings(environment["CHECKPOINT_DIR"], mode, delay))
 
 
 def _totals(spark: SparkSession, arguments: argparse.Namespace) -> None:

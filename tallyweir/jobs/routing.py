@@ -1,4 +1,4 @@
-"""The routing job: validate records, write them to the data or errors folder, and account for it."""
+"""The routing job: validate records, write each to the data or errors folder, and count them."""
 
 import time
 import uuid
@@ -11,6 +11,7 @@ from tallyweir.functions.text import run_name
 from tallyweir.operators import routing
 from tallyweir.operators.runs import FAILED, FINISHED
 from tallyweir.sinks.lines import append_lines, read_lines
+from tallyweir.sinks.parquet import store
 
 
 class RoutingJob:
@@ -36,12 +37,13 @@ class RoutingJob:
         routed = routing.route_records(records, self.policy)
         try:
             append_lines(routed, f"{self.output}/lines")
+            audit = store(routing.audit_trail(routed), self._folder("audit", run_id))
+            # Counting the stored log reads three narrow columns, not the records' text again.
             totals = Observation()
-            counters = routing.count_outcomes(routed).observe(
+            counters = routing.count_outcomes(routing.with_logged_route(audit)).observe(
                 totals, F.sum("success_counter").alias("good"), F.sum("error_counter").alias("bad")
             )
             counters.write.parquet(self._folder("counters", run_id))
-            routing.audit_trail(routed).write.parquet(self._folder("audit", run_id))
         except Exception as error:
             self._record(run_id, started_ns, FAILED, error_text=str(error))
             raise
@@ -53,7 +55,8 @@ class RoutingJob:
 
     def counters(self) -> DataFrame:
         return self._read(
-            "counters", "job_id string, task_id bigint, success_counter bigint, error_counter bigint"
+            "counters",
+            "job_id string, task_id bigint, success_counter bigint, error_counter bigint",
         )
 
     def audit(self) -> DataFrame:

@@ -18,7 +18,7 @@ WILDCARD = "<*>"
 
 # Patterns and their placeholders, applied in this order.
 _MASKS = (
-    (r"(?:\s*+^\s++(?:at |\.\.\. )[^\n]*+)++", " <stack>"),
+    (r"(?:^[ \t]++(?:at |\.\.\. )[^\n]*+\n?+)++", " <stack> "),
     (r"\{.*", "<json>"),
     (r"(?<!\w)'(?:.*'(?!\w)|.*)", "<text>"),
     (r"\b(?=[a-f-]*+\d)[0-9a-f][0-9a-f-]{15,}+\b", "<id>"),
@@ -46,7 +46,8 @@ def failure_texts(statuses: DataFrame) -> DataFrame:
         statuses.where("error_text IS NOT NULL")
         .groupBy("job_id", "error_text")
         .agg(F.min("changed_ts").alias("seen_ts"))
-        .selectExpr("'failure' AS source", "'' AS level", "'' AS logger", "seen_ts", "error_text text")
+        .selectExpr("'failure'", "''", "''", "seen_ts", "error_text")
+        .toDF(*_ORIGIN, "seen_ts", "text")
     )
 
 

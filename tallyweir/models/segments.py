@@ -64,7 +64,8 @@ def _standardized(profiles: DataFrame) -> tuple[DataFrame, Column]:
         if low == high:
             coordinates.append(f"0D AS {axis}")
         else:
-            coordinates.append(f"({feature} - {mean:.{_DIGITS}e}) / {deviation:.{_DIGITS}e} AS {axis}")
+            scaled = f"({feature} - {mean:.{_DIGITS}e}) / {deviation:.{_DIGITS}e}"
+            coordinates.append(f"{scaled} AS {axis}")
             bins.append(f"floor(({feature} - {low!r}D) / {high - low!r}D * {_BINS})")
     return profiles.selectExpr("*", *coordinates), F.expr(f"struct(0, {', '.join(bins or ['0'])})")
 

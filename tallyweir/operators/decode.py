@@ -136,5 +136,6 @@ def recover_misnamed(rejects: DataFrame) -> DataFrame:
     for field in EVENT_FIELDS:
         spellings = rf"filter(_names, name -> name RLIKE r'(?i)\A{field}\z')"
         fields.append(f"try_element_at(_sent, try_element_at({spellings}, -1)) AS {field}")
-    repaired = rows.selectExpr(*misnamed.columns, f"to_json(struct({', '.join(fields)})) AS _repaired")
+    rewritten = f"to_json(struct({', '.join(fields)})) AS _repaired"
+    repaired = rows.selectExpr(*misnamed.columns, rewritten)
     return accepted_events(repaired, payload="_repaired").drop("_repaired")

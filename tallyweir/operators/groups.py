@@ -22,9 +22,10 @@ def with_group_aggregates(
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)))
     group = Window.partitionBy(*keys)
+    combined = {name: function(name).over(group) for name, (function, _) in aggregates.items()}
     figures = (
         salted.groupBy(*keys, "_salt")
         .agg(*[function(source).alias(name) for name, (function, source) in aggregates.items()])
-        .withColumns({name: function(name).over(group) for name, (function, _) in aggregates.items()})
+        .withColumns(combined)
     )
     return salted.join(figures, [*keys, "_salt"], "left").select(*rows.columns, *aggregates)

@@ -50,9 +50,10 @@ def reject_spike_scores(decoded: DataFrame, min_messages: int = 20) -> DataFrame
 def field_census(decoded: DataFrame) -> DataFrame:
     """Every top-level field name and JSON type that was sent: how often, and since when."""
     objects = decoded.where(F.col("reason") != MALFORMED)
+    each_field = F.explode(fields_of("document")).alias("field_name", "value")
     return (
         with_first_value(objects, "document", utf8_text("payload"))
-        .select("arrived_ts", "reason", F.explode(fields_of("document")).alias("field_name", "value"))
+        .select("arrived_ts", "reason", each_field)
         .groupBy("field_name", json_type("value").alias("json_type"))
         .agg(
             F.count("*").alias("messages"),

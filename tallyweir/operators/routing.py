@@ -91,6 +91,11 @@ def audit_trail(validated: DataFrame) -> DataFrame:
     )
 
 
+def with_logged_route(entries: DataFrame) -> DataFrame:
+    """Add the ``route`` that each entry of an audit trail reports."""
+    return entries.withColumn("route", F.expr(f"if(level = 'INFO', '{DATA}', '{ERRORS}')"))
+
+
 def outcome_counts() -> list[Column]:
     """The two counters as aggregates over validated records."""
     return [

@@ -124,7 +124,7 @@ def state_periods(statuses: DataFrame) -> DataFrame:
     numbered = with_running(changes, ordering, own_period=(F.sum, "opens"))
 
     # A status that opens a period also closes the one before, so it is sent to both.
-    periods = "if(opens = 1 AND own_period > 1, array(own_period, own_period - 1), array(own_period))"
+    periods = "sequence(greatest(own_period - opens, 1), own_period)"
     return (
         numbered.selectExpr("*", f"explode({periods}) AS period")
         .groupBy("job_id", F.expr("int(period) AS period_no"))
@@ -159,7 +159,8 @@ def stuck_runs(
         submitted_runs(submissions, statuses)
         .where(f"state IS NULL OR state NOT IN {FINAL_STATES}")
         .join(last_signs, "job_id", "left")
-        .selectExpr("job_id", "deployment", "state", "greatest(created_ts, sign_ts) AS last_seen_ts")
+        .withColumn("last_seen_ts", F.greatest("created_ts", "sign_ts"))
+        .select("job_id", "deployment", "state", "last_seen_ts")
         .where(shift("last_seen_ts", patience) < now)
         .withColumn("silent_s", elapsed("last_seen_ts", now, SECOND))
     )

@@ -53,7 +53,10 @@ def sample_counters(
     last_of_life = F.greatest("tick", ceil_time(shift("born_ts", keep_alive), every))
     held_until = F.coalesce(shift("next_tick", -every), last_of_life)
     return each_step(ticks, F.col("tick"), held_until, every).selectExpr(
-        *TASK, "step_ts AS sample_ts", f"successes AS {SUCCESS_COUNTER}", f"errors AS {ERROR_COUNTER}"
+        *TASK,
+        "step_ts AS sample_ts",
+        f"successes AS {SUCCESS_COUNTER}",
+        f"errors AS {ERROR_COUNTER}",
     )
 
 

@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.functions.time import DAY, HOUR, MILLISECOND, elapsed, floor_time, utc_date, week_start
+from tallyweir.functions.time import (
+    DAY,
+    HOUR,
+    MILLISECOND,
+    elapsed,
+    floor_time,
+    utc_date,
+    week_start,
+)
 
 # 2**14 registers: 16 KB per summary and a standard error of 0.8%.
 _HLL_BITS = 14

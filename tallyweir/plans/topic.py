@@ -58,7 +58,7 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_table_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load events and rejects into dated tables in overlapping increments; sum up what is stored."""
+    """Load events and rejects into dated tables in overlapping increments, and sum them up."""
     stored = EventStore(spark, new_folder(spark, "event-store"))
     for increment in time_slices(TOPIC_MESSAGES.load(spark, data_dir), "arrived_ts", 2, overlap=6):
         stored.load(increment)

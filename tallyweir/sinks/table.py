@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyweir.filesystem import FileSystem
+from tallyweir.session import no_rows
 
 # For each partition, its folders relative to the table.
 Folders = dict[str, list[str]]
@@ -88,7 +89,10 @@ class Table:
             self._commit(kept | added, load)
 
     def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], load: Load | None = None
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        load: Load | None = None,
     ) -> None:
         """Upsert ``changes``, which hold one row per key.
 
@@ -117,8 +121,7 @@ class Table:
         names = folders if partitions is None else partitions
         paths = [f"{self.path}/{folder}" for name in names for folder in folders.get(name, [])]
         if not paths:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(0).select(nulls).limit(0)
+            return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _write(self, rows: DataFrame) -> Folders:

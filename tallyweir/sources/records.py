@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def records_from_values(spark: SparkSession, values: Sequence[str | None], job_id: str) -> DataFrame:
+def records_from_values(
+    spark: SparkSession, values: Sequence[str | None], job_id: str
+) -> DataFrame:
     """A short list of records, for trying out a routing policy."""
     texts = F.array(*[F.lit(value) for value in values]).cast("array<string>")
     numbered = spark.range(1).select(F.posexplode(texts).alias("record_id", "record_text"))

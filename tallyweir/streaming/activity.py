@@ -194,8 +194,8 @@ class RetryFreeTotals:
             self.window,
             ["user_name", "counter", *only_where("sent_ts IS NOT NULL", *self._TWIN)],
             [F.min("arrived_ts").alias("first_ts"), F.max("arrived_ts").alias("last_ts")],
-        )
-        return run_with_memory(twins.drop("window"), settings, self.results, self._recent, self._step)
+        ).drop("window")
+        return run_with_memory(twins, settings, self.results, self._recent, self._step)
 
     def _step(self, twins: DataFrame, recent: DataFrame) -> tuple[DataFrame, DataFrame]:
         dated = twins.where("sent_ts IS NOT NULL").unionByName(recent, allowMissingColumns=True)

@@ -84,8 +84,9 @@ class StalledPartitions:
         )
 
     def run(self, messages: DataFrame, settings: StreamSettings) -> StreamingQuery:
+        stretch = F.session_window("arrived_ts", interval(self.patience))
         stretches = (
-            messages.groupBy("partition_no", F.session_window("arrived_ts", interval(self.patience)))
+            messages.groupBy("partition_no", stretch)
             .agg(F.min("arrived_ts").alias("first_ts"), F.max("arrived_ts").alias("silent_from"))
             .drop("session_window")
         )

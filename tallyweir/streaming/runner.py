@@ -59,7 +59,9 @@ class LateRowsError(RuntimeError):
     """Rows came after their window had been published, so the output lacks them."""
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, settings: StreamSettings) -> StreamingQuery:
+def start(
+    spark: SparkSession, writer: DataStreamWriter, settings: StreamSettings
+) -> StreamingQuery:
     """Start a query. A live one is returned running; any other has finished by then."""
     writer = writer.option("checkpointLocation", settings.checkpoint)
     if settings.mode is Mode.LIVE:
