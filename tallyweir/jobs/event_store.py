@@ -42,14 +42,13 @@ class EventStore:
         key = list(MESSAGE_ID)
         days = self.events.partitions_of(messages)
         known = self.events.read(days).select(key).union(self.quarantine.read(days).select(key))
-        new = messages.dropDuplicates(key).join(known, key, "left_anti")
-        # Accepted payloads are not stored, so they need not be staged either.
-        decoded = decode_messages(new).withColumn(
-            "payload", F.expr(f"if(reason = '{OK}', NULL, payload)")
+        # An event's payload and key are not stored, so they need not be shuffled either.
+        decoded = decode_messages(messages).withColumns(
+            {name: F.when(F.col("reason") != OK, F.col(name)) for name in ("payload", "msg_key")}
         )
-        with staged(decoded, "decoded") as decoded:
-            self.events.append(decoded.where(F.col("reason") == OK))
-            self.quarantine.append(decoded.where(F.col("reason") != OK))
+        with staged(decoded.join(known, key, "left_anti").distinct(), "new-messages") as new:
+            self.events.append(new.where(F.col("reason") == OK))
+            self.quarantine.append(new.where(F.col("reason") != OK))
 
     def summary(self) -> DataFrame:
         """What is stored for each day of arrival and partition."""

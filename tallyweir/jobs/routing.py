@@ -54,10 +54,7 @@ class RoutingJob:
         return read_lines(self.spark, f"{self.output}/lines")
 
     def counters(self) -> DataFrame:
-        return self._read(
-            "counters",
-            "job_id string, task_id bigint, success_counter bigint, error_counter bigint",
-        )
+        return self._read("counters", routing.COUNTERS_SCHEMA)
 
     def audit(self) -> DataFrame:
         return self._read(

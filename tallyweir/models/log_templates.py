@@ -27,6 +27,8 @@ _MASKS = (
 )
 # A word is variable if the typical word of its message occurs in this many times more shapes.
 _MIN_VARIANTS = 4
+# Unless it is in this share of the messages, which means that the other shapes are damaged lines.
+_DOMINANT_SHARE = 0.9
 
 _ORIGIN = ("source", "level", "logger")
 
@@ -91,15 +93,28 @@ def learn_templates(texts: DataFrame, new_within: timedelta = DAY) -> DataFrame:
 def _generalize(shapes: DataFrame) -> DataFrame:
     """The ``template`` of each ``shape_id``."""
     words = shapes.withColumn("words", F.split("shape", " ")).selectExpr(
-        "shape_id", *_ORIGIN, "size(words) AS length", "posexplode(words) AS (position, word)"
+        "shape_id",
+        "occurrences",
+        *_ORIGIN,
+        "size(words) AS length",
+        "posexplode(words) AS (position, word)",
     )
     supported = with_group_aggregates(
-        words, [*_ORIGIN, "length", "position", "word"], "shape_id", support=(F.sum, F.lit(1))
+        words,
+        [*_ORIGIN, "length", "position", "word"],
+        spread_by="shape_id",
+        shapes=(F.sum, F.lit(1)),
+        messages=(F.sum, "occurrences"),
     )
-    choice = f"if(it.support * {_MIN_VARIANTS} <= typical, '{WILDCARD}', it.word)"
+    is_variable = (
+        f"it.shapes * {_MIN_VARIANTS} <= typical_shapes "
+        f"AND it.messages < {_DOMINANT_SHARE} * typical_messages"
+    )
+    choice = f"if({is_variable}, '{WILDCARD}', it.word)"
+    typical = "sort_array(words.{0})[(size(words) - 1) DIV 2] AS typical_{0}"
     return (
         supported.groupBy("shape_id")
-        .agg(F.expr("sort_array(collect_list(struct(position, word, support))) AS words"))
-        .selectExpr("*", "sort_array(words.support)[(size(words) - 1) DIV 2] AS typical")
+        .agg(F.expr("sort_array(collect_list(struct(position, word, shapes, messages))) AS words"))
+        .selectExpr("*", typical.format("shapes"), typical.format("messages"))
         .selectExpr("shape_id", f"array_join(transform(words, it -> {choice}), ' ') AS template")
     )

@@ -4,14 +4,15 @@ An event is a JSON object with a ``user`` and a ``counter``. Decoding never rais
 batch and streaming input alike and stays inside the JVM.
 """
 
+import re
+from dataclasses import astuple, dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions.json import fields_of, json_type_sql, with_first_value
 from tallyweir.functions.text import utf8_text
 
-EVENT_FIELDS = ("user", "counter")
-
 OK = "ok"
 MALFORMED = "malformed"
 UNKNOWN_FIELD = "unknown_field"
@@ -21,58 +22,30 @@ REJECT_REASONS = (MALFORMED, UNKNOWN_FIELD, BAD_TYPE, NULL_KEY)
 
 MESSAGE_ID = ("partition_no", "offset_no")
 
-# The shape that producers normally send: both fields, a name without escapes and an integer that
-# cannot overflow. Such text is valid as it stands, so it is sliced instead of parsed.
-_PLAIN_USER = r'"user": ?"[^"\\\x00-\x1f]*+"'
-_PLAIN_COUNTER = r'"counter": ?(?:-?(?:0|[1-9][0-9]{0,8})|"-?[0-9]{1,9}")'
-_PLAIN = rf"\A\{{(?:{_PLAIN_USER}, ?{_PLAIN_COUNTER}|{_PLAIN_COUNTER}, ?{_PLAIN_USER})\}}\z"
-_SLICED_OUTCOME = f"""
-    struct(
-        '{OK}' AS reason,
-        substring_index(substring_index(substring_index(_text, '"user":', -1), '"', 2), '"', -1)
-            AS user_name,
-        int(btrim(substring_index(substring_index(_text, '"counter":', -1), ',', 1), ' "}}'))
-            AS counter
-    )"""
-
-# The general rules, step by step, over the map ``_fields`` from field names to JSON values.
-_USER = "try_element_at(_fields, 'user')"
-_COUNTER = "try_element_at(_fields, 'counter')"
-_FIELD_TYPES = (
-    f"if(_fields IS NULL, NULL, {json_type_sql(_USER)}) AS _user_type",
-    f"if(_fields IS NULL, NULL, {json_type_sql(_COUNTER)}) AS _counter_type",
-    rf"btrim(try_cast({_COUNTER} AS string), ' \t\n\r\u000B\u000C') AS _counter_text",
-)
-_USABLE_COUNTER = rf"""
-    CASE
-        WHEN _counter_type = 'null' THEN 0
-        WHEN _counter_type = 'number' THEN try_cast({_COUNTER} AS int)
-        WHEN _counter_type <> 'string' THEN NULL
-        WHEN _counter_text = '' THEN 0
-        WHEN _counter_text RLIKE r'\A[+-]?[0-9]++\z' THEN try_cast(_counter_text AS int)
-    END AS _counter"""
-_REASON = f"""
-    CASE
-        WHEN _fields IS NULL THEN '{MALFORMED}'
-        WHEN size(array_except(map_keys(_fields), array{EVENT_FIELDS})) > 0 THEN '{UNKNOWN_FIELD}'
-        WHEN _user_type IN ('object', 'array') OR _counter IS NULL THEN '{BAD_TYPE}'
-        WHEN _user_type = 'null' THEN '{NULL_KEY}'
-        ELSE '{OK}'
-    END AS _reason"""
-# A numeric user is read again as text, because a variant rounds integers of over 38 digits.
-_PARSED_OUTCOME = f"""
-    struct(
-        _reason AS reason,
-        CASE
-            WHEN _reason <> '{OK}' THEN NULL
-            WHEN _user_type = 'number' THEN from_json(_text, 'user string').user
-            ELSE string({_USER})
-        END AS user_name,
-        if(_reason = '{OK}', _counter, NULL) AS counter
-    )"""
 
+@dataclass(frozen=True)
+class EventFields:
+    """What producers call the two fields of an event."""
+
+    user: str = "user"
+    counter: str = "counter"
+
+    def __post_init__(self):
+        plain = all(re.fullmatch(r"[\w-]+", name, re.ASCII) for name in self.names)
+        if not plain or self.user == self.counter:
+            raise ValueError("Field names must differ, and hold only letters, digits, _ and -")
+
+    @property
+    def names(self) -> tuple[str, str]:
+        return astuple(self)
 
-def decode_messages(messages: DataFrame, payload: str = "payload") -> DataFrame:
+
+DEFAULT_FIELDS = EventFields()
+
+
+def decode_messages(
+    messages: DataFrame, payload: str = "payload", fields: EventFields = DEFAULT_FIELDS
+) -> DataFrame:
     """Add ``reason``, ``user_name`` and ``counter``; the last two are null unless it is 'ok'.
 
     The reason is the first that applies:
@@ -85,28 +58,25 @@ def decode_messages(messages: DataFrame, payload: str = "payload") -> DataFrame:
     A missing, null or blank counter is 0 and a fraction is cut toward zero.
     """
     rows = messages.withColumn("_text", utf8_text(payload))
-    rows = rows.selectExpr("*", f"_text RLIKE r'{_PLAIN}' AS _plain")
-    judged = (
-        with_first_value(rows, "_document", F.expr("if(_plain, NULL, _text)"))
-        .withColumn("_fields", fields_of("_document"))
-        .selectExpr("*", *_FIELD_TYPES)
-        .selectExpr("*", _USABLE_COUNTER)
-        .selectExpr("*", _REASON)
-    )
+    rows = rows.withColumn("_plain", F.col("_text").rlike(_plain_pattern(fields)))
+    rows, parsed = _parse(rows, "if(_plain, NULL, _text)", fields)
     # A filter on a plain projection is pushed below it with its own copy of the expression, which
     # would parse each message many times. A filter on a generator's output stays above it.
-    outcome = F.expr(f"inline(array(if(_plain, {_SLICED_OUTCOME}, {_PARSED_OUTCOME})))")
-    return judged.select(*messages.columns, outcome)
+    outcome = F.expr(f"inline(array(if(_plain, {_slice(fields)}, {parsed})))")
+    return rows.select(*messages.columns, outcome)
 
 
-def accepted_events(messages: DataFrame, payload: str = "payload") -> DataFrame:
+def accepted_events(
+    messages: DataFrame, payload: str = "payload", fields: EventFields = DEFAULT_FIELDS
+) -> DataFrame:
     """The messages that decode, with their ``user_name`` and ``counter``."""
-    return decode_messages(messages, payload).where(F.col("reason") == OK).drop("reason")
+    return decode_messages(messages, payload, fields).where(F.col("reason") == OK).drop("reason")
 
 
-def rejected_messages(messages: DataFrame) -> DataFrame:
+def rejected_messages(messages: DataFrame, fields: EventFields = DEFAULT_FIELDS) -> DataFrame:
     """The messages that do not decode, with their ``reason``."""
-    return decode_messages(messages).where(F.col("reason") != OK).drop("user_name", "counter")
+    decoded = decode_messages(messages, fields=fields)
+    return decoded.where(F.col("reason") != OK).drop("user_name", "counter")
 
 
 def readable_rejects(rejects: DataFrame) -> DataFrame:
@@ -121,7 +91,7 @@ def readable_rejects(rejects: DataFrame) -> DataFrame:
     )
 
 
-def recover_misnamed(rejects: DataFrame) -> DataFrame:
+def recover_misnamed(rejects: DataFrame, fields: EventFields = DEFAULT_FIELDS) -> DataFrame:
     """Decode messages rejected as 'unknown_field' again, forgiving their field names.
 
     ``user`` and ``counter`` are recognised in any ASCII case, the last spelling in the payload
@@ -129,13 +99,81 @@ def recover_misnamed(rejects: DataFrame) -> DataFrame:
     """
     misnamed = rejects.where(F.col("reason") == UNKNOWN_FIELD).drop("reason")
     rows = misnamed.withColumn("_text", utf8_text("payload"))
-    rows = with_first_value(rows, "_document", F.col("_text")).withColumns(
-        {"_sent": fields_of("_document"), "_names": F.json_object_keys("_text")}
-    )
-    fields = []
-    for field in EVENT_FIELDS:
-        spellings = rf"filter(_names, name -> name RLIKE r'(?i)\A{field}\z')"
-        fields.append(f"try_element_at(_sent, try_element_at({spellings}, -1)) AS {field}")
-    rewritten = f"to_json(struct({', '.join(fields)})) AS _repaired"
+    rows = with_first_value(rows, "_document", F.expr(_long_users_quoted("_text", fields)))
+    rows = rows.withColumn("_sent", fields_of("_document"))
+    rows = rows.withColumn("_names", F.json_object_keys("_text"))
+    kept = []
+    for name in fields.names:
+        spellings = rf"filter(_names, sent -> sent RLIKE r'(?i)\A{name}\z')"
+        kept.append(f"'{name}', try_element_at(_sent, try_element_at({spellings}, -1))")
+    rewritten = f"to_json(named_struct({', '.join(kept)})) AS _repaired"
     repaired = rows.selectExpr(*misnamed.columns, rewritten)
-    return accepted_events(repaired, payload="_repaired").drop("_repaired")
+    return accepted_events(repaired, "_repaired", fields).drop("_repaired")
+
+
+def _plain_pattern(fields: EventFields) -> str:
+    """The shape that producers normally send, which is valid as it stands and needs no parser.
+
+    It has both fields, a name without escapes and an integer that cannot overflow.
+    """
+    user = rf'"{fields.user}": ?"[^"\\\x00-\x1f]*+"'
+    counter = rf'"{fields.counter}": ?(?:-?(?:0|[1-9][0-9]{{0,8}})|"-?[0-9]{{1,9}}")'
+    return rf"\A\{{(?:{user}, ?{counter}|{counter}, ?{user})\}}\z"
+
+
+def _slice(fields: EventFields) -> str:
+    """The outcome for a ``_text`` of the plain shape."""
+    user, counter = (f"""substring_index(_text, '"{name}":', -1)""" for name in fields.names)
+    return f"""
+        struct(
+            '{OK}' AS reason,
+            substring_index(substring_index({user}, '"', 2), '"', -1) AS user_name,
+            int(btrim(substring_index({counter}, ',', 1), ' "}}')) AS counter
+        )"""
+
+
+def _parse(rows: DataFrame, text: str, fields: EventFields) -> tuple[DataFrame, str]:
+    """Apply the general rules step by step; also returns the outcome in terms of those steps."""
+    user, counter = (f"try_element_at(_fields, '{name}')" for name in fields.names)
+    number = rf"""
+        CASE
+            WHEN _counter_type = 'null' THEN 0
+            WHEN _counter_type = 'number' THEN try_cast({counter} AS int)
+            WHEN _counter_type <> 'string' THEN NULL
+            WHEN _counter_text = '' THEN 0
+            WHEN _counter_text RLIKE r'\A[+-]?[0-9]++\z' THEN try_cast(_counter_text AS int)
+        END"""
+    reason = f"""
+        CASE
+            WHEN _fields IS NULL THEN '{MALFORMED}'
+            WHEN size(array_except(map_keys(_fields), array{fields.names})) > 0
+                THEN '{UNKNOWN_FIELD}'
+            WHEN _user_type IN ('object', 'array') OR _counter IS NULL THEN '{BAD_TYPE}'
+            WHEN _user_type = 'null' THEN '{NULL_KEY}'
+            ELSE '{OK}'
+        END"""
+    judged = (
+        with_first_value(rows, "_document", F.expr(_long_users_quoted(text, fields)))
+        .withColumn("_fields", fields_of("_document"))
+        .selectExpr(
+            "*",
+            f"if(_fields IS NULL, NULL, {json_type_sql(user)}) AS _user_type",
+            f"if(_fields IS NULL, NULL, {json_type_sql(counter)}) AS _counter_type",
+            rf"btrim(try_cast({counter} AS string), ' \t\n\r\u000B\u000C') AS _counter_text",
+        )
+        .selectExpr("*", f"{number} AS _counter")
+        .selectExpr("*", f"{reason} AS _reason")
+    )
+    outcome = f"""
+        struct(
+            _reason AS reason,
+            if(_reason = '{OK}', string({user}), NULL) AS user_name,
+            if(_reason = '{OK}', _counter, NULL) AS counter
+        )"""
+    return judged, outcome
+
+
+def _long_users_quoted(text: str, fields: EventFields) -> str:
+    """Quote a user that is an integer of over 38 digits, which a variant would round."""
+    pattern = rf'(?i)("{fields.user}"\s*+:\s*+)(-?[1-9][0-9]{{38,}}+)(?![.e])'
+    return f"""regexp_replace({text}, r'{pattern}', '$1"$2"')"""

@@ -1,20 +1,61 @@
-"""How failed runs hang together: chains of reruns, and incidents."""
+"""Failed runs: why they failed, where they can resume, and how they hang together."""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions.time import DAY, period_no, shift
 from tallyweir.operators.graph import connected_components, find_roots
 from tallyweir.operators.groups import with_group_aggregates
 from tallyweir.operators.ordered import Ordering, with_previous, with_running
-from tallyweir.operators.runs import FAILED, FINISHED
+from tallyweir.operators.runs import CANCELED, FAILED, FINISHED, current_runs
 from tallyweir.workspace import materialize
 
 INCIDENT_GAP = timedelta(minutes=2)
 
 
+def failure_causes(submissions: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Failed runs per release and ``cause``, the class that their error text begins with.
+
+    The cause is null where the newest status has no such text.
+    """
+    cause = r"regexp_substr(error_text, r'\A[\w$.]++(?=:|\n|\z)') AS cause"
+    return (
+        current_runs(statuses, cause)
+        .where(F.col("state") == FAILED)
+        .join(submissions, "job_id", "left")
+        .groupBy("jar_version", "cause")
+        .agg(
+            F.count("*").alias("runs"),
+            F.min("end_ts").alias("first_failure_ts"),
+            F.max("end_ts").alias("last_failure_ts"),
+            F.max_by("job_id", F.struct("end_ts", "job_id")).alias("last_job_id"),
+        )
+    )
+
+
+def recovery_points(statuses: DataFrame) -> DataFrame:
+    """For each failed or canceled run, the last checkpoint and savepoint that it ever reported.
+
+    The final status often names neither, so older ones are searched too.
+    """
+
+    def last_reported(value: str) -> Column:
+        return F.expr(f"max_by({value}, if({value} IS NULL, NULL, resource_version))")
+
+    savepoint = "try_element_at(job_status.savepoint_history, -1)"
+    return (
+        statuses.groupBy("job_id")
+        .agg(
+            F.max_by("job_status.state", "resource_version").alias("state"),
+            last_reported("job_status.checkpoint_path").alias("checkpoint_path"),
+            last_reported(savepoint).alias("savepoint_path"),
+        )
+        .where(F.col("state").isin(FAILED, CANCELED))
+    )
+
+
 def rerun_lineage(runs: DataFrame) -> DataFrame:
     """Trace each submitted run to the original it repeats, and tell if that work ever finished.
 

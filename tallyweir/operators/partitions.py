@@ -81,3 +81,27 @@ def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
         F.expr("greatest(last_offset + 1 - offset_no, 0) AS lag_offsets"),
         F.greatest(elapsed("waiting_ts", "arrived_ts", MILLISECOND), F.lit(0)).alias("lag_ms"),
     )
+
+
+def consumer_rewinds(commits: DataFrame) -> DataFrame:
+    """The commits with which a group moved backward, and the offsets that it reads ``again``.
+
+    Of several commits at one instant the furthest counts, and expired ones are skipped.
+    """
+    positions = (
+        commits.where("next_offset IS NOT NULL")
+        .groupBy("group_name", "partition_no", "committed_ts")
+        .agg(F.max("next_offset").alias("to_offset"))
+    )
+    ordering = Ordering(["group_name", "partition_no"], "committed_ts", HOUR)
+    return (
+        with_previous(positions, ordering, from_offset="to_offset")
+        .where("to_offset < from_offset")
+        .selectExpr(
+            *ordering.keys,
+            "committed_ts",
+            "from_offset",
+            "to_offset",
+            "from_offset - to_offset AS again",
+        )
+    )

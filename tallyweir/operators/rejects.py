@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyweir.functions.json import fields_of, json_type, with_first_value
 from tallyweir.functions.text import utf8_text
 from tallyweir.functions.time import HOUR, floor_time, utc_date
-from tallyweir.operators.decode import EVENT_FIELDS, MALFORMED, MESSAGE_ID, OK, REJECT_REASONS
+from tallyweir.operators.decode import DEFAULT_FIELDS, MALFORMED, MESSAGE_ID, OK, REJECT_REASONS
 
 
 def hourly_reject_rates(decoded: DataFrame, by: Sequence[str] = ("partition_no",)) -> DataFrame:
@@ -61,7 +61,7 @@ def field_census(decoded: DataFrame) -> DataFrame:
             F.min("arrived_ts").alias("first_ts"),
             F.max("arrived_ts").alias("last_ts"),
         )
-        .withColumn("is_known", F.col("field_name").isin(*EVENT_FIELDS))
+        .withColumn("is_known", F.col("field_name").isin(*DEFAULT_FIELDS.names))
     )
 
 

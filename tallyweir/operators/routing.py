@@ -23,6 +23,7 @@ PASSED_MESSAGE = "Row '%s' processed successfully"
 FAILED_MESSAGE = "Processing Row '%s' failed"
 
 TASK = ("job_id", "task_id")
+COUNTERS_SCHEMA = "job_id string, task_id bigint, success_counter bigint, error_counter bigint"
 
 # A test on a record's text.
 Rule = Callable[[Column], Column]
@@ -109,6 +110,13 @@ def count_outcomes(validated: DataFrame, by: Sequence[Column | str] = TASK) -> D
     return validated.groupBy(*by).agg(*outcome_counts())
 
 
+def add_counters(counters: DataFrame) -> DataFrame:
+    """Add up rows of :func:`count_outcomes` that come from different loads."""
+    return counters.groupBy(*TASK).agg(
+        *[F.sum(name).alias(name) for name in ("success_counter", "error_counter")]
+    )
+
+
 def apply_rules(
     records: DataFrame,
     rules: Mapping[str, Rule] = STRICT_RULES,

@@ -4,23 +4,39 @@ Every function takes events with ``user_name``, ``counter`` and ``arrived_ts``.
 aggregate before they shuffle, so a user who sends most of the events costs no more than others.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyweir.functions.numbers import wrap_int32
+from tallyweir.functions.numbers import or_zero, sum_if, wrap_int32
 from tallyweir.functions.text import total_as_display, total_as_json
-from tallyweir.functions.time import DAY, HOUR, MINUTE, floor_time, period_no, utc_date
+from tallyweir.functions.time import (
+    DAY,
+    HOUR,
+    MINUTE,
+    SECOND,
+    floor_time,
+    period_no,
+    shift,
+    utc_date,
+)
 
 WINDOW = timedelta(seconds=5)
-
-
-def window_totals(events: DataFrame, length: timedelta = WINDOW) -> DataFrame:
-    """``total`` and ``events`` per user and epoch-aligned tumbling window."""
-    window_start = floor_time("arrived_ts", length).alias("window_start")
-    return events.groupBy(window_start, "user_name").agg(
-        F.sum("counter").alias("total"), F.count("*").alias("events")
+CANDIDATE_WAITS = (0 * SECOND, 5 * SECOND, 30 * SECOND, MINUTE, 10 * MINUTE, HOUR, DAY)
+
+
+def window_totals(
+    events: DataFrame,
+    length: timedelta = WINDOW,
+    by: Sequence[Column | str] = ("user_name",),
+    time: Column | str = "arrived_ts",
+    aggregates: Sequence[Column] = (),
+) -> DataFrame:
+    """``total``, ``events`` and any further ``aggregates`` per epoch-aligned window and key."""
+    return events.groupBy(floor_time(time, length).alias("window_start"), *by).agg(
+        F.sum("counter").alias("total"), F.count("*").alias("events"), *aggregates
     )
 
 
@@ -128,3 +144,28 @@ def top_users(events: DataFrame, period: timedelta = HOUR, size: int = 10) -> Da
             "events / all_events AS event_share",
         )
     )
+
+
+def is_late(sent_ts: Column | str, wait: timedelta, window: timedelta = WINDOW) -> Column:
+    """Whether an event arrived ``wait`` or more after the end of the window of ``sent_ts``."""
+    return F.col("arrived_ts") >= shift(floor_time(sent_ts, window), window + wait)
+
+
+def lateness_by_wait(events: DataFrame, waits: Sequence[timedelta] = CANDIDATE_WAITS) -> DataFrame:
+    """Per day of arrival, what windows on the producer's clock would lose with each wait."""
+    losses = []
+    for wait in waits:
+        late = is_late(F.coalesce("sent_ts", "arrived_ts"), wait)
+        losses.append(
+            F.struct(
+                F.lit(wait // SECOND).alias("wait_s"),
+                F.count_if(late).alias("late_events"),
+                or_zero(sum_if(late, "counter")).alias("late_total"),
+            )
+        )
+    return (
+        events.groupBy(utc_date("arrived_ts").alias("arrival_day"))
+        .agg(F.count("*").alias("events"), F.array(*losses).alias("losses"))
+        .select("arrival_day", "events", F.inline("losses"))
+        .withColumn("late_share", F.expr("late_events / events"))
+    )

@@ -62,6 +62,17 @@ def schedule_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     return capacity.schedule_faults(RUN_SUBMISSIONS.load(spark, data_dir))
 
 
+def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed runs counted by release and kind of error."""
+    submissions = RUN_SUBMISSIONS.load(spark, data_dir)
+    return failures.failure_causes(submissions, RUN_STATUSES.load(spark, data_dir))
+
+
+def recovery_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checkpoint and savepoint from which each failed or canceled run could resume."""
+    return failures.recovery_points(RUN_STATUSES.load(spark, data_dir))
+
+
 def rerun_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run traced back through its reruns to the original submission."""
     return failures.rerun_lineage(load_runs(spark, data_dir))

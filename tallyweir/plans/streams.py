@@ -16,7 +16,7 @@ from tallyweir.sources.tables import (
     TOPIC_MESSAGES,
 )
 from tallyweir.streaming import activity, alerts
-from tallyweir.streaming.routing import ErrorsByRelease
+from tallyweir.streaming.routing import ErrorsByRelease, OutcomeCounters
 from tallyweir.streaming.runner import Mode, StreamSettings
 from tallyweir.streaming.totals import BridgeTotalsJob, TotalsJob
 from tallyweir.streaming.windows import await_silence
@@ -122,6 +122,13 @@ def stream_run_start_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.results.read()
 
 
+def stream_outcome_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Good and bad records per run and task, kept current in a table as the records flow."""
+    job = OutcomeCounters(spark, new_folder(spark, "counters"))
+    job.run(INPUT_RECORDS.stream(spark, data_dir), _to_the_end(spark))
+    return job.results.read()
+
+
 def stream_errors_by_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good and bad records per minute, deployment and release."""
     job = ErrorsByRelease(spark, new_folder(spark, "errors-by-release"))

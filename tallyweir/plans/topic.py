@@ -88,6 +88,11 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return partitions.consumer_lag(commits, TOPIC_MESSAGES.load(spark, data_dir))
 
 
+def consumer_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a consumer group moved backward, so that it counted messages twice."""
+    return partitions.consumer_rewinds(CONSUMER_COMMITS.load(spark, data_dir))
+
+
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of the delay between sending and arrival, per day and partition."""
     return sketches.delay_quantiles(TOPIC_MESSAGES.load(spark, data_dir))

@@ -44,6 +44,11 @@ def top_users_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.withColumnRenamed("period_start", "hour_start")
 
 
+def lateness_by_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many events event-time windows would lose each day, for several lengths of waiting."""
+    return totals.lateness_by_wait(_events(spark, data_dir))
+
+
 def daily_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per day of sending, merged into a table in two loads so late events correct it."""
     table = DailyTotals(spark, new_folder(spark, "daily-totals"))

@@ -5,14 +5,14 @@ time, and without retries. Each job takes a stream of messages and skips those t
 from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyweir.functions.time import DAY, MINUTE, floor_time, interval, shift
+from tallyweir.functions.time import DAY, MINUTE, interval, shift
 from tallyweir.operators.decode import MESSAGE_ID, accepted_events
-from tallyweir.operators.ordered import Ordering, with_previous, with_running
-from tallyweir.operators.totals import WINDOW
+from tallyweir.operators.ordered import Ordering, with_running
+from tallyweir.operators.totals import WINDOW, is_late
 from tallyweir.sinks.table import Load, Table, hash_shard
 from tallyweir.streaming.outputs import ResultLog, run_with_memory
 from tallyweir.streaming.runner import StreamSettings, for_each_batch
@@ -90,9 +90,8 @@ class EventTimeTotals:
 
     def run(self, messages: DataFrame, settings: StreamSettings) -> StreamingQuery:
         event_ts, arrived_ts = F.coalesce("sent_ts", "arrived_ts"), F.col("arrived_ts")
-        deadline = shift(floor_time(event_ts, self.window), self.window + self.tolerance)
         label = (
-            F.when(arrived_ts >= deadline, "late")
+            F.when(is_late(event_ts, self.tolerance, self.window), "late")
             .when(event_ts > shift(arrived_ts, self.tolerance), "ahead")
             .otherwise("counted")
         )
@@ -199,12 +198,12 @@ class RetryFreeTotals:
 
     def _step(self, twins: DataFrame, recent: DataFrame) -> tuple[DataFrame, DataFrame]:
         dated = twins.where("sent_ts IS NOT NULL").unionByName(recent, allowMissingColumns=True)
+        # However many twins there are, one row is left of them for each window of the batch.
+        previous_ts = F.lag("last_ts").over(Window.partitionBy(*self._TWIN).orderBy("last_ts"))
         # Within a window all twins but the first are retries; the first one may be, too.
-        is_retry = F.col("first_ts") <= shift("previous_ts", self.horizon)
-        judged = (
-            with_previous(dated, Ordering(self._TWIN, "last_ts", DAY), previous_ts="last_ts")
-            .where("window_start IS NOT NULL")
-            .withColumn("originals", F.when(is_retry, 0).otherwise(1))
+        is_retry = F.col("first_ts") <= shift(previous_ts, self.horizon)
+        judged = dated.withColumn("originals", F.when(is_retry, 0).otherwise(1)).where(
+            "window_start IS NOT NULL"
         )
         undated = twins.where("sent_ts IS NULL").withColumn("originals", F.col("row_count"))
         totals = (

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyweir.functions.time import MINUTE
 from tallyweir.operators import routing
 from tallyweir.sinks.lines import FOLDER, packed_lines
-from tallyweir.sinks.table import Load, Table
+from tallyweir.sinks.table import Load, Table, hash_shard
 from tallyweir.streaming.runner import StreamSettings, for_each_batch, start
 from tallyweir.streaming.windows import on_clock, windowed
 
@@ -29,6 +29,30 @@ def route_stream(
     return start(records.sparkSession, writer.option("path", output), settings)
 
 
+class OutcomeCounters:
+    """The success and error counter of every run and task, kept current batch by batch."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        policy: routing.RoutingPolicy = routing.DEFAULT_POLICY,
+        shards: int = 8,
+    ):
+        self.policy = policy
+        self.results = Table(spark, output, routing.COUNTERS_SCHEMA, hash_shard("job_id", shards))
+
+    def run(self, records: DataFrame, settings: StreamSettings) -> StreamingQuery:
+        """The counters are no state of the query, so they need neither a clock nor an expiry."""
+
+        def add(outcomes: DataFrame, load: Load) -> None:
+            self.results.merge(routing.count_outcomes(outcomes), routing.add_counters, load)
+            self.results.drop_superseded()
+
+        outcomes = routing.validate_records(records, self.policy).select(*routing.TASK, "route")
+        return for_each_batch(outcomes, settings, add)
+
+
 class ErrorsByRelease:
     """Good and bad records per minute, deployment and release."""
 

@@ -13,9 +13,6 @@ from tallyweir.session import default_settings
 from tallyweir.sinks.table import Load
 from tallyweir.workspace import staged
 
-# A delay for input in no particular order: nothing is late, and windows close only on a drain.
-ANY_ORDER = timedelta(days=365_000)
-
 _STATE_SETTINGS = {
     # State lives on the executors' disks, and only its changes are uploaded with each batch.
     "spark.sql.streaming.stateStore.providerClass": (

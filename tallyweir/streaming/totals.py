@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyweir.operators import envelopes
-from tallyweir.operators.decode import MESSAGE_ID, OK, decode_messages
+from tallyweir.operators.decode import DEFAULT_FIELDS, MESSAGE_ID, OK, EventFields, decode_messages
 from tallyweir.operators.totals import WINDOW, with_json_line
 from tallyweir.sinks.http import RECEIPT_SCHEMA, Endpoint, deliver_totals
 from tallyweir.streaming.outputs import ResultLog
@@ -34,9 +34,16 @@ class _PublishedTotals:
     measures: tuple[str, ...] = ()
     reject_id: tuple[str, ...] = ()
 
-    def __init__(self, spark: SparkSession, output: str, window: timedelta = WINDOW):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        window: timedelta = WINDOW,
+        fields: EventFields = DEFAULT_FIELDS,
+    ):
         self.spark = spark
         self.window = window
+        self.fields = fields
         self.json_path = f"{output}/json"
         numbers = ("total", "events", *self.measures, *self.reject_id)
         self._results = ResultLog(
@@ -97,8 +104,9 @@ class TotalsJob(_PublishedTotals):
         time = F.col("arrived_ts")
         if wall_clock:
             time, settings = F.current_timestamp(), replace(settings, delay=timedelta(0))
+        decoded = decode_messages(messages, fields=self.fields)
         windows = windowed(
-            on_clock(decode_messages(messages), time, settings, heartbeat=wall_clock),
+            on_clock(decoded, time, settings, heartbeat=wall_clock),
             self.window,
             ["user_name", "reason", *only_where(_REJECTED, *MESSAGE_ID)],
             [F.sum("counter").alias("total")],
@@ -119,8 +127,8 @@ class BridgeTotalsJob(_PublishedTotals):
         self, requests: DataFrame, settings: StreamSettings, topic: str = COUNTER_TOPIC
     ) -> StreamingQuery:
         opened = envelopes.open_envelopes(requests.where(F.col("topic") == topic))
-        messages = decode_messages(opened.where(F.col("status") != envelopes.EMPTY), "message")
-        messages = messages.selectExpr(
+        opened = opened.where(F.col("status") != envelopes.EMPTY)
+        messages = decode_messages(opened, "message", self.fields).selectExpr(
             "received_ts",
             "request_id",
             "bigint(position) AS position",

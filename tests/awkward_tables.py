@@ -47,6 +47,7 @@ _ODD_BODIES = [
 ]
 _TEXTS = [None, "INVALID", "INVALID", "invalid", " INVALID\t", "ınvalid", "", " ", "a\nb\n"]
 _TEXTS += ["a\rb", "it's %s {}", "é", "ok", "ok", "ok"]
+_ERRORS = ["app.Boom: made up\n\tat somewhere", "app.Boom", "app.Lost\n", "no class here", None]
 _RUNS = [f"{number * 0x9E3779B1 % 2**32:08x}" for number in range(1, 61)]
 _DEPLOYMENTS = ["east", "east", "west", "West"]
 
@@ -167,8 +168,10 @@ def _statuses(random: Random) -> list[tuple]:
             started, updated = sorted(_near_midnight(random) for _ in range(2))
             started = random.choice([started] * 8 + ["-1", None, epoch_millis(updated + 1)])
             updated = random.choice([updated] * 8 + ["", "1" * 14])
-            error = "Boom: made up\n\tat somewhere" if state == "FAILED" else None
+            error = random.choice(_ERRORS) if state == "FAILED" else None
             row = status(version, run, _near_midnight(random), state, started, updated, error)
+            row[3]["checkpoint_path"] = random.choice([None, f"chk-{version}"])
+            row[3]["savepoint_history"] = random.choice([None, [], ["first", f"save-{version}"]])
             rows.append(row if state or random.random() < 0.5 else (*row[:3], None, "lost"))
     return rows
 
@@ -217,6 +220,7 @@ def _log_lines(random: Random) -> list[tuple]:
     ]
     strays = ["", "\tat made.up.Frame(Frame.java:1)", "2025-02-30 00:00:00,000 INFO a [] - b"]
     strays += ["2025-01-06 00:00:00,000 info a [] - b", "2025-01-06 00:00:00,000 INFO a []"]
+    strays += ["off' processed successfully"]
     rows = []
     for pod, lines in (("busy", 150), ("quiet", 40), ("tiny", 1)):
         line_no = 99_950

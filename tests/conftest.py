@@ -30,7 +30,7 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def sample_dir(data_root) -> str:
-    return str(data_root / "sf0.001")
+    return str(data_root / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -153,3 +153,20 @@ def test_recovery_forgives_field_names_and_nothing_else(topic):
         (1, "last", 0),
         (2, "last", 2),
     ]
+
+
+def test_producers_may_name_the_fields_differently(topic):
+    payloads = [b'{"id":"a","n-1":2}', b'{ "n-1":"3.5" }', b'{"id":7}', b'{"user":"a"}']
+    decoded = decode.decode_messages(topic(payloads), fields=decode.EventFields("id", "n-1"))
+    assert rows_of(decoded, "offset_no", "reason", "user_name", "counter") == [
+        (0, "ok", "a", 2),
+        (1, "bad_type", None, None),
+        (2, "ok", "7", 0),
+        (3, "unknown_field", None, None),
+    ]
+
+
+@pytest.mark.parametrize("names", [("a", "a"), ("a'", "b"), ("a", "")])
+def test_field_names_must_be_plain_and_distinct(names):
+    with pytest.raises(ValueError):
+        decode.EventFields(*names)

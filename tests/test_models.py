@@ -128,6 +128,7 @@ def test_messages_of_one_kind_share_a_template_and_a_new_kind_stands_out(table):
     texts = [(no, f"Lost contact with {host} after {no}.5 s") for no, host in enumerate(hosts)]
     texts += [(9, f"Row '{text}' failed") for text in ("it's", "", "a b c")]
     texts += [(9, "Boom 0123456789abcdef0123\n\tat a.B(B.java:1)\n\tat c.D(D.java:2)"), (9, " ")]
+    texts += [(9, "Upload is now complete"[:cut]) for cut in [None] * 50 + [-1, -2, -3]]
     texts += [(3 * DAY_S, "Disk is full on the only volume")]
     learned = log_templates.learn_templates(table(TEXTS, [("log", "", "", *it) for it in texts]))
     assert rows_of(learned, "template", "occurrences", "is_new") == [
@@ -135,4 +136,6 @@ def test_messages_of_one_kind_share_a_template_and_a_new_kind_stands_out(table):
         ("Disk is full on the only volume", 1, True),
         ("Lost contact with <*> after <num> s", 6, False),
         ("Row <text> failed", 3, False),
+        ("Upload is now <*>", 3, False),
+        ("Upload is now complete", 50, False),
     ]

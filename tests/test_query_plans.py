@@ -39,6 +39,13 @@ def test_totals_read_two_columns_parse_once_and_add_up_before_the_shuffle(plan_o
     assert plan.index("Exchange") < plan.index("partial_sum")
 
 
+def test_decoding_and_summing_are_compiled_as_one_stage(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    plan = physical_plan(catalog()["windowed_totals"](session, sample_dir))
+    assert set(re.findall(r"\*\((\d+)\)", plan[plan.index("Exchange") :])) == {"1"}
+
+
 def test_rankings_are_cut_down_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of("top_users_hourly"))
 

@@ -1,6 +1,7 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyweir.operators import totals
 from tests.support import HOUR_S, rows_of
@@ -26,6 +27,14 @@ def test_windows_include_their_start_and_keep_a_sum_of_zero(events):
     ]
 
 
+def test_key_length_and_further_aggregates_are_parameters(events):
+    arrivals = events((0, "a", 1), (59, "A", 2), (60, "a", 4))
+    by_minute = totals.window_totals(
+        arrivals, timedelta(minutes=1), by=[F.lower("user_name")], aggregates=[F.max("counter")]
+    )
+    assert rows_of(by_minute) == [(0, "a", 3, 2, 2), (60, "a", 4, 1, 4)]
+
+
 def test_published_names_escape_only_what_json_requires(events):
     published = totals.with_json_line(totals.window_totals(events((0, '"\\\n\x1f/\x7fé🦊', -1))))
     assert rows_of(published, "json_line") == [('{"user":"\\"\\\\\\n\\u001F/\x7fé🦊","total":-1}',)]
