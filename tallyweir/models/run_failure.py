@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.operators.runs import FAILED, FINISHED
+from tallyweir.workspace import staged
 
 # What is known about a run before it ends.
 _PREDICTORS = {
@@ -38,17 +39,19 @@ def labelled_runs(counted_runs: DataFrame) -> DataFrame:
 
 
 def train_failure_model(training_runs: DataFrame, path: str) -> None:
-    """Fit a logistic regression to runs labelled ``failed``, and save it at ``path``."""
-    examples = training_runs.select(*_predictors(), F.col("failed").cast("double").alias("label"))
+    """Fit a logistic regression to runs labelled ``failed``, and save it at ``path``.
+
+    Runs that look alike become one weighted example, so the many passes of the fit read a table
+    that hardly grows with the history.
+    """
+    runs = training_runs.select(*_predictors(), F.col("failed").cast("double").alias("label"))
     # One blank run of each outcome keeps the fit defined when history lacks failures, or is empty.
-    blanks = examples.sparkSession.range(2).selectExpr("double(id) AS label")
-    examples = _hashed(examples.unionByName(blanks, allowMissingColumns=True))
-    examples = examples.select("features", "label").persist()
-    try:
-        penalty = _PRIOR_RUNS / examples.count()
-        LogisticRegression(regParam=penalty, tol=_TOLERANCE).fit(examples).write().save(path)
-    finally:
-        examples.unpersist()
+    blanks = runs.sparkSession.range(2).selectExpr("double(id) AS label")
+    alike = runs.unionByName(blanks, allowMissingColumns=True).groupBy(runs.columns).count()
+    with staged(alike.sortWithinPartitions(runs.columns), "examples") as examples:
+        penalty = _PRIOR_RUNS / examples.agg(F.sum("count")).first()[0]
+        regression = LogisticRegression(weightCol="count", regParam=penalty, tol=_TOLERANCE)
+        regression.fit(_hashed(examples)).write().save(path)
 
 
 def score_runs(counted_runs: DataFrame, path: str) -> DataFrame:

@@ -6,11 +6,11 @@ sum gives the level in between. Runs are never compared with each other.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweir.functions.time import DAY, HOUR, MINUTE, ceil_time, elapsed, floor_time, shift
-from tallyweir.operators.ordered import Ordering, each_step, with_next, with_previous, with_running
+from tallyweir.operators.ordered import Ordering, each_step, with_next, with_running
 from tallyweir.operators.runs import current_runs, task_slots
 from tallyweir.operators.series import SCRAPE_INTERVAL
 
@@ -74,12 +74,14 @@ def slot_demand(runs: DataFrame, slots_per_worker: int = SLOTS_PER_WORKER) -> Da
 
 def schedule_faults(submissions: DataFrame) -> DataFrame:
     """Stretches of minutes that the schedule ``missed``, and minutes that it ``doubled``."""
+    by_minute = Window.partitionBy("deployment").orderBy("minute")
+    # However many runs a deployment has, at most one row per minute is left of them.
     minutes = (
         submissions.where(F.col("submitted_by") == SCHEDULED)
         .groupBy("deployment", floor_time("created_ts", MINUTE).alias("minute"))
         .count()
+        .withColumn("previous", F.lag("minute").over(by_minute))
     )
-    minutes = with_previous(minutes, Ordering(["deployment"], "minute", DAY), previous="minute")
     due = shift("previous", MINUTE)
     faults = F.stack(
         F.lit(2),

@@ -9,12 +9,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweir.functions.numbers import sum_if
-from tallyweir.functions.time import HOUR, ceil_time, floor_time, period_no, shift
-from tallyweir.operators.ordered import Ordering, each_step, with_next, with_running
+from tallyweir.functions.time import ceil_time, floor_time, period_no, shift
+from tallyweir.operators.ordered import each_step
 from tallyweir.operators.series import (
     ERROR_COUNTER,
     LABELS,
@@ -67,18 +67,19 @@ def value_spans(samples: DataFrame, metrics: Sequence[str], grid: TimeGrid = ALL
     if grid.end:
         wanted = wanted.where(F.col("sample_ts") <= grid.end)
 
-    # Of the samples between two steps only the newest is ever seen; this also removes repeats.
+    # Of the samples between two steps only the newest is ever seen. Keeping just that one removes
+    # repeats, and leaves even the densest series no more rows to sort than there are steps.
     newest = wanted.groupBy(*SERIES, ceil_time("sample_ts", grid.step).alias("first_step")).agg(
         F.max("sample_ts").alias("newest_ts"), F.max_by("sample_value", "sample_ts").alias("value")
     )
-    ordering = Ordering(SERIES, "first_step", max(HOUR, 100 * grid.step))
+    next_step = F.lead("first_step").over(Window.partitionBy(*SERIES).orderBy("first_step"))
     expiry = ceil_time(shift("newest_ts", grid.lookback), grid.step)
     last_step = F.least(shift(F.least("next_step", expiry), -grid.step), floor_time(end, grid.step))
     first_step = F.col("first_step")
     if grid.start:
         first_step = F.greatest(first_step, ceil_time(F.lit(grid.start), grid.step))
     return (
-        with_next(newest, ordering, next_step="first_step")
+        newest.withColumn("next_step", next_step)
         .where("value IS NOT NULL")
         .select(*SERIES, "value", first_step.alias("first_step"), last_step.alias("last_step"))
     )
@@ -136,13 +137,13 @@ def alert_episodes(points: DataFrame, grid: TimeGrid = ALL_DATA) -> DataFrame:
         above_zero(points).groupBy("deployment", "step_ts", "job_id").agg(F.expr("sum(errors) n")),
         "red-runs",
     )
-    red_steps = red_runs.groupBy("deployment", "step_ts").agg(F.sum("n").alias("errors"))
     # Along consecutive steps, the step's number and the count of red steps rise together.
-    episode_steps = with_running(
-        red_steps.withColumn("one", F.lit(1)),
-        Ordering(["deployment"], "step_ts", HOUR),
-        red_so_far=(F.sum, "one"),
-    ).withColumn("episode", period_no("step_ts", grid.step) - F.col("red_so_far"))
+    red_so_far = F.row_number().over(Window.partitionBy("deployment").orderBy("step_ts"))
+    episode_steps = (
+        red_runs.groupBy("deployment", "step_ts")
+        .agg(F.sum("n").alias("errors"))
+        .withColumn("episode", period_no("step_ts", grid.step) - red_so_far)
+    )
     return (
         red_runs.join(episode_steps, ["deployment", "step_ts"])
         .groupBy("deployment", "episode")

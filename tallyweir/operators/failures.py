@@ -2,13 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyweir.functions.time import DAY, period_no, shift
+from tallyweir.functions.time import period_no, shift
 from tallyweir.operators.graph import connected_components, find_roots
 from tallyweir.operators.groups import with_group_aggregates
-from tallyweir.operators.ordered import Ordering, with_previous, with_running
 from tallyweir.operators.runs import CANCELED, FAILED, FINISHED, current_runs
 from tallyweir.workspace import materialize
 
@@ -111,18 +110,15 @@ def failure_incidents(runs: DataFrame, gap: timedelta = INCIDENT_GAP) -> DataFra
 
 def _with_burst(failed: DataFrame, gap: timedelta) -> DataFrame:
     """Add ``burst``, a name shared by a deployment's failures that follow within ``gap``."""
-    # Failures in the same period of length ``gap`` are always linked, so periods are scanned.
+    # Failures in the same period of length ``gap`` are always linked, so only periods are sorted.
     failed = failed.withColumn("period", period_no("end_ts", gap))
-    periods = failed.groupBy("deployment", "period").agg(
-        F.min("end_ts").alias("first_ts"), F.max("end_ts").alias("last_ts")
-    )
-    ordering = Ordering(["deployment"], "first_ts", DAY)
-    continues = F.col("first_ts") <= shift("previous_ts", gap)
-    periods = with_previous(periods, ordering, previous_ts="last_ts").withColumn(
-        "opening", F.when(continues, None).otherwise(F.col("period"))
-    )
-    bursts = with_running(periods, ordering, opened=(F.max, "opening")).selectExpr(
-        "deployment", "period", "concat(opened, '/', deployment) AS burst"
+    in_order = Window.partitionBy("deployment").orderBy("period")
+    continues = F.col("first_ts") <= shift(F.lag("last_ts").over(in_order), gap)
+    bursts = (
+        failed.groupBy("deployment", "period")
+        .agg(F.min("end_ts").alias("first_ts"), F.max("end_ts").alias("last_ts"))
+        .withColumn("opening", F.when(continues, None).otherwise(F.col("period")))
+        .withColumn("burst", F.concat_ws("/", F.max("opening").over(in_order), "deployment"))
     )
     return failed.join(bursts, ["deployment", "period"]).select(
         "job_id", "rerun_of", "end_ts", "burst"

@@ -3,6 +3,9 @@
 ``Window.partitionBy(key)`` sorts all rows of a key in one task. Here each key's rows are cut into
 blocks along their order. The window runs inside the blocks, and only one or two rows per block
 take part in a second, small window that carries values from block to block.
+
+This is for raw rows. Where an aggregation has left one row per key and step of time, the length
+of the period bounds a key's rows, and a plain window is cheaper.
 """
 
 from collections.abc import Callable, Sequence

@@ -25,7 +25,7 @@ RUN_SCHEMA = (
     "start_ts timestamp, end_ts timestamp, duration_ms bigint"
 )
 
-_VERSIONS_PER_BLOCK = 100_000
+_VERSIONS_PER_BLOCK = 1_000_000
 _MILLIS_PER_BLOCK = 100_000
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions.numbers import or_zero, sum_if
 from tallyweir.functions.time import HOUR, MINUTE, ceil_time, floor_time, micros, period_no, shift
-from tallyweir.operators.ordered import Ordering, each_step, with_next, with_previous, with_running
+from tallyweir.operators.ordered import Ordering, each_step, with_previous
 from tallyweir.operators.routing import TASK, outcome_counts
 
 SUCCESS_COUNTER = "success_counter"
@@ -41,15 +41,16 @@ def sample_counters(
     ticks = validated.groupBy(*TASK, ceil_time("read_ts", every).alias("tick")).agg(
         *outcome_counts(), F.min("read_ts").alias("first_read_ts")
     )
-    ordering = Ordering(TASK, "tick", HOUR)
-    ticks = with_running(
-        ticks,
-        ordering,
-        successes=(F.sum, SUCCESS_COUNTER),
-        errors=(F.sum, ERROR_COUNTER),
-        born_ts=(F.min, "first_read_ts"),
+    # However many records a task has, at most one row per tick is left of them.
+    so_far = Window.partitionBy(*TASK).orderBy("tick")
+    ticks = ticks.withColumns(
+        {
+            "successes": F.sum(SUCCESS_COUNTER).over(so_far),
+            "errors": F.sum(ERROR_COUNTER).over(so_far),
+            "born_ts": F.min("first_read_ts").over(so_far),
+            "next_tick": F.lead("tick").over(so_far),
+        }
     )
-    ticks = with_next(ticks, ordering, next_tick="tick")
     last_of_life = F.greatest("tick", ceil_time(shift("born_ts", keep_alive), every))
     held_until = F.coalesce(shift("next_tick", -every), last_of_life)
     return each_step(ticks, F.col("tick"), held_until, every).selectExpr(

@@ -106,6 +106,12 @@ class Table:
                 added |= self._write(combine(both))
             self._commit(self._folders | added, load)
 
+    def compact(self) -> None:
+        """Rewrite the partitions that appends have spread over several folders."""
+        scattered = [name for name in self.partitions() if len(self._folders[name]) > 1]
+        if scattered:
+            self.replace(self.read(scattered), scattered)
+
     def drop_superseded(self) -> None:
         """Delete the folders that this object wrote and the table no longer uses.
 

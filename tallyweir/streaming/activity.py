@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyweir.functions.time import DAY, MINUTE, interval, shift
+from tallyweir.functions.time import MINUTE, interval, shift
 from tallyweir.operators.decode import MESSAGE_ID, accepted_events
-from tallyweir.operators.ordered import Ordering, with_running
 from tallyweir.operators.totals import WINDOW, is_late
 from tallyweir.sinks.table import Load, Table, hash_shard
 from tallyweir.streaming.outputs import ResultLog, run_with_memory
@@ -144,11 +143,10 @@ class RunningTotals:
 
     def _add(self, windows: DataFrame, load: Load) -> None:
         """The serving table is committed last, so a replayed batch starts from the same totals."""
-        in_batch = with_running(
-            windows.select("window_start", "user_name", "total", "events"),
-            Ordering(["user_name"], "window_start", DAY),
-            batch_total=(F.sum, "total"),
-            batch_events=(F.sum, "events"),
+        # However many events a user sends, at most one row per window is left of them.
+        so_far = Window.partitionBy("user_name").orderBy("window_start")
+        in_batch = windows.withColumns(
+            {f"batch_{name}": F.sum(name).over(so_far) for name in ("total", "events")}
         )
         before = self.serving.read().toDF("user_name", "old_total", "old_events")
         history = in_batch.join(before, "user_name", "left").selectExpr(

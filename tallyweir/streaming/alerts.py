@@ -2,12 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyweir.functions.time import DAY, MILLISECOND, SECOND, elapsed, interval, shift
-from tallyweir.operators.ordered import Ordering, with_next
+from tallyweir.functions.time import MILLISECOND, SECOND, elapsed, interval, shift
 from tallyweir.operators.runs import RUNNING
 from tallyweir.operators.series import ERROR_COUNTER, LABELS, SCRAPE_INTERVAL, SERIES, with_rises
 from tallyweir.sinks.table import Load, Table
@@ -94,8 +93,9 @@ class StalledPartitions:
 
     def _report(self, stretches: DataFrame, load: Load) -> None:
         until = F.coalesce("resumed_ts", stretches.agg(F.max("silent_from")).scalar())
+        in_order = Window.partitionBy("partition_no").orderBy("first_ts")
         alerts = (
-            with_next(stretches, Ordering(["partition_no"], "first_ts", DAY), resumed_ts="first_ts")
+            stretches.withColumn("resumed_ts", F.lead("first_ts").over(in_order))
             .where(until > shift("silent_from", self.patience))
             .withColumn("silent_s", elapsed("silent_from", until, SECOND))
         )

@@ -160,11 +160,11 @@ def _submissions(random: Random) -> list[tuple]:
 def _statuses(random: Random) -> list[tuple]:
     states = ["CREATED", "RUNNING", "RUNNING", "RESTARTING", "running", None]
     endings = ["FAILED"] * 4 + ["FINISHED"] * 4 + ["CANCELED", "RUNNING", None]
-    rows, version = [], 99_990
+    rows, version = [], 999_990
     for run in [*_RUNS[:-2], "unknown"]:
         changes = random.choices(states, k=90 if run == _RUNS[0] else random.randrange(4))
         for state in [*changes, random.choice(endings)]:
-            version += random.choice([1, 1, 1, 40_000])
+            version += random.choice([1, 1, 1, 400_000])
             started, updated = sorted(_near_midnight(random) for _ in range(2))
             started = random.choice([started] * 8 + ["-1", None, epoch_millis(updated + 1)])
             updated = random.choice([updated] * 8 + ["", "1" * 14])

@@ -8,6 +8,7 @@ from random import Random
 
 import pytest
 
+from tallyweir.functions.text import utf8_text
 from tallyweir.operators import decode
 from tallyweir.sources.tables import TOPIC_MESSAGES
 from tests.support import messages, rows_of
@@ -120,6 +121,14 @@ def test_damaged_payloads_decode_as_with_a_plain_parser(topic):
     assert outcomes(topic, payloads) == [(raw, *decode_in_python(raw)) for raw in payloads]
 
 
+def test_invalid_bytes_are_replaced_as_the_standard_recommends(topic):
+    random = Random(7)
+    edges = bytes.fromhex("00 41 7f 80 8f 90 9f a0 bf c0 c1 c2 df e0 e1 ed ef f0 f1 f4 f5 ff")
+    payloads = [bytes(random.choices(edges, k=random.randrange(7))) for _ in range(5000)]
+    texts = topic(payloads).select("offset_no", utf8_text("payload"))
+    assert rows_of(texts) == list(enumerate(raw.decode(errors="replace") for raw in payloads))
+
+
 def test_large_and_deep_payloads_do_not_stop_decoding(topic):
     name = "n" * 300_000
     payloads = [f'{{"user":"{name}\\n"}}'.encode(), b'{"user":' + b"[" * 50_000]

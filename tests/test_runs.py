@@ -55,7 +55,7 @@ def test_an_older_run_never_stands_in_for_the_latest(table):
 
 def test_a_state_that_returns_starts_a_new_period(table):
     states = ["RUNNING", "RUNNING", None, None, "RUNNING"]
-    changes = [status(no * 70_000, "a", no * 10, state) for no, state in enumerate(states)]
+    changes = [status(no * 700_000, "a", no * 10, state) for no, state in enumerate(states)]
     assert rows_of(runs.state_periods(table(RUN_STATUSES, changes * 2))) == [
         ("a", 1, "RUNNING", 0, 20, 2, 20_000),
         ("a", 2, None, 20, 40, 2, 20_000),

@@ -1,3 +1,4 @@
+import time
 from datetime import timedelta
 
 import pytest
@@ -75,6 +76,20 @@ def test_a_wall_clock_window_closes_although_the_topic_is_silent(spark, inbox, o
     assert rows_of(job.totals(), "user_name", "total") == [("a", 2), ("b", 1)]
 
 
+def test_a_live_deployment_publishes_what_arrives_while_it_runs(spark, inbox, output, settings):
+    topic = inbox(TOPIC_MESSAGES)
+    totalling, publishing = Deployment(output).start(topic.stream(), settings(Mode.LIVE))
+    try:
+        topic.deliver(messages((0, event("ada", 8)), (5, event("ada", 1))))
+        deadline, lines = time.monotonic() + 120, []
+        while not lines and time.monotonic() < deadline and not totalling.awaitTermination(0.5):
+            lines = rows_of(spark.read.text(f"{output}/1/json"))
+    finally:
+        totalling.stop()
+        publishing.stop()
+    assert lines == [('{"user":"ada","total":8}',)]
+
+
 def test_a_new_deployment_drops_open_windows_and_skips_the_backlog(spark, inbox, output, settings):
     topic = inbox(TOPIC_MESSAGES)
     topic.deliver(messages((1, event("ada", 1)), (6, event("ada", 2))))
@@ -119,7 +134,7 @@ def test_the_serving_table_holds_each_users_lifetime_total(spark, inbox, output,
 
 def test_a_stall_is_reported_while_it_lasts(spark, inbox, output, settings):
     topic, job = inbox(TOPIC_MESSAGES), alerts.StalledPartitions(spark, output)
-    topic.deliver([(0, no, time, None, None, None) for no, time in [(0, 0), (1, 1), (1, 1801)]])
+    topic.deliver([(0, *arrival, None, None, None) for arrival in [(0, 0), (1, 1), (1, 1801)]])
     job.run(topic.stream(), settings(Mode.CATCH_UP))
     assert rows_of(job.results.read()) == [(0, 0, None, 1801)]
     topic.deliver([(1, 0, 1900, None, None, None)])
@@ -128,8 +143,8 @@ def test_a_stall_is_reported_while_it_lasts(spark, inbox, output, settings):
 
 
 def test_a_forgotten_series_counts_as_new(spark, inbox, output, settings):
-    def sample(job_id, time, value):
-        return "error_counter", "east", job_id, 0, time, value
+    def sample(job_id, second, value):
+        return "error_counter", "east", job_id, 0, second, value
 
     samples = inbox(METRIC_SAMPLES)
     job = alerts.ErrorAlerts(spark, output, forget_after=timedelta(minutes=1))
@@ -147,8 +162,8 @@ def test_a_forgotten_series_counts_as_new(spark, inbox, output, settings):
 def test_either_stream_may_be_far_ahead_of_the_other(spark, inbox, output, settings, first):
     starts = {"prompt": (0, 120), "slow": (0, 120.001), "newest": (HOUR_S, HOUR_S + 1)}
     rows = {
-        RUN_SUBMISSIONS: [(job, "r", "east", at, *[None] * 4) for job, (at, _) in starts.items()],
-        RUN_STATUSES: [status(1, job, at, "RUNNING") for job, (_, at) in starts.items()],
+        RUN_SUBMISSIONS: [(job, "r", "east", it[0], *[None] * 4) for job, it in starts.items()],
+        RUN_STATUSES: [status(1, job, it[1], "RUNNING") for job, it in starts.items()],
     }
     inboxes = {source: inbox(source) for source in rows}
     job = alerts.RunStartDelays(spark, output)

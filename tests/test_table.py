@@ -39,6 +39,14 @@ def test_a_load_is_applied_once_per_writer(table, reopen):
     assert (reopen().read().count(), reopen().position("x"), reopen().position("z")) == (3, 2, None)
 
 
+def test_compaction_keeps_the_rows_and_the_positions(table, reopen):
+    for position in range(3):
+        reopen().append(table(SCHEMA, [("mon", "a", position)]), Load("x", position))
+    reopen().compact()
+    assert rows_of(reopen().read(), "amount") == [(0,), (1,), (2,)]
+    assert (len(reopen().read().inputFiles()), reopen().position("x")) == (1, 2)
+
+
 def test_a_write_that_fails_leaves_the_table_as_it_was(table, reopen):
     rows = table(SCHEMA, [("mon", "a", 1)])
     reopen().append(rows)
