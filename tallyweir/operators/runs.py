@@ -68,6 +68,19 @@ def submitted_runs(submissions: DataFrame, statuses: DataFrame) -> DataFrame:
     return submissions.join(current_runs(statuses), "job_id", "left")
 
 
+def with_release_and_state(
+    rows: DataFrame, submissions: DataFrame, statuses: DataFrame
+) -> DataFrame:
+    """Add the ``jar_version`` and ``state`` of each row's run, either of which may be unknown.
+
+    The two are combined first, since Spark can split a busy run in one join but not in a chain.
+    """
+    runs = submissions.join(current_runs(statuses), "job_id", "full")
+    return rows.join(runs.select("job_id", "jar_version", "state"), "job_id", "left").select(
+        *rows.columns, "jar_version", "state"
+    )
+
+
 def with_record_counts(runs: DataFrame, counters: DataFrame) -> DataFrame:
     """Add ``success_count`` and ``error_count`` from per-run counters; 0 without records."""
     return runs.join(counters, "job_id", "left").select(

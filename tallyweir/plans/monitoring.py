@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyweir.jobs.dashboard import dashboard_from_records, dashboard_from_samples
 from tallyweir.operators import dashboard, routing, series
-from tallyweir.operators.runs import current_runs
+from tallyweir.operators.runs import with_release_and_state
 from tallyweir.sinks.parquet import store
 from tallyweir.sources.tables import INPUT_RECORDS, METRIC_SAMPLES, RUN_STATUSES, RUN_SUBMISSIONS
 from tallyweir.workspace import new_folder
@@ -82,11 +82,9 @@ def counter_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def errors_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tasks that reported errors, with their run's release and state."""
-    releases = RUN_SUBMISSIONS.load(spark, data_dir).select("job_id", "jar_version")
-    states = current_runs(RUN_STATUSES.load(spark, data_dir)).select("job_id", "state")
     erring = series.erring_series(METRIC_SAMPLES.load(spark, data_dir))
-    labelled = erring.join(releases, "job_id", "left").join(states, "job_id", "left")
-    return labelled.select(*erring.columns, "jar_version", "state")
+    submissions = RUN_SUBMISSIONS.load(spark, data_dir)
+    return with_release_and_state(erring, submissions, RUN_STATUSES.load(spark, data_dir))
 
 
 def metrics_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
