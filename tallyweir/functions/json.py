@@ -1,4 +1,8 @@
-"""Strict JSON reading on top of Spark's variant type."""
+"""Strict JSON reading on top of Spark's variant type.
+
+Variants tell whether JSON is valid, and give its types and numbers. Text is not taken from them:
+Spark reads it in the JVM's default charset, which garbles it on a machine that does not use UTF-8.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,10 +35,29 @@ def with_only_value(rows: DataFrame, name: str, text: Column) -> DataFrame:
 
 
 def fields_of(value: Column | str) -> Column:
-    """The fields of a JSON object as a map to variants; null for any other value."""
+    """A JSON object as a map, for looking up ASCII names; null for any other value."""
     return F.try_variant_get(value, "$", "map<string,variant>")
 
 
+def each_field(rows: DataFrame, text: Column) -> DataFrame:
+    """One row per ``field_name`` of the valid object in ``text``, with its last ``field_value``."""
+    rows.sparkSession.conf.set(REPEATED_FIELDS_SETTING, "true")
+    comes_again = "array_contains(slice(_names, _place + 2, size(_names)), field_name)"
+    return (
+        rows.withColumn("_sent", F.from_json(text, "map<string,variant>"))
+        .selectExpr("*", "map_keys(_sent) AS _names")
+        .selectExpr("*", "size(array_distinct(_names)) < size(_names) AS _repeats")
+        .selectExpr("*", "posexplode(_sent) AS (_place, field_name, field_value)")
+        .where(f"if(_repeats, NOT {comes_again}, true)")
+        .select(*rows.columns, "field_name", "field_value")
+    )
+
+
+def quoted_sql(text: str) -> str:
+    """SQL for ``text`` as a JSON string."""
+    return f"btrim(to_json(array({text})), '[]')"
+
+
 def json_type(name: str) -> Column:
     """'string', 'number', 'boolean', 'array', 'object' or 'null'; a missing value is 'null'."""
     return F.expr(json_type_sql(name))

@@ -5,7 +5,7 @@ batch and streaming input alike and stays inside the JVM.
 """
 
 import re
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,10 +25,11 @@ MESSAGE_ID = ("partition_no", "offset_no")
 
 @dataclass(frozen=True)
 class EventFields:
-    """What producers call the two fields of an event."""
+    """What producers call the two fields of an event, and whether they may send others."""
 
     user: str = "user"
     counter: str = "counter"
+    allow_others: bool = False
 
     def __post_init__(self):
         plain = all(re.fullmatch(r"[\w-]+", name, re.ASCII) for name in self.names)
@@ -37,7 +38,7 @@ class EventFields:
 
     @property
     def names(self) -> tuple[str, str]:
-        return astuple(self)
+        return self.user, self.counter
 
 
 DEFAULT_FIELDS = EventFields()
@@ -98,17 +99,15 @@ def recover_misnamed(rejects: DataFrame, fields: EventFields = DEFAULT_FIELDS) -
     wins, and all other fields are dropped. Returns the messages that now pass, as events.
     """
     misnamed = rejects.where(F.col("reason") == UNKNOWN_FIELD).drop("reason")
-    rows = misnamed.withColumn("_text", utf8_text("payload"))
-    rows = with_first_value(rows, "_document", F.expr(_long_users_quoted("_text", fields)))
-    rows = rows.withColumn("_sent", fields_of("_document"))
-    rows = rows.withColumn("_names", F.json_object_keys("_text"))
-    kept = []
+    repaired = utf8_text("payload")
     for name in fields.names:
-        spellings = rf"filter(_names, sent -> sent RLIKE r'(?i)\A{name}\z')"
-        kept.append(f"'{name}', try_element_at(_sent, try_element_at({spellings}, -1))")
-    rewritten = f"to_json(named_struct({', '.join(kept)})) AS _repaired"
-    repaired = rows.selectExpr(*misnamed.columns, rewritten)
-    return accepted_events(repaired, "_repaired", fields).drop("_repaired")
+        # Any letter may also be written as an escape.
+        letters = (rf"(?:{c}|\\u{ord(c.lower()):04x}|\\u{ord(c.upper()):04x})" for c in name)
+        any_spelling = '(?i)"' + "".join(letters) + r'"(?=\s*+:)'
+        repaired = F.regexp_replace(repaired, any_spelling, f'"{name}"')
+    lenient = replace(fields, allow_others=True)
+    events = accepted_events(misnamed.withColumn("_repaired", repaired), "_repaired", lenient)
+    return events.drop("_repaired")
 
 
 def _plain_pattern(fields: EventFields) -> str:
@@ -135,6 +134,7 @@ def _slice(fields: EventFields) -> str:
 def _parse(rows: DataFrame, text: str, fields: EventFields) -> tuple[DataFrame, str]:
     """Apply the general rules step by step; also returns the outcome in terms of those steps."""
     user, counter = (f"try_element_at(_fields, '{name}')" for name in fields.names)
+    others = f"array_except(map_keys(_fields), array{fields.names})"
     number = rf"""
         CASE
             WHEN _counter_type = 'null' THEN 0
@@ -146,14 +146,13 @@ def _parse(rows: DataFrame, text: str, fields: EventFields) -> tuple[DataFrame,
     reason = f"""
         CASE
             WHEN _fields IS NULL THEN '{MALFORMED}'
-            WHEN size(array_except(map_keys(_fields), array{fields.names})) > 0
-                THEN '{UNKNOWN_FIELD}'
+            WHEN {not fields.allow_others} AND size({others}) > 0 THEN '{UNKNOWN_FIELD}'
             WHEN _user_type IN ('object', 'array') OR _counter IS NULL THEN '{BAD_TYPE}'
             WHEN _user_type = 'null' THEN '{NULL_KEY}'
             ELSE '{OK}'
         END"""
     judged = (
-        with_first_value(rows, "_document", F.expr(_long_users_quoted(text, fields)))
+        with_first_value(rows, "_document", F.expr(text))
         .withColumn("_fields", fields_of("_document"))
         .selectExpr(
             "*",
@@ -163,17 +162,13 @@ def _parse(rows: DataFrame, text: str, fields: EventFields) -> tuple[DataFrame,
         )
         .selectExpr("*", f"{number} AS _counter")
         .selectExpr("*", f"{reason} AS _reason")
+        .selectExpr("*", f"json_tuple(if(_reason = '{OK}', _text, NULL), '{fields.user}') AS _user")
     )
+    # Only a name with half a surrogate pair cannot be copied from the text.
     outcome = f"""
         struct(
             _reason AS reason,
-            if(_reason = '{OK}', string({user}), NULL) AS user_name,
+            if(_reason = '{OK}', coalesce(_user, string({user})), NULL) AS user_name,
             if(_reason = '{OK}', _counter, NULL) AS counter
         )"""
     return judged, outcome
-
-
-def _long_users_quoted(text: str, fields: EventFields) -> str:
-    """Quote a user that is an integer of over 38 digits, which a variant would round."""
-    pattern = rf'(?i)("{fields.user}"\s*+:\s*+)(-?[1-9][0-9]{{38,}}+)(?![.e])'
-    return f"""regexp_replace({text}, r'{pattern}', '$1"$2"')"""

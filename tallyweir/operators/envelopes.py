@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.functions.json import json_type, with_only_value
+from tallyweir.functions.json import json_type_sql, quoted_sql, with_only_value
 from tallyweir.operators import decode
 
 OK = "ok"
@@ -41,31 +41,28 @@ def open_envelopes(requests: DataFrame) -> DataFrame:
     Adds ``status``, ``position``, ``record_key``, ``value_type`` and ``message``, the record's
     value as JSON text. The value itself is not validated here.
     """
-    # A variant sorts the fields of an object, so nested values are taken from a second reading
-    # that keeps them in the order in which they were sent.
-    as_sent = "from_json(body, 'records array<struct<value: string>>').records.value"
-    elements = f"if(status = '{OK}', arrays_zip(_records, _as_sent), NULL)"
+    # The variants give the types, and a second reading gives the text as it was sent.
+    as_sent = "from_json(body, 'records array<struct<key: string, value: string>>').records"
+    key_type, value_type = (
+        json_type_sql(f"try_variant_get(_it._records, '$.{name}', 'variant')")
+        for name in ("key", "value")
+    )
     return (
         _opened(requests)
         .selectExpr("*", f"if(status = '{OK}', {as_sent}, NULL) AS _as_sent")
-        .selectExpr(*requests.columns, "status", f"posexplode_outer({elements}) AS (position, _it)")
         .selectExpr(
-            "*",
-            "try_variant_get(_it._records, '$.key', 'variant') AS _key",
-            "try_variant_get(_it._records, '$.value', 'variant') AS _value",
+            *requests.columns,
+            "status",
+            "posexplode_outer(arrays_zip(_records, _as_sent)) AS (position, _it)",
         )
-        .withColumns({"_key_type": json_type("_key"), "value_type": json_type("_value")})
+        .selectExpr("*", f"{value_type} AS value_type", "_it._as_sent.value AS _value")
         .selectExpr(
             *requests.columns,
             "status",
             "position",
-            "if(_key_type = 'string', cast(_key AS string), NULL) AS record_key",
+            f"if({key_type} = 'string', _it._as_sent.key, NULL) AS record_key",
             "value_type",
-            """
-            CASE
-                WHEN value_type IN ('object', 'array') THEN coalesce(_it._as_sent, to_json(_value))
-                WHEN value_type <> 'null' THEN to_json(_value)
-            END AS message""",
+            f"if(value_type = 'string', {quoted_sql('_value')}, _value) AS message",
         )
     )
 

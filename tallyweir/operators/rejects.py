@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyweir.functions.json import fields_of, json_type, with_first_value
+from tallyweir.functions.json import each_field, json_type
 from tallyweir.functions.text import utf8_text
 from tallyweir.functions.time import HOUR, floor_time, utc_date
 from tallyweir.operators.decode import DEFAULT_FIELDS, MALFORMED, MESSAGE_ID, OK, REJECT_REASONS
@@ -50,11 +50,9 @@ def reject_spike_scores(decoded: DataFrame, min_messages: int = 20) -> DataFrame
 def field_census(decoded: DataFrame) -> DataFrame:
     """Every top-level field name and JSON type that was sent: how often, and since when."""
     objects = decoded.where(F.col("reason") != MALFORMED)
-    each_field = F.explode(fields_of("document")).alias("field_name", "value")
     return (
-        with_first_value(objects, "document", utf8_text("payload"))
-        .select("arrived_ts", "reason", each_field)
-        .groupBy("field_name", json_type("value").alias("json_type"))
+        each_field(objects, utf8_text("payload"))
+        .groupBy("field_name", json_type("field_value").alias("json_type"))
         .agg(
             F.count("*").alias("messages"),
             F.expr(f"count_if(reason <> '{OK}') AS rejected"),

@@ -30,6 +30,7 @@ _ODD_PAYLOADS = [
     b'{"USER":"ada","Counter":3}',
     b'{"user":"ada","User":"late","counter":3,"extra":{"a":null}}',
     b'{"usr":"ada","counter":3}',
+    '{"User":"é","é":1,"è":{"a":1,"a":2},"\\u00e9":null,"":[]} tail'.encode(),
     b'{"User":"ada","counter":false}',
 ]
 _ODD_BODIES = [
@@ -43,7 +44,8 @@ _ODD_BODIES = [
     '{"Records":[{}]}',
     "[]",
     '{"records":1,"records":[{},{"key":5,"value":null},{"value":"{\\"user\\":\\"ada\\"}"}]}',
-    '{"records":[{"key":"k","value":[1]},{"value":true},{"value":1,"value":{"user":"ada"}}]}',
+    '{"records":[{"value":{}}],"records":[{"key":"k","key":null,"value":1,"value":null}]}',
+    '{"records":[{"key":"é","value":[1]},{"value":true},{"value":1,"value":{"user":"ada"}}]}',
 ]
 _TEXTS = [None, "INVALID", "INVALID", "invalid", " INVALID\t", "ınvalid", "", " ", "a\nb\n"]
 _TEXTS += ["a\rb", "it's %s {}", "é", "ok", "ok", "ok"]

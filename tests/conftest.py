@@ -14,8 +14,9 @@ def spark():
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
-        # No result may depend on the session's time zone, so the tests run in an unusual one.
+        # No result may depend on the time zone or the default charset, so both are unusual here.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
+        "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
     }
     session = build_session("tallyweir tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -31,6 +31,9 @@ CASES = [
     (b'{"user":false,"counter":1}', "ok", "false", 1),
     (b'{"user":"","counter":1}', "ok", "", 1),
     (b'{"user":"\\u00e9\\"\\n","counter":1}', "ok", 'é"\n', 1),
+    ('{ "user":"é🦊"}'.encode(), "ok", "é🦊", 0),
+    (b'{"user":"a","user":"b"}', "ok", "b", 0),
+    (b'{"user":{"user":"a"},"user":"b"}', "ok", "b", 0),
     (b'{"user":":,}","counter":1}', "ok", ":,}", 1),
     (b'{"user":"a\xff\xe2\x82","counter":1}', "ok", "a\ufffd\ufffd", 1),
     (b'{"\\u0075ser":"a"}', "ok", "a", 0),
@@ -130,7 +133,7 @@ def test_invalid_bytes_are_replaced_as_the_standard_recommends(topic):
 
 
 def test_large_and_deep_payloads_do_not_stop_decoding(topic):
-    name = "n" * 300_000
+    name = "n🦊" * 150_000
     payloads = [f'{{"user":"{name}\\n"}}'.encode(), b'{"user":' + b"[" * 50_000]
     assert [outcome[1:3] for outcome in outcomes(topic, payloads)] == [
         ("ok", name + "\n"),
@@ -138,6 +141,11 @@ def test_large_and_deep_payloads_do_not_stop_decoding(topic):
     ]
 
 
+def test_half_a_surrogate_pair_still_names_a_user(topic):
+    payloads = [b'{"user":"a\\ud83e"}', b'{"user":"a\\ud83ex"}', b'{"user":"a\\udd8a"}']
+    assert {(reason, user[0]) for _, reason, user, _ in outcomes(topic, payloads)} == {("ok", "a")}
+
+
 def test_rejects_keep_their_whole_text_and_size(topic):
     rejects = decode.rejected_messages(topic([b'{"user":"a"}', b" \xff\xf0\x9f", b"", None]))
     assert rows_of(decode.readable_rejects(rejects), "offset_no", "raw_text", "payload_bytes") == [
@@ -152,6 +160,7 @@ def test_recovery_forgives_field_names_and_nothing_else(topic):
         b'{"USER":"a","Counter":"3","extra":1}',
         b'{"user":"first","User":"second","user":"last"}',
         b'{"user":"first","User":"last","counter":2.5}',
+        b'{"\\u0055ser" :"\\"User\\": \xc3\xa9","inner":{"USER":"not this"}}',
         b'{"u\xc5\xbfer":"not ASCII"}',
         b'{"User":"a","counter":"x"}',
         b'{"counter":1}',
@@ -161,6 +170,7 @@ def test_recovery_forgives_field_names_and_nothing_else(topic):
         (0, "a", 3),
         (1, "last", 0),
         (2, "last", 2),
+        (3, '"User": é', 0),
     ]
 
 

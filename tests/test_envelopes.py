@@ -47,7 +47,7 @@ def test_each_kind_of_body_gets_its_status(posted):
 
 
 def test_values_keep_their_meaning_whatever_their_type(posted):
-    values = [{"z": [1, {"y": None}], "a": "é"}, [], '{"user":"a"}', 1.5, False, None]
+    values = [{"z": [1, {"y": None}], "a": "é"}, [], '["é"]', 1.5, 10**45, False, None]
     body = json.dumps({"records": [{"key": value, "value": value} for value in values] + [{}]})
     found = rows_of(
         envelopes.unnest_envelopes(posted([body], copies=3)),
@@ -59,8 +59,9 @@ def test_values_keep_their_meaning_whatever_their_type(posted):
     assert [(key, kind, text and json.loads(text)) for _, key, kind, text in found] == [
         (None, "object", values[0]),
         (None, "array", []),
-        ('{"user":"a"}', "string", '{"user":"a"}'),
+        ('["é"]', "string", '["é"]'),
         (None, "number", 1.5),
+        (None, "number", 10**45),
         (None, "boolean", False),
         (None, "null", None),
         (None, "null", None),
