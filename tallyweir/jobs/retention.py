@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions.numbers import or_zero
 from tallyweir.functions.time import DAY, micros, utc_date
-from tallyweir.sinks.table import Table
+from tallyweir.sinks.table import Load, Table
 from tallyweir.sources.tables import TOPIC_MESSAGES
 from tallyweir.workspace import materialize
 
@@ -22,8 +22,8 @@ class TopicArchive:
     def __init__(self, spark: SparkSession, path: str):
         self.table = Table(spark, path, TOPIC_MESSAGES.schema, utc_date("arrived_ts"))
 
-    def add(self, messages: DataFrame) -> None:
-        self.table.append(messages)
+    def add(self, messages: DataFrame, load: Load | None = None) -> None:
+        self.table.append(messages, load)
 
     def expire(self, retention: timedelta = RETENTION) -> DataFrame:
         """Remove messages that arrived more than ``retention`` before the newest one.

@@ -7,6 +7,7 @@ There must be one writer at a time.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
@@ -22,6 +23,8 @@ from tallyweir.session import no_rows
 # For each partition, its folders relative to the table.
 Folders = dict[str, list[str]]
 
+_WRITE_NAME = re.compile("[0-9a-f]{32}")
+
 
 @dataclass(frozen=True)
 class Load:
@@ -117,12 +120,33 @@ class Table:
 
         DataFrames read before the last commit may stop working. Folders of earlier runs stay.
         """
-        self._refresh()
-        in_use = {folder for folders in self._folders.values() for folder in folders}
+        in_use = self._folders_in_use()
         for folder in self._written - in_use:
             self._files.remove_folder(f"{self.path}/{folder}")
         self._written &= in_use
 
+    def unused_folders(self) -> list[str]:
+        """Where replaced or never committed rows still lie, for an operator to delete.
+
+        The list holds only while no write is under way.
+        """
+        in_use = self._folders_in_use()
+        written = [name for name in self._files.names(self.path) if _WRITE_NAME.fullmatch(name)]
+        if self._partition is not None:
+            written = [part for folder in written for part in self._parts_of(folder).values()]
+        return sorted(f"{self.path}/{folder}" for folder in set(written) - in_use)
+
+    def _folders_in_use(self) -> set[str]:
+        self._refresh()
+        return {folder for folders in self._folders.values() for folder in folders}
+
+    def _parts_of(self, folder: str) -> dict[str, str]:
+        return {
+            unquote(name.removeprefix("part=")): f"{folder}/{name}"
+            for name in self._files.names(f"{self.path}/{folder}")
+            if name.startswith("part=")
+        }
+
     def _read(self, folders: Folders, partitions: Iterable[str] | None) -> DataFrame:
         names = folders if partitions is None else partitions
         paths = [f"{self.path}/{folder}" for name in names for folder in folders.get(name, [])]
@@ -140,11 +164,7 @@ class Table:
         else:
             rows = rows.withColumn("part", self._partition).hint("rebalance", "part")
             rows.write.partitionBy("part").parquet(target)
-            written = {
-                unquote(name.removeprefix("part=")): [f"{folder}/{name}"]
-                for name in self._files.names(target)
-                if name.startswith("part=")
-            }
+            written = {name: [part] for name, part in self._parts_of(folder).items()}
         self._written.update(*written.values())
         return written
 

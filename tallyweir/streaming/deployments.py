@@ -1,7 +1,7 @@
 """Successive deployments of the totals job, which all add to one output location."""
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyweir.filesystem import FileSystem
+from tallyweir.operators.totals import WINDOW
 from tallyweir.sinks.http import Endpoint
 from tallyweir.streaming.runner import StreamSettings
 from tallyweir.streaming.totals import TotalsJob
@@ -25,6 +26,7 @@ class Deployment:
 
     output: str
     number: int = 1
+    window: timedelta = WINDOW
     not_before: datetime | None = None
     wall_clock: bool = False
     endpoint: Endpoint | None = None
@@ -34,7 +36,7 @@ class Deployment:
         if self.not_before:
             messages = messages.where(F.col("arrived_ts") >= self.not_before)
         # Spark ties a sink's folder to one checkpoint, so both are numbered alike.
-        job = TotalsJob(messages.sparkSession, f"{self.output}/{self.number}")
+        job = TotalsJob(messages.sparkSession, f"{self.output}/{self.number}", self.window)
         settings = settings.for_stage(str(self.number))
         queries = [job.aggregate(messages, settings, self.wall_clock), job.publish(settings)]
         if self.endpoint:

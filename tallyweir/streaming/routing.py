@@ -73,7 +73,10 @@ class ErrorsByRelease:
     def run(
         self, records: DataFrame, submissions: DataFrame, settings: StreamSettings
     ) -> StreamingQuery:
-        """Count per run first and look the runs up afterwards, so a huge run skews no join."""
+        """Count per run first and look the runs up afterwards, so a huge run skews no join.
+
+        ``submissions`` is a fixed table: runs that it lacks get null labels.
+        """
 
         def label(per_run: DataFrame, load: Load) -> None:
             counts = (

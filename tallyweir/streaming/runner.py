@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyweir.functions.time import interval
-from tallyweir.session import default_settings
+from tallyweir.session import default_settings, is_local
 from tallyweir.sinks.table import Load
 from tallyweir.workspace import staged
 
+# A cluster that grows on demand may have very few cores when a query first starts.
+_MIN_CLUSTER_PARTITIONS = 200
+
 _STATE_SETTINGS = {
     # State lives on the executors' disks, and only its changes are uploaded with each batch.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -66,9 +69,11 @@ def start(
     else:
         writer = writer.trigger(availableNow=True)
 
-    # The checkpoint fixes the number of state partitions, and Spark's default ignores the cluster.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with default_settings(spark, _STATE_SETTINGS | partitions):
+    # The checkpoint fixes the number of state partitions, and Spark's default ignores the cores.
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_local(spark) else max(cores, _MIN_CLUSTER_PARTITIONS)
+    defaults = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}
+    with default_settings(spark, defaults):
         query = writer.start()
     if settings.mode is not Mode.LIVE:
         query.awaitTermination()

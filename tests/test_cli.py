@@ -1,10 +1,22 @@
 import pytest
 
 from tallyweir import cli
+from tallyweir.jobs.daily_totals import DailyTotals
+from tallyweir.jobs.event_store import EventStore
+from tallyweir.jobs.replay import CorrectableTotals
+from tallyweir.jobs.retention import TopicArchive
+from tallyweir.jobs.run_table import RunTable
 from tallyweir.plans import catalog
 from tallyweir.sinks.lines import read_lines
-from tallyweir.sources.tables import INPUT_RECORDS, METRIC_SAMPLES, TOPIC_MESSAGES
-from tests.support import at, event, messages, rows_of
+from tallyweir.sources.tables import (
+    BRIDGE_REQUESTS,
+    INPUT_RECORDS,
+    METRIC_SAMPLES,
+    RUN_STATUSES,
+    TOPIC_MESSAGES,
+)
+from tallyweir.streaming.routing import ErrorsByRelease
+from tests.support import at, event, messages, rows_of, status
 
 
 @pytest.fixture
@@ -20,12 +32,14 @@ def run(spark, monkeypatch, capsys):
 
 def test_totals_takes_its_settings_from_the_environment(spark, run, inbox, monkeypatch, tmp_path):
     topic = inbox(TOPIC_MESSAGES)
-    topic.deliver(messages((0, event("backlog", 1)), *[(10, event("ada", 2))] * 4))
+    arrivals = [(second, event("ada", 2)) for second in (10, 20, 30, 59)]
+    topic.deliver(messages((0, event("backlog", 1)), *arrivals))
     environment = {
         "SOURCE_DIR": topic.folder,
         "OUTPUT_DIR": tmp_path / "output",
         "CHECKPOINT_DIR": tmp_path / "checkpoint",
         "DEPLOYMENT": 7,
+        "WINDOW_SECONDS": 60,
         "NOT_BEFORE": at(10).isoformat(),
     }
     for name, value in environment.items():
@@ -59,6 +73,45 @@ def test_records_are_routed_as_a_stream(spark, run, inbox, tmp_path):
     assert rows_of(read_lines(spark, str(tmp_path / "lines")), "line") == [("Processed: valid1",)]
 
 
+def test_posted_envelopes_are_totalled(spark, run, inbox, tmp_path):
+    requests = inbox(BRIDGE_REQUESTS)
+    body = '{"records":[{"value":{"user":"ada","counter":"2"}}]}'
+    requests.deliver([(number, 0, "counters", body) for number in range(4)])
+    places = ["--output", tmp_path / "totals", "--checkpoint", tmp_path / "checkpoint"]
+    run("bridge-totals", "--input", requests.folder, *places, "--mode", "drain")
+    published = spark.read.text(str(tmp_path / "totals" / "json"))
+    assert rows_of(published) == [('{"user":"ada","total":8}',)]
+
+
+def test_another_streaming_job_is_chosen_by_name(spark, run, awkward_dir, tmp_path):
+    places = ["--output", tmp_path / "counts", "--checkpoint", tmp_path / "checkpoint"]
+    run("stream", "errors-by-release", "--data", awkward_dir, *places, "--mode", "drain")
+    counts = ErrorsByRelease(spark, str(tmp_path / "counts")).results.read()
+    records = INPUT_RECORDS.load(spark, awkward_dir).count()
+    assert rows_of(counts.selectExpr("sum(successes + errors)")) == [(records,)]
+
+
+LOADS = {
+    "ingest": lambda *place: EventStore(*place).events.read().select("counter"),
+    "merge-daily": lambda *place: DailyTotals(*place).read().select("total"),
+    "upsert-runs": lambda *place: RunTable(*place).read().select("resource_version"),
+    "replay --load 1": lambda *place: CorrectableTotals(*place).totals.read().select("total"),
+    "archive --load 1": lambda *place: TopicArchive(*place).table.read().select("offset_no"),
+}
+
+
+@pytest.mark.parametrize("command", LOADS)
+def test_a_repeated_load_adds_nothing(spark, run, inbox, tmp_path, command):
+    if command == "upsert-runs":
+        source, rows = inbox(RUN_STATUSES), [status(3, "run", 0, "RUNNING")]
+    else:
+        source, rows = inbox(TOPIC_MESSAGES), messages((0, event("ada", 3)), first_offset=3)
+    source.deliver(rows)
+    for _ in range(2):
+        run(*command.split(), "--input", source.folder, "--table", tmp_path)
+    assert rows_of(LOADS[command](spark, str(tmp_path))) == [(3,)]
+
+
 def test_the_dashboard_takes_a_range_a_step_and_a_lookback(spark, run, inbox, tmp_path):
     samples = inbox(METRIC_SAMPLES)
     samples.deliver([("error_counter", "east", "run", 0, 1, 4)])

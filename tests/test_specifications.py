@@ -1,6 +1,8 @@
 """Every named query against its SQL specification, on sample, awkward and empty tables."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -45,4 +47,6 @@ def test_query_meets_its_specification(request, results, dataset, name):
 
 
 def test_every_query_says_what_it_does():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)` \|", guide, re.MULTILINE)) == sorted(QUERIES)
     assert all(query.__doc__ for query in QUERIES.values())

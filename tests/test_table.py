@@ -67,6 +67,8 @@ def test_only_folders_of_this_run_are_ever_deleted(table, reopen, tmp_path):
     assert rows_of(this_run.read(), "key") == [("current",)]
     on_disk = this_run.spark.read.parquet(*map(str, tmp_path.rglob("*.parquet")))
     assert rows_of(on_disk, "key") == [("current",), ("earlier run",)]
+    unused = this_run.spark.read.parquet(*this_run.unused_folders())
+    assert rows_of(unused, "key") == [("earlier run",)]
 
 
 def test_a_second_writer_cannot_overwrite_a_commit(table, reopen):
