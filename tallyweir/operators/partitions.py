@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweir.functions.numbers import or_zero
-from tallyweir.functions.time import HOUR, MILLISECOND, elapsed
+from tallyweir.functions.time import MILLISECOND, MINUTE, elapsed
 from tallyweir.operators.ordered import Ordering, running_at, with_previous
 
 # Offsets are distinct within a partition, so this also bounds the rows of a block.
 _OFFSETS_PER_BLOCK = 1_000_000
 _BY_OFFSET = Ordering(["partition_no"], "offset_no", _OFFSETS_PER_BLOCK)
-_BY_ARRIVAL = Ordering(["partition_no"], "arrived_ts", HOUR)
+_BY_ARRIVAL = Ordering(["partition_no"], "arrived_ts", MINUTE)
 
 
 def partition_skew(messages: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def consumer_rewinds(commits: DataFrame) -> DataFrame:
         .groupBy("group_name", "partition_no", "committed_ts")
         .agg(F.max("next_offset").alias("to_offset"))
     )
-    ordering = Ordering(["group_name", "partition_no"], "committed_ts", HOUR)
+    ordering = Ordering(["group_name", "partition_no"], "committed_ts", 5 * MINUTE)
     return (
         with_previous(positions, ordering, from_offset="to_offset")
         .where("to_offset < from_offset")

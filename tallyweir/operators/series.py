@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweir.functions.numbers import or_zero, sum_if
-from tallyweir.functions.time import HOUR, MINUTE, ceil_time, floor_time, micros, period_no, shift
+from tallyweir.functions.time import MINUTE, ceil_time, floor_time, micros, period_no, shift
 from tallyweir.operators.ordered import Ordering, each_step, with_previous
 from tallyweir.operators.routing import TASK, outcome_counts
 
@@ -28,7 +28,7 @@ LOOKBACK = timedelta(minutes=5)
 # How long a task is kept alive at least, so that a scraper gets to see its counters.
 KEEP_ALIVE = timedelta(seconds=60)
 
-_BY_TIME = Ordering(SERIES, "sample_ts", HOUR)
+_BY_TIME = Ordering(SERIES, "sample_ts", 5 * MINUTE)
 
 
 def sample_counters(

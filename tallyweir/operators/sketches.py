@@ -18,7 +18,9 @@ _HLL_BITS = 14
 # Quantile positions are off by at most one part in this many.
 _QUANTILE_ACCURACY = 2000
 # A frequent-items sketch with n counters overestimates by at most 3.5 / n of all events.
-_COUNTERS_PER_HEAVY_USER = 100
+_COUNTERS_PER_HEAVY_USER = 40
+# A day's sketches, one from each input task, are first merged in this many groups.
+_MERGE_GROUPS = 256
 
 
 def hourly_user_summaries(events: DataFrame) -> DataFrame:
@@ -81,12 +83,20 @@ def heavy_users(events: DataFrame, share: float = 0.01) -> DataFrame:
     """
     candidates = round(2 / share)
     counters = round(_COUNTERS_PER_HEAVY_USER / share)
+    merge_group = F.spark_partition_id() % _MERGE_GROUPS
+    heaviest = f"approx_top_k_estimate(sketch, {candidates})"
     return (
-        events.groupBy(utc_date("arrived_ts").alias("arrival_day"))
+        events.withColumns({"arrival_day": utc_date("arrived_ts"), "merge_group": merge_group})
+        .groupBy("arrival_day", "merge_group")
         .agg(
-            F.count("*").alias("day_events"),
-            F.expr(f"approx_top_k(user_name, {candidates}, {counters}) AS heaviest"),
+            F.count("*").alias("events"),
+            F.expr(f"approx_top_k_accumulate(user_name, {counters}) AS sketch"),
         )
-        .selectExpr("arrival_day", "inline(heaviest) AS (user_name, events)", "day_events")
+        .groupBy("arrival_day")
+        .agg(
+            F.sum("events").alias("day_events"),
+            F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
+        )
+        .selectExpr("arrival_day", f"inline({heaviest}) AS (user_name, events)", "day_events")
         .where(F.col("events") >= 0.75 * share * F.col("day_events"))
     )

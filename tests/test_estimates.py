@@ -6,8 +6,10 @@ from random import Random
 import pytest
 
 from tallyweir.operators import rejects, sketches
+from tallyweir.plans import totals
+from tallyweir.plans.specifications import with_dependencies
 from tallyweir.sources.tables import TOPIC_MESSAGES
-from tests.support import DAY_S, HOUR_S, ORIGIN, rows_of
+from tests.support import DAY_S, HOUR_S, ORIGIN, at, rows_of, run_sql
 
 EVENTS = "arrived_ts timestamp, user_name string"
 
@@ -67,3 +69,26 @@ def test_the_reject_sample_is_even_and_does_not_depend_on_row_order(table):
     }
     early = [offset for partition, offset, *_ in sample if partition == 0 and offset % 400 < 200]
     assert 120 <= len(early) <= 180
+
+
+@pytest.mark.parametrize("dataset", ["sample_dir", "awkward_dir"])
+def test_estimates_from_stored_messages_keep_their_bounds(request, spark, dataset):
+    data_dir = request.getfixturevalue(dataset)
+    statement = "-- uses: windowed_events\nSELECT arrived_ts, user_name FROM windowed_events"
+    events = run_sql(with_dependencies(statement), data_dir).to_pylist()
+    per_day = Counter(row["arrived_ts"].date() for row in events)
+    per_user = Counter((row["arrived_ts"].date(), row["user_name"]) for row in events)
+
+    heavy = {row[:2]: row[2:] for row in rows_of(totals.approx_heavy_users(spark, data_dir))}
+    assert heavy.keys() <= per_user.keys()
+    for (day, user), count in per_user.items():
+        if (day, user) in heavy:
+            assert count >= 0.005 * per_day[day]
+            assert heavy[day, user] == (pytest.approx(count, abs=per_day[day] / 1000), per_day[day])
+        else:
+            assert count < 0.01 * per_day[day]
+
+    daily = totals.approx_active_users(spark, data_dir).where("grain = 'day'")
+    active = Counter(day for day, _ in per_user)
+    estimates = {at(start).date(): users for _, start, _, users in rows_of(daily)}
+    assert estimates == pytest.approx(active, rel=0.03, abs=1)

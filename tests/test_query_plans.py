@@ -46,6 +46,13 @@ def test_decoding_and_summing_are_compiled_as_one_stage(spark, sample_dir):
     assert set(re.findall(r"\*\((\d+)\)", plan[plan.index("Exchange") :])) == {"1"}
 
 
+def test_only_the_newest_files_are_asked_of_the_scan(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    plan = physical_plan(catalog()["latest_sink_output"](session, sample_dir))
+    assert "In(object_key" in plan and "GreaterThanOrEqual(modified_ts" in plan
+
+
 def test_rankings_are_cut_down_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of("top_users_hourly"))
 
