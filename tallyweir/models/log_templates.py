@@ -20,10 +20,10 @@ WILDCARD = "<*>"
 _MASKS = (
     (r"(?:^[ \t]++(?:at |\.\.\. )[^\n]*+\n?+)++", " <stack> "),
     (r"\{.*", "<json>"),
-    (r"(?<!\w)'(?:.*'(?!\w)|.*)", "<text>"),
-    (r"\b(?=[a-f-]*+\d)[0-9a-f][0-9a-f-]{15,}+\b", "<id>"),
-    (r"(?<![\w.])[-+]?\d++(?:[.,:]\d++)*+", "<num>"),
-    (r"\s++", " "),
+    (r"'(?<!\w')(?:.*'(?!\w)|.*)", "<text>"),
+    (r"[0-9a-f](?<![\w-].)[0-9a-f-]{15,}+(?!\w)", "<id>"),
+    (r"(?=[-+\d])(?<![\w.])[-+]?\d++(?:[.,:]\d++)*+", "<num>"),
+    (r"\s\s++|[\t\n\r]", " "),
 )
 # A word is variable if the typical word of its message occurs in this many times more shapes.
 _MIN_VARIANTS = 4
@@ -54,7 +54,7 @@ def failure_texts(statuses: DataFrame) -> DataFrame:
 
 
 def learn_templates(texts: DataFrame, new_within: timedelta = DAY) -> DataFrame:
-    """One row per origin and template, with counts, times and an example.
+    """One row per origin and template, with counts, times and its commonest shape.
 
     ``is_new`` marks a template first seen in the last ``new_within`` of its source's history.
     """
@@ -67,7 +67,6 @@ def learn_templates(texts: DataFrame, new_within: timedelta = DAY) -> DataFrame:
             F.count("*").alias("occurrences"),
             F.min("seen_ts").alias("first_seen_ts"),
             F.max("seen_ts").alias("last_seen_ts"),
-            F.min("text").alias("example"),
         )
         .where("shape <> ''")
         .withColumn("shape_id", F.md5(F.to_json(F.struct(*_ORIGIN, "shape")))),
@@ -82,7 +81,7 @@ def learn_templates(texts: DataFrame, new_within: timedelta = DAY) -> DataFrame:
             F.count("*").alias("shapes"),
             F.min("first_seen_ts").alias("first_seen_ts"),
             F.max("last_seen_ts").alias("last_seen_ts"),
-            F.min("example").alias("example"),
+            F.max_by("shape", F.struct("occurrences", "shape")).alias("commonest_shape"),
         )
         .join(history_ends, "source")
         .withColumn("is_new", F.col("first_seen_ts") > shift("history_end", -new_within))

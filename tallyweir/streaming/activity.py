@@ -164,9 +164,16 @@ class RetryFreeTotals:
 
     Events with the same payload, key and time of sending are twins. An event is a retry if the
     twin before it arrived at most ``horizon`` earlier, so a chain of retries can be any length.
+    An event without a time of sending has no twin.
     """
 
-    _TWIN = ("payload", "sent_ts", "msg_key")
+    # A digest keeps the state small. The key's length marks where it ends and the payload begins.
+    _TWIN = """
+        unhex(sha2(concat(
+            binary(concat(unix_micros(sent_ts), '/', coalesce(octet_length(msg_key), -1), '/')),
+            binary(coalesce(msg_key, '')),
+            payload
+        ), 256)) AS twin"""
 
     def __init__(
         self,
@@ -179,31 +186,27 @@ class RetryFreeTotals:
             raise ValueError("The horizon must cover at least one window")
         self.window, self.horizon = window, horizon
         self.results = Table(spark, f"{output}/totals", f"{_TOTALS_SCHEMA}, retries bigint")
-        self._recent = Table(
-            spark,
-            f"{output}/recent",
-            "payload binary, sent_ts timestamp, msg_key string, last_ts timestamp",
-        )
+        self._recent = Table(spark, f"{output}/recent", "twin binary, last_ts timestamp")
 
     def run(self, messages: DataFrame, settings: StreamSettings) -> StreamingQuery:
         twins = windowed(
             on_clock(accepted_events(messages), "arrived_ts", settings),
             self.window,
-            ["user_name", "counter", *only_where("sent_ts IS NOT NULL", *self._TWIN)],
+            ["user_name", "counter", F.expr(self._TWIN)],
             [F.min("arrived_ts").alias("first_ts"), F.max("arrived_ts").alias("last_ts")],
         ).drop("window")
         return run_with_memory(twins, settings, self.results, self._recent, self._step)
 
     def _step(self, twins: DataFrame, recent: DataFrame) -> tuple[DataFrame, DataFrame]:
-        dated = twins.where("sent_ts IS NOT NULL").unionByName(recent, allowMissingColumns=True)
+        dated = twins.where("twin IS NOT NULL").unionByName(recent, allowMissingColumns=True)
         # However many twins there are, one row is left of them for each window of the batch.
-        previous_ts = F.lag("last_ts").over(Window.partitionBy(*self._TWIN).orderBy("last_ts"))
+        previous_ts = F.lag("last_ts").over(Window.partitionBy("twin").orderBy("last_ts"))
         # Within a window all twins but the first are retries; the first one may be, too.
         is_retry = F.col("first_ts") <= shift(previous_ts, self.horizon)
         judged = dated.withColumn("originals", F.when(is_retry, 0).otherwise(1)).where(
             "window_start IS NOT NULL"
         )
-        undated = twins.where("sent_ts IS NULL").withColumn("originals", F.col("row_count"))
+        undated = twins.where("twin IS NULL").withColumn("originals", F.col("row_count"))
         totals = (
             judged.unionByName(undated, allowMissingColumns=True)
             .groupBy("window_start", "user_name")
@@ -215,7 +218,7 @@ class RetryFreeTotals:
         )
         oldest_relevant = twins.agg(shift(F.max("window_start"), -self.horizon)).scalar()
         still_recent = dated.where(F.col("last_ts") >= oldest_relevant)
-        return totals, still_recent.groupBy(*self._TWIN).agg(F.max("last_ts").alias("last_ts"))
+        return totals, still_recent.groupBy("twin").agg(F.max("last_ts").alias("last_ts"))
 
 
 def _totals(

@@ -132,6 +132,14 @@ def test_the_serving_table_holds_each_users_lifetime_total(spark, inbox, output,
         assert rows_of(job.serving.read(), "user_name", "total") == list(zip("ab", totals))
 
 
+def test_only_the_same_payload_key_and_sending_time_make_a_retry(spark, inbox, output, settings):
+    sends = [(0, "k"), (0, "k"), (0, None), (0, None), (0, ""), (1, "k"), (None, "k"), (None, "k")]
+    topic, job = inbox(TOPIC_MESSAGES), activity.RetryFreeTotals(spark, output)
+    topic.deliver([(no, 0, 2, *send, event("a", 1)) for no, send in enumerate(sends)])
+    job.run(topic.stream(), settings(Mode.DRAIN))
+    assert rows_of(job.results.read(), "events", "retries") == [(6, 2)]
+
+
 def test_a_stall_is_reported_while_it_lasts(spark, inbox, output, settings):
     topic, job = inbox(TOPIC_MESSAGES), alerts.StalledPartitions(spark, output)
     topic.deliver([(0, *arrival, None, None, None) for arrival in [(0, 0), (1, 1), (1, 1801)]])
