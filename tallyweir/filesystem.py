@@ -37,12 +37,15 @@ class FileSystem:
             stream.close()
 
     def publish_text(self, path: str, text: str) -> None:
+        self.publish(path, text.encode())
+
+    def publish(self, path: str, content: bytes) -> None:
         """Create a file that appears whole or not at all, and never replaces another."""
         folder = path.rpartition("/")[0]
         draft = self._path(f"{folder}/.draft-{uuid.uuid4().hex}")
         stream = self._hadoop.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(path) or not self._hadoop.rename(draft, self._path(path)):
