@@ -1,6 +1,5 @@
 """Commands that run streaming jobs."""
 
-import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Mapping, Sequence
@@ -9,21 +8,19 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyweir.cli.common import add_command, instant, seconds
+from tallyweir.operators.dashboard import GAUGE_RANGE
 from tallyweir.operators.totals import WINDOW
 from tallyweir.sinks.http import Endpoint
 from tallyweir.sources import tables
 from tallyweir.sources.kafka import TopicSettings, read_topic
 from tallyweir.streaming import activity, alerts, routing
+from tallyweir.streaming.dashboard import LiveDashboard
 from tallyweir.streaming.deployments import Deployment
-from tallyweir.streaming.runner import Mode, StreamSettings, late_rows
+from tallyweir.streaming.runner import Mode, StreamSettings
 from tallyweir.streaming.totals import BridgeTotalsJob
 
-log = logging.getLogger(__name__)
-
-_WATCH_INTERVAL_S = 60
-
-_TOPIC = [tables.TOPIC_MESSAGES.stream]
-# Each job with the readers of its inputs.
+_TOPIC = [tables.TOPIC_MESSAGES]
+# Each job with the tables that it streams, and those in which it looks things up.
 _JOBS = {
     "sliding-totals": (activity.SlidingTotals, _TOPIC),
     "user-sessions": (activity.UserSessions, _TOPIC),
@@ -31,16 +28,11 @@ _JOBS = {
     "running-totals": (activity.RunningTotals, _TOPIC),
     "retry-free-totals": (activity.RetryFreeTotals, _TOPIC),
     "stalled-partitions": (alerts.StalledPartitions, _TOPIC),
-    "error-alerts": (alerts.ErrorAlerts, [tables.METRIC_SAMPLES.stream]),
-    "start-delays": (
-        alerts.RunStartDelays,
-        [tables.RUN_SUBMISSIONS.stream, tables.RUN_STATUSES.stream],
-    ),
-    "outcome-counters": (routing.OutcomeCounters, [tables.INPUT_RECORDS.stream]),
-    "errors-by-release": (
-        routing.ErrorsByRelease,
-        [tables.INPUT_RECORDS.stream, tables.RUN_SUBMISSIONS.load],
-    ),
+    "error-alerts": (alerts.ErrorAlerts, [tables.METRIC_SAMPLES]),
+    "start-delays": (alerts.RunStartDelays, [tables.RUN_SUBMISSIONS, tables.RUN_STATUSES]),
+    "outcome-counters": (routing.OutcomeCounters, [tables.INPUT_RECORDS]),
+    "errors-by-release": (routing.ErrorsByRelease, [tables.INPUT_RECORDS], tables.RUN_SUBMISSIONS),
+    "monitored-routing": (routing.MonitoredRouting, [tables.INPUT_RECORDS], tables.RUN_SUBMISSIONS),
 }
 
 
@@ -53,6 +45,10 @@ def add_commands(commands) -> None:
     parser = _add_settings(add_command(commands, route_stream))
     parser.add_argument("--input", required=True, help="folder of Parquet records")
 
+    parser = _add_settings(add_command(commands, live_dashboard))
+    parser.add_argument("--input", required=True, help="folder of Parquet metric samples")
+    parser.add_argument("--shown", type=seconds, default=GAUGE_RANGE, help="seconds to show")
+
     parser = _add_settings(add_command(commands, stream))
     parser.add_argument("job", choices=_JOBS)
     parser.add_argument("--data", required=True, help="the folder that holds the input tables")
@@ -69,7 +65,8 @@ def totals(spark: SparkSession, arguments: Namespace) -> None:
     """Publish window totals of the topic, configured by the environment."""
     variable = os.environ.get
     if source_dir := variable("SOURCE_DIR"):
-        messages, clock = tables.TOPIC_MESSAGES.read_stream(spark, source_dir), "arrival"
+        files = int(variable("FILES_PER_BATCH", tables.FILES_PER_BATCH))
+        messages, clock = tables.TOPIC_MESSAGES.read_stream(spark, source_dir, files), "arrival"
     else:
         messages, clock = read_topic(spark, TopicSettings.from_environment(os.environ)), "wall"
     clock = variable("CLOCK", clock)
@@ -93,20 +90,33 @@ def totals(spark: SparkSession, arguments: Namespace) -> None:
 def bridge_totals(spark: SparkSession, arguments: Namespace) -> None:
     """Publish window totals of posted envelopes."""
     job, settings = BridgeTotalsJob(spark, arguments.output), _settings(arguments)
-    requests = tables.BRIDGE_REQUESTS.read_stream(spark, arguments.input)
-    _watch(spark, [job.aggregate(requests, settings), job.publish(settings)])
+    requests = tables.BRIDGE_REQUESTS.read_stream(spark, arguments.input, arguments.files_per_batch)
+    _watch(spark, [job.run(requests, settings)])
 
 
 def route_stream(spark: SparkSession, arguments: Namespace) -> None:
     """Route records to the data and errors folders as their files appear."""
-    records = tables.INPUT_RECORDS.read_stream(spark, arguments.input)
+    records = tables.INPUT_RECORDS.read_stream(spark, arguments.input, arguments.files_per_batch)
     _watch(spark, [routing.route_stream(records, arguments.output, _settings(arguments))])
 
 
+def live_dashboard(spark: SparkSession, arguments: Namespace) -> None:
+    """Refresh a stored dashboard as samples appear, and show its last minutes each time."""
+    samples = tables.METRIC_SAMPLES.read_stream(spark, arguments.input, arguments.files_per_batch)
+
+    def show_totals(board: LiveDashboard) -> None:
+        totals = board.panels(arguments.shown).totals.orderBy("step_ts")
+        totals.show(arguments.shown // board.grid.step, truncate=False)
+
+    board = LiveDashboard(spark, arguments.output)
+    _watch(spark, [board.run(samples, _settings(arguments), after_refresh=show_totals)])
+
+
 def stream(spark: SparkSession, arguments: Namespace) -> None:
     """Run one of the other streaming jobs as files appear in its input tables."""
-    job, readers = _JOBS[arguments.job]
-    inputs = [read(spark, arguments.data) for read in readers]
+    job, streams, *lookups = _JOBS[arguments.job]
+    inputs = [table.stream(spark, arguments.data, arguments.files_per_batch) for table in streams]
+    inputs += [table.load(spark, arguments.data) for table in lookups]
     _watch(spark, [job(spark, arguments.output).run(*inputs, _settings(arguments))])
 
 
@@ -119,21 +129,25 @@ def _add_settings(parser: ArgumentParser) -> ArgumentParser:
     parser.add_argument("--output", required=True)
     parser.add_argument("--checkpoint", required=True)
     parser.add_argument(
-        "--delay", type=seconds, default=StreamSettings.delay, help="seconds that rows may lag"
+        "--delay", type=seconds, default=StreamSettings.delay, help="seconds before publishing"
+    )
+    parser.add_argument(
+        "--every", type=seconds, default=StreamSettings.trigger, help="seconds between batches"
     )
+    parser.add_argument("--files-per-batch", type=int, default=tables.FILES_PER_BATCH)
     return parser
 
 
 def _settings(arguments: Namespace) -> StreamSettings:
-    return StreamSettings(arguments.checkpoint, Mode(arguments.mode), arguments.delay)
+    mode = Mode(arguments.mode)
+    return StreamSettings(arguments.checkpoint, mode, arguments.delay, arguments.every)
 
 
 def _watch(spark: SparkSession, queries: Sequence[StreamingQuery]) -> None:
     """Block while all queries run, raising the error of one that fails."""
     while all(query.isActive for query in queries):
-        spark.streams.awaitAnyTermination(_WATCH_INTERVAL_S)
-        if dropped := sum(map(late_rows, queries)):
-            log.error("%d rows came too late for their window; allow a longer delay", dropped)
+        spark.streams.awaitAnyTermination()
+        spark.streams.resetTerminated()
     for query in queries:
         query.stop()
     for query in queries:

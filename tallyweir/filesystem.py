@@ -29,6 +29,25 @@ class FileSystem:
             return []
         return [entry.getPath().getName() for entry in self._hadoop.listStatus(self._path(folder))]
 
+    def data_files(self, folder: str) -> list[str]:
+        """The relative paths of the files below a folder, without the hidden ones."""
+        found = []
+        for entry in self._hadoop.listStatus(self._path(folder)) if self.exists(folder) else ():
+            name = entry.getPath().getName()
+            if name.startswith(("_", ".")):
+                continue
+            inside = self.data_files(f"{folder}/{name}") if entry.isDirectory() else None
+            found += [name] if inside is None else [f"{name}/{path}" for path in inside]
+        return found
+
+    def make_folder(self, path: str) -> None:
+        self._hadoop.mkdirs(self._path(path))
+
+    def move(self, source: str, target: str) -> None:
+        self.make_folder(target.rpartition("/")[0])
+        if not self._hadoop.rename(self._path(source), self._path(target)):
+            raise OSError(f"Cannot move {source} to {target}")
+
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))
         try:

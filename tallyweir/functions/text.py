@@ -40,6 +40,12 @@ def total_as_json(user_name: Column, total: Column) -> Column:
     return F.to_json(F.struct(user_name.alias("user"), total.alias("total")))
 
 
+def correction_as_json(window_start: Column, user_name: Column, total: Column) -> Column:
+    """A total that replaces an earlier one, and therefore names its window, in UTC."""
+    fields = window_start.alias("window_start"), user_name.alias("user"), total.alias("total")
+    return F.to_json(F.struct(*fields), {"timeZone": "UTC"})
+
+
 def total_as_display(user_name: Column, total: Column) -> Column:
     """The readable form of a total: ``User: ada / counter: 8``."""
     return F.concat(

@@ -1,6 +1,6 @@
 """Time arithmetic on epoch microseconds, so results do not depend on the session's time zone."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,8 +20,12 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def instant_of(epoch_micros: int) -> datetime:
+    return datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=epoch_micros)
+
+
 def interval(span: timedelta) -> str:
-    """Spell a span the way Spark's window and watermark arguments want it."""
+    """Spell a span the way Spark's windows and triggers want it."""
     return f"{micros(span)} microseconds"
 
 

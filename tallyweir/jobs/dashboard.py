@@ -24,7 +24,8 @@ def dashboard_from_samples(
     with staged(spans, "spans") as spans:
         totals = store(dashboard.totals_panel(spans, grid), f"{output}/totals")
         points = store(dashboard.error_points(spans, grid), f"{output}/series")
-    return Panels(totals, points, store(dashboard.gauge_readings(points), f"{output}/gauge"))
+        gauge = store(dashboard.gauge_readings(spans, grid), f"{output}/gauge")
+    return Panels(totals, points, gauge)
 
 
 def dashboard_from_records(

@@ -1,37 +1,69 @@
-"""Replaying quarantined messages that were rejected only for their field names."""
+"""Stored window totals that can be put right: from the quarantine, and from the topic itself."""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweir.functions.time import utc_date
-from tallyweir.jobs.event_store import quarantine_table
+from tallyweir.functions.text import correction_as_json, total_as_json
+from tallyweir.functions.time import floor_time
 from tallyweir.operators.decode import (
+    DEFAULT_FIELDS,
     MESSAGE_ID,
+    OK,
+    EventFields,
     accepted_events,
+    decode_messages,
     recover_misnamed,
-    rejected_messages,
 )
-from tallyweir.operators.totals import window_totals
+from tallyweir.operators.totals import WINDOW, window_totals
+from tallyweir.sinks.deltas import PartialResults
+from tallyweir.sinks.parquet import store
+from tallyweir.sinks.staging import StagedFiles
 from tallyweir.sinks.table import Load, Table
+from tallyweir.sources.tables import TOPIC_MESSAGES
+from tallyweir.workspace import staged
+
+_REPLAY = "replay"
+_KEY = ["window_start", "user_name"]
+_FAULTS_SCHEMA = (
+    "window_start timestamp, user_name string, old_total bigint, missing_total bigint, "
+    "missing_events bigint, json_line string"
+)
 
-_WRITER = "replay"
+
+def decoded_for_totals(messages: DataFrame, fields: EventFields = DEFAULT_FIELDS) -> DataFrame:
+    """Decoded messages in which only the rejects keep more than their time and their event."""
+    is_reject, details = F.col("reason") != OK, (*MESSAGE_ID, "sent_ts", "msg_key", "payload")
+    return decode_messages(messages, fields=fields).withColumns(
+        {name: F.when(is_reject, F.col(name)) for name in details}
+    )
 
 
 class CorrectableTotals:
     """Stored window totals, the quarantine beside them, and a ledger of recovered messages.
 
-    A replay first enters what it recovers in the ledger, under its own number, and then merges the
-    entries that the totals have not seen. If it breaks off in between, the next one finishes it.
+    Loads, replays and repairs all add parts to the same totals, one writer at a time. Of a total,
+    ``original_total`` comes from events and the rest from ``recovered`` messages.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.quarantine = quarantine_table(spark, f"{path}/quarantine")
-        self.totals = Table(
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        window: timedelta = WINDOW,
+        fields: EventFields = DEFAULT_FIELDS,
+    ):
+        self.spark, self.path, self.window, self.fields = spark, path, window, fields
+        self.quarantine = Table(
+            spark, f"{path}/quarantine", f"{TOPIC_MESSAGES.schema}, reason string"
+        )
+        self.totals = PartialResults(
             spark,
             f"{path}/totals",
-            "window_start timestamp, user_name string, total bigint, original_total bigint, "
-            "recovered bigint",
-            utc_date("window_start"),
+            "window_start timestamp, user_name string",
+            "total bigint, events bigint, original_total bigint, recovered bigint, revision bigint",
+            revision=F.max,
         )
         self.ledger = Table(
             spark,
@@ -42,43 +74,107 @@ class CorrectableTotals:
 
     def load(self, messages: DataFrame, load: Load | None = None) -> None:
         """Add new messages: events to the totals, and the rest to the quarantine."""
-        totals = window_totals(accepted_events(messages))
-        self.totals.merge(
-            totals.selectExpr("*", "total AS original_total", "0L AS recovered"), _add_up, load
-        )
-        self.quarantine.append(rejected_messages(messages), load)
+        with staged(decoded_for_totals(messages, self.fields), "decoded") as decoded:
+            self.add(decoded, load)
+
+    def add(self, decoded: DataFrame, load: Load | None = None) -> None:
+        """Like :meth:`load`, for messages that are decoded already."""
+        self.add_totals(window_totals(decoded.where(F.col("reason") == OK), self.window), load)
+        self.quarantine.append(decoded.where(F.col("reason") != OK), load)
+        self.quarantine.compact()
+
+    def add_totals(self, totals: DataFrame, load: Load | None = None) -> None:
+        """Add ``total`` and ``events`` per window and user, such as totals published elsewhere."""
+        self._add(totals.selectExpr("*", "total AS original_total", "0L AS recovered"), load)
 
     def replay(self) -> None:
-        """Count the recoverable messages in the windows in which they first arrived."""
-        replay_no = (self.ledger.position(_WRITER) or 0) + 1
-        this_replay = Load(_WRITER, replay_no)
-        recovered = recover_misnamed(self.quarantine.read()).join(
-            self.ledger.read(), list(MESSAGE_ID), "left_anti"
-        )
+        """Count the recoverable messages in the windows in which they first arrived.
+
+        A replay first enters what it recovers in the ledger, under its own number, and then adds
+        the entries that the totals have not seen. If it breaks off, the next one finishes it.
+        """
+        replay_no = (self.ledger.position(_REPLAY) or 0) + 1
+        this_replay = Load(_REPLAY, replay_no)
+        waiting = self.quarantine.read().join(self.ledger.read(), list(MESSAGE_ID), "left_anti")
+        recovered = recover_misnamed(waiting, self.fields)
         self.ledger.append(recovered.withColumn("replay_no", F.lit(replay_no)), this_replay)
 
-        unmerged = self.ledger.read().where(f"replay_no > {self.totals.position(_WRITER) or 0}")
-        corrections = window_totals(unmerged).selectExpr(
-            "*", "bigint(NULL) AS original_total", "events AS recovered"
+        merged_no = self.totals.parts.position(_REPLAY) or 0
+        unmerged = self.ledger.read().where(f"replay_no > {merged_no}")
+        corrections = window_totals(unmerged, self.window)
+        self._add(
+            corrections.selectExpr("*", "bigint(NULL) AS original_total", "events AS recovered"),
+            this_replay,
         )
-        self.totals.merge(corrections, _add_up, this_replay)
+
+    def repair(self, messages: DataFrame) -> DataFrame:
+        """Make the totals of the windows of ``messages`` true, and return those that were not.
+
+        Each is 'missing' or 'wrong', and gets a line in the folder ``corrections``. The faults are
+        committed before the totals change, so a repair that breaks off is finished by the next.
+        What replays have recovered stays on top of the true totals.
+        """
+        revision = self.totals.parts.version() + 1
+        files = StagedFiles(self.spark, self.path, f"repair-{revision}")
+        if files.is_committed():
+            files.finish()
+        else:
+            faults = store(self._faults(messages), f"{files.folder}/repairs/{revision}")
+            faults.select("json_line").write.text(f"{files.folder}/corrections")
+            files.commit()
+        faults = self.spark.read.schema(_FAULTS_SCHEMA).parquet(f"{self.path}/repairs/{revision}")
+        missing = faults.selectExpr(*_KEY, "missing_total AS total", "missing_events AS events")
+        self.add_totals(missing)
+        return faults.join(self.totals.read(), _KEY).selectExpr(
+            *_KEY,
+            "if(old_total IS NULL, 'missing', 'wrong') AS fault",
+            "old_total",
+            "total AS new_total",
+            "events",
+        ).withColumn("json_line", total_as_json(F.col("user_name"), F.col("new_total")))
 
     def corrections(self) -> DataFrame:
         """The totals that replays changed; ``old_total`` is null where they created the row."""
         return (
             self.totals.read()
             .where("recovered > 0")
+            .selectExpr(*_KEY, "original_total AS old_total", "recovered", "total AS new_total")
+        )
+
+    def quarantine_report(self) -> DataFrame:
+        """Every reject with its bytes in hex and, if it was recovered, the total that it is in."""
+        recovered = self.ledger.read().select(
+            *MESSAGE_ID,
+            "replay_no",
+            "user_name",
+            "counter",
+            floor_time("arrived_ts", self.window).alias("window_start"),
+        )
+        counted = recovered.join(self.totals.read(), _KEY).selectExpr(
+            *MESSAGE_ID, "replay_no", "user_name", "counter", "total AS window_total"
+        )
+        rejects = self.quarantine.read().selectExpr(
+            *MESSAGE_ID, "reason", "hex(payload) AS payload_hex"
+        )
+        return rejects.join(counted, list(MESSAGE_ID), "left")
+
+    def _faults(self, messages: DataFrame) -> DataFrame:
+        true = window_totals(accepted_events(messages, fields=self.fields), self.window)
+        stored = self.totals.read().selectExpr(
+            *_KEY, "total AS old_total", "original_total", "events - recovered AS original_events"
+        )
+        new_total = F.coalesce("old_total", F.lit(0)) + F.col("missing_total")
+        return (
+            true.join(stored, _KEY, "left")
+            .where("NOT total <=> original_total")
             .selectExpr(
-                "window_start",
-                "user_name",
-                "original_total AS old_total",
-                "recovered",
-                "total AS new_total",
+                *_KEY,
+                "old_total",
+                "total - coalesce(original_total, 0) AS missing_total",
+                "events - coalesce(original_events, 0) AS missing_events",
             )
+            .withColumn("json_line", correction_as_json(*map(F.col, _KEY), new_total))
         )
 
-
-def _add_up(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("window_start", "user_name").agg(
-        *[F.sum(name).alias(name) for name in ("total", "original_total", "recovered")]
-    )
+    def _add(self, parts: DataFrame, load: Load | None) -> None:
+        self.totals.add(parts.withColumn("revision", F.lit(self.totals.parts.version() + 1)), load)

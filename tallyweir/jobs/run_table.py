@@ -1,16 +1,18 @@
 """The current state of every run, kept up to date from the status change log."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyweir.operators.runs import RUN_SCHEMA, current_runs, newest_version
-from tallyweir.sinks.table import Table, hash_shard
+from tallyweir.sinks.table import Table
 
 
 class RunTable:
     """One row per run. ``shards`` must stay the same for the life of the table."""
 
     def __init__(self, spark: SparkSession, path: str, shards: int = 8):
-        self.table = Table(spark, path, RUN_SCHEMA, hash_shard("job_id", shards))
+        shard = F.pmod(F.xxhash64("job_id"), F.lit(shards))
+        self.table = Table(spark, path, RUN_SCHEMA, shard)
 
     def upsert(self, statuses: DataFrame) -> None:
         """Merge status changes. The greatest version wins, so order and repeats do not matter."""

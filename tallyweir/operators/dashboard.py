@@ -16,6 +16,7 @@ from tallyweir.functions.numbers import sum_if
 from tallyweir.functions.time import ceil_time, floor_time, period_no, shift
 from tallyweir.operators.ordered import each_step
 from tallyweir.operators.series import (
+    COUNTERS,
     ERROR_COUNTER,
     LABELS,
     LOOKBACK,
@@ -119,12 +120,21 @@ def threshold_level(errors: Column, red_from: int = RED_FROM) -> Column:
     return F.when(errors >= red_from, "red").otherwise("green")
 
 
-def gauge_readings(points: DataFrame, shown: timedelta = GAUGE_RANGE) -> DataFrame:
-    """The last error count above zero in each range of length ``shown``; a clean one has none."""
+def gauge_readings(
+    spans: DataFrame, grid: TimeGrid = ALL_DATA, shown: timedelta = GAUGE_RANGE
+) -> DataFrame:
+    """The last error count above zero in each range of length ``shown``; a clean one has none.
+
+    A span is expanded only to the ranges that it touches, each with its last step there.
+    """
+    erring = spans.where(f"metric = '{ERROR_COUNTER}' AND value > 0 AND first_step <= last_step")
+    ranges = each_step(erring, ceil_time("first_step", shown), ceil_time("last_step", shown), shown)
     newest = F.max(F.struct("step_ts", "job_id", "task_id", "deployment", "errors"))
     return (
-        above_zero(points)
-        .groupBy(ceil_time("step_ts", shown).alias("range_end"))
+        ranges.withColumnsRenamed({"step_ts": "range_end", "value": "errors"})
+        .withColumn("step_ts", F.least("last_step", floor_time("range_end", grid.step)))
+        .where(F.col("step_ts") > shift("range_end", -shown))
+        .groupBy("range_end")
         .agg(newest.alias("reading"))
         .select("range_end", *[f"reading.{name}" for name in ("step_ts", *LABELS, "errors")])
         .withColumn("level", threshold_level(F.col("errors")))
@@ -176,5 +186,26 @@ def live_task_panel(task_samples: DataFrame) -> DataFrame:
     )
 
 
+def deployment_panel(samples: DataFrame, audit: DataFrame, grid: TimeGrid = ALL_DATA) -> DataFrame:
+    """Each deployment's totals at every step, next to what its audit logged since the last one."""
+    metric = F.col("metric")
+    totals = (
+        _points(value_spans(samples, COUNTERS, grid), grid)
+        .groupBy("deployment", "step_ts")
+        .agg(
+            sum_if(metric == SUCCESS_COUNTER, "value").alias("success_total"),
+            sum_if(metric == ERROR_COUNTER, "value").alias("error_total"),
+            F.expr(f"count_if(metric = '{ERROR_COUNTER}' AND value > 0) AS erring_series"),
+        )
+    )
+    entries = audit.groupBy(
+        F.col("deployment").alias("logged_in"), ceil_time("logged_ts", grid.step).alias("logged_by")
+    ).agg(F.expr("count_if(level = 'INFO') AS good"), F.expr("count_if(level = 'ERROR') AS bad"))
+    same_step = F.expr("deployment <=> logged_in AND step_ts = logged_by")
+    return totals.join(entries, same_step, "left").selectExpr(
+        *totals.columns, "coalesce(good, 0) AS info_entries", "coalesce(bad, 0) AS error_entries"
+    )
+
+
 def _points(spans: DataFrame, grid: TimeGrid) -> DataFrame:
     return each_step(spans, F.col("first_step"), F.col("last_step"), grid.step)

@@ -23,6 +23,10 @@ PASSED_MESSAGE = "Row '%s' processed successfully"
 FAILED_MESSAGE = "Processing Row '%s' failed"
 
 TASK = ("job_id", "task_id")
+AUDIT_SCHEMA = (
+    "record_id bigint, job_id string, task_id bigint, logged_ts timestamp, level string, "
+    "message string"
+)
 COUNTERS_SCHEMA = "job_id string, task_id bigint, success_counter bigint, error_counter bigint"
 
 # A test on a record's text.
@@ -97,6 +101,20 @@ def with_logged_route(entries: DataFrame) -> DataFrame:
     return entries.withColumn("route", F.expr(f"if(level = 'INFO', '{DATA}', '{ERRORS}')"))
 
 
+def routed_from_audit(entries: DataFrame, policy: RoutingPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Add the ``route``, ``bucket`` and ``line`` of the record that each entry reports."""
+
+    def quoted_in(template: str) -> Column:
+        before, after = map(len, template.split("%s"))
+        return F.substring("message", before + 1, F.length("message") - before - after)
+
+    route = F.col("route")
+    text = F.when(route == DATA, quoted_in(PASSED_MESSAGE)).otherwise(quoted_in(FAILED_MESSAGE))
+    return with_logged_route(entries).withColumns(
+        {"bucket": hour_bucket("logged_ts"), "line": F.concat(policy.prefix_of(route), text)}
+    )
+
+
 def outcome_counts() -> list[Column]:
     """The two counters as aggregates over validated records."""
     return [
@@ -110,13 +128,6 @@ def count_outcomes(validated: DataFrame, by: Sequence[Column | str] = TASK) -> D
     return validated.groupBy(*by).agg(*outcome_counts())
 
 
-def add_counters(counters: DataFrame) -> DataFrame:
-    """Add up rows of :func:`count_outcomes` that come from different loads."""
-    return counters.groupBy(*TASK).agg(
-        *[F.sum(name).alias(name) for name in ("success_counter", "error_counter")]
-    )
-
-
 def apply_rules(
     records: DataFrame,
     rules: Mapping[str, Rule] = STRICT_RULES,

@@ -4,6 +4,8 @@ A series is one combination of metric, deployment, run and task. A scraper may d
 more than once, so every function here counts repeated rows once.
 """
 
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -38,9 +40,23 @@ def sample_counters(
 
     Returns one row per task and ``sample_ts`` with a column for each counter.
     """
-    ticks = validated.groupBy(*TASK, ceil_time("read_ts", every).alias("tick")).agg(
+    return samples_of_ticks(tick_counts(validated, every), every, keep_alive)
+
+
+def tick_counts(validated: DataFrame, every: timedelta = SCRAPE_INTERVAL) -> DataFrame:
+    """What each task counted between two ticks, by the later ``tick``, and since when."""
+    return validated.groupBy(*TASK, ceil_time("read_ts", every).alias("tick")).agg(
         *outcome_counts(), F.min("read_ts").alias("first_read_ts")
     )
+
+
+def samples_of_ticks(
+    ticks: DataFrame,
+    every: timedelta = SCRAPE_INTERVAL,
+    keep_alive: timedelta = KEEP_ALIVE,
+    end_marks: bool = False,
+) -> DataFrame:
+    """The samples for :func:`tick_counts`; an end mark is a null one tick after a task's last."""
     # However many records a task has, at most one row per tick is left of them.
     so_far = Window.partitionBy(*TASK).orderBy("tick")
     ticks = ticks.withColumns(
@@ -52,12 +68,13 @@ def sample_counters(
         }
     )
     last_of_life = F.greatest("tick", ceil_time(shift("born_ts", keep_alive), every))
-    held_until = F.coalesce(shift("next_tick", -every), last_of_life)
-    return each_step(ticks, F.col("tick"), held_until, every).selectExpr(
+    ticks = ticks.withColumn("held_until", F.coalesce(shift("next_tick", -every), last_of_life))
+    marked_until = F.coalesce(shift("next_tick", -every), shift("held_until", every * end_marks))
+    return each_step(ticks, F.col("tick"), marked_until, every).selectExpr(
         *TASK,
         "step_ts AS sample_ts",
-        f"successes AS {SUCCESS_COUNTER}",
-        f"errors AS {ERROR_COUNTER}",
+        f"if(step_ts > held_until, NULL, successes) AS {SUCCESS_COUNTER}",
+        f"if(step_ts > held_until, NULL, errors) AS {ERROR_COUNTER}",
     )
 
 
@@ -74,10 +91,18 @@ def with_rises(readings: DataFrame) -> DataFrame:
     A counter that fell has restarted at zero, so its whole value is new. The readings must be
     distinct and have values.
     """
-    return (
-        with_previous(readings, _BY_TIME, previous_value="sample_value")
-        .withColumn("is_reset", F.expr("coalesce(sample_value < previous_value, false)"))
-        .withColumn("rise", F.expr("sample_value - if(is_reset, 0, coalesce(previous_value, 0))"))
+    return with_rise(with_previous_value(readings))
+
+
+def with_previous_value(readings: DataFrame, series: Sequence[str] = SERIES) -> DataFrame:
+    return with_previous(readings, replace(_BY_TIME, keys=series), previous_value="sample_value")
+
+
+def with_rise(readings: DataFrame) -> DataFrame:
+    """Like :func:`with_rises`, for readings that have their ``previous_value``."""
+    is_reset = F.expr("coalesce(sample_value < previous_value, false)")
+    return readings.withColumn("is_reset", is_reset).withColumn(
+        "rise", F.expr("sample_value - if(is_reset, 0, coalesce(previous_value, 0))")
     )
 
 

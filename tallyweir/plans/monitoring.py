@@ -35,7 +35,8 @@ def error_occurred(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_gauge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gauge's reading and colour for each 5-minute range."""
-    return dashboard.gauge_readings(error_summary(spark, data_dir))
+    samples = METRIC_SAMPLES.load(spark, data_dir)
+    return dashboard.gauge_readings(dashboard.value_spans(samples, [series.ERROR_COUNTER]))
 
 
 def error_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,9 @@
 """The streaming jobs, each run over stored tables from start to end."""
 
 import os
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyweir.operators.totals import with_json_line
 from tallyweir.sinks.http import Endpoint
 from tallyweir.sources.tables import (
     BRIDGE_REQUESTS,
@@ -16,25 +14,23 @@ from tallyweir.sources.tables import (
     TOPIC_MESSAGES,
 )
 from tallyweir.streaming import activity, alerts
+from tallyweir.streaming.publishing import published_lines
 from tallyweir.streaming.routing import ErrorsByRelease, OutcomeCounters
 from tallyweir.streaming.runner import Mode, StreamSettings
 from tallyweir.streaming.totals import BridgeTotalsJob, TotalsJob
-from tallyweir.streaming.windows import await_silence
 from tallyweir.workspace import new_folder
 
 
 def windowed_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic and publish each user's total per 5-second window as JSON."""
-    job, settings = _totalled(spark, data_dir)
-    job.publish(settings)
-    return with_json_line(job.totals().drop("events"))
+    job, _ = _totalled(spark, data_dir)
+    return job.published().select("window_start", "user_name", "total", "json_line")
 
 
 def json_result_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that the totals job publishes, read back from its output folder."""
-    job, settings = _totalled(spark, data_dir)
-    job.publish(settings)
-    return spark.read.text(job.json_path, lineSep="\n").toDF("json_line")
+    job, _ = _totalled(spark, data_dir)
+    return published_lines(spark, job.output)
 
 
 def deliver_totals_http(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,23 +41,10 @@ def deliver_totals_http(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.receipts()
 
 
-def wall_clock_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total events by the moment of processing, until the silent stream's last window is out."""
-    job = TotalsJob(spark, new_folder(spark, "totals"))
-    live = StreamSettings(new_folder(spark, "checkpoint"), trigger=timedelta(seconds=1))
-    query = job.aggregate(TOPIC_MESSAGES.stream(spark, data_dir), live, wall_clock=True)
-    try:
-        await_silence(query, job.window)
-    finally:
-        query.stop()
-    return with_json_line(job.totals())
-
-
 def bridge_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the posted envelopes, and publish 5-second totals of the events inside them."""
     job, settings = BridgeTotalsJob(spark, new_folder(spark, "bridge-totals")), _to_the_end(spark)
-    job.aggregate(BRIDGE_REQUESTS.stream(spark, data_dir), settings)
-    job.publish(settings)
+    job.run(BRIDGE_REQUESTS.stream(spark, data_dir), settings)
     return job.totals()
 
 
@@ -69,7 +52,7 @@ def stream_event_time_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals in windows of the producer's clock, without the events that are late or ahead."""
     job = activity.EventTimeTotals(spark, new_folder(spark, "event-time-totals"))
     job.run(TOPIC_MESSAGES.stream(spark, data_dir), _to_the_end(spark))
-    return job.totals()
+    return job.results.read()
 
 
 def stream_sliding_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +80,7 @@ def stream_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's lifetime total after every window; the current ones go to a serving table."""
     job = activity.RunningTotals(spark, new_folder(spark, "running-totals"))
     job.run(TOPIC_MESSAGES.stream(spark, data_dir), _to_the_end(spark))
-    return job.history.read()
+    return job.history.read().drop("events")
 
 
 def stream_stalled_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +117,7 @@ def stream_errors_by_release(spark: SparkSession, data_dir: str) -> DataFrame:
     job = ErrorsByRelease(spark, new_folder(spark, "errors-by-release"))
     submissions = RUN_SUBMISSIONS.load(spark, data_dir)
     job.run(INPUT_RECORDS.stream(spark, data_dir), submissions, _to_the_end(spark))
-    return job.results.read()
+    return job.shares()
 
 
 def _to_the_end(spark: SparkSession) -> StreamSettings:
@@ -143,5 +126,5 @@ def _to_the_end(spark: SparkSession) -> StreamSettings:
 
 def _totalled(spark: SparkSession, data_dir: str) -> tuple[TotalsJob, StreamSettings]:
     job, settings = TotalsJob(spark, new_folder(spark, "totals")), _to_the_end(spark)
-    job.aggregate(TOPIC_MESSAGES.stream(spark, data_dir), settings)
+    job.run(TOPIC_MESSAGES.stream(spark, data_dir), settings)
     return job, settings

@@ -13,8 +13,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.operators.totals import with_json_line
-
 DELIVERED = "delivered"
 REFUSED = "refused"
 NOT_SENT = "not_sent"
@@ -74,15 +72,17 @@ class Endpoint:
 
 
 def deliver_totals(totals: DataFrame, endpoint: Endpoint | None) -> DataFrame:
-    """Post each total as JSON and return one receipt for it; works on streams too.
+    """Post each published ``json_line`` and return one receipt for it; works on streams too.
 
     The posts happen when the receipts are computed, so write them out exactly once. A total that
     the endpoint refuses is marked and does not hold up the others. An outage fails the task, and
     Spark's retry posts its totals again: the receiver can tell repeats by ``Idempotency-Key``,
-    which depends only on window and user. Without an endpoint nothing is sent.
+    which depends only on window and user, and for a correction on its revision too. Without an
+    endpoint nothing is sent.
     """
-    identity = F.concat_ws("/", F.unix_micros("window_start").cast("string"), "user_name")
-    requests = with_json_line(totals).select(
+    revision = F.when(F.col("is_correction"), F.concat(F.lit("r"), "revision"))
+    identity = F.concat_ws("/", revision, F.unix_micros("window_start").cast("string"), "user_name")
+    requests = totals.select(
         "window_start", "user_name", "json_line", F.sha2(identity, 256).alias("idempotency_key")
     )
     if endpoint is None:

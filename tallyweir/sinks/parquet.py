@@ -1,9 +1,19 @@
 """Plain Parquet output."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyweir.filesystem import FileSystem
+from tallyweir.session import no_rows
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` to a folder that does not exist yet, and return the stored copy."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a folder that appears only with the first rows."""
+    if not FileSystem(spark, path).exists(path):
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(path)

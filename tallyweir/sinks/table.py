@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyweir.filesystem import FileSystem
@@ -24,6 +23,7 @@ from tallyweir.session import no_rows
 Folders = dict[str, list[str]]
 
 _WRITE_NAME = re.compile("[0-9a-f]{32}")
+_FOLDERS_PER_MERGE = 16
 
 
 @dataclass(frozen=True)
@@ -34,11 +34,6 @@ class Load:
     position: int
 
 
-def hash_shard(column: str, shards: int) -> Column:
-    """A partitioning for tables that are updated by key rather than by time."""
-    return F.pmod(F.xxhash64(column), F.lit(shards))
-
-
 class Table:
     """The table at ``path``. Updates rewrite only the partitions that they touch."""
 
@@ -68,6 +63,11 @@ class Table:
         """The partitions that ``rows`` fall into."""
         return [row[0] for row in rows.select(self._partition).distinct().collect()]
 
+    def version(self) -> int:
+        """The number of commits so far."""
+        self._refresh()
+        return self._version
+
     def position(self, writer: str) -> int | None:
         """The position of the writer's last applied load."""
         self._refresh()
@@ -109,11 +109,18 @@ class Table:
                 added |= self._write(combine(both))
             self._commit(self._folders | added, load)
 
-    def compact(self) -> None:
-        """Rewrite the partitions that appends have spread over several folders."""
-        scattered = [name for name in self.partitions() if len(self._folders[name]) > 1]
-        if scattered:
-            self.replace(self.read(scattered), scattered)
+    def compact(self, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Merge the folders of an unpartitioned table's last appends, once there are enough.
+
+        Merged folders wait in a group of their own, so a row is rewritten only a few times.
+        """
+        self._refresh()
+        for group in range(len(self._folders)):
+            name, above = "+" * group, "+" * (group + 1)
+            if len(self._folders.get(name, [])) >= _FOLDERS_PER_MERGE:
+                merged = self._write(combine(self._read(self._folders, [name])).hint("rebalance"))
+                moved = {name: [], above: self._folders.get(above, []) + merged[""]}
+                self._commit(self._folders | moved, None)
 
     def drop_superseded(self) -> None:
         """Delete the folders that this object wrote and the table no longer uses.

@@ -1,13 +1,39 @@
-"""Cutting a backlog into loads."""
+"""Cutting a backlog into loads, and finding the period that a load bears on."""
 
 from datetime import timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions.time import HOUR, micros, period_no
 
 
+class TimeSpan(NamedTuple):
+    """From ``first`` to ``last`` in epoch microseconds. Its tests reach the Parquet reader."""
+
+    first: int
+    last: int
+
+    def widened(self, before: timedelta, after: timedelta = timedelta(0)) -> "TimeSpan":
+        return TimeSpan(self.first - micros(before), self.last + micros(after))
+
+    def onward(self, column: str) -> Column:
+        return F.expr(f"{column} >= timestamp_micros({self.first})")
+
+    def overlaps(self, start: str, end: str) -> Column:
+        return self.onward(end) & F.expr(f"{start} <= timestamp_micros({self.last})")
+
+    def covers(self, column: str) -> Column:
+        return self.overlaps(column, column)
+
+
+def time_span(rows: DataFrame, column: str) -> TimeSpan | None:
+    """The least and greatest value of a timestamp; None without rows."""
+    first, last = rows.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()
+    return None if first is None else TimeSpan(first, last)
+
+
 def time_slices(
     rows: DataFrame, column: str, slices: int, unit: timedelta = HOUR, overlap: int = 0
 ) -> list[DataFrame]:

@@ -23,6 +23,7 @@ class TopicSettings:
     store_type: str | None = None
     trust_store: KeyStore | None = None
     key_store: KeyStore | None = None
+    messages_per_batch: int = 100_000_000
 
     @classmethod
     def from_environment(cls, environment: Mapping[str, str]) -> "TopicSettings":
@@ -45,6 +46,7 @@ class TopicSettings:
                 "TRUST_STORE_LOCATION", "TRUST_STORE_PASSWORD", "TRUST_STRORE_PASSWORD"
             ),
             key_store=store("KEY_STORE_LOCATION", "KEY_STORE_PASSWORD"),
+            messages_per_batch=int(environment.get("MESSAGES_PER_BATCH", cls.messages_per_batch)),
         )
 
     def options(self) -> dict[str, str]:
@@ -52,6 +54,7 @@ class TopicSettings:
         options = {
             "subscribe": self.topic,
             "startingOffsets": "latest",
+            "maxOffsetsPerTrigger": str(self.messages_per_batch),
             "kafka.bootstrap.servers": self.bootstrap_servers,
             "kafka.group.id": self.group_id,
             "kafka.security.protocol": self.security_protocol,

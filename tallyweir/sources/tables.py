@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyweir.filesystem import FileSystem
 
+# Progress is saved after each batch, so this bounds the work that a crash can undo.
+FILES_PER_BATCH = 256
+
 
 @dataclass(frozen=True)
 class InputTable:
@@ -21,12 +24,10 @@ class InputTable:
         return spark.read.schema(self.schema).parquet(path)
 
     def read_stream(
-        self, spark: SparkSession, path: str, files_per_batch: int | None = None
+        self, spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH
     ) -> DataFrame:
-        """Read the files as a stream, oldest first; by default all that are new in one batch."""
-        reader = spark.readStream.schema(self.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        """Read the files as a stream, oldest first."""
+        reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
         if FileSystem(spark, path).is_file(path):
             # A file stream takes a folder or a pattern, so match the one file by a pattern.
             path = f"{path[:-1]}[{path[-1]}]"
@@ -36,9 +37,11 @@ class InputTable:
         """Read the table from the folder that holds all input tables."""
         return self.read(spark, self.path_in(data_dir))
 
-    def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
+    def stream(
+        self, spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH
+    ) -> DataFrame:
         """Stream the table from the folder that holds all input tables."""
-        return self.read_stream(spark, self.path_in(data_dir))
+        return self.read_stream(spark, self.path_in(data_dir), files_per_batch)
 
 
 # One row per message of the topic, identified by partition and offset.

@@ -1,23 +1,27 @@
 """Other ways to total the topic's events: sliding, by session, by the sender's clock, over all
 time, and without retries. Each job takes a stream of messages and skips those that do not decode.
+
+No job has a watermark. Each batch revises the stored results that it bears on, so they are right
+for all input so far, in whatever order it came. A job commits what it derives before what it
+derives it from, so a batch that is run again after a crash starts from the same state.
 """
 
-from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyweir.functions.time import MINUTE, interval, shift
+from tallyweir.functions.time import MINUTE, floor_time, period_no, shift
 from tallyweir.operators.decode import MESSAGE_ID, accepted_events
-from tallyweir.operators.totals import WINDOW, is_late
-from tallyweir.sinks.table import Load, Table, hash_shard
-from tallyweir.streaming.outputs import ResultLog, run_with_memory
+from tallyweir.operators.totals import WINDOW, is_late, window_totals
+from tallyweir.sinks.deltas import PartialResults, RevisedRows
+from tallyweir.sinks.table import Load, Table
+from tallyweir.sources.increments import time_span
 from tallyweir.streaming.runner import StreamSettings, for_each_batch
-from tallyweir.streaming.windows import on_clock, only_where, windowed
 
-_TOTALS_SCHEMA = "window_start timestamp, user_name string, total bigint, events bigint"
+_WINDOW_KEYS = "window_start timestamp, user_name string"
+_SUMS = "total bigint, events bigint"
 
 
 class SlidingTotals:
@@ -30,11 +34,19 @@ class SlidingTotals:
         length: timedelta = MINUTE,
         slide: timedelta = timedelta(seconds=15),
     ):
+        if length % slide:
+            raise ValueError("The length must be a multiple of the slide")
         self.length, self.slide = length, slide
-        self.results = ResultLog(spark, output, _TOTALS_SCHEMA)
+        self.results = PartialResults(spark, output, _WINDOW_KEYS, _SUMS)
 
     def run(self, messages: DataFrame, settings: StreamSettings) -> StreamingQuery:
-        return self.results.write(_totals(messages, settings, self.length, self.slide), settings)
+        return for_each_batch(_events(messages), settings, self._add)
+
+    def _add(self, events: DataFrame, load: Load) -> None:
+        """Events are summed per slide first, and only those sums are repeated for each window."""
+        starts = [shift("window_start", -n * self.slide) for n in range(self.length // self.slide)]
+        slides = window_totals(events, self.slide)
+        self.results.add(slides.withColumn("window_start", F.explode(F.array(starts))), load)
 
 
 class UserSessions:
@@ -42,33 +54,51 @@ class UserSessions:
 
     def __init__(self, spark: SparkSession, output: str, gap: timedelta = timedelta(minutes=5)):
         self.gap = gap
-        self.results = ResultLog(
+        self.results = RevisedRows(
             spark,
             output,
-            "user_name string, session_start timestamp, last_event_ts timestamp, total bigint, "
-            "events bigint",
+            f"user_name string, session_start timestamp, last_event_ts timestamp, {_SUMS}",
         )
 
     def run(self, messages: DataFrame, settings: StreamSettings) -> StreamingQuery:
+        return for_each_batch(_events(messages), settings, self._add)
+
+    def _add(self, events: DataFrame, load: Load) -> None:
+        """Merge the batch's stretches with the stored sessions that they extend or connect."""
+        # The events of one period of the gap's length are in one session, so however many a user
+        # sends, one row per period is left to sort.
+        stretches = events.groupBy("user_name", period_no("arrived_ts", self.gap)).agg(
+            F.min("arrived_ts").alias("session_start"),
+            F.max("arrived_ts").alias("last_event_ts"),
+            F.sum("counter").alias("total"),
+            F.count("*").alias("events"),
+        )
+        near = time_span(events, "arrived_ts").widened(self.gap, self.gap)
+        old = self.results.read().where(near.overlaps("session_start", "last_event_ts"))
+        old = old.join(events.select("user_name").distinct(), "user_name", "left_semi")
+
+        in_order = Window.partitionBy("user_name").orderBy("session_start", "last_event_ts")
+        reach = F.max("last_event_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         sessions = (
-            on_clock(accepted_events(messages), "arrived_ts", settings)
-            .groupBy("user_name", F.session_window("clock_ts", interval(self.gap)))
+            stretches.select(old.columns)
+            .union(old)
+            .withColumn("opens", F.col("session_start") > shift(reach, self.gap))
+            .withColumn("session", F.count_if("opens").over(in_order))
+            .groupBy("user_name", "session")
             .agg(
-                F.min("arrived_ts").alias("session_start"),
-                F.max("arrived_ts").alias("last_event_ts"),
-                F.sum("counter").alias("total"),
-                F.count("is_row").alias("events"),
+                F.min("session_start").alias("session_start"),
+                F.max("last_event_ts").alias("last_event_ts"),
+                *[F.sum(name).alias(name) for name in ("total", "events")],
             )
         )
-        return self.results.write(sessions, settings)
+        self.results.revise(old, sessions, load)
 
 
 class EventTimeTotals:
     """Totals in windows of the producer's clock, with the implausible events set aside.
 
     An event is ``late`` if it arrives ``tolerance`` or more after its window ended, and ``ahead``
-    if its time is more than that after its arrival. Only its own two times decide, and such an
-    event moves the watermark by its arrival, so one wrong clock cannot make other events late.
+    if its time is more than that after its arrival. Only its own two times decide.
     """
 
     def __init__(
@@ -79,84 +109,68 @@ class EventTimeTotals:
         tolerance: timedelta = MINUTE,
     ):
         self.window, self.tolerance = window, tolerance
-        self._results = ResultLog(
+        self.results = PartialResults(spark, f"{output}/totals", _WINDOW_KEYS, _SUMS)
+        self.set_aside = Table(
             spark,
-            output,
-            f"{_TOTALS_SCHEMA}, partition_no bigint, offset_no bigint, arrived_ts timestamp, "
-            "sent_ts timestamp, label string",
-            partition_by=("label",),
+            f"{output}/set_aside",
+            "partition_no bigint, offset_no bigint, arrived_ts timestamp, sent_ts timestamp, "
+            "user_name string, counter int, label string",
         )
 
     def run(self, messages: DataFrame, settings: StreamSettings) -> StreamingQuery:
-        event_ts, arrived_ts = F.coalesce("sent_ts", "arrived_ts"), F.col("arrived_ts")
-        label = (
-            F.when(is_late(event_ts, self.tolerance, self.window), "late")
-            .when(event_ts > shift(arrived_ts, self.tolerance), "ahead")
-            .otherwise("counted")
-        )
-        time = F.when(F.col("label") == "counted", event_ts).otherwise(arrived_ts)
-        # The newest counted time may lead the arrivals by the tolerance, and a window takes
-        # events for as long again after its end.
-        settings = replace(settings, delay=settings.delay + 2 * self.tolerance)
-        identity = only_where("label <> 'counted'", *MESSAGE_ID, "arrived_ts", "sent_ts")
-        windows = windowed(
-            on_clock(accepted_events(messages).withColumn("label", label), time, settings),
-            self.window,
-            ["user_name", "label", *identity],
-            [F.sum("counter").alias("total")],
-        )
-        return self._results.write(windows.withColumnRenamed("row_count", "events"), settings)
+        return for_each_batch(_events(messages, *MESSAGE_ID, "sent_ts"), settings, self._add)
 
-    def totals(self) -> DataFrame:
-        counted = self._results.read().where("label = 'counted'")
-        return counted.select("window_start", "user_name", "total", "events")
-
-    def set_aside(self) -> DataFrame:
-        others = self._results.read().where("label <> 'counted'")
-        return others.selectExpr(
-            *MESSAGE_ID, "arrived_ts", "sent_ts", "user_name", "int(total) AS counter", "label"
+    def _add(self, events: DataFrame, load: Load) -> None:
+        event_ts = F.coalesce("sent_ts", "arrived_ts")
+        label = F.when(is_late(event_ts, self.tolerance, self.window), "late").when(
+            event_ts > shift("arrived_ts", self.tolerance), "ahead"
         )
+        labelled = events.withColumn("label", label)
+        counted = labelled.where("label IS NULL")
+        self.results.add(window_totals(counted, self.window, time=event_ts), load)
+        self.set_aside.append(labelled.where("label IS NOT NULL"), load)
+        self.set_aside.compact()
 
 
 class RunningTotals:
     """Lifetime totals: a ``history`` row per window and user, and a ``serving`` row per user."""
 
-    def __init__(
-        self, spark: SparkSession, output: str, window: timedelta = WINDOW, shards: int = 8
-    ):
+    def __init__(self, spark: SparkSession, output: str, window: timedelta = WINDOW):
         self.window = window
-        self.history = Table(
+        self.history = RevisedRows(
             spark,
             f"{output}/history",
-            "window_start timestamp, user_name string, total bigint, running_total bigint, "
-            "running_events bigint",
-        )
-        self.serving = Table(
-            spark,
-            f"{output}/serving",
-            "user_name string, total bigint, events bigint",
-            hash_shard("user_name", shards),
+            f"{_WINDOW_KEYS}, {_SUMS}, running_total bigint, running_events bigint",
         )
+        self.serving = PartialResults(spark, f"{output}/serving", "user_name string", _SUMS)
 
     def run(self, messages: DataFrame, settings: StreamSettings) -> StreamingQuery:
-        return for_each_batch(_totals(messages, settings, self.window), settings, self._add)
-
-    def _add(self, windows: DataFrame, load: Load) -> None:
-        """The serving table is committed last, so a replayed batch starts from the same totals."""
+        return for_each_batch(_events(messages), settings, self._add)
+
+    def _add(self, events: DataFrame, load: Load) -> None:
+        """Only a user's windows from the batch's first one on can change.
+
+        What came before them is the user's lifetime total less those windows.
+        """
+        users = events.select("user_name").distinct()
+        onward = time_span(events, "arrived_ts").widened(before=self.window).onward("window_start")
+        old = self.history.read().where(onward).join(users, "user_name", "left_semi")
+        new = window_totals(events, self.window)
+        # The row without a window sorts first, and so starts the running sums.
+        openings = self.serving.read().join(users, "user_name", "left_semi")
+        openings = openings.union(old.selectExpr("user_name", "-total", "-events"))
+        windows = (
+            new.union(old.select(new.columns))
+            .unionByName(openings, allowMissingColumns=True)
+            .groupBy("window_start", "user_name")
+            .agg(*[F.sum(name).alias(name) for name in ("total", "events")])
+        )
         # However many events a user sends, at most one row per window is left of them.
         so_far = Window.partitionBy("user_name").orderBy("window_start")
-        in_batch = windows.withColumns(
-            {f"batch_{name}": F.sum(name).over(so_far) for name in ("total", "events")}
-        )
-        before = self.serving.read().toDF("user_name", "old_total", "old_events")
-        history = in_batch.join(before, "user_name", "left").selectExpr(
-            "*",
-            "batch_total + coalesce(old_total, 0) AS running_total",
-            "batch_events + coalesce(old_events, 0) AS running_events",
-        )
-        self.history.append(history, load)
-        self.serving.merge(_per_user(windows), _per_user, load)
-        self.serving.drop_superseded()
+        running = {f"running_{name}": F.sum(name).over(so_far) for name in ("total", "events")}
+        history = windows.withColumns(running).where("window_start IS NOT NULL")
+        self.history.revise(old, history, load)
+        self.serving.add(events.selectExpr("user_name", "counter AS total", "1 AS events"), load)
 
 
 class RetryFreeTotals:
@@ -169,11 +183,11 @@ class RetryFreeTotals:
 
     # A digest keeps the state small. The key's length marks where it ends and the payload begins.
     _TWIN = """
-        unhex(sha2(concat(
+        unhex(left(sha2(concat(
             binary(concat(unix_micros(sent_ts), '/', coalesce(octet_length(msg_key), -1), '/')),
             binary(coalesce(msg_key, '')),
             payload
-        ), 256)) AS twin"""
+        ), 256), 32)) AS twin"""
 
     def __init__(
         self,
@@ -185,51 +199,57 @@ class RetryFreeTotals:
         if horizon < window:
             raise ValueError("The horizon must cover at least one window")
         self.window, self.horizon = window, horizon
-        self.results = Table(spark, f"{output}/totals", f"{_TOTALS_SCHEMA}, retries bigint")
-        self._recent = Table(spark, f"{output}/recent", "twin binary, last_ts timestamp")
+        self.results = PartialResults(
+            spark, f"{output}/totals", _WINDOW_KEYS, f"{_SUMS}, retries bigint"
+        )
+        self._twins = PartialResults(
+            spark,
+            f"{output}/twins",
+            f"twin binary, {_WINDOW_KEYS}, counter int",
+            "copies bigint, first_ts timestamp, last_ts timestamp",
+            first_ts=F.min,
+            last_ts=F.max,
+        )
 
     def run(self, messages: DataFrame, settings: StreamSettings) -> StreamingQuery:
-        twins = windowed(
-            on_clock(accepted_events(messages), "arrived_ts", settings),
-            self.window,
-            ["user_name", "counter", F.expr(self._TWIN)],
-            [F.min("arrived_ts").alias("first_ts"), F.max("arrived_ts").alias("last_ts")],
-        ).drop("window")
-        return run_with_memory(twins, settings, self.results, self._recent, self._step)
-
-    def _step(self, twins: DataFrame, recent: DataFrame) -> tuple[DataFrame, DataFrame]:
-        dated = twins.where("twin IS NOT NULL").unionByName(recent, allowMissingColumns=True)
-        # However many twins there are, one row is left of them for each window of the batch.
-        previous_ts = F.lag("last_ts").over(Window.partitionBy("twin").orderBy("last_ts"))
-        # Within a window all twins but the first are retries; the first one may be, too.
-        is_retry = F.col("first_ts") <= shift(previous_ts, self.horizon)
-        judged = dated.withColumn("originals", F.when(is_retry, 0).otherwise(1)).where(
-            "window_start IS NOT NULL"
+        return for_each_batch(_events(messages, self._TWIN), settings, self._add)
+
+    def _add(self, events: DataFrame, load: Load) -> None:
+        """Add the difference that the batch makes to the verdicts on the twins near it in time."""
+        new = events.select(
+            "twin",
+            floor_time("arrived_ts", self.window).alias("window_start"),
+            "user_name",
+            "counter",
+            F.lit(1).alias("copies"),
+            F.col("arrived_ts").alias("first_ts"),
+            F.col("arrived_ts").alias("last_ts"),
         )
-        undated = twins.where("twin IS NULL").withColumn("originals", F.col("row_count"))
-        totals = (
-            judged.unionByName(undated, allowMissingColumns=True)
-            .groupBy("window_start", "user_name")
-            .agg(
-                F.expr("sum(originals * counter) AS total"),
-                F.expr("sum(originals) AS events"),
-                F.expr("sum(row_count - originals) AS retries"),
-            )
+        dated = new.where("twin IS NOT NULL")
+        reach = self.horizon + 2 * self.window
+        near = time_span(events, "arrived_ts").widened(reach, reach).covers("window_start")
+        old = self._twins.read().where(near)
+        old = old.join(dated.select("twin").distinct(), "twin", "left_semi")
+        verdicts = (
+            self._judged(self._twins.combine(dated.union(old)), sign=1)
+            .union(self._judged(old, sign=-1))
+            .union(new.where("twin IS NULL").selectExpr(*self.results.keys, "counter", "1", "0"))
         )
-        oldest_relevant = twins.agg(shift(F.max("window_start"), -self.horizon)).scalar()
-        still_recent = dated.where(F.col("last_ts") >= oldest_relevant)
-        return totals, still_recent.groupBy("twin").agg(F.max("last_ts").alias("last_ts"))
+        self.results.add(verdicts, load)
+        self._twins.add(dated, load)
 
-
-def _totals(
-    messages: DataFrame, settings: StreamSettings, length: timedelta, slide: timedelta | None = None
-) -> DataFrame:
-    clocked = on_clock(accepted_events(messages), "arrived_ts", settings)
-    windows = windowed(clocked, length, ["user_name"], [F.sum("counter").alias("total")], slide)
-    return windows.selectExpr("window_start", "user_name", "total", "row_count AS events")
+    def _judged(self, twins: DataFrame, sign: int) -> DataFrame:
+        """Within a window all twins but the first are retries; the first one may be, too."""
+        # However many twins there are, one row is left of them for each window.
+        previous_ts = F.lag("last_ts").over(Window.partitionBy("twin").orderBy("window_start"))
+        is_retry = F.col("first_ts") <= shift(previous_ts, self.horizon)
+        return twins.withColumn("originals", F.when(is_retry, 0).otherwise(1)).selectExpr(
+            *self.results.keys,
+            f"{sign}L * originals * counter AS total",
+            f"{sign}L * originals AS events",
+            f"{sign}L * (copies - originals) AS retries",
+        )
 
 
-def _per_user(totals: DataFrame) -> DataFrame:
-    return totals.groupBy("user_name").agg(
-        F.sum("total").alias("total"), F.sum("events").alias("events")
-    )
+def _events(messages: DataFrame, *further: str) -> DataFrame:
+    return accepted_events(messages).selectExpr("arrived_ts", "user_name", "counter", *further)

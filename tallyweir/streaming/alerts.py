@@ -8,60 +8,82 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyweir.functions.time import MILLISECOND, SECOND, elapsed, interval, shift
 from tallyweir.operators.runs import RUNNING
-from tallyweir.operators.series import ERROR_COUNTER, LABELS, SCRAPE_INTERVAL, SERIES, with_rises
+from tallyweir.operators.series import ERROR_COUNTER, LABELS, with_previous_value, with_rise
+from tallyweir.sinks.deltas import PartialResults, RevisedRows
 from tallyweir.sinks.table import Load, Table
-from tallyweir.sources.tables import METRIC_SAMPLES
-from tallyweir.streaming.outputs import run_with_memory
+from tallyweir.sources.increments import time_span
 from tallyweir.streaming.runner import StreamSettings, for_each_batch
-from tallyweir.streaming.windows import on_clock, only_where, windowed
+from tallyweir.workspace import staged
+
+_LABELS = "deployment string, job_id string, task_id bigint"
 
 
 class ErrorAlerts:
-    """One alert for every sample at which an error counter rose.
+    """One alert for every sample at which an error counter rose, in whatever order samples come.
 
-    The window puts samples in order and removes repeats. Each series' last sample is remembered,
-    by default for ever. With ``forget_after``, a series that was silent for that long counts as
-    new if it goes on, and the memory stays as small as the number of recent series.
+    Each reading is stored with the value before it. A batch orders its series again from its own
+    first sample on, and so a late sample also corrects the alert that follows it.
     """
 
-    def __init__(self, spark: SparkSession, output: str, forget_after: timedelta | None = None):
-        self.forget_after = forget_after
-        self.results = Table(
+    def __init__(self, spark: SparkSession, output: str):
+        self.results = RevisedRows(
             spark,
             f"{output}/alerts",
-            "deployment string, job_id string, task_id bigint, sample_ts timestamp, "
-            "errors bigint, new_errors bigint, after_reset boolean",
+            f"{_LABELS}, sample_ts timestamp, errors bigint, new_errors bigint, "
+            "after_reset boolean",
+        )
+        self._readings = RevisedRows(
+            spark,
+            f"{output}/readings",
+            f"{_LABELS}, sample_ts timestamp, sample_value bigint, previous_value bigint",
+        )
+        self._newest = PartialResults(
+            spark,
+            f"{output}/newest",
+            _LABELS,
+            "newest struct<sample_ts: timestamp, sample_value: bigint>",
+            newest=F.max,
         )
-        self._last_samples = Table(spark, f"{output}/last_samples", METRIC_SAMPLES.schema)
 
     def run(self, samples: DataFrame, settings: StreamSettings) -> StreamingQuery:
         readings = samples.where(f"metric = '{ERROR_COUNTER}' AND sample_value IS NOT NULL")
-        in_order = windowed(
-            on_clock(readings, "sample_ts", settings), SCRAPE_INTERVAL, samples.columns
-        ).select(samples.columns)
-        return run_with_memory(in_order, settings, self.results, self._last_samples, self._step)
+        return for_each_batch(readings.drop("metric"), settings, self._add)
 
-    def _step(self, new: DataFrame, last: DataFrame) -> tuple[DataFrame, DataFrame]:
-        readings = new.withColumn("is_new", F.lit(True)).unionByName(last, allowMissingColumns=True)
-        alerts = (
-            with_rises(readings)
-            .where("is_new AND rise > 0")
-            .selectExpr(
-                *LABELS,
-                "sample_ts",
-                "sample_value AS errors",
-                "rise AS new_errors",
-                "is_reset AS after_reset",
-            )
+    def _add(self, new: DataFrame, load: Load) -> None:
+        span = time_span(new, "sample_ts")
+        series = new.select(F.struct(*LABELS).alias("series")).distinct()
+
+        def of_these_series(rows: DataFrame) -> DataFrame:
+            return rows.join(series, F.struct(*LABELS) == F.col("series"), "left_semi")
+
+        old = of_these_series(self._readings.read().where(span.onward("sample_ts")))
+        # The value before the batch is the one before the first reading that is ordered again or,
+        # if there is none, the series' newest.
+        newest = of_these_series(self._newest.read()).selectExpr(
+            *LABELS, "true AS is_fallback", "newest.sample_ts", "newest.sample_value"
         )
-        newest = readings.groupBy(*SERIES).agg(
-            F.max("sample_ts").alias("sample_ts"),
-            F.max_by("sample_value", "sample_ts").alias("sample_value"),
+        openings = (
+            newest.union(old.selectExpr(*LABELS, "false", "sample_ts", "previous_value"))
+            .groupBy(*LABELS)
+            .agg(F.expr("min_by(sample_value, (is_fallback, sample_ts)) AS sample_value"))
+            .withColumn("sample_ts", F.timestamp_micros(F.lit(span.first - 1)))
         )
-        if self.forget_after:
-            oldest_kept = new.agg(shift(F.max("sample_ts"), -self.forget_after)).scalar()
-            newest = newest.where(F.col("sample_ts") >= oldest_kept)
-        return alerts, newest
+        readings = new.union(old.select(new.columns)).distinct().unionByName(openings)
+        ordered = with_previous_value(readings, LABELS).where(span.onward("sample_ts"))
+        with staged(ordered, "readings") as ordered:
+            self.results.revise(_alerts(old), _alerts(ordered), load)
+            self._readings.revise(old, ordered, load)
+        self._newest.add(new.withColumn("newest", F.struct("sample_ts", "sample_value")), load)
+
+
+def _alerts(readings: DataFrame) -> DataFrame:
+    return (
+        with_rise(readings)
+        .where("rise > 0")
+        .withColumnsRenamed(
+            {"sample_value": "errors", "rise": "new_errors", "is_reset": "after_reset"}
+        )
+    )
 
 
 class StalledPartitions:
@@ -106,48 +128,51 @@ class StalledPartitions:
 class RunStartDelays:
     """For every submission, how long it took to be running; ``overdue`` if not within ``limit``.
 
-    A submission is held back until both streams have passed its deadline, whichever is ahead. By
-    then all statuses that can match it are in the same batch or in memory.
+    Either stream may be ahead by any amount. A submission is overdue for as long as no status
+    matches it, and its row is revised when one comes.
     """
 
     def __init__(self, spark: SparkSession, output: str, limit: timedelta = timedelta(minutes=2)):
         self.limit = limit
-        self.results = Table(
+        self.results = RevisedRows(
             spark,
             f"{output}/delays",
             "job_id string, deployment string, created_ts timestamp, running_ts timestamp, "
             "delay_ms bigint, overdue boolean",
         )
-        self._recent = Table(spark, f"{output}/recent", "job_id string, changed_ts timestamp")
+        self._running = Table(spark, f"{output}/running", "job_id string, changed_ts timestamp")
 
     def run(
         self, submissions: DataFrame, statuses: DataFrame, settings: StreamSettings
     ) -> StreamingQuery:
         submitted = submissions.select("job_id", "deployment", "created_ts")
-        # Other states are blanked rather than dropped, so that they still move the clock.
-        running = statuses.select(
-            F.col("changed_ts").alias("clock_ts"),
-            *only_where(f"job_status.state = '{RUNNING}'", "job_id", "changed_ts"),
-        )
-        both = on_clock(submitted, shift("created_ts", self.limit), settings).unionByName(
-            on_clock(running, "clock_ts", settings), allowMissingColumns=True
-        )
-        due = windowed(both, SECOND, ["job_id", "deployment", "created_ts", "changed_ts"])
-        return run_with_memory(due.drop("window"), settings, self.results, self._recent, self._step)
-
-    def _step(self, due: DataFrame, recent: DataFrame) -> tuple[DataFrame, DataFrame]:
-        running = due.where("changed_ts IS NOT NULL").select(recent.columns).union(recent)
-        submitted = due.where("created_ts IS NOT NULL").select("job_id", "deployment", "created_ts")
+        running = statuses.where(f"job_status.state = '{RUNNING}'").select("job_id", "changed_ts")
+        both = submitted.unionByName(running, allowMissingColumns=True)
+        return for_each_batch(both, settings, self._add)
+
+    def _add(self, batch: DataFrame, load: Load) -> None:
+        """Match the runs that the batch mentions again; only those near it in time can change."""
+        span = time_span(batch.selectExpr("coalesce(created_ts, changed_ts) AS ts"), "ts")
+        runs = batch.select("job_id").distinct()
+        old = self.results.read().where(span.widened(self.limit).covers("created_ts"))
+        old = old.join(runs, "job_id", "left_semi")
+        new_running = batch.where("changed_ts IS NOT NULL").select("job_id", "changed_ts")
+        near = span.widened(self.limit, self.limit).covers("changed_ts")
+        running = self._running.read().where(near).union(new_running)
+
+        columns = ["job_id", "deployment", "created_ts"]
+        submitted = batch.where("created_ts IS NOT NULL").select(columns).union(old.select(columns))
         in_time = F.col("changed_ts").between(F.col("created_ts"), shift("created_ts", self.limit))
         # A run has one submission, so the join never multiplies rows, and Spark can split it.
         delays = (
             submitted.join(running, "job_id")
             .where(in_time)
             .unionByName(submitted, allowMissingColumns=True)
-            .groupBy(submitted.columns)
+            .groupBy(columns)
             .agg(F.min("changed_ts").alias("running_ts"))
             .withColumn("delay_ms", elapsed("created_ts", "running_ts", MILLISECOND))
             .withColumn("overdue", F.col("running_ts").isNull())
         )
-        oldest_relevant = due.agg(shift(F.max("window_start"), -self.limit)).scalar()
-        return delays, running.where(F.col("changed_ts") >= oldest_relevant)
+        self.results.revise(old, delays, load)
+        self._running.append(new_running, load)
+        self._running.compact()

@@ -1,14 +1,12 @@
-"""Successive deployments of the totals job, which all add to one output location."""
+"""Successive deployments of the totals job, which all publish to one output location."""
 
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyweir.filesystem import FileSystem
 from tallyweir.operators.totals import WINDOW
 from tallyweir.sinks.http import Endpoint
 from tallyweir.streaming.runner import StreamSettings
@@ -19,9 +17,9 @@ from tallyweir.streaming.totals import TotalsJob
 class Deployment:
     """One life of the totals job. Starting the same ``number`` again resumes it.
 
-    A new number starts with empty state, so the windows that its predecessor had open are lost.
-    It skips the backlog: the live topic is read from its newest offsets, and a folder of messages
-    from the arrival time ``not_before``.
+    A new number starts with empty state, so the windows that its predecessor had open are never
+    published. It skips the backlog: the live topic is read from its newest offsets, and a folder
+    of messages from the arrival time ``not_before``.
     """
 
     output: str
@@ -35,22 +33,8 @@ class Deployment:
         """Total ``messages``, publish the JSON lines and, given an endpoint, post them there."""
         if self.not_before:
             messages = messages.where(F.col("arrived_ts") >= self.not_before)
-        # Spark ties a sink's folder to one checkpoint, so both are numbered alike.
-        job = TotalsJob(messages.sparkSession, f"{self.output}/{self.number}", self.window)
-        settings = settings.for_stage(str(self.number))
-        queries = [job.aggregate(messages, settings, self.wall_clock), job.publish(settings)]
+        job = TotalsJob(messages.sparkSession, self.output, self.window, deployment=self.number)
+        queries = [job.run(messages, settings, self.wall_clock)]
         if self.endpoint:
             queries.append(job.deliver(self.endpoint, settings))
         return queries
-
-
-def deployed_totals(spark: SparkSession, output: str) -> DataFrame:
-    """The totals of all deployments that wrote to ``output``, each with its ``deployment_no``."""
-    numbers = [int(name) for name in FileSystem(spark, output).names(output) if name.isdecimal()]
-    if not numbers:
-        raise FileNotFoundError(f"No deployment has written to {output}")
-    totals = [
-        TotalsJob(spark, f"{output}/{number}").totals().withColumn("deployment_no", F.lit(number))
-        for number in numbers
-    ]
-    return reduce(lambda earlier, later: earlier.union(later), totals)

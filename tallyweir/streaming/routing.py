@@ -1,15 +1,23 @@
 """Routing and counting records as they flow."""
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyweir.functions.time import MINUTE
-from tallyweir.operators import routing
-from tallyweir.sinks.lines import FOLDER, packed_lines
-from tallyweir.sinks.table import Load, Table, hash_shard
+from tallyweir.functions.time import MINUTE, floor_time
+from tallyweir.operators import dashboard, routing, series
+from tallyweir.sinks.deltas import PartialResults, RevisedRows
+from tallyweir.sinks.lines import FOLDER, append_lines, packed_lines, read_lines
+from tallyweir.sinks.parquet import read_if_present
+from tallyweir.sinks.staging import StagedFiles
+from tallyweir.sinks.table import Load
+from tallyweir.sources.tables import METRIC_SAMPLES
 from tallyweir.streaming.runner import StreamSettings, for_each_batch, start
-from tallyweir.streaming.windows import on_clock, windowed
+
+_TASK = "job_id string, task_id bigint"
+_COUNTERS = "success_counter bigint, error_counter bigint"
 
 
 def route_stream(
@@ -29,6 +37,75 @@ def route_stream(
     return start(records.sparkSession, writer.option("path", output), settings)
 
 
+class MonitoredRouting:
+    """Routes, counts and logs in one stream: ``lines``, an ``audit`` and counter ``samples``.
+
+    The samples are those that a scraper would have taken, so any dashboard query can read them.
+    Records may come in any order: a batch revises the samples of the tasks that it holds.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        policy: routing.RoutingPolicy = routing.DEFAULT_POLICY,
+    ):
+        self.spark, self.output, self.policy = spark, output, policy
+        self.samples = RevisedRows(spark, f"{output}/samples", METRIC_SAMPLES.schema)
+        self._ticks = PartialResults(
+            spark,
+            f"{output}/ticks",
+            f"{_TASK}, tick timestamp",
+            f"{_COUNTERS}, first_read_ts timestamp",
+            first_read_ts=F.min,
+        )
+
+    def run(
+        self, records: DataFrame, submissions: DataFrame, settings: StreamSettings
+    ) -> StreamingQuery:
+        """``submissions`` is a fixed table that gives a run's deployment; it may lack the run."""
+        deployments = submissions.select("job_id", "deployment")
+
+        def handle(batch: DataFrame, load: Load) -> None:
+            routed = routing.route_records(batch, self.policy)
+            self._write_files(routed, deployments, load)
+            self._revise_samples(series.tick_counts(routed), deployments, load)
+
+        return for_each_batch(records, settings, handle)
+
+    def lines(self) -> DataFrame:
+        return read_lines(self.spark, f"{self.output}/lines")
+
+    def audit(self) -> DataFrame:
+        schema = f"{routing.AUDIT_SCHEMA}, deployment string"
+        return read_if_present(self.spark, f"{self.output}/audit", schema)
+
+    def panel(self) -> DataFrame:
+        """Each deployment's totals and log entries per step, from what is stored."""
+        return dashboard.deployment_panel(self.samples.read(), self.audit())
+
+    def _write_files(self, routed: DataFrame, deployments: DataFrame, load: Load) -> None:
+        name = f"{zlib.crc32(load.writer.encode()):08x}-{load.position}"
+        files = StagedFiles(self.spark, self.output, name)
+        if files.is_committed():
+            files.finish()
+            return
+        append_lines(routed, f"{files.folder}/lines")
+        entries = routing.audit_trail(routed).join(deployments, "job_id", "left")
+        entries.write.parquet(f"{files.folder}/audit")
+        files.commit()
+
+    def _revise_samples(self, new: DataFrame, deployments: DataFrame, load: Load) -> None:
+        """The counts are committed last, so a batch that is run again starts from the same ones."""
+        task = list(routing.TASK)
+        tasks = new.select(task).distinct()
+        ticks = self._ticks.combine(self._ticks.read().join(tasks, task, "left_semi").union(new))
+        samples = series.as_metric_rows(series.samples_of_ticks(ticks, end_marks=True))
+        old = self.samples.read().join(tasks, task, "left_semi")
+        self.samples.revise(old, samples.join(deployments, "job_id", "left"), load)
+        self._ticks.add(new, load)
+
+
 class OutcomeCounters:
     """The success and error counter of every run and task, kept current batch by batch."""
 
@@ -37,17 +114,13 @@ class OutcomeCounters:
         spark: SparkSession,
         output: str,
         policy: routing.RoutingPolicy = routing.DEFAULT_POLICY,
-        shards: int = 8,
     ):
         self.policy = policy
-        self.results = Table(spark, output, routing.COUNTERS_SCHEMA, hash_shard("job_id", shards))
+        self.results = PartialResults(spark, output, _TASK, _COUNTERS)
 
     def run(self, records: DataFrame, settings: StreamSettings) -> StreamingQuery:
-        """The counters are no state of the query, so they need neither a clock nor an expiry."""
-
         def add(outcomes: DataFrame, load: Load) -> None:
-            self.results.merge(routing.count_outcomes(outcomes), routing.add_counters, load)
-            self.results.drop_superseded()
+            self.results.add(routing.count_outcomes(outcomes), load)
 
         outcomes = routing.validate_records(records, self.policy).select(*routing.TASK, "route")
         return for_each_batch(outcomes, settings, add)
@@ -63,11 +136,11 @@ class ErrorsByRelease:
         policy: routing.RoutingPolicy = routing.DEFAULT_POLICY,
     ):
         self.policy = policy
-        self.results = Table(
+        self.results = PartialResults(
             spark,
             output,
-            "minute_start timestamp, deployment string, jar_version string, successes bigint, "
-            "errors bigint, error_share double",
+            "minute_start timestamp, deployment string, jar_version string",
+            "successes bigint, errors bigint",
         )
 
     def run(
@@ -78,15 +151,16 @@ class ErrorsByRelease:
         ``submissions`` is a fixed table: runs that it lacks get null labels.
         """
 
-        def label(per_run: DataFrame, load: Load) -> None:
-            counts = (
-                per_run.join(submissions, "job_id", "left")
-                .groupBy(F.col("window_start").alias("minute_start"), "deployment", "jar_version")
-                .agg(F.expr("sum(success_counter) successes"), F.expr("sum(error_counter) errors"))
-                .withColumn("error_share", F.expr("errors / (successes + errors)"))
+        def add(outcomes: DataFrame, load: Load) -> None:
+            minute = floor_time("read_ts", MINUTE).alias("minute_start")
+            per_run = routing.count_outcomes(outcomes, [minute, "job_id"]).withColumnsRenamed(
+                {"success_counter": "successes", "error_counter": "errors"}
             )
-            self.results.append(counts, load)
+            self.results.add(per_run.join(submissions, "job_id", "left"), load)
+
+        validated = routing.validate_records(records, self.policy)
+        return for_each_batch(validated.select("read_ts", "job_id", "route"), settings, add)
 
-        clocked = on_clock(routing.validate_records(records, self.policy), "read_ts", settings)
-        per_run = windowed(clocked, MINUTE, ["job_id"], routing.outcome_counts())
-        return for_each_batch(per_run.drop("window"), settings, label)
+    def shares(self) -> DataFrame:
+        """The stored counts with their ``error_share``."""
+        return self.results.read().selectExpr("*", "errors / (successes + errors) AS error_share")

@@ -24,7 +24,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Keeping count of the state's rows would cost a read for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # A busy key's events are merged into sessions before the shuffle, not after it.
+    # A busy partition's arrivals are merged into stretches before the shuffle, not after it.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
@@ -34,16 +34,18 @@ class Mode(Enum):
 
     # Until it is stopped.
     LIVE = "live"
-    # Until it has read what there is. Windows that are still open stay in the checkpoint.
+    # Until it has read what there is. Windows that are still open are not published yet.
     CATCH_UP = "catch-up"
-    # Until it has read what there is, in one batch; then all windows are closed for good.
-    # A source with a limit per batch must catch up first.
+    # Until it has read what there is; then all windows are published.
     DRAIN = "drain"
 
 
 @dataclass(frozen=True)
 class StreamSettings:
-    """``delay`` is how far rows may lag behind the newest one; ``trigger`` paces a live query."""
+    """``trigger`` paces a live query, and a window is published ``delay`` after its end.
+
+    The delay never decides what counts: rows that come later still correct the results.
+    """
 
     checkpoint: str
     mode: Mode = Mode.LIVE
@@ -55,10 +57,6 @@ class StreamSettings:
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
 
-class LateRowsError(RuntimeError):
-    """Rows came after their window had been published, so the output lacks them."""
-
-
 def start(
     spark: SparkSession, writer: DataStreamWriter, settings: StreamSettings
 ) -> StreamingQuery:
@@ -77,20 +75,9 @@ def start(
         query = writer.start()
     if settings.mode is not Mode.LIVE:
         query.awaitTermination()
-        if dropped := late_rows(query):
-            raise LateRowsError(f"{dropped} rows lagged by more than {settings.delay}")
     return query
 
 
-def late_rows(query: StreamingQuery) -> int:
-    """How many (partly aggregated) rows the query's recent batches dropped as late."""
-    return sum(
-        operator.numRowsDroppedByWatermark
-        for progress in query.recentProgress
-        for operator in progress.stateOperators
-    )
-
-
 def for_each_batch(
     stream: DataFrame,
     settings: StreamSettings,
@@ -99,8 +86,8 @@ def for_each_batch(
 ) -> StreamingQuery:
     """Hand each non-empty batch to ``handle``, with the load that makes its writes idempotent.
 
-    The batch is staged first. It can then be read many times without running the stateful
-    operators again, and in the job's own session, where adaptive execution is not switched off.
+    The batch is staged first. It can then be read many times without reading and decoding the
+    source again, and in the job's own session, where adaptive execution is not switched off.
     """
     spark = stream.sparkSession
 

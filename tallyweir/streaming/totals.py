@@ -1,7 +1,7 @@
 """The totals job: decode a stream of messages and publish each user's total per window.
 
-The job has two stages. The first commits closed windows to a result log. The second follows that
-log and publishes it as JSON lines or over HTTP, so a slow consumer never holds up the counting.
+Each batch adds its sums to stored totals, so every event counts, however late it comes. The clock
+only decides when a window is published; what comes after that is published as a correction.
 """
 
 from dataclasses import replace
@@ -11,143 +11,188 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyweir.filesystem import FileSystem
+from tallyweir.functions.time import floor_time, micros
+from tallyweir.jobs.replay import CorrectableTotals, decoded_for_totals
 from tallyweir.operators import envelopes
-from tallyweir.operators.decode import DEFAULT_FIELDS, MESSAGE_ID, OK, EventFields, decode_messages
-from tallyweir.operators.totals import WINDOW, with_json_line
+from tallyweir.operators.decode import DEFAULT_FIELDS, OK, EventFields, decode_messages
+from tallyweir.operators.totals import WINDOW, window_totals
+from tallyweir.sinks.deltas import PartialResults
 from tallyweir.sinks.http import RECEIPT_SCHEMA, Endpoint, deliver_totals
-from tallyweir.streaming.outputs import ResultLog
-from tallyweir.streaming.runner import StreamSettings, start
-from tallyweir.streaming.windows import on_clock, only_where, windowed
+from tallyweir.sinks.table import Load, Table
+from tallyweir.sources.increments import time_span
+from tallyweir.streaming import publishing
+from tallyweir.streaming.runner import Mode, StreamSettings, for_each_batch, start
 
 COUNTER_TOPIC = "counters"
 
-_REJECTED = f"reason <> '{OK}'"
 
+class _PublishingJob:
+    """What the totals of the topic and of the bridge share.
 
-class _PublishedTotals:
-    """The outputs of a totals job: the folders ``results``, ``json`` and ``receipts``.
-
-    An output location belongs to one checkpoint. A deployment that starts afresh takes its own.
+    A ``deployment`` keeps its own totals and checkpoint; all of them publish to ``output``.
     """
 
-    # The columns that a total has besides the common ones, and those that identify a reject.
-    measures: tuple[str, ...] = ()
-    reject_id: tuple[str, ...] = ()
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        output: str,
-        window: timedelta = WINDOW,
-        fields: EventFields = DEFAULT_FIELDS,
-    ):
-        self.spark = spark
-        self.window = window
-        self.fields = fields
-        self.json_path = f"{output}/json"
-        numbers = ("total", "events", *self.measures, *self.reject_id)
-        self._results = ResultLog(
-            spark,
-            f"{output}/results",
-            "window_start timestamp, user_name string, reason string, "
-            + "".join(f"{name} bigint, " for name in numbers)
-            + "kind string",
-            partition_by=("kind",),
-        )
-        self._receipts = ResultLog(spark, f"{output}/receipts", RECEIPT_SCHEMA)
-
-    def publish(self, settings: StreamSettings) -> StreamingQuery:
-        """Append one line ``{"user":...,"total":...}`` per total to the ``json`` folder."""
-        lines = with_json_line(self._totals_in(self._results.follow())).select("json_line")
-        writer = lines.writeStream.format("text").option("path", self.json_path)
-        return start(self.spark, writer, settings.for_stage("publish"))
+    def __init__(self, spark: SparkSession, output: str, sums: PartialResults, window, deployment):
+        self.spark, self.output, self.window, self._sums = spark, output, window, sums
+        self._deployment = deployment
+        self.publisher = publishing.Publisher(sums, output, window, deployment)
 
     def deliver(self, endpoint: Endpoint | None, settings: StreamSettings) -> StreamingQuery:
-        """Post each total to ``endpoint``, and keep a receipt."""
-        receipts = deliver_totals(self._totals_in(self._results.follow()), endpoint)
-        return self._receipts.write(receipts, settings.for_stage("deliver"))
+        """Post what is published to ``endpoint`` and keep receipts, in a query of its own.
 
-    def totals(self) -> DataFrame:
-        return self._totals_in(self._results.read())
+        A slow endpoint therefore never holds up the counting.
+        """
+        published = f"{self.output}/published"
+        FileSystem(self.spark, published).make_folder(published)
+        totals = self.spark.readStream.schema(publishing.PUBLISHED_SCHEMA).parquet(published)
+        writer = deliver_totals(totals, endpoint).writeStream.format("parquet")
+        writer = writer.option("path", f"{self.output}/receipts")
+        return start(self.spark, writer, settings.for_stage("deliver"))
 
-    def skipped(self) -> DataFrame:
-        """The input that could not be counted, with the ``reason``."""
-        rejects = self._results.read().where("kind = 'skipped'")
-        return rejects.select("window_start", *self.reject_id, "reason")
+    def published(self) -> DataFrame:
+        """The totals and corrections that all deployments have published."""
+        return publishing.publications(self.spark, self.output)
 
     def receipts(self) -> DataFrame:
-        return self._receipts.read()
+        return self.spark.read.schema(RECEIPT_SCHEMA).parquet(f"{self.output}/receipts")
 
-    def _commit(self, windows: DataFrame, settings: StreamSettings) -> StreamingQuery:
-        labelled = windows.withColumn("kind", F.expr(f"if({_REJECTED}, 'skipped', 'total')"))
-        return self._results.write(labelled, settings.for_stage("aggregate"))
+    def _add(self, rows: DataFrame, load: Load) -> None:
+        raise NotImplementedError
 
-    def _totals_in(self, results: DataFrame) -> DataFrame:
-        return results.where("kind = 'total'").select(
-            "window_start", "user_name", "total", "events", *self.measures
-        )
+    def _run(self, rows: DataFrame, settings: StreamSettings) -> StreamingQuery:
+        """Count rows with an ``arrived_ts``; those without a ``reason`` only tell the time.
+
+        A live query publishes after every batch. Any other does so once, at its end, so the order
+        of a backlog causes no corrections.
+        """
+        self.publisher.resume()
+        clock = []
+
+        def handle(batch: DataFrame, load: Load) -> None:
+            summary = batch.selectExpr("unix_micros(max(arrived_ts))", "count(reason)")
+            newest, counted = summary.first()
+            clock[:] = [max([newest - micros(settings.delay), *clock])]
+            if counted:
+                self._add(batch.where("reason IS NOT NULL"), load)
+            if settings.mode is Mode.LIVE:
+                self.publisher.publish(*clock)
 
+        query = for_each_batch(rows, settings.for_stage(f"totals-{self._deployment}"), handle)
+        if settings.mode is Mode.DRAIN:
+            self.publisher.publish(publishing.LATEST)
+        elif settings.mode is Mode.CATCH_UP and clock:
+            self.publisher.publish(*clock)
+        return query
 
-class TotalsJob(_PublishedTotals):
-    """Totals of the topic's messages."""
 
-    reject_id = MESSAGE_ID
+class TotalsJob(_PublishingJob):
+    """Totals of the topic's messages. ``store`` also holds the quarantine, and can replay it."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        window: timedelta = WINDOW,
+        fields: EventFields = DEFAULT_FIELDS,
+        deployment: int = 1,
+    ):
+        self.store = CorrectableTotals(spark, f"{output}/deployments/{deployment}", window, fields)
+        super().__init__(spark, output, self.store.totals, window, deployment)
 
-    def aggregate(
+    def run(
         self, messages: DataFrame, settings: StreamSettings, wall_clock: bool = False
     ) -> StreamingQuery:
-        """Total ``messages`` by their ``arrived_ts``.
+        """Total ``messages`` by their ``arrived_ts``, and publish the windows that have closed.
 
-        With ``wall_clock`` they are totalled by the moment of processing instead. Nothing is
-        late then, and a window is published when its time is up, even if the topic is silent.
+        With ``wall_clock`` the moment of processing takes the place of that time. Nothing is late
+        then, and a live query publishes a window when its time is up, even if the topic is silent.
         """
-        time = F.col("arrived_ts")
+        rows = decoded_for_totals(messages, self.store.fields)
         if wall_clock:
-            time, settings = F.current_timestamp(), replace(settings, delay=timedelta(0))
-        decoded = decode_messages(messages, fields=self.fields)
-        windows = windowed(
-            on_clock(decoded, time, settings, heartbeat=wall_clock),
-            self.window,
-            ["user_name", "reason", *only_where(_REJECTED, *MESSAGE_ID)],
-            [F.sum("counter").alias("total")],
-        )
-        return self._commit(windows.withColumnRenamed("row_count", "events"), settings)
+            ticks = self.spark.readStream.format("rate-micro-batch")
+            ticks = ticks.options(rowsPerBatch=1, numPartitions=1).load()
+            rows = rows.unionByName(ticks.selectExpr("timestamp AS arrived_ts"), True)
+            rows = rows.withColumn("arrived_ts", F.current_timestamp())
+            settings = replace(settings, delay=timedelta(0))
+        return self._run(rows, settings)
 
+    def totals(self) -> DataFrame:
+        """This deployment's totals, those of open windows included."""
+        return self._sums.read().select("window_start", "user_name", "total", "events")
 
-class BridgeTotalsJob(_PublishedTotals):
-    """Totals of the envelopes posted to the bridge, with the number of ``requests`` behind each.
+    def skipped(self) -> DataFrame:
+        """The messages that could not be counted, with their bytes and the ``reason``."""
+        return self.store.quarantine.read()
+
+    def _add(self, rows: DataFrame, load: Load) -> None:
+        self.store.add(rows, load)
 
-    A refused envelope is reported with a null position, and with its status as the reason.
-    """
 
-    measures = ("requests",)
-    reject_id = ("request_id", "position")
+class BridgeTotalsJob(_PublishingJob):
+    """Totals of the envelopes posted to the bridge, with the number of ``requests`` behind each."""
 
-    def aggregate(
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        window: timedelta = WINDOW,
+        fields: EventFields = DEFAULT_FIELDS,
+        deployment: int = 1,
+    ):
+        folder, self.fields = f"{output}/deployments/{deployment}", fields
+        sums = PartialResults(
+            spark,
+            f"{folder}/totals",
+            "window_start timestamp, user_name string",
+            "total bigint, events bigint, requests bigint, revision bigint",
+            revision=F.max,
+        )
+        super().__init__(spark, output, sums, window, deployment)
+        self._seen = Table(spark, f"{folder}/requests", "request_id bigint, arrived_ts timestamp")
+        self._skipped = Table(
+            spark,
+            f"{folder}/skipped",
+            "window_start timestamp, request_id bigint, position bigint, reason string, "
+            "message string",
+        )
+
+    def run(
         self, requests: DataFrame, settings: StreamSettings, topic: str = COUNTER_TOPIC
     ) -> StreamingQuery:
+        """Total the requests to ``topic``. A request counts once, whenever its copies come."""
         opened = envelopes.open_envelopes(requests.where(F.col("topic") == topic))
         opened = opened.where(F.col("status") != envelopes.EMPTY)
         messages = decode_messages(opened, "message", self.fields).selectExpr(
-            "received_ts",
+            "received_ts AS arrived_ts",
             "request_id",
             "bigint(position) AS position",
             "user_name",
             "counter",
             "if(position IS NULL, status, reason) AS reason",
+            f"if(reason = '{OK}', NULL, if(position IS NULL, body, message)) AS message",
         )
-        # The copies of a request collapse in a set, which is no larger than the request itself.
-        per_request = windowed(
-            on_clock(messages, "received_ts", settings),
-            self.window,
-            ["request_id", "user_name", "reason", *only_where(_REJECTED, "position")],
-            [F.expr("collect_set(struct(position, counter)) AS records")],
-        )
-        windows = per_request.groupBy(
-            "window", "user_name", "reason", "position", *only_where(_REJECTED, "request_id")
-        ).agg(
-            F.expr("sum(aggregate(records, 0L, (sum, it) -> sum + it.counter)) AS total"),
-            F.sum(F.size("records")).alias("events"),
-            F.count("*").alias("requests"),
-        )
-        return self._commit(windows.withColumn("window_start", F.col("window.start")), settings)
+        return self._run(messages, settings)
+
+    def totals(self) -> DataFrame:
+        return self._sums.read().drop("revision")
+
+    def skipped(self) -> DataFrame:
+        """What could not be counted; a refused envelope has no position."""
+        return self._skipped.read()
+
+    def _add(self, rows: DataFrame, load: Load) -> None:
+        """Requests are marked as seen last, so a repeated batch finds the same ones new."""
+        # Copies have the same time, so only the requests of the batch's period are searched.
+        seen = self._seen.read().where(time_span(rows, "arrived_ts").covers("arrived_ts"))
+        new = rows.join(seen, "request_id", "left_anti")
+        events = new.where(F.col("reason") == OK).drop("message").distinct()
+        requests = F.count_distinct("request_id").alias("requests")
+        totals = window_totals(events, self.window, aggregates=[requests])
+        self._sums.add(totals.withColumn("revision", F.lit(self._sums.parts.version() + 1)), load)
+        rejects = new.where(F.col("reason") != OK).distinct()
+        rejects = rejects.withColumn("window_start", floor_time("arrived_ts", self.window))
+        self._skipped.append(rejects, load)
+        self._seen.append(new.where("position IS NULL OR position = 0"), load)
+        for table in (self._skipped, self._seen):
+            table.compact()

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyweir.sources.tables import InputTable
+from tallyweir.sources.tables import FILES_PER_BATCH, InputTable
 
 # A Monday, at midnight.
 ORIGIN = datetime(2025, 1, 6, tzinfo=timezone.utc)
@@ -114,8 +114,8 @@ class Inbox:
         write_rows(str(draft), self.source.schema, rows)
         draft.rename(self.folder / name)
 
-    def stream(self) -> DataFrame:
-        return self.source.read_stream(self.spark, str(self.folder))
+    def stream(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        return self.source.read_stream(self.spark, str(self.folder), files_per_batch)
 
 
 def _tuples(table: pa.Table) -> list[tuple]:

@@ -55,7 +55,7 @@ def test_each_total_is_posted_once_across_restarts(spark, inbox, receiver, tmp_p
     topic, job = inbox(TOPIC_MESSAGES), TotalsJob(spark, str(tmp_path / "output"))
     topic.deliver(messages((0, event("é", 3)), (1, event("é", 5)), (5, event("b", -1))))
     settings = StreamSettings(str(tmp_path / "checkpoint"), Mode.DRAIN)
-    job.aggregate(topic.stream(), settings)
+    job.run(topic.stream(), settings)
     for _ in range(2):
         job.deliver(Endpoint(URL, connect=lambda url, timeout: receiver), settings)
 
@@ -68,12 +68,13 @@ def test_each_total_is_posted_once_across_restarts(spark, inbox, receiver, tmp_p
     ]
 
 
-def test_the_idempotency_key_depends_on_window_and_user_only(table):
-    totals = [(0, "a", 1), (0, "a", 2), (5, "a", 1), (0, "b", 1)]
-    receipts = deliver_totals(
-        table("window_start timestamp, user_name string, total bigint", totals), endpoint=None
-    )
-    assert receipts.select("idempotency_key").distinct().count() == 3
+def test_the_idempotency_key_depends_on_window_and_user_and_tells_corrections_apart(table):
+    totals = [(0, "a", 1, False), (0, "a", 2, False), (5, "a", 1, False), (0, "b", 1, False)]
+    corrections = [(0, "a", 3, True), (0, "a", 4, True)]
+    schema = "window_start timestamp, user_name string, revision bigint, is_correction boolean"
+    published = table(schema, totals + corrections).selectExpr("*", "'{}' AS json_line")
+    receipts = deliver_totals(published, endpoint=None)
+    assert receipts.select("idempotency_key").distinct().count() == 3 + len(corrections)
     assert set(rows_of(receipts, "outcome", "http_status")) == {("not_sent", None)}
 
 

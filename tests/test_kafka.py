@@ -9,6 +9,7 @@ from tests.support import rows_of
 PLAIN = {"KAFKA_BOOTSTRAP": "broker.invalid:9093", "TOPIC": "counters"}
 MUTUAL_TLS = PLAIN | {
     "GROUP_ID": "totals",
+    "MESSAGES_PER_BATCH": "5000",
     "SECURITY_PROTOCOL": "SSL",
     "STORE_TYPE": "PKCS12",
     "TRUST_STORE_LOCATION": "/certs/ca.p12",
@@ -22,6 +23,7 @@ def test_mutual_tls_is_configured_from_the_environment():
     assert TopicSettings.from_environment(MUTUAL_TLS).options() == {
         "subscribe": "counters",
         "startingOffsets": "latest",
+        "maxOffsetsPerTrigger": "5000",
         "kafka.bootstrap.servers": "broker.invalid:9093",
         "kafka.group.id": "totals",
         "kafka.security.protocol": "SSL",
@@ -39,7 +41,7 @@ def test_settings_do_not_show_passwords():
 
 
 def test_only_broker_and_topic_are_required():
-    assert len(TopicSettings.from_environment(PLAIN).options()) == 3
+    assert len(TopicSettings.from_environment(PLAIN).options()) == 4
     with pytest.raises(ValueError, match="KAFKA_BOOTSTRAP, TOPIC"):
         TopicSettings.from_environment({"TOPIC": ""})
 

@@ -25,6 +25,10 @@ def points(samples, grid=dashboard.ALL_DATA):
     return dashboard.error_points(spans, grid)
 
 
+def gauge_of(samples):
+    return dashboard.gauge_readings(dashboard.value_spans(samples, [series.ERROR_COUNTER]))
+
+
 def test_one_bad_record_in_four_turns_the_gauge_red(spark, table, tmp_path):
     texts = ["valid1", "valid2", "INVALID", "valid3"]
     records = table(INPUT_RECORDS, [(no, "run", 0, no + 4, text) for no, text in enumerate(texts)])
@@ -34,7 +38,7 @@ def test_one_bad_record_in_four_turns_the_gauge_red(spark, table, tmp_path):
     assert read_lines(spark, str(tmp_path / "lines")).count() == 4
 
     samples = series.as_metric_rows(spark.read.parquet(str(tmp_path / "samples")))
-    gauge = dashboard.gauge_readings(points(samples.selectExpr("*", "'east' AS deployment")))
+    gauge = gauge_of(samples.selectExpr("*", "'east' AS deployment"))
     assert rows_of(gauge, "range_end", "errors", "level") == [(300, 1, "red")]
 
 
@@ -63,7 +67,7 @@ def test_a_time_range_sees_samples_from_before_its_start(errors):
 
 
 def test_a_clean_range_has_no_gauge_reading(errors):
-    gauge = dashboard.gauge_readings(points(errors((295, 7), (300, 2), (305, 0), (900, 0))))
+    gauge = gauge_of(errors((295, 7), (300, 2), (305, 0), (900, 0)))
     assert rows_of(gauge, "range_end", "step_ts", "errors") == [(300, 300, 2)]
 
 

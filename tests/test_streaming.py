@@ -1,9 +1,13 @@
-import time
+import json
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
+from tallyweir.filesystem import FileSystem
+from tallyweir.jobs.dashboard import dashboard_from_samples
 from tallyweir.sinks.lines import read_lines
+from tallyweir.sinks.table import Load
 from tallyweir.sources.tables import (
     BRIDGE_REQUESTS,
     INPUT_RECORDS,
@@ -13,13 +17,28 @@ from tallyweir.sources.tables import (
     TOPIC_MESSAGES,
 )
 from tallyweir.streaming import activity, alerts
-from tallyweir.streaming.deployments import Deployment, deployed_totals
-from tallyweir.streaming.routing import route_stream
-from tallyweir.streaming.runner import LateRowsError, Mode, StreamSettings
+from tallyweir.streaming.dashboard import LiveDashboard
+from tallyweir.streaming.deployments import Deployment
+from tallyweir.streaming.publishing import publications, published_lines
+from tallyweir.streaming.routing import MonitoredRouting, OutcomeCounters, route_stream
+from tallyweir.streaming.runner import Mode, StreamSettings
 from tallyweir.streaming.totals import BridgeTotalsJob, TotalsJob
-from tallyweir.streaming.windows import await_silence
 from tests.support import HOUR_S, at, event, messages, rows_of, status
 
+PATIENCE = timedelta(minutes=3)
+
+
+class Outage(Exception):
+    pass
+
+
+def break_off(*_):
+    raise Outage
+
+
+def totals_in_lines(spark, output: str) -> list[int]:
+    return [json.loads(line)["total"] for (line,) in rows_of(published_lines(spark, output))]
+
 
 @pytest.fixture
 def output(tmp_path):
@@ -36,12 +55,11 @@ def settings(tmp_path):
 
 
 def test_a_window_is_published_once_when_it_closes(spark, inbox, output, settings):
-    topic, job = inbox(TOPIC_MESSAGES), TotalsJob(spark, output)
+    topic = inbox(TOPIC_MESSAGES)
 
     def published(mode: Mode) -> list[str]:
-        job.aggregate(topic.stream(), settings(mode))
-        job.publish(settings(mode))
-        return [line for (line,) in rows_of(spark.read.schema("line string").text(job.json_path))]
+        TotalsJob(spark, output).run(topic.stream(), settings(mode))
+        return [line for (line,) in rows_of(published_lines(spark, output))]
 
     topic.deliver(messages((1, event("ada", 2)), (2, b'{"user":"ada","counter":"2"}'), (2, b"{")))
     assert published(Mode.CATCH_UP) == []
@@ -50,65 +68,129 @@ def test_a_window_is_published_once_when_it_closes(spark, inbox, output, setting
     assert published(Mode.CATCH_UP) == ['{"user":"ada","total":8}']
     for _ in range(2):
         assert published(Mode.DRAIN) == ['{"user":"ada","total":1}', '{"user":"ada","total":8}']
-    assert rows_of(job.skipped()) == [(0, 0, 2, "malformed")]
+    skipped = TotalsJob(spark, output).skipped()
+    assert rows_of(skipped, "offset_no", "arrived_ts", "payload", "reason") == [
+        (2, 2, b"{", "malformed")
+    ]
+
+
+def test_a_row_that_comes_after_its_window_is_published_corrects_it(spark, inbox, output, settings):
+    topic = inbox(TOPIC_MESSAGES)
+    for arrived in (20, 11, 60, 12):
+        topic.deliver(messages((arrived, event("ada", arrived))))
+        job = TotalsJob(spark, output)
+        job.run(topic.stream(), settings(Mode.CATCH_UP, delay_s=10))
+    assert rows_of(job.totals(), "window_start", "total") == [(10, 23), (20, 20), (60, 60)]
+    assert totals_in_lines(spark, output) == [11, 20]
+    assert rows_of(published_lines(spark, output, "corrections")) == [
+        ('{"window_start":"2025-01-06T00:00:10.000Z","user":"ada","total":23}',)
+    ]
 
 
-def test_rows_within_the_delay_count_and_later_ones_raise_an_error(spark, inbox, output, settings):
+def test_a_backlog_is_drained_in_bounded_batches_without_state(spark, inbox, output, settings):
     topic, job = inbox(TOPIC_MESSAGES), TotalsJob(spark, output)
-    for arrived in (20, 11, 60):
+    for arrived in (HOUR_S, 0, 2 * HOUR_S, 1):
         topic.deliver(messages((arrived, event("ada", 1))))
-        job.aggregate(topic.stream(), settings(Mode.CATCH_UP, delay_s=10))
-    assert rows_of(job.totals(), "window_start") == [(10,), (20,)]
+    query = job.run(topic.stream(files_per_batch=1), settings(Mode.DRAIN))
+    assert [(it.numInputRows, it.stateOperators) for it in query.recentProgress] == [(1, [])] * 4
+    assert rows_of(job.published(), "window_start", "total", "is_correction") == [
+        (0, 2, False),
+        (HOUR_S, 1, False),
+        (2 * HOUR_S, 1, False),
+    ]
+
 
-    topic.deliver(messages((12, event("ada", 1))))
-    with pytest.raises(LateRowsError):
-        job.aggregate(topic.stream(), settings(Mode.CATCH_UP, delay_s=10))
+def test_a_broken_publication_is_completed_once(spark, inbox, output, settings, monkeypatch):
+    topic = inbox(TOPIC_MESSAGES)
+    topic.deliver(messages((0, event("ada", 8))))
+    with monkeypatch.context() as patch, pytest.raises(Outage):
+        patch.setattr(FileSystem, "move", break_off)
+        TotalsJob(spark, output).run(topic.stream(), settings(Mode.DRAIN))
+    for _ in range(2):
+        TotalsJob(spark, output).run(topic.stream(), settings(Mode.DRAIN))
+        assert rows_of(published_lines(spark, output)) == [('{"user":"ada","total":8}',)]
 
 
-def test_a_wall_clock_window_closes_although_the_topic_is_silent(spark, inbox, output, settings):
+def test_wall_clock_windows_are_published_in_silence_and_follow_the_deliveries(
+    spark, inbox, output, settings
+):
     topic, job = inbox(TOPIC_MESSAGES), TotalsJob(spark, output, window=timedelta(seconds=1))
-    topic.deliver(messages((0, event("a", 1)), (HOUR_S, event("a", 1)), (0, event("b", 1))))
-    query = job.aggregate(topic.stream(), settings(Mode.LIVE), wall_clock=True)
+    query = job.run(topic.stream(), settings(Mode.LIVE), wall_clock=True)
     try:
-        await_silence(query, job.window)
+        for delivered, total in enumerate((1, 10), 1):
+            topic.deliver(messages((0, event("a", total)), (HOUR_S, event("a", total))))
+            job.publisher.await_silence(query, PATIENCE)
+            assert published_lines(spark, output).count() == delivered
+    finally:
+        query.stop()
+    (first, early), (second, late) = rows_of(job.published(), "window_start", "total")
+    assert (early, late) == (2, 20) and first < second
+
+
+def test_the_wait_for_silence_has_a_deadline(spark, inbox, output, settings):
+    topic, job = inbox(TOPIC_MESSAGES), TotalsJob(spark, output, window=timedelta(days=3650))
+    topic.deliver(messages((0, event("a", 1))))
+    query = job.run(topic.stream(), settings(Mode.LIVE), wall_clock=True)
+    try:
+        with pytest.raises(TimeoutError):
+            job.publisher.await_silence(query, timedelta(seconds=3))
     finally:
         query.stop()
-    assert rows_of(job.totals(), "user_name", "total") == [("a", 2), ("b", 1)]
 
 
 def test_a_live_deployment_publishes_what_arrives_while_it_runs(spark, inbox, output, settings):
     topic = inbox(TOPIC_MESSAGES)
-    totalling, publishing = Deployment(output).start(topic.stream(), settings(Mode.LIVE))
+    [query] = Deployment(output).start(topic.stream(), settings(Mode.LIVE))
     try:
         topic.deliver(messages((0, event("ada", 8)), (5, event("ada", 1))))
-        deadline, lines = time.monotonic() + 120, []
-        while not lines and time.monotonic() < deadline and not totalling.awaitTermination(0.5):
-            lines = rows_of(spark.read.text(f"{output}/1/json"))
+        query.processAllAvailable()
+        assert rows_of(published_lines(spark, output)) == [('{"user":"ada","total":8}',)]
     finally:
-        totalling.stop()
-        publishing.stop()
-    assert lines == [('{"user":"ada","total":8}',)]
+        query.stop()
 
 
-def test_a_new_deployment_drops_open_windows_and_skips_the_backlog(spark, inbox, output, settings):
+def test_a_new_deployment_skips_the_backlog_and_adds_to_the_same_lines(
+    spark, inbox, output, settings
+):
     topic = inbox(TOPIC_MESSAGES)
     topic.deliver(messages((1, event("ada", 1)), (6, event("ada", 2))))
     Deployment(output, 1).start(topic.stream(), settings(Mode.CATCH_UP))
     topic.deliver(messages((7, event("ada", 4)), (8, event("ada", 8)), first_offset=2))
     Deployment(output, 2, not_before=at(8)).start(topic.stream(), settings(Mode.DRAIN))
-    assert rows_of(deployed_totals(spark, output), "deployment_no", "window_start", "total") == [
+    assert rows_of(publications(spark, output), "deployment_no", "window_start", "total") == [
         (1, 0, 1),
         (2, 5, 8),
     ]
+    assert totals_in_lines(spark, output) == [1, 8]
+
+
+def test_the_streams_quarantine_is_replayed_into_totals_that_go_on(spark, inbox, output, settings):
+    topic = inbox(TOPIC_MESSAGES)
+    deliveries = [[b'{"User":"ada","counter":2}', b"{"], [event("ada", 4), b'{"USER":"bob"}']]
+    for number, payloads in enumerate(deliveries):
+        topic.deliver(messages(*[(0, payload) for payload in payloads], first_offset=2 * number))
+        job = TotalsJob(spark, output)
+        job.run(topic.stream(), settings(Mode.CATCH_UP))
+        job.store.replay()
+    assert rows_of(job.store.quarantine_report(), "offset_no", "replay_no", "window_total") == [
+        (0, 1, 6),
+        (1, None, None),
+        (3, 2, 0),
+    ]
 
 
 def test_the_bridge_job_reports_what_it_cannot_count(spark, inbox, output, settings):
     body = '{"records":[{"value":{"user":"ada","counter":"2"}},{"value":{"counter":1}}]}'
     requests, job = inbox(BRIDGE_REQUESTS), BridgeTotalsJob(spark, output)
-    requests.deliver([(1, 0, "counters", body), (2, 0, "counters", "{"), (3, 0, "other", "{")] * 2)
-    job.aggregate(requests.stream(), settings(Mode.DRAIN))
+    posts = [(1, 0, "counters", body), (2, 0, "counters", "{"), (3, 0, "other", "{")]
+    for copies in (2, 1):
+        requests.deliver(posts * copies)
+    job.run(requests.stream(files_per_batch=1), settings(Mode.DRAIN))
     assert rows_of(job.totals()) == [(0, "ada", 2, 1, 1)]
-    assert rows_of(job.skipped()) == [(0, 1, 1, "null_key"), (0, 2, None, "malformed")]
+    assert rows_of(job.skipped()) == [
+        (0, 1, 1, "null_key", '{"counter":1}'),
+        (0, 2, None, "malformed", "{"),
+    ]
 
 
 def test_events_with_implausible_times_are_set_aside(spark, inbox, output, settings):
@@ -116,19 +198,40 @@ def test_events_with_implausible_times_are_set_aside(spark, inbox, output, setti
     topic, job = inbox(TOPIC_MESSAGES), activity.EventTimeTotals(spark, output)
     topic.deliver([(no, 0, *pair, None, event("a", 2**no)) for no, pair in enumerate(times)])
     job.run(topic.stream(), settings(Mode.DRAIN))
-    assert rows_of(job.totals(), "window_start", "total") == [(0, 1), (60, 4)]
-    assert rows_of(job.set_aside(), "offset_no", "counter", "label") == [
+    assert rows_of(job.results.read(), "window_start", "total") == [(0, 1), (60, 4)]
+    assert rows_of(job.set_aside.read(), "offset_no", "counter", "label") == [
         (1, 2, "late"),
         (3, 8, "ahead"),
     ]
 
 
+GROWING = {
+    OutcomeCounters: (INPUT_RECORDS, lambda no: (no, f"run-{no}", 0, no, "text")),
+    activity.RunningTotals: (TOPIC_MESSAGES, lambda n: (n, 0, n, None, None, event(f"u{n}", n))),
+    alerts.ErrorAlerts: (METRIC_SAMPLES, lambda n: ("error_counter", "east", f"r{n}", 0, n, n)),
+}
+
+
+@pytest.mark.parametrize("job", GROWING)
+def test_a_batch_writes_no_more_after_the_tables_have_grown(spark, inbox, output, settings, job):
+    (source, row), written, known, numbers = GROWING[job], [], set(), iter(range(10**6))
+    rows = inbox(source)
+    for size in (2000, 200, 40_000, 200):
+        rows.deliver([row(next(numbers)) for _ in range(size)])
+        job(spark, output).run(rows.stream(), settings(Mode.CATCH_UP))
+        files = set(Path(output).rglob("*.parquet"))
+        written.append(sum(path.stat().st_size for path in files - known))
+        known = files
+    assert written[2] > 10 * written[1] and written[3] < 1.5 * written[1]
+
+
 def test_the_serving_table_holds_each_users_lifetime_total(spark, inbox, output, settings):
     topic = inbox(TOPIC_MESSAGES)
-    topic.deliver(messages((0, event("a", 1)), (0, event("b", 2)), (5, event("a", 4))))
-    for mode, totals in ((Mode.CATCH_UP, [1, 2]), (Mode.DRAIN, [5, 2])):
+    deliveries = [[(0, event("a", 1)), (0, event("b", 2))], [(5, event("a", 4))]]
+    for delivery, totals in zip(deliveries, ([1, 2], [5, 2])):
+        topic.deliver(messages(*delivery))
         job = activity.RunningTotals(spark, output)
-        job.run(topic.stream(), settings(mode))
+        job.run(topic.stream(), settings(Mode.CATCH_UP))
         assert rows_of(job.serving.read(), "user_name", "total") == list(zip("ab", totals))
 
 
@@ -150,20 +253,62 @@ def test_a_stall_is_reported_while_it_lasts(spark, inbox, output, settings):
     assert rows_of(job.results.read()) == [(0, 0, 1900, 1900)]
 
 
-def test_a_forgotten_series_counts_as_new(spark, inbox, output, settings):
-    def sample(job_id, second, value):
-        return "error_counter", "east", job_id, 0, second, value
+def test_a_late_sample_corrects_the_alert_after_it(spark, inbox, output, settings):
+    samples, job = inbox(METRIC_SAMPLES), alerts.ErrorAlerts(spark, output)
+    for delivery in ([(0, 1), (20, 5), (30, 6)], [(10, 5), (0, 1)], [(40, 2)]):
+        samples.deliver([("error_counter", "east", None, None, *it) for it in delivery])
+    job.run(samples.stream(files_per_batch=1), settings(Mode.DRAIN))
+    assert rows_of(job.results.read(), "sample_ts", "new_errors", "after_reset") == [
+        (0, 1, False),
+        (10, 4, False),
+        (30, 1, False),
+        (40, 2, True),
+    ]
+
 
-    samples = inbox(METRIC_SAMPLES)
-    job = alerts.ErrorAlerts(spark, output, forget_after=timedelta(minutes=1))
-    samples.deliver([sample("old", 0, 3), sample("recent", 100, 3), sample("recent", 200, 3)])
-    job.run(samples.stream(), settings(Mode.CATCH_UP))
-    samples.deliver([sample("old", 300, 4), sample("recent", 300, 4)])
-    job.run(samples.stream(), settings(Mode.DRAIN))
-    assert rows_of(job.results.read().where("errors = 4"), "job_id", "new_errors") == [
-        ("old", 4),
-        ("recent", 1),
+def test_refreshes_into_one_location_equal_one_dashboard_over_all_samples(
+    spark, awkward_dir, output, tmp_path
+):
+    samples = METRIC_SAMPLES.load(spark, awkward_dir)
+    halves = [samples.where(f"pmod(xxhash64(sample_ts), 2) = {half}") for half in (0, 1)]
+    LiveDashboard(spark, output).refresh(halves[0], Load("test", 1))
+    broken = LiveDashboard(spark, output)
+    broken._gauge.revise = break_off
+    with pytest.raises(Outage):
+        broken.refresh(halves[1], Load("test", 2))
+    board = LiveDashboard(spark, output)
+    board.refresh(halves[1], Load("test", 2))
+    board.refresh(halves[0], Load("test", 3))
+
+    expected = dashboard_from_samples(samples, str(tmp_path / "whole"))
+    for found, wanted in zip(board.panels(), expected):
+        assert rows_of(found, *wanted.columns) == rows_of(wanted)
+    assert rows_of(board.changes().select("refresh_no").distinct()) == [(1,), (2,)]
+
+
+def test_the_routing_stream_feeds_the_dashboard_and_survives_a_crash(
+    spark, inbox, table, output, settings
+):
+    records = inbox(INPUT_RECORDS)
+    submissions = table(RUN_SUBMISSIONS, [("run", "r", "east", 0, *[None] * 4)])
+    records.deliver([(0, "run", 0, 7, "good"), (1, "unknown", 0, 200, None)])
+    broken = MonitoredRouting(spark, output)
+    broken.samples.revise = break_off
+    with pytest.raises(Exception, match="Outage"):
+        broken.run(records.stream(), submissions, settings(Mode.CATCH_UP))
+    records.deliver([(2, "run", 0, 1, "INVALID")])
+    job = MonitoredRouting(spark, output)
+    job.run(records.stream(), submissions, settings(Mode.CATCH_UP))
+
+    assert job.lines().count() == job.audit().count() == 3
+    panel = rows_of(job.panel())
+    assert panel[0] == (None, 200, 0, 1, 1, 0, 1)
+    assert panel[13:16] == [
+        ("east", 5, 0, 1, 1, 0, 1),
+        ("east", 10, 1, 1, 1, 1, 0),
+        ("east", 15, 1, 1, 1, 0, 0),
     ]
+    assert panel[-1][:2] == ("east", 65)
 
 
 @pytest.mark.parametrize("first", [RUN_SUBMISSIONS, RUN_STATUSES], ids=lambda table: table.name)

@@ -2,6 +2,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallyweir.sinks.deltas import PartialResults, RevisedRows
 from tallyweir.sinks.table import Load, Table
 from tests.support import rows_of
 
@@ -39,12 +40,23 @@ def test_a_load_is_applied_once_per_writer(table, reopen):
     assert (reopen().read().count(), reopen().position("x"), reopen().position("z")) == (3, 2, None)
 
 
-def test_compaction_keeps_the_rows_and_the_positions(table, reopen):
-    for position in range(3):
-        reopen().append(table(SCHEMA, [("mon", "a", position)]), Load("x", position))
-    reopen().compact()
-    assert rows_of(reopen().read(), "amount") == [(0,), (1,), (2,)]
-    assert (len(reopen().read().inputFiles()), reopen().position("x")) == (1, 2)
+def test_parts_are_merged_now_and_then_and_keep_their_sums_and_positions(spark, table, tmp_path):
+    sums = PartialResults(spark, str(tmp_path), "day string, key string", "amount bigint")
+    rows = table(SCHEMA, [("mon", "a", 1), ("mon", "a", 2)])
+    for position in [*range(17), 3]:
+        sums.add(rows, Load("x", position))
+    assert rows_of(sums.read()) == [("mon", "a", 51)]
+    assert (sums.parts.read().count(), sums.parts.position("x")) == (2, 16)
+    assert sums.parts.unused_folders() == []
+
+
+def test_a_revision_writes_only_the_difference(spark, table, tmp_path):
+    rows = RevisedRows(spark, str(tmp_path), SCHEMA)
+    first = table(SCHEMA, [("mon", None, 1), ("mon", "b", 2), ("mon", "c", 3)])
+    rows.revise(rows.read(), first)
+    rows.revise(first, table(SCHEMA, [("mon", None, 1), ("mon", "b", 5)]))
+    assert rows_of(rows.read()) == [("mon", None, 1), ("mon", "b", 5)]
+    assert rows.parts.read().count() == 3 + 3
 
 
 def test_a_write_that_fails_leaves_the_table_as_it_was(table, reopen):
