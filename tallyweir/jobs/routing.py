@@ -1,24 +1,59 @@
 """The routing job: validate records, write each to the data or errors folder, and count them."""
 
+import json
 import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallyweir.filesystem import FileSystem
 from tallyweir.functions.text import run_name
 from tallyweir.operators import routing
-from tallyweir.operators.runs import FAILED, FINISHED
-from tallyweir.sinks.lines import append_lines, read_lines
-from tallyweir.sinks.parquet import store
+from tallyweir.operators.runs import FAILED, FINISHED, RUNNING
+from tallyweir.sinks.lines import FOLDER, append_lines, read_lines
+from tallyweir.sinks.parquet import read_if_present, store
+from tallyweir.sinks.staging import StagedFiles
+
+_STATUS_SCHEMA = (
+    "run_id string, state string, start_us bigint, end_us bigint, success_count bigint, "
+    "error_count bigint, error_text string"
+)
+
+
+class Run:
+    """A run that has been submitted and has not ended."""
+
+    def __init__(self, spark: SparkSession, output: str, policy: routing.RoutingPolicy):
+        self.id, self.start_us = uuid.uuid4().hex, time.time_ns() // 1000
+        self.files = StagedFiles(spark, output, self.id)
+        self.counts = {"success_count": 0, "error_count": 0}
+        self._policy = policy
+
+    def write(self, records: DataFrame) -> None:
+        """Write lines, audit and counters to the run's own folder, which no reader sees."""
+        routed, folder = routing.route_records(records, self._policy), self.files.folder
+        append_lines(routed, f"{folder}/lines")
+        audit = store(routing.audit_trail(routed), f"{folder}/audit/run_id={self.id}")
+        # Counting the stored log reads three narrow columns, not the records' text again.
+        totals = Observation()
+        counters = routing.count_outcomes(routing.with_logged_route(audit)).observe(
+            totals,
+            F.expr("coalesce(sum(success_counter), 0) AS success_count"),
+            F.expr("coalesce(sum(error_counter), 0) AS error_count"),
+        )
+        counters.write.parquet(f"{folder}/counters/run_id={self.id}")
+        self.counts = totals.get
 
 
 class RoutingJob:
-    """Runs of the job into one output location, one after the other.
+    """Runs of the job into one output location. They may overlap, also from several applications.
 
-    A run only adds files. Under ``output`` it leaves its ``lines``, and under its own id its
-    ``counters`` per source run and task, its ``audit`` log and its row in ``runs``.
+    A run only adds files, and only when it finishes. Under ``output`` it leaves its ``lines``, and
+    under its own id its ``counters`` per source run and task and its ``audit`` log. Its status is
+    in ``runs`` from the start, so a run that was killed stays there as running.
     """
 
     def __init__(
@@ -32,69 +67,72 @@ class RoutingJob:
         self.policy = policy
 
     def run(self, records: DataFrame) -> str:
-        """Process ``records`` and return the run's id. A run that breaks is recorded as failed."""
-        run_id, started_ns = uuid.uuid4().hex, time.time_ns()
-        routed = routing.route_records(records, self.policy)
+        """Process ``records`` and return the run's id."""
+        with self.submit() as run:
+            run.write(records)
+        return run.id
+
+    @contextmanager
+    def submit(self) -> Iterator[Run]:
+        """Start a run. It commits at the end of the block; if that raises, it leaves no file."""
+        run = Run(self.spark, self.output, self.policy)
+        self._record(run, RUNNING)
         try:
-            append_lines(routed, f"{self.output}/lines")
-            audit = store(routing.audit_trail(routed), self._folder("audit", run_id))
-            # Counting the stored log reads three narrow columns, not the records' text again.
-            totals = Observation()
-            counters = routing.count_outcomes(routing.with_logged_route(audit)).observe(
-                totals, F.sum("success_counter").alias("good"), F.sum("error_counter").alias("bad")
-            )
-            counters.write.parquet(self._folder("counters", run_id))
-        except Exception as error:
-            self._record(run_id, started_ns, FAILED, error_text=str(error))
+            yield run
+            run.files.commit()
+        except BaseException as error:
+            run.files.withdraw()
+            self._record(run, FAILED, end_us=time.time_ns() // 1000, error_text=str(error))
             raise
-        self._record(run_id, started_ns, FINISHED, totals.get["good"] or 0, totals.get["bad"] or 0)
-        return run_id
+        self._record(run, FINISHED, end_us=time.time_ns() // 1000, **run.counts)
 
     def lines(self) -> DataFrame:
         return read_lines(self.spark, f"{self.output}/lines")
 
+    def line_counts(self) -> DataFrame:
+        """The ``lines`` and ``bytes`` that each run has in each folder, from the visible files."""
+        run_id = F.regexp_extract("file_path", "/part-([0-9a-f]{32})-[^/]*$", 1).alias("run_id")
+        return (
+            self.lines()
+            .groupBy("file_path", *FOLDER)
+            .agg(F.count("*").alias("lines"), F.sum(F.octet_length("line") + 1).alias("bytes"))
+            .groupBy(run_id, *FOLDER)
+            .agg(F.sum("lines").alias("lines"), F.sum("bytes").alias("bytes"))
+        )
+
     def counters(self) -> DataFrame:
         return self._read("counters", routing.COUNTERS_SCHEMA)
 
     def audit(self) -> DataFrame:
-        return self._read(
-            "audit",
-            "record_id bigint, job_id string, task_id bigint, logged_ts timestamp, "
-            "level string, message string",
-        )
+        return self._read("audit", routing.AUDIT_SCHEMA)
 
     def runs(self) -> DataFrame:
-        return self._read(
-            "runs",
-            "run_name string, state string, start_ts timestamp, end_ts timestamp, "
-            "success_count bigint, error_count bigint, error_text string",
+        """Each run's newest status."""
+        statuses = self.spark.read.schema(_STATUS_SCHEMA).json(f"{self.output}/runs")
+        newest = F.max_by(F.struct("*"), F.col("end_us").isNotNull()).alias("status")
+        start_ts = F.timestamp_micros("status.start_us")
+        return (
+            statuses.groupBy("run_id")
+            .agg(newest)
+            .select(
+                run_name(start_ts).alias("run_name"),
+                "status.state",
+                start_ts.alias("start_ts"),
+                F.timestamp_micros("status.end_us").alias("end_ts"),
+                "status.success_count",
+                "status.error_count",
+                "status.error_text",
+                "run_id",
+            )
         )
 
-    def _record(
-        self,
-        run_id: str,
-        started_ns: int,
-        state: str,
-        good: int | None = None,
-        bad: int | None = None,
-        error_text: str | None = None,
-    ) -> None:
-        start_ts = F.timestamp_micros(F.lit(started_ns // 1000))
-        self.spark.range(1, numPartitions=1).select(
-            run_name(start_ts).alias("run_name"),
-            F.lit(state).alias("state"),
-            start_ts.alias("start_ts"),
-            F.current_timestamp().alias("end_ts"),
-            F.lit(good).cast("bigint").alias("success_count"),
-            F.lit(bad).cast("bigint").alias("error_count"),
-            F.lit(error_text).cast("string").alias("error_text"),
-        ).write.parquet(self._folder("runs", run_id))
-
-    def _folder(self, table: str, run_id: str) -> str:
-        return f"{self.output}/{table}/run_id={run_id}"
+    def _record(self, run: Run, state: str, **details: int | str) -> None:
+        status = {"run_id": run.id, "state": state, "start_us": run.start_us, **details}
+        path = f"{self.output}/runs/{run.id}-{state}.json"
+        FileSystem(self.spark, path).publish_text(path, json.dumps(status))
 
     def _read(self, table: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(f"{schema}, run_id string").parquet(f"{self.output}/{table}")
+        return read_if_present(self.spark, f"{self.output}/{table}", f"{schema}, run_id string")
 
 
 def route_by_rules(

@@ -1,4 +1,5 @@
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -82,6 +83,28 @@ def test_a_run_that_breaks_is_recorded_as_failed_and_adds_no_line(spark, records
     assert job.lines().count() == 0
 
 
+def test_runs_that_overlap_all_publish_their_lines(spark, sample_dir, tmp_path):
+    job, records = RoutingJob(spark, str(tmp_path)), INPUT_RECORDS.load(spark, sample_dir)
+    with ThreadPoolExecutor(2) as pool:
+        run_ids = list(pool.map(job.run, [records] * 2))
+    lines = records.selectExpr("sum(size(split(coalesce(record_text, ''), '\\n')))").first()[0]
+    per_run = job.line_counts().groupBy("run_id").sum("lines")
+    assert rows_of(per_run) == sorted((run_id, lines) for run_id in run_ids)
+    assert rows_of(job.runs(), "state") == [("FINISHED",)] * 2
+
+
+def test_a_run_has_a_status_at_once_and_shows_nothing_before_its_commit(spark, records, tmp_path):
+    job = RoutingJob(spark, str(tmp_path))
+    finished = job.run(records(TEXTS))
+    with pytest.raises(KeyboardInterrupt), job.submit() as run:
+        run.write(records(TEXTS))
+        assert dict(rows_of(job.runs(), "run_id", "state"))[run.id] == "RUNNING"
+        assert job.lines().count() == job.audit().count() == 4
+        raise KeyboardInterrupt
+    assert dict(rows_of(job.runs(), "run_id", "state")) == {finished: "FINISHED", run.id: "FAILED"}
+    assert not [path for path in files_under(tmp_path) if run.id in str(path)]
+
+
 def test_only_the_exact_marker_and_null_are_bad(records):
     texts = ["INVALID", None, "invalid", "INVALID ", ""]
     routes = rows_of(routing.validate_records(records(texts)), "record_id", "route")
