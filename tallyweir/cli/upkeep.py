@@ -1,6 +1,7 @@
 """Commands that add a load to a stored table. Each may be repeated without harm."""
 
 from argparse import ArgumentParser, Namespace
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -18,9 +19,14 @@ _WRITER = "command_line"
 
 
 def add_commands(commands) -> None:
-    for run in (ingest, merge_daily, upsert_runs):
+    for run in (ingest, upsert_runs, repair):
         _add_load_command(commands, run)
+    parser = _add_load_command(commands, merge_daily)
+    purpose = "the last day that gets no more messages; by default the one before the newest"
+    parser.add_argument("--complete-through", type=date.fromisoformat, help=purpose)
     _add_load_command(commands, replay, numbered=True)
+    parser = add_command(commands, replay_quarantine)
+    parser.add_argument("--table", required=True, help="the folder of the stored totals")
     parser = _add_load_command(commands, archive, numbered=True)
     parser.add_argument("--days", type=float, default=RETENTION.days, help="how long to keep")
 
@@ -31,8 +37,9 @@ def ingest(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def merge_daily(spark: SparkSession, arguments: Namespace) -> None:
-    """Merge complete days of messages into the daily totals."""
-    DailyTotals(spark, arguments.table).merge(TOPIC_MESSAGES.read(spark, arguments.input))
+    """Merge messages into the daily totals; the newest day may be unfinished."""
+    messages = TOPIC_MESSAGES.read(spark, arguments.input)
+    DailyTotals(spark, arguments.table).merge(messages, arguments.complete_through)
 
 
 def upsert_runs(spark: SparkSession, arguments: Namespace) -> None:
@@ -47,6 +54,17 @@ def replay(spark: SparkSession, arguments: Namespace) -> None:
     totals.replay()
 
 
+def replay_quarantine(spark: SparkSession, arguments: Namespace) -> None:
+    """Recover what a stopped totals job has quarantined for wrong field names."""
+    CorrectableTotals(spark, arguments.table).replay()
+
+
+def repair(spark: SparkSession, arguments: Namespace) -> None:
+    """Check stored window totals against the topic, and correct those that differ."""
+    messages = TOPIC_MESSAGES.read(spark, arguments.input)
+    show(CorrectableTotals(spark, arguments.table).repair(messages).groupBy("fault").count())
+
+
 def archive(spark: SparkSession, arguments: Namespace) -> None:
     """Add messages to the stored copy of the topic, and expire the old ones."""
     stored = TopicArchive(spark, arguments.table)

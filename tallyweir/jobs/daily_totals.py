@@ -1,10 +1,13 @@
 """Daily totals per user that late events keep correcting."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.functions.time import DAY, period_no
-from tallyweir.operators.decode import accepted_events
+from tallyweir.jobs.event_store import event_table
+from tallyweir.operators.decode import MESSAGE_ID, accepted_events
 from tallyweir.operators.totals import add_daily_totals, totals_by_event_day
 from tallyweir.sinks.table import Load, Table
 
@@ -12,7 +15,11 @@ _WRITER = "load_day"
 
 
 class DailyTotals:
-    """A table with one row per day of sending and user, fed one or more arrival days at a time."""
+    """A table with one row per day of sending and user, fed in ascending order of arrival.
+
+    Complete days of arrival are merged for good. The events of a day that is not complete wait in
+    a table of their own, each once, and count on reading.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = Table(
@@ -22,20 +29,39 @@ class DailyTotals:
             "last_load_day date",
             F.col("event_day"),
         )
+        self._waiting = event_table(spark, f"{path}/waiting")
 
-    def merge(self, messages: DataFrame) -> None:
-        """Merge the arrival days of ``messages``, which must be complete, into the table.
+    def merge(self, messages: DataFrame, complete_through: date | None = None) -> None:
+        """Take in a load, which may repeat or continue the one before.
 
-        Days are merged in ascending order. The newest one is committed together with the totals,
-        and days up to it are skipped from then on, so a restart cannot add a day twice.
+        The days up to ``complete_through``, by default all before the load's newest, will get no
+        more messages. That day is committed together with the totals, and messages up to it are
+        skipped from then on, so neither a restart nor an overlap can add an event twice.
         """
-        done = self.table.position(_WRITER)
-        if done is not None:
-            messages = messages.where(f"arrived_ts >= timestamp_seconds({(done + 1) * 86_400})")
-        newest_day = messages.agg(period_no(F.max("arrived_ts"), DAY)).first()[0]
-        if newest_day is not None:
-            changes = totals_by_event_day(accepted_events(messages))
-            self.table.merge(changes, add_daily_totals, Load(_WRITER, newest_day))
+        messages, waiting = self._unmerged(messages), self._unmerged(self._waiting.read())
+        if complete_through:
+            through = (complete_through - date(1970, 1, 1)).days
+        else:
+            through = messages.agg(period_no(F.max("arrived_ts"), DAY) - 1).first()[0]
+        if through is None:
+            return
+        new = accepted_events(messages).select(waiting.columns)
+        events = new.join(waiting, list(MESSAGE_ID), "left_anti").select(waiting.columns)
+        events, is_open = events.union(waiting), _after_day(through)
+        changes = totals_by_event_day(events.where(~is_open))
+        self.table.merge(changes, add_daily_totals, Load(_WRITER, through))
+        self._waiting.replace(events.where(is_open))
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        if not self._waiting.partitions():
+            return self.table.read()
+        waiting = totals_by_event_day(self._unmerged(self._waiting.read()))
+        return add_daily_totals(self.table.read().unionByName(waiting))
+
+    def _unmerged(self, rows: DataFrame) -> DataFrame:
+        done = self.table.position(_WRITER)
+        return rows if done is None else rows.where(_after_day(done))
+
+
+def _after_day(day_no: int) -> Column:
+    return F.expr(f"arrived_ts >= timestamp_seconds({(day_no + 1) * 86_400})")

@@ -50,6 +50,44 @@ def test_late_events_correct_earlier_days_and_no_day_is_merged_twice(spark, tabl
     ]
 
 
+@pytest.mark.parametrize("repeats_the_morning", [True, False])
+def test_a_day_that_was_loaded_in_part_is_completed(spark, table, tmp_path, repeats_the_morning):
+    rows = messages(*[(no * DAY_S / 4, event("a", 2**no)) for no in range(7)])
+    until_noon, rest = rows[:2], rows if repeats_the_morning else rows[2:]
+    first, second = at(0).date(), at(DAY_S).date()
+    for load, complete_through in [(until_noon, None), (rest, None), (rest, None), (rows, second)]:
+        daily = DailyTotals(spark, str(tmp_path))
+        daily.merge(table(TOPIC_MESSAGES, load), complete_through)
+        if load is not until_noon:
+            assert rows_of(daily.read()) == [
+                (first, "a", 15, 4, 1, first),
+                (second, "a", 112, 3, 1, second),
+            ]
+    assert daily.table.read().count() == 2
+
+
+def test_a_repair_finds_each_fault_once_even_if_it_breaks_off(spark, table, tmp_path):
+    rows = messages(*[(0, event("big", 2**31 - 1))] * 2, (5, event("lost", 0)), (5, event("ok", 3)))
+    published = [(0, "big", -2, 2), (5, "ok", 3, 1)]
+    schema = "window_start timestamp, user_name string, total bigint, events bigint"
+    broken = CorrectableTotals(spark, str(tmp_path))
+    broken.add_totals(table(schema, published))
+    broken.totals.add = break_off
+    with pytest.raises(Outage):
+        broken.repair(table(TOPIC_MESSAGES, rows))
+
+    stored = CorrectableTotals(spark, str(tmp_path))
+    assert rows_of(stored.repair(table(TOPIC_MESSAGES, rows)).drop("json_line")) == [
+        (0, "big", "wrong", -2, 2**32 - 2, 2),
+        (5, "lost", "missing", None, 0, 1),
+    ]
+    assert stored.repair(table(TOPIC_MESSAGES, rows)).isEmpty()
+    assert rows_of(spark.read.text(str(tmp_path / "corrections"))) == [
+        ('{"window_start":"2025-01-06T00:00:00.000Z","user":"big","total":4294967294}',),
+        ('{"window_start":"2025-01-06T00:00:05.000Z","user":"lost","total":0}',),
+    ]
+
+
 def test_a_message_is_recovered_once_even_if_a_replay_breaks_off(spark, table, tmp_path):
     rows = messages(
         (0, event("a", 1)),
@@ -60,7 +98,7 @@ def test_a_message_is_recovered_once_even_if_a_replay_breaks_off(spark, table, t
     )
     broken = CorrectableTotals(spark, str(tmp_path))
     broken.load(table(TOPIC_MESSAGES, rows))
-    broken.totals.merge = break_off
+    broken.totals.add = break_off
     with pytest.raises(Outage):
         broken.replay()
 

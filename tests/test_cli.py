@@ -40,12 +40,13 @@ def test_totals_takes_its_settings_from_the_environment(spark, run, inbox, monke
         "CHECKPOINT_DIR": tmp_path / "checkpoint",
         "DEPLOYMENT": 7,
         "WINDOW_SECONDS": 60,
+        "FILES_PER_BATCH": 1,
         "NOT_BEFORE": at(10).isoformat(),
     }
     for name, value in environment.items():
         monkeypatch.setenv(name, str(value))
     run("totals", "--mode", "drain")
-    published = spark.read.text(str(tmp_path / "output" / "7" / "json"))
+    published = spark.read.text(str(tmp_path / "output" / "json"))
     assert rows_of(published) == [('{"user":"ada","total":8}',)]
 
 
@@ -96,6 +97,7 @@ LOADS = {
     "merge-daily": lambda *place: DailyTotals(*place).read().select("total"),
     "upsert-runs": lambda *place: RunTable(*place).read().select("resource_version"),
     "replay --load 1": lambda *place: CorrectableTotals(*place).totals.read().select("total"),
+    "repair": lambda *place: CorrectableTotals(*place).totals.read().select("total"),
     "archive --load 1": lambda *place: TopicArchive(*place).table.read().select("offset_no"),
 }
 
@@ -122,6 +124,14 @@ def test_the_dashboard_takes_a_range_a_step_and_a_lookback(spark, run, inbox, tm
     assert rows_of(totals, "step_ts", "error_total") == [(20, 4), (30, 4)]
 
 
+def test_the_live_dashboard_shows_its_last_minutes_after_a_refresh(run, inbox, tmp_path):
+    samples = inbox(METRIC_SAMPLES)
+    samples.deliver([("error_counter", "east", "run", 0, *it) for it in [(0, 444), (900, 777)]])
+    places = ["--output", tmp_path / "board", "--checkpoint", tmp_path / "checkpoint"]
+    shown = run("live-dashboard", "--input", samples.folder, *places, "--mode", "catch-up")
+    assert "777" in shown and "444" not in shown
+
+
 def test_named_queries_are_listed_and_run(spark, run, awkward_dir, tmp_path):
     assert [line.split()[0] for line in run("list").splitlines()] == list(catalog())
     run("query", "partition_skew", "--data", awkward_dir, "--output", tmp_path / "skew")
