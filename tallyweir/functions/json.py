@@ -4,19 +4,28 @@ Variants tell whether JSON is valid, and give its types and numbers. Text is not
 Spark reads it in the JVM's default charset, which garbles it on a machine that does not use UTF-8.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 REPEATED_FIELDS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 
+def allow_repeated_fields(spark: SparkSession) -> None:
+    """Spark offers this only as a session setting, and reads it when a query runs.
+
+    The library's own sessions start with it. Any other gets it here, unless it has chosen.
+    """
+    if spark.conf.get(REPEATED_FIELDS_SETTING, None) is None:
+        spark.conf.set(REPEATED_FIELDS_SETTING, "true")
+
+
 def with_first_value(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add the first JSON value of ``text`` as a variant, null if it is broken.
 
     Whatever follows the value is ignored. When an object repeats a field the last value wins;
-    Spark offers that only as a session setting, which is therefore switched on here.
+    see :func:`allow_repeated_fields`.
     """
-    rows.sparkSession.conf.set(REPEATED_FIELDS_SETTING, "true")
+    allow_repeated_fields(rows.sparkSession)
     return rows.withColumn(name, F.try_parse_json(text))
 
 
@@ -41,7 +50,7 @@ def fields_of(value: Column | str) -> Column:
 
 def each_field(rows: DataFrame, text: Column) -> DataFrame:
     """One row per ``field_name`` of the valid object in ``text``, with its last ``field_value``."""
-    rows.sparkSession.conf.set(REPEATED_FIELDS_SETTING, "true")
+    allow_repeated_fields(rows.sparkSession)
     comes_again = "array_contains(slice(_names, _place + 2, size(_names)), field_name)"
     return (
         rows.withColumn("_sent", F.from_json(text, "map<string,variant>"))

@@ -22,6 +22,15 @@ REJECT_REASONS = (MALFORMED, UNKNOWN_FIELD, BAD_TYPE, NULL_KEY)
 
 MESSAGE_ID = ("partition_no", "offset_no")
 
+_HEX, _STRING = "[0-9a-fA-F]", r'"(?:[^"\\]++|\\.)*+"'
+# Everything up to the next escape of half a surrogate pair, and that escape.
+_LONE_SURROGATE = (
+    rf"(?s)\G((?:[^\\]++|\\[^u]|\\u(?![dD][89a-fA-F])|\\u[dD][89abAB]{_HEX}{{2}}\\u[dD][c-fC-F])*+)"
+    rf"\\u[dD][89a-fA-F]{_HEX}{{2}}"
+)
+# A string, to be kept, or a fraction whose further digits would make the parser round or give up.
+_LONG_FRACTION = rf"(?s)({_STRING})|(\.[0-9]{{20}})[0-9]++(?![eE])"
+
 
 @dataclass(frozen=True)
 class EventFields:
@@ -56,10 +65,14 @@ def decode_messages(
     * ``bad_type``: the user is nested, or the counter is no 32-bit number or integer text.
     * ``null_key``: there is no user.
 
-    A missing, null or blank counter is 0 and a fraction is cut toward zero.
+    A missing, null or blank counter is 0 and a fraction is cut toward zero. Half a surrogate
+    pair in a name becomes U+FFFD.
     """
     rows = messages.withColumn("_text", utf8_text(payload))
     rows = rows.withColumn("_plain", F.col("_text").rlike(_plain_pattern(fields)))
+    readable = F.regexp_replace("_text", _LONE_SURROGATE, r"$1\\uFFFD")
+    readable = F.regexp_replace(readable, _LONG_FRACTION, "$1$2")
+    rows = rows.withColumn("_text", F.when(F.col("_plain"), F.col("_text")).otherwise(readable))
     rows, parsed = _parse(rows, "if(_plain, NULL, _text)", fields)
     # A filter on a plain projection is pushed below it with its own copy of the expression, which
     # would parse each message many times. A filter on a generator's output stays above it.
@@ -135,10 +148,17 @@ def _parse(rows: DataFrame, text: str, fields: EventFields) -> tuple[DataFrame,
     """Apply the general rules step by step; also returns the outcome in terms of those steps."""
     user, counter = (f"try_element_at(_fields, '{name}')" for name in fields.names)
     others = f"array_except(map_keys(_fields), array{fields.names})"
+    # A number with an exponent is parsed as a double, which may have rounded it to an integer.
+    # So the digits that give that double are looked up in the text.
+    with_exponent = rf'"{fields.counter}"\s*+:\s*+([-0-9.]++[eE][-+]?[0-9]{{1,3}}+)'
+    digits = f"regexp_extract(_text, r'{with_exponent}')"
+    exact = f"""
+        if(try_cast({digits} AS double) = double({counter}),
+            try_cast({digits} AS decimal(38, 27)), try_cast({counter} AS decimal(38, 27)))"""
     number = rf"""
         CASE
             WHEN _counter_type = 'null' THEN 0
-            WHEN _counter_type = 'number' THEN try_cast({counter} AS int)
+            WHEN _counter_type = 'number' THEN try_cast({exact} DIV 1 AS int)
             WHEN _counter_type <> 'string' THEN NULL
             WHEN _counter_text = '' THEN 0
             WHEN _counter_text RLIKE r'\A[+-]?[0-9]++\z' THEN try_cast(_counter_text AS int)
@@ -164,11 +184,10 @@ def _parse(rows: DataFrame, text: str, fields: EventFields) -> tuple[DataFrame,
         .selectExpr("*", f"{reason} AS _reason")
         .selectExpr("*", f"json_tuple(if(_reason = '{OK}', _text, NULL), '{fields.user}') AS _user")
     )
-    # Only a name with half a surrogate pair cannot be copied from the text.
     outcome = f"""
         struct(
             _reason AS reason,
-            if(_reason = '{OK}', coalesce(_user, string({user})), NULL) AS user_name,
+            if(_reason = '{OK}', _user, NULL) AS user_name,
             if(_reason = '{OK}', _counter, NULL) AS counter
         )"""
     return judged, outcome

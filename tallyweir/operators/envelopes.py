@@ -23,6 +23,10 @@ _STATUS = f"""
         ELSE '{OK}'
     END"""
 
+# A number beyond the range of a double is read as infinity, which Spark writes as a string.
+_FINITE_VALUE = """
+    if(value_type = 'number', replace(translate(_value, '"', ''), 'Infinity', '1e400'), _value)"""
+
 
 def check_envelopes(requests: DataFrame) -> DataFrame:
     """Add each request's ``status``: the first that applies of these four.
@@ -62,7 +66,7 @@ def open_envelopes(requests: DataFrame) -> DataFrame:
             "position",
             f"if({key_type} = 'string', _it._as_sent.key, NULL) AS record_key",
             "value_type",
-            f"if(value_type = 'string', {quoted_sql('_value')}, _value) AS message",
+            f"if(value_type = 'string', {quoted_sql('_value')}, {_FINITE_VALUE}) AS message",
         )
     )
 

@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     # Recording a call site for every column expression makes building a plan three times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Decoding lets the last value of a repeated JSON field win.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 

@@ -26,6 +26,12 @@ CASES = [
     (b'{"user":"a","counter":1e2}', "ok", "a", 100),
     (b'{"user":"a","counter":-2147483648}', "ok", "a", -(2**31)),
     (b'{"user":"a","counter":2147483647.9}', "ok", "a", 2**31 - 1),
+    (b'{"user":"a","counter":0.' + b"9" * 41 + b"}", "ok", "a", 0),
+    (b'{"user":"a","counter":7.' + b"1" * 1100 + b"}", "ok", "a", 7),
+    (b'{"user":"a","counter":2.147483647999999999e9}', "ok", "a", 2**31 - 1),
+    (b'{"user":"0.' + b"9" * 41 + b'","counter":1.0}', "ok", "0." + "9" * 41, 1),
+    (b'{"user":"\\ud800"}', "ok", "�", 0),
+    (b'{"user":"\\ud83e\\udd8a\\\\ud800\\udc00?"}', "ok", "🦊\\ud800�?", 0),
     (b'{"user":7,"counter":1}', "ok", "7", 1),
     (b'{"user":' + b"9" * 45 + b"}", "ok", "9" * 45, 0),
     (b'{"user":false,"counter":1}', "ok", "false", 1),
@@ -107,7 +113,8 @@ def decode_in_python(payload: bytes) -> tuple:
         return "bad_type", None, None
     if user is None:
         return "null_key", None, None
-    return "ok", json.dumps(user) if isinstance(user, bool) else str(user), math.trunc(counter)
+    name = json.dumps(user) if isinstance(user, bool) else str(user)
+    return "ok", re.sub(r"[\ud800-\udfff]", "\ufffd", name), math.trunc(counter)
 
 
 def test_damaged_payloads_decode_as_with_a_plain_parser(topic):

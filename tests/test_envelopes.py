@@ -90,3 +90,9 @@ def test_unnesting_meets_its_specification_up_to_json_spelling(request, spark, d
         respelled(bridge.envelope_unnest(spark, data_dir).toArrow()),
         respelled(run_sql(specification("envelope_records"), data_dir)),
     )
+
+
+def test_a_number_beyond_a_double_stays_a_number(posted):
+    body = '{"records":[{"value":1e400},{"value":-1e400}]}'
+    unnested = rows_of(envelopes.unnest_envelopes(posted([body])), "value_type", "message")
+    assert unnested == [("number", "-1e400"), ("number", "1e400")]
