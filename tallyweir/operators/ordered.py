@@ -120,15 +120,14 @@ def running_at(
     ordering: Ordering,
     **aggregates: tuple[Callable[[str], Column], str],
 ) -> DataFrame:
-    """An as-of join: give each probe the running aggregates of ``facts`` at its position.
+    """An as-of lookup: the running aggregates of ``facts`` at each distinct place of a probe.
 
     Both sides have the ordering's keys and position, and none of these is null.
     """
     place = [*ordering.keys, ordering.position]
     asked = probes.select(place).distinct().withColumn("_asked", F.lit(True))
     merged = facts.unionByName(asked, allowMissingColumns=True)
-    answers = with_running(merged, ordering, **aggregates).where("_asked")
-    return probes.join(answers.select(*place, *aggregates), place)
+    return with_running(merged, ordering, **aggregates).where("_asked").select(*place, *aggregates)
 
 
 def each_step(spans: DataFrame, first: Column, last: Column, step: timedelta) -> DataFrame:

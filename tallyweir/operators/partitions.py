@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyweir.functions.numbers import or_zero
 from tallyweir.functions.time import MILLISECOND, MINUTE, elapsed
 from tallyweir.operators.ordered import Ordering, running_at, with_previous
+from tallyweir.workspace import materialize
 
 # Offsets are distinct within a partition, so this also bounds the rows of a block.
 _OFFSETS_PER_BLOCK = 1_000_000
@@ -68,10 +69,13 @@ def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
         .distinct()
         .withColumnsRenamed({"committed_ts": "arrived_ts", "next_offset": "offset_no"})
     )
+    messages = materialize(messages.select("partition_no", "offset_no", "arrived_ts"), "positions")
     arrivals = messages.groupBy("partition_no", "arrived_ts").agg(F.max("offset_no").alias("top"))
-    offsets = messages.selectExpr("partition_no", "offset_no", "arrived_ts AS message_ts")
-    commits = running_at(commits, arrivals, _BY_ARRIVAL, last_offset=(F.max, "top"))
-    commits = running_at(commits, offsets, _BY_OFFSET.reversed(), waiting_ts=(F.min, "message_ts"))
+    offsets = messages.withColumnRenamed("arrived_ts", "message_ts")
+    ends = running_at(commits, arrivals, _BY_ARRIVAL, last_offset=(F.max, "top"))
+    waits = running_at(commits, offsets, _BY_OFFSET.reversed(), waiting_ts=(F.min, "message_ts"))
+    commits = commits.join(ends, ["partition_no", "arrived_ts"])
+    commits = commits.join(waits, ["partition_no", "offset_no"])
     return commits.select(
         "group_name",
         "partition_no",

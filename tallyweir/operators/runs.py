@@ -107,11 +107,12 @@ def latest_status(submissions: DataFrame, statuses: DataFrame) -> DataFrame:
     """The status of each deployment's most recently created run; ``is_newest`` marks the last."""
     recency = F.max(F.struct("created_ts", "job_id"))
     newest_overall = submissions.agg(recency["job_id"]).scalar()
+    latest = submissions.groupBy("deployment").agg(recency.alias("it")).select("deployment", "it.*")
+    # Only the chosen runs' statuses, stack traces and all, are aggregated.
+    statuses = statuses.join(latest, "job_id", "left_semi")
+    current = current_runs(statuses, "job_status.checkpoint_path", "error_text")
     return (
-        submissions.groupBy("deployment")
-        .agg(recency.alias("latest"))
-        .select("deployment", "latest.*")
-        .join(current_runs(statuses, "job_status.checkpoint_path", "error_text"), "job_id", "left")
+        latest.join(current, "job_id", "left")
         .select(
             "deployment",
             "job_id",

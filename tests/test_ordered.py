@@ -73,7 +73,7 @@ def test_as_of_lookup_sees_the_facts_up_to_each_probe(table, rows):
     )
     assert rows_of(answered, "key", "place", "highest") == in_order(
         (key, place, max((v for k, p, v in facts if k == key and p <= place), default=None))
-        for key, place in probes * 2
+        for key, place in set(probes)
     )
 
 

@@ -53,6 +53,26 @@ def test_only_the_newest_files_are_asked_of_the_scan(spark, sample_dir):
     assert "In(object_key" in plan and "GreaterThanOrEqual(modified_ts" in plan
 
 
+def test_the_routing_jobs_result_comes_from_what_it_stored(plan_of):
+    plan = plan_of("route_records_job")
+    assert plan.count("FileScan") == 1 and "record_text" not in plan
+
+
+def test_lag_is_looked_up_in_one_narrow_copy_of_the_topic(spark, sample_dir):
+    sources = catalog()["consumer_lag"](spark, sample_dir).inputFiles()
+    assert not [path for path in sources if "topic_messages" in path]
+
+
+def test_only_the_latest_runs_statuses_are_aggregated(plan_of):
+    plan = plan_of("latest_run_status")
+    assert plan.index("partial_max_by") < plan.index("LeftSemi")
+
+
+def test_the_gauge_expands_spans_to_ranges_and_not_to_steps(plan_of):
+    strides = re.findall(r"explode\(sequence\(_from.*Some\((\d+)\)", plan_of("error_gauge"))
+    assert strides == ["300000000"]
+
+
 def test_rankings_are_cut_down_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of("top_users_hourly"))
 
