@@ -6,7 +6,6 @@ distinct piece once, and puts the ids together again. The ids are those of the w
 """
 
 import os
-from array import array
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -16,12 +15,15 @@ import pyarrow.compute as pc
 import tokenizers
 from pyspark.sql import Column
 
-from tallyweir.llm.texts import binary_array, bounds_of, map_texts, utf8_buffer
+from tallyweir.llm.texts import binary_array, map_texts, utf8_buffer
 
 ID_TYPE = np.dtype("<u4")
-_CACHED_PIECES = 400_000
-_LONGEST_CACHED = 64
-_PIECES_PER_CALL = 1000
+_CACHE_BYTES = 32 << 20
+_TEXTS_PER_CALL = 1000
+
+# The letters of ASCII and Latin-1, and a word of them with the space before it.
+_LATIN = "".join(letter for letter in map(chr, [*range(128), *range(192, 256)]) if letter.isalpha())
+_LATIN_WORD = f"^ ?[{_LATIN}]+$"
 
 # Bytes that can only start a character that is no white space. All white space beyond ASCII
 # starts with one of the four that are left out.
@@ -29,7 +31,10 @@ _STARTS_VISIBLE = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [0xC2, 0xE1
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 # A vocabulary is cut into pieces only if that leaves the ids of this text unchanged.
-_PROBE = "It's one,  two.\n\nThree...\tfour\u00a0 five \n six 12 345, (é) ΑΣ 漢字 e\u0301.com/a,b x.\n"
+_PROBE = (
+    "It's one,  two.\n\nThree...\tfour\u00a0 five \n six 12 345, (é) ΑΣ 漢字 e\u0301.com/a,b x.\n"
+    f"Über the {_LATIN} camelCase"
+)
 
 
 @dataclass(frozen=True)
@@ -72,7 +77,7 @@ def token_count(text: Column | str, vocabulary: Vocabulary) -> Column:
 
 
 class _Encoder:
-    """A tokenizer with a bounded memory of the pieces that it has encoded."""
+    """A tokenizer with a bounded memory of the pieces that it has encoded most often."""
 
     def __init__(self, path: str):
         # Spark already runs one task per core.
@@ -81,51 +86,83 @@ class _Encoder:
         self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._recent: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
+        self._spelling = {ord(letter): self._as_the_model_reads(letter) for letter in _LATIN + " "}
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
+        self._uses = np.empty(0, np.int64)
         self._cuts = True
         in_pieces, _ = self.encode(pa.array([_PROBE]))
-        self._cuts = in_pieces.tobytes() == self._from_library([_PROBE])[0]
+        self._cuts = in_pieces.tolist() == self._through_all_steps([_PROBE])[0]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if not self._cuts:
+            return _flattened(self._through_all_steps(texts.to_pylist()))
         data, text_bounds = utf8_buffer(texts)
-        is_start = _token_boundaries(data) if self._cuts else np.zeros(len(data) + 1, bool)
+        is_start = _token_boundaries(data)
         is_start[text_bounds] = True
         piece_bounds = np.flatnonzero(is_start)
         pieces = binary_array(data, piece_bounds).view(pa.string()).dictionary_encode()
-        distinct = pa.array(self._look_up(pieces.dictionary.to_pylist()), pa.large_binary())
-        encoded = distinct.take(pieces.indices)
-        ids = utf8_buffer(encoded)[0].view(ID_TYPE)
-        id_bounds = bounds_of(pc.binary_length(encoded).to_numpy()) // ID_TYPE.itemsize
-        return ids, id_bounds[np.searchsorted(piece_bounds, text_bounds)]
-
-    def _look_up(self, pieces: list[str]) -> list[bytes]:
-        if len(self._recent) > _CACHED_PIECES:
-            self._older, self._recent = self._recent, {}
-        found = list(map(self._recent.get, pieces))
-        absent = [place for place, ids in enumerate(found) if ids is None]
-        for place in absent:
-            found[place] = self._older.get(pieces[place])
-        unknown = [place for place in absent if found[place] is None]
-        for place, ids in zip(unknown, self._from_library([pieces[place] for place in unknown])):
-            found[place] = ids
-        self._recent.update(
-            (pieces[place], found[place])
-            for place in absent
-            if len(pieces[place]) <= _LONGEST_CACHED
-        )
+        id_bytes, bounds = utf8_buffer(self._look_up(pieces.dictionary).take(pieces.indices))
+        first_pieces = np.searchsorted(piece_bounds, text_bounds)
+        return id_bytes.view(ID_TYPE), bounds[first_pieces] // ID_TYPE.itemsize
+
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
+        """The ids of distinct pieces; those that are not known yet are encoded and remembered."""
+        places = pc.index_in(self._known, pieces).fill_null(-1).to_numpy()
+        used = np.flatnonzero(places >= 0)
+        self._uses[used] += 1
+        entries = np.full(len(pieces), -1)
+        entries[places[used]] = used
+        unknown = np.flatnonzero(entries < 0)
+        is_word = pc.match_substring_regex(pieces.take(unknown), _LATIN_WORD)
+        is_word = is_word.to_numpy(zero_copy_only=False)
+        words, others = (pieces.take(unknown[kind]) for kind in (is_word, ~is_word))
+        id_lists = self._by_model(words) + self._through_all_steps(others.to_pylist())
+        ids, bounds = _flattened(id_lists)
+
+        order = np.concatenate([unknown[is_word], unknown[~is_word]])
+        entries[order] = len(self._known) + np.arange(len(order))
+        new_ids = binary_array(ids, bounds * ID_TYPE.itemsize).cast(pa.large_binary())
+        self._known = pa.concat_arrays([self._known, words, others])
+        self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        self._uses = np.concatenate([self._uses, np.zeros(len(order), np.int64)])
+        found = self._known_ids.take(entries)
+        if self._known.nbytes + self._known_ids.nbytes > _CACHE_BYTES:
+            self._forget_the_rarer_half()
         return found
 
-    def _from_library(self, pieces: list[str]) -> list[bytes]:
+    def _forget_the_rarer_half(self) -> None:
+        kept = np.sort(np.argsort(self._uses, kind="stable")[(len(self._uses) + 1) // 2 :])
+        self._known, self._known_ids = self._known.take(kept), self._known_ids.take(kept)
+        self._uses = self._uses[kept]
+
+    def _by_model(self, words: pa.Array) -> list[list[int]]:
+        """Plain words need no splitting, so they go straight to the tokenizer's model."""
+        tokenize = self.tokenizer.model.tokenize
+        spelled = "\n".join(words.to_numpy(zero_copy_only=False)).translate(self._spelling)
+        lines = spelled.split("\n") if len(words) else []
+        return [[token.id for token in tokenize(word)] for word in lines]
+
+    def _as_the_model_reads(self, letter: str) -> str:
+        """What the tokenizer's normalizer and pre-tokenizer make of one character."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        letter = normalizer.normalize_str(letter) if normalizer else letter
+        return "".join(it for it, _ in splitter.pre_tokenize_str(letter)) if splitter else letter
+
+    def _through_all_steps(self, texts: list[str]) -> list[list[int]]:
         return [
-            array("I", encoding.ids).tobytes()
-            for start in range(0, len(pieces), _PIECES_PER_CALL)
+            encoding.ids
+            for start in range(0, len(texts), _TEXTS_PER_CALL)
             for encoding in self.tokenizer.encode_batch_fast(
-                pieces[start : start + _PIECES_PER_CALL], add_special_tokens=False
+                texts[start : start + _TEXTS_PER_CALL], add_special_tokens=False
             )
         ]
 
 
+def _flattened(id_lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    lists = pa.array(id_lists, pa.large_list(pa.uint32()))
+    return lists.values.to_numpy(), lists.offsets.to_numpy()
+
+
 def _token_boundaries(data: np.ndarray) -> np.ndarray:
     """Mark the bytes before which word-splitting tokenizers always cut.
 
