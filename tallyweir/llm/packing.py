@@ -1,8 +1,8 @@
 """Packing documents into training sequences of a fixed length, cutting as few as possible."""
 
-from collections import Counter
+from collections import defaultdict
+from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,7 +55,7 @@ def pack_pieces(
     that many tasks. Ties go by key and piece, and repeated rows are packed once each. A length
     that is null or outside 1 to ``capacity`` is an error.
 
-    The counts and both broadcast tables have a small multiple of ``capacity * salts`` rows at most.
+    At most ``capacity * salts`` counts are collected, and the plan has one row per length.
     """
     spark = pieces.sparkSession
     kept = [name for name in pieces.columns if name not in ("sequence_id", "offset")]
@@ -66,29 +66,29 @@ def pack_pieces(
         F.pmod(F.xxhash64(key, "piece"), F.lit(salts)).alias("salt"),
     )
 
-    groups = salted.groupBy("length", "salt").count().toArrow()
-    groups = groups.sort_by([("length", "ascending"), ("salt", "ascending")])
-    counts, before = Counter(), []
-    for length, count in zip(groups["length"].to_pylist(), groups["count"].to_pylist()):
-        before.append(counts[length])
-        counts[length] += count
-    group_starts = groups.drop_columns("count").append_column("before", pa.array(before, "int64"))
-    placements = pa.Table.from_pylist(
-        [placement._asdict() for placement in best_fit_decreasing(counts, capacity)],
-        pa.schema([(name, pa.int64()) for name in Placement._fields]),
+    group_sizes = defaultdict(lambda: [0] * salts)
+    for length, salt, count in salted.groupBy("length", "salt").count().collect():
+        group_sizes[length][salt] = count
+    placements = defaultdict(list)
+    for placement in best_fit_decreasing({n: sum(v) for n, v in group_sizes.items()}, capacity):
+        placements[placement.length].append(placement)
+    plan = spark.createDataFrame(
+        [(n, [0, *accumulate(sizes)], placements[n]) for n, sizes in group_sizes.items()],
+        "length bigint, group_starts array<bigint>, "
+        f"placements array<struct<{', '.join(f'{name}: bigint' for name in Placement._fields)}>>",
     )
 
+    holds_rank = "rank >= it.first_rank AND rank < it.first_rank + it.items"
     in_group = Window.partitionBy("length", "salt").orderBy(F.col("row")[key], "row.piece", "row")
     return (
         salted.withColumn("place", F.row_number().over(in_group) - 1)
-        .join(F.broadcast(spark.createDataFrame(group_starts)), ["length", "salt"])
-        .join(F.broadcast(spark.createDataFrame(placements)), "length")
-        .withColumn("item", F.expr("before + place - first_rank"))
-        .where("item >= 0 AND item < items")
+        .join(F.broadcast(plan), "length")
+        .selectExpr("row", "placements", "group_starts[salt] + place AS rank")
+        .selectExpr("row", "rank", f"inline(filter(placements, it -> {holds_rank}))")
         .selectExpr(
             "row.*",
-            "first_bin + item DIV per_bin AS sequence_id",
-            "first_offset + item % per_bin * length AS offset",
+            "first_bin + (rank - first_rank) DIV per_bin AS sequence_id",
+            "first_offset + (rank - first_rank) % per_bin * length AS offset",
         )
     )
 
