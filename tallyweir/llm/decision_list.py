@@ -1,8 +1,9 @@
 """Ordered lists of threshold rules, learned by sequential covering.
 
 A rule is grown on two thirds of the examples that no earlier rule covers, one condition at a time
-by information gain, and is then pruned on the other third. See Fürnkranz and Widmer, "Incremental
-reduced error pruning", 1994, and Cohen, "Fast effective rule induction", 1995.
+by information gain, and is then pruned on the other third. One is grown from each statistic, and
+the one that covers most with the widest margin joins the list. See Fürnkranz and Widmer,
+"Incremental reduced error pruning", 1994, and Cohen, "Fast effective rule induction", 1995.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,6 +18,11 @@ from pyspark.sql import functions as F
 
 Examples = Mapping[str, np.ndarray]
 
+_MAX_CONDITIONS = 4
+# The room that a threshold should leave on both sides, in standard deviations of its statistic.
+_SLACK = 0.25
+_MISTAKE_PRICE = 4
+
 
 class Condition(NamedTuple):
     """Whether a statistic is ``above`` a threshold, or else at most at it."""
@@ -59,12 +65,15 @@ def learn_decision_list(
     Without targets, or without other examples to tell them from, the list is empty.
     """
     rules = []
+    slack = {name: _SLACK * values.std() for name, values in examples.items() if len(values)}
     while is_target.any() and not is_target.all():
         growing = _two_thirds_of_each_class(is_target)
-        rule = _grow(_rows(examples, growing), is_target[growing])
-        if not rule:
+        grow_set, prune_set = ((_rows(examples, it), is_target[it]) for it in (growing, ~growing))
+        grown = [_grow(*grow_set, first=name) for name in examples]
+        candidates = [_prune(rule, *prune_set) for rule in grown if rule]
+        if not candidates:
             break
-        rule = _prune(rule, _rows(examples, ~growing), is_target[~growing])
+        rule = max(candidates, key=lambda it: _sure_coverage(it, examples, is_target, slack))
         covered = _covers(rule, examples)
         if is_target[covered].sum() < min_support or is_target[covered].mean() < min_precision:
             break
@@ -73,10 +82,11 @@ def learn_decision_list(
     return DecisionList(tuple(rules))
 
 
-def _grow(examples: Examples, is_target: np.ndarray) -> Rule:
+def _grow(examples: Examples, is_target: np.ndarray, first: str) -> Rule:
     rule = ()
-    while not is_target.all():
-        options = [_best_cut(name, values, is_target) for name, values in examples.items()]
+    while not is_target.all() and len(rule) < _MAX_CONDITIONS:
+        names = examples if rule else [first]
+        options = [_best_cut(name, examples[name], is_target) for name in names]
         gain, _, condition = max(options, key=lambda option: option[:2])
         if gain <= 0:
             break
@@ -86,6 +96,19 @@ def _grow(examples: Examples, is_target: np.ndarray) -> Rule:
     return rule
 
 
+def _sure_coverage(
+    rule: Rule, examples: Examples, is_target: np.ndarray, slack: Mapping[str, float]
+) -> int:
+    """The targets that a rule covers with room to spare, less a price for near misses."""
+
+    def covered(inward: int) -> np.ndarray:
+        steps = [inward * slack[it.statistic] * (1 if it.above else -1) for it in rule]
+        moved = [it._replace(threshold=it.threshold + step) for it, step in zip(rule, steps)]
+        return _covers(moved, examples)
+
+    return covered(1)[is_target].sum() - _MISTAKE_PRICE * covered(-1)[~is_target].sum()
+
+
 def _best_cut(name: str, values: np.ndarray, is_target: np.ndarray):
     """The condition on one statistic with the most FOIL gain, and the width of the gap it cuts."""
     order = np.argsort(values, kind="stable")

@@ -26,8 +26,9 @@ def learn_quality_rules(
     examples = (
         sample.select("key", "label", text_counts("text").alias("counts"))
         .select(F.xxhash64("key").alias("order"), "label", *(v.alias(k) for k, v in ratios.items()))
+        .orderBy("order", *ratios)
+        .limit(max_examples)
         .toArrow()
-        .sort_by([(name, "ascending") for name in ("order", *ratios)])
     )
     statistics = {name: examples[name].to_numpy() for name in ratios}
     return learn_decision_list(statistics, ~examples["label"].to_numpy().astype(bool))

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyweir.llm.texts import map_texts, segment_sums
-from tallyweir.llm.words import Words, first_appearances
+from tallyweir.llm.words import Words
 
 _TRAITS = {
     "word_chars": "chars",
@@ -21,14 +21,14 @@ _TRAITS = {
 COUNTS = (
     "n_words",
     *_TRAITS,
-    "n_distinct_words",
     "n_stutters",
     "n_repeat_words",
     "n_lines",
     "n_dup_lines",
 )
 
-# Each ratio's name, numerator and denominator.
+# Each ratio's name, numerator and denominator. None drifts with the length of ordinary prose, as
+# the share of distinct words would, so rules learned on short texts also hold for very long ones.
 _RATIOS = (
     ("mean_word_length", "word_chars", "n_words"),
     ("symbols_per_word", "n_symbols", "n_words"),
@@ -38,7 +38,6 @@ _RATIOS = (
     ("short_word_share", "n_short_words", "n_words"),
     ("capital_word_share", "n_capital_words", "n_words"),
     ("letterless_word_share", "n_letterless_words", "n_words"),
-    ("distinct_word_share", "n_distinct_words", "n_words"),
     ("stutter_share", "n_stutters", "n_words"),
     ("repeat_word_share", "n_repeat_words", "n_words"),
     ("dup_line_share", "n_dup_lines", "n_lines"),
@@ -59,15 +58,13 @@ def text_counts(text: Column | str) -> Column:
 
 def text_ratios(counts: Column) -> dict[str, Column]:
     """The statistics that rules are made of, by name; a ratio without a denominator is 0."""
-    ratios = {name: counts[top] / F.greatest(counts[base], F.lit(1)) for name, top, base in _RATIOS}
-    return ratios | {"n_words": counts["n_words"].cast("double")}
+    return {name: counts[top] / F.greatest(counts[base], F.lit(1)) for name, top, base in _RATIOS}
 
 
 def _count(texts: pa.Array) -> pa.Array:
     words = Words.of(texts)
     traits = words.traits()
     per_word = {name: traits[trait][words.codes] for name, trait in _TRAITS.items()} | {
-        "n_distinct_words": first_appearances(words.numbered_within(words.bounds)),
         "n_stutters": words.stutters(),
         "n_repeat_words": words.in_repeated_triples(),
     }
