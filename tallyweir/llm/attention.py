@@ -26,7 +26,10 @@ class _Pass(NamedTuple):
 
 @dataclass(frozen=True)
 class Training:
-    """The sizes of the layers, and the settings of Adam with decoupled weight decay."""
+    """The sizes of the layers, and the settings of Adam with decoupled weight decay.
+
+    ``noise`` is added to the standardized inputs, so that few labels do not teach small accidents.
+    """
 
     encoding_size: int = 32
     attention_size: int = 16
@@ -34,6 +37,7 @@ class Training:
     bags_per_step: int = 64
     learning_rate: float = 0.01
     weight_decay: float = 0.1
+    noise: float = 0.5
     seed: int = 0
 
 
@@ -47,7 +51,7 @@ class AttentionModel:
 
     def score(self, vectors: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each bag's probability of label 1, and each vector's share of its bag's attention."""
-        result = _forward(self.weights, (vectors - self.centre) / self.scale, bounds)
+        result = _forward(self.weights, _standardized(vectors, self.centre, self.scale), bounds)
         return result.scores, result.attention
 
 
@@ -59,13 +63,14 @@ def train_attention(
     weights = initial_weights(vectors.shape[1], plan, random)
     if not len(labels):
         return AttentionModel(np.zeros(vectors.shape[1]), scale, weights)
-    centre = vectors.mean(axis=0, dtype=np.float64)
+    centre, sizes = vectors.mean(axis=0, dtype=np.float64), np.diff(bounds)
     momentum = {name: np.zeros_like(value) for name, value in weights.items()}
     power = {name: np.zeros_like(value) for name, value in weights.items()}
     for step in range(1, plan.steps + 1):
         bags = random.integers(len(labels), size=plan.bags_per_step)
         rows = np.concatenate([np.arange(bounds[bag], bounds[bag + 1]) for bag in bags])
-        batch = (vectors[rows] - centre) / scale, bounds_of(np.diff(bounds)[bags])
+        inputs = _standardized(vectors[rows], centre, scale)
+        batch = inputs + random.normal(0, plan.noise, inputs.shape), bounds_of(sizes[bags])
         rate = plan.learning_rate * (1 - step / (plan.steps + 1))
         for name, slope in gradients(weights, *batch, labels[bags]).items():
             momentum[name] = 0.9 * momentum[name] + 0.1 * slope
@@ -129,5 +134,10 @@ def _forward(weights: Weights, inputs: np.ndarray, bounds: np.ndarray) -> _Pass:
     return _Pass(encoded, content, gate, attention, pooled, scores)
 
 
+def _standardized(vectors: np.ndarray, centre: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """Clipped, so that one feature far outside its usual range cannot outvote the others."""
+    return np.clip((vectors - centre) / scale, -3, 3)
+
+
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(values / 2))

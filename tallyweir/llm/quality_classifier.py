@@ -30,8 +30,8 @@ def train_quality_classifier(
     """Train on a sample of whole documents: at most ``max_examples``, with ``max_passages`` in all.
 
     Spark picks the sample by a hash of the key and describes its passages; the text is the only
-    input. The same labels give the same model however the tables are partitioned. Without labels
-    every score is 0.5.
+    input. No document may take more than a tenth of the sample. The same labels give the same model
+    however the tables are partitioned. Without labels every score is 0.5.
     """
     width = describe_passages(pa.array([""]))[0].shape[1]
     row_bytes = width * np.float32().itemsize
@@ -43,10 +43,12 @@ def train_quality_classifier(
     described = labelled_texts(docs, labels, label, max_examples, key, text).select(
         F.xxhash64("key").alias("rank"), "label", map_texts(describe, "binary", "text").alias("bag")
     )
+    budget = max_passages * row_bytes
     with staged(described, "bags") as bags:
+        bags = bags.where(F.length("bag") <= budget // 10)
         sizes = bags.groupBy("rank").agg(F.sum(F.length("bag")).alias("bytes")).toArrow()
         sizes = sizes.sort_by("rank")
-        fitting = np.cumsum(sizes["bytes"].to_numpy()) <= max_passages * row_bytes
+        fitting = np.cumsum(sizes["bytes"].to_numpy()) <= budget
         last = max(sizes["rank"].filter(fitting).to_pylist(), default=None)
         sample = bags.where(F.col("rank") <= F.lit(last).cast("bigint")).toArrow()
     sample = sample.sort_by([("rank", "ascending"), ("bag", "ascending")])
