@@ -19,9 +19,12 @@ class Split(NamedTuple):
 
 Tree = Split | bool
 
+# A split must remove this much impurity, about that of as many misplaced rows.
+_LEAST_GAIN = 1.5
+
 
 def grow_tree(
-    features: Mapping[str, np.ndarray], labels: np.ndarray, max_depth: int = 8, min_leaf: int = 5
+    features: Mapping[str, np.ndarray], labels: np.ndarray, max_depth: int = 10, min_leaf: int = 5
 ) -> Tree:
     """Split greedily while that makes the leaves purer. A tie, or no rows at all, gives True."""
     majority = bool(2 * labels.sum() >= len(labels))
@@ -29,7 +32,7 @@ def grow_tree(
         return majority
     cuts = [(*_purest_cut(values, labels, min_leaf), name) for name, values in features.items()]
     impurity, threshold, feature = min(cuts, key=lambda cut: cut[0])
-    if impurity == np.inf:
+    if labels.sum() * (1 - labels.mean()) - impurity < _LEAST_GAIN:
         return majority
     is_low = features[feature] <= threshold
     low, high = (

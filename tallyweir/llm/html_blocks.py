@@ -19,10 +19,12 @@ _BLOCK_TAGS = _names(
 )
 _VOID_TAGS = _names("area base br col embed hr img input link meta param source track wbr")
 _UNSEEN_TAGS = _names(
-    "title script style noscript template svg iframe object canvas select textarea button audio video"
+    """title script style noscript template svg iframe object canvas select textarea button audio
+    video"""
 )
-_CONTAINER_TAGS = _names("article aside body center div footer form header main nav section")
-_FURNITURE_TAGS = _names("nav aside footer form menu dialog")
+_CONTAINER_TAGS = _names("article aside body center div footer form header main nav section td")
+_SITE_TAGS = _names("nav aside footer menu dialog")
+_FURNITURE_TAGS = _SITE_TAGS | {"form"}
 _HEADING_TAGS = _names("h1 h2 h3 h4 h5 h6")
 # Elements that the next one of the same name ends, unless one of the given elements lies between.
 _SELF_ENDING = {"li": ("ul", "ol", "menu"), "a": (), "td": ("table",), "tr": ("table",)}
@@ -34,7 +36,8 @@ _FURNITURE_WORDS = _names(
     navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar masthead footer foot
     contentinfo copyright legal sidebar side aside rail complementary widget related recommended
     popular trending teaser comment comments reply replies discussion respond cookie cookies consent
-    gdpr notice alert popup modal newsletter subscribe signup login search share sharing social tags"""
+    gdpr notice alert popup modal newsletter subscribe signup login search share sharing social
+    tags"""
 )
 _HEADER_WORDS = _names("header head")
 # Classes such as "has-sidebar" describe a wrapper around the article, not a sidebar.
@@ -46,10 +49,11 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 class Block(NamedTuple):
     """A run of text between two block-level tags.
 
-    ``link_density`` is the share of its characters that lie in links. ``in_furniture`` and
-    ``in_content`` say whether an enclosing element declares itself as such. ``content_share`` is
-    the share of the page's prose that lies in declared content, and ``in_densest`` says whether
-    the block is inside the container that directly holds the most prose.
+    ``link_density`` is the share of its characters that lie in links. ``in_densest`` says whether
+    the block is inside the container that directly holds the most prose, and ``in_furniture``
+    whether an enclosing element declares itself as something else than content. ``in_content``
+    means the article element around that container or, without one, any element that is named as
+    content. For a block outside, ``content_elsewhere`` is the share of the prose that lies there.
     """
 
     text: str
@@ -59,7 +63,18 @@ class Block(NamedTuple):
     in_furniture: bool
     in_content: bool
     in_densest: bool
-    content_share: float
+    content_elsewhere: float
+
+
+@dataclass(eq=False, slots=True)
+class _Region:
+    """A part of the page that declares itself to be something other than the article."""
+
+    outer: "_Region | None"
+    may_wrap: bool
+    words: int = 0
+    has_headline: bool = False
+    is_furniture: bool = True
 
 
 @dataclass(eq=False, slots=True)
@@ -69,12 +84,19 @@ class _Element:
     tag: str = ""
     unseen: bool = False
     link: bool = False
-    heading: bool = False
-    furniture: "_Element | None" = None
+    heading: str = ""
+    region: _Region | None = None
     content: bool = False
+    article: "_Element | None" = None
     container: "_Element | None" = None
     parent: "_Element | None" = None
-    prose: int = 0
+
+
+class _Text(NamedTuple):
+    text: str
+    link_density: float
+    unlinked_words: int
+    place: _Element
 
 
 def split_blocks(html: str) -> list[Block]:
@@ -83,27 +105,62 @@ def split_blocks(html: str) -> list[Block]:
     parser.feed(html)
     parser.close()
     parser.end_block()
-    total = sum(prose for *_, prose in parser.blocks)
-    declared = sum(prose for _, _, place, prose in parser.blocks if place.content)
-    densest = max((place.container for _, _, place, _ in parser.blocks), key=_prose, default=None)
+    _excuse_wrappers(parser.regions, parser.blocks)
+
+    prose = [block for block in parser.blocks if not _is_furniture(block.place)]
+    held = Counter()
+    for block in prose:
+        held[_holder(block.place)] += block.unlinked_words
+    densest = max(held, key=held.get, default=None)
     inside = {densest: True, None: False}
+    article = densest and densest.article
+
+    def in_content(place: _Element) -> bool:
+        return place.article is article if article else place.content
+
+    declared = sum(block.unlinked_words for block in prose if in_content(block.place))
+    content_share = declared / max(held.total(), 1)
     return [
         Block(
             text,
             text.count(" ") + 1,
             link_density,
-            place.heading,
-            place.furniture is not None,
-            place.content,
+            bool(place.heading),
+            _is_furniture(place),
+            in_content(place),
             _lies_in(place, inside),
-            declared / total if total else 0.0,
+            0.0 if in_content(place) else content_share,
         )
-        for text, link_density, place, _ in parser.blocks
+        for text, link_density, _, place in parser.blocks
     ]
 
 
-def _prose(container: _Element) -> int:
-    return container.prose
+def _excuse_wrappers(regions: list[_Region], blocks: list[_Text]) -> None:
+    """Some sites put everything in a form, or in an element with a name like "sidebar-right".
+
+    Such a region is known by holding the headline and most of the page's words.
+    """
+    for block in blocks:
+        if region := block.place.region:
+            region.words += block.unlinked_words
+            region.has_headline |= block.place.heading == "h1"
+    for region in reversed(regions):
+        if region.outer:
+            region.outer.words += region.words
+            region.outer.has_headline |= region.has_headline
+    total = sum(block.unlinked_words for block in blocks)
+    for region in regions:
+        wraps = region.may_wrap and region.has_headline and 2 * region.words > total
+        region.is_furniture = not wraps or bool(region.outer and region.outer.is_furniture)
+
+
+def _is_furniture(place: _Element) -> bool:
+    return bool(place.region and place.region.is_furniture)
+
+
+def _holder(place: _Element) -> _Element:
+    """The container that a block's words count for. A div with bare text is just a paragraph."""
+    return place.parent.container if place.tag == "div" else place.container
 
 
 def _lies_in(element: _Element | None, known: dict[_Element | None, bool]) -> bool:
@@ -117,11 +174,12 @@ def _lies_in(element: _Element | None, known: dict[_Element | None, bool]) -> bo
 
 
 class _BlockParser(HTMLParser):
-    """Collects ``(text, link density, enclosing element, words of prose)`` for every block."""
+    """Collects the page's blocks, and its regions in the order in which they open."""
 
     def __init__(self):
         super().__init__()
-        self.blocks: list[tuple[str, float, _Element, int]] = []
+        self.blocks: list[_Text] = []
+        self.regions: list[_Region] = []
         self._top = _Element()
         self._top.container = self._top
         self._open = Counter()
@@ -163,9 +221,8 @@ class _BlockParser(HTMLParser):
         words, place = "".join(self._parts).split(), self._place
         if words:
             link_density = self._linked / sum(map(len, words))
-            prose = 0 if place.furniture else round(len(words) * (1 - link_density))
-            place.container.prose += prose
-            self.blocks.append((" ".join(words), link_density, place, prose))
+            unlinked = round(len(words) * (1 - link_density))
+            self.blocks.append(_Text(" ".join(words), link_density, unlinked, place))
         self._parts, self._place, self._linked = [], None, 0
 
     def _opened(self, tag: str, attributes: dict[str, str | None]) -> _Element:
@@ -176,19 +233,22 @@ class _BlockParser(HTMLParser):
             tag,
             above.unseen or tag in _UNSEEN_TAGS or _is_hidden(attributes),
             above.link or (tag == "a" and "href" in attributes),
-            above.heading or tag in _HEADING_TAGS,
-            above.furniture,
+            tag if tag in _HEADING_TAGS else above.heading,
+            above.region,
             above.content or tag in ("article", "main") or bool(hints & _CONTENT_WORDS),
+            above.article,
             above.container,
             above,
         )
         # A header inside an article holds the headline; any other belongs to the site.
         is_header = tag == "header" or bool(hints & _HEADER_WORDS)
-        if tag in _FURNITURE_TAGS or hints & _FURNITURE_WORDS or (is_header and not element.content):
-            element.furniture = element
-        elif tag == "main" or (above.furniture and above.furniture.tag == "form" and element.content):
-            # Some sites wrap the whole page in a form, or in an element named like a part of it.
-            element.furniture = None
+        # An article inside another one is a comment on it, or a pointer to a related one.
+        is_aside = tag in _FURNITURE_TAGS or (tag == "article" and above.article)
+        if is_aside or hints & _FURNITURE_WORDS or (is_header and not element.content):
+            element.region = _Region(above.region, may_wrap=tag not in _SITE_TAGS and not is_header)
+            self.regions.append(element.region)
+        if tag == "article" and not above.article:
+            element.article = element
         if tag in _CONTAINER_TAGS:
             element.container = element
         return element

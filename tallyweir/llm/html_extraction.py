@@ -76,4 +76,5 @@ def _features(blocks: Column, block: Column, at: Column) -> dict[str, Column]:
     for side, neighbour in (("previous", F.get(blocks, at - 1)), ("next", F.get(blocks, at + 1))):
         for name in ("words", "link_density"):
             features[f"{side}_{name}"] = F.coalesce(neighbour[name].cast("double"), F.lit(0.0))
-    return features
+    follows = F.coalesce(F.get(blocks, at + 1)["in_densest"], F.lit(False))
+    return features | {"heads_densest": (block["is_heading"] & follows).cast("double")}

@@ -30,8 +30,19 @@ _LAYOUTS = (
     "<div>{notice}</div><div>{menu}</div><div><div>{sidebar}</div><div>{long_article}</div>"
     "<div>{comments}</div></div><div>{legal}</div>",
     "<nav>{menu}</nav><article><header>{article}</header><section>{article}</section>"
-    "<div class='advert'>{advert}</div><section>{article}</section><footer>{links}</footer></article>",
-    "<div>{menu}</div>{long_article}<div>{menu}</div>",
+    "<div class='advert'>{advert}</div><section>{article}</section>"
+    "<footer>{links}</footer></article>",
+    "<div>{brand}{menu}</div><div>{headline}<div>{body}</div></div><div>{legal}</div>",
+    "<table><tr><td>{menu}</td><td>{long_article}</td><td>{sidebar}</td></tr></table>{legal}",
+    "<div>{menu}</div><div class='story'>{article}<div class='promo'>{advert}</div>{body}"
+    "<aside>{sidebar}</aside><div class='comments'>{comments}</div></div><div>{legal}</div>",
+    "<div>{menu}</div><div>{long_article}<form>{notice}</form><div class='ads'>{advert}</div>{body}"
+    "</div><div>{advert}</div><div>{notice}</div>",
+    "<main><div>{advert}</div><article>{headline}<div class='content'>{body}</div></article>"
+    "<div>{comments}</div></main><div><article>{sidebar}</article></div>",
+    "<div>{notice}</div><div>{advert}</div><div>{body}</div><div>{legal}</div>",
+    "{brand}{menu}{advert}{menu}{long_article}{links}{legal}{menu}",
+    "{menu}{notice}{links}{long_article}{menu}{advert}{menu}{legal}",
     "{article}",
 )
 
@@ -54,8 +65,12 @@ class _Page:
 
     def __getitem__(self, place: str) -> str:
         times = range(self._chance.randint(2, 6))
+        if place == "headline":
+            return self._main_blocks([self._block("h1", 1, 12)])
+        if place == "body":
+            return self._body(at_least=4)
         if place in ("article", "long_article"):
-            return self._article(at_least=4 if place == "long_article" else 0)
+            return self["headline"] + self._body(at_least=4 if place == "long_article" else 0)
         if place == "menu":
             return f"<ul>{''.join(f'<li>{self._link(1, 3)}</li>' for _ in times)}</ul>"
         if place == "links":
@@ -64,19 +79,22 @@ class _Page:
             return f"<h3>{self._words(1, 3)}</h3><p>{self._words(5, 30)}</p>{self['menu']}"
         if place == "comments":
             return "".join(
-                f"<div><p>{self._link(1, 2)} {self._words(1, 3)}</p><p>{self._words(3, 45)}</p></div>"
+                f"<div><p>{self._link(1, 2)} {self._words(1, 3)}</p>"
+                f"<p>{self._words(3, 45)}</p></div>"
                 for _ in times
             )
         return f"<p>{self._words(*{'brand': (1, 4), 'notice': (8, 35)}.get(place, (3, 20)))}</p>"
 
-    def _article(self, at_least: int) -> str:
-        blocks = [self._block("h1", 1, 12)]
-        blocks += [self._block("p", 25, 120) for _ in range(at_least)]
+    def _body(self, at_least: int) -> str:
+        blocks = [self._block("p", 25, 120) for _ in range(at_least)]
         for _ in range(self._chance.choice([0, 1, 1, 2, 4, 8, 12])):
             kind = self._chance.choice(
                 [("p", 1, 6), ("p", 5, 40), ("p", 30, 150), ("h2", 1, 8), ("li", 1, 15)]
             )
-            blocks.insert(self._chance.randint(1, len(blocks)), self._block(*kind))
+            blocks.insert(self._chance.randint(0, len(blocks)), self._block(*kind))
+        return self._main_blocks(blocks)
+
+    def _main_blocks(self, blocks: list[tuple[str, str]]) -> str:
         self._main += [text for text, _ in blocks]
         return "".join(html for _, html in blocks)
 
