@@ -91,7 +91,7 @@ def scan_licenses(
 
     def scan(texts: pa.Array) -> pa.Array:
         scanner = _scanner(notices)
-        return pa.array(map(scanner.scan, texts.cast(pa.binary()).to_pylist()), _SCAN, size=len(texts))
+        return pa.array([scanner.scan(text) for text in texts.cast(pa.binary()).to_pylist()], _SCAN)
 
     result = map_texts(scan, _SCAN_TYPE, text)
     found = result["notices"]
@@ -120,7 +120,8 @@ class _Scanner:
             # Without errors the spaces around a phrase are part of its one seed.
             margin = 1 if notice.errors else 0
             length, parts = len(phrase) - 2 * margin, notice.errors + 1
-            for start, end in pairwise(margin + length * part // parts for part in range(parts + 1)):
+            cuts = [margin + length * part // parts for part in range(parts + 1)]
+            for start, end in pairwise(cuts):
                 seeds[phrase[start:end]].append((number, end))
             body = f"(?:{regex.escape(phrase.strip())})"
             self._patterns.append(

@@ -77,7 +77,8 @@ def allocate(leaves: DataFrame, mixture: Mixture) -> DataFrame:
         nodes = (
             leaves.groupBy(F.slice("path", 1, depth).alias("path"))
             .agg(F.sum("available").alias("available"), F.sum("capacity").alias("capacity"))
-            .withColumns({"parent": F.slice("path", 1, depth - 1), "weight": _weight(mixture, depth)})
+            .withColumn("parent", F.slice("path", 1, depth - 1))
+            .withColumn("weight", _weight(mixture, depth))
         )
         if quotas is None:
             nodes = nodes.withColumn("budget", F.lit(budget).cast("bigint"))
@@ -117,7 +118,9 @@ def mix(
 
     kept = [name for name in docs.columns if name != "epoch"]
     rows = docs.select(
-        F.struct(*kept).alias("row"), mixture.path().alias("path"), F.xxhash64(key).alias("identity")
+        F.struct(*kept).alias("row"),
+        mixture.path().alias("path"),
+        F.xxhash64(key).alias("identity"),
     )
     in_prefix = F.coalesce(_position(mixture) <= F.col("last_position"), F.lit(False))
     return (

@@ -33,7 +33,7 @@ class Shingles:
 
     @classmethod
     def of(cls, texts: pa.Array, width: int) -> "Shingles":
-        """The runs of ``width`` words in lower case. A shorter text is one shingle, even if empty."""
+        """The runs of ``width`` words in lower case. Any shorter text is one shingle."""
         words = Words.of(texts)
         word_counts = np.diff(words.bounds)
         padded_bounds = bounds_of(np.maximum(word_counts, width))
@@ -70,7 +70,8 @@ class Shingles:
         for first in range(0, len(self.bounds) - 1, _TEXTS_AT_ONCE):
             bounds = self.bounds[first : first + _TEXTS_AT_ONCE + 1]
             span = slice(bounds[0], bounds[-1])
-            rows.append(_first_arrivals(self.hashes[span], weights[span], bounds - bounds[0], slots))
+            hashes, local_bounds = self.hashes[span], bounds - bounds[0]
+            rows.append(_first_arrivals(hashes, weights[span], local_bounds, slots))
         return np.concatenate(rows)
 
     def weighted(self, text: int) -> tuple[np.ndarray, np.ndarray]:
@@ -122,6 +123,6 @@ def _first_arrivals(
 
         horizon = (earliest.max(axis=1) >> _HALF).astype(np.uint32).view(np.float32)
         alive = np.flatnonzero(times[-1] <= horizon[text])
-        hashes, weights, text, clock = hashes[alive], weights[alive], text[alive], unit_times[-1, alive]
-        drawn += batch
+        hashes, weights, text = hashes[alive], weights[alive], text[alive]
+        clock, drawn = unit_times[-1, alive], drawn + batch
     return earliest.astype(SLOT_TYPE)

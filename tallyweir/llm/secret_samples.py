@@ -10,13 +10,14 @@ from tallyweir.llm.texts import whole_text
 _NAME_PARTS = """
     get set add new is has to from by of on for with create update delete remove find load save read
     write open close start stop init parse build check handle send request response user account
-    session client server service config settings default value key name type index count size length
-    list map array string number object file path folder data table query result error exception
-    message event status state manager factory provider controller context model view page image
-    button window layout style content header source target input output stream buffer cache queue
-    thread task job worker connection timeout interval max min total current next first last item
-    node element public private static abstract internal application library module package version
-    test example com org www api http json xml html id url utf8 sha256 base64 int32 x86 v1 v2 2024
+    session client server service config settings default value key name type index count size
+    length list map array string number object file path folder data table query result error
+    exception message event status state manager factory provider controller context model view
+    page image button window layout style content header source target input output stream buffer
+    cache queue thread task job worker connection timeout interval max min total current next first
+    last item node element public private static abstract internal application library module
+    package version test example com org www api http json xml html id url utf8 sha256 base64
+    int32 x86 v1 v2 2024
 """.split()
 
 
