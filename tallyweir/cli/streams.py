@@ -74,13 +74,14 @@ def totals(spark: SparkSession, arguments: Namespace) -> None:
         raise ValueError("CLOCK must be 'arrival' or 'wall'")
 
     not_before, url = variable("NOT_BEFORE"), variable("SINK_ENDPOINT")
+    connections = int(variable("SINK_CONNECTIONS", Endpoint.connections))
     deployment = Deployment(
         os.environ["OUTPUT_DIR"],
         int(variable("DEPLOYMENT", 1)),
         window=seconds(variable("WINDOW_SECONDS", WINDOW.total_seconds())),
         not_before=instant(not_before) if not_before else None,
         wall_clock=clock == "wall",
-        endpoint=Endpoint(url) if url else None,
+        endpoint=Endpoint(url, connections) if url else None,
     )
     delay = seconds(variable("DELAY_SECONDS", StreamSettings.delay.total_seconds()))
     settings = StreamSettings(os.environ["CHECKPOINT_DIR"], Mode(arguments.mode), delay)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweir.functions.time import DAY, period_no
+from tallyweir.functions.time import DAY, instant_of, micros, period_no
 from tallyweir.jobs.event_store import event_table
 from tallyweir.operators.decode import MESSAGE_ID, accepted_events
 from tallyweir.operators.totals import add_daily_totals, totals_by_event_day
@@ -46,11 +46,15 @@ class DailyTotals:
         if through is None:
             return
         new = accepted_events(messages).select(waiting.columns)
-        events = new.join(waiting, list(MESSAGE_ID), "left_anti").select(waiting.columns)
-        events, is_open = events.union(waiting), _after_day(through)
-        changes = totals_by_event_day(events.where(~is_open))
+        new, is_open = new.join(waiting, list(MESSAGE_ID), "left_anti"), _after_day(through)
+        changes = totals_by_event_day(new.unionByName(waiting).where(~is_open))
         self.table.merge(changes, add_daily_totals, Load(_WRITER, through))
-        self._waiting.replace(events.where(is_open))
+        self._waiting.append(new.where(is_open))
+
+        last_merged = str(instant_of(self.table.position(_WRITER) * micros(DAY)).date())
+        if merged := [day for day in self._waiting.partitions() if day <= last_merged]:
+            self._waiting.replace(waiting.limit(0), merged)
+            self._waiting.drop_superseded()
 
     def read(self) -> DataFrame:
         if not self._waiting.partitions():

@@ -17,7 +17,7 @@ from tallyweir.operators.decode import (
     recover_misnamed,
 )
 from tallyweir.operators.totals import WINDOW, window_totals
-from tallyweir.sinks.deltas import PartialResults
+from tallyweir.sinks.deltas import PartialResults, add_part
 from tallyweir.sinks.parquet import store
 from tallyweir.sinks.staging import StagedFiles
 from tallyweir.sinks.table import Load, Table
@@ -80,8 +80,7 @@ class CorrectableTotals:
     def add(self, decoded: DataFrame, load: Load | None = None) -> None:
         """Like :meth:`load`, for messages that are decoded already."""
         self.add_totals(window_totals(decoded.where(F.col("reason") == OK), self.window), load)
-        self.quarantine.append(decoded.where(F.col("reason") != OK), load)
-        self.quarantine.compact()
+        add_part(self.quarantine, decoded.where(F.col("reason") != OK), load)
 
     def add_totals(self, totals: DataFrame, load: Load | None = None) -> None:
         """Add ``total`` and ``events`` per window and user, such as totals published elsewhere."""

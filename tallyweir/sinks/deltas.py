@@ -12,6 +12,19 @@ from pyspark.sql import functions as F
 from tallyweir.sinks.table import Load, Table
 
 
+def add_part(
+    table: Table,
+    rows: DataFrame,
+    load: Load | None,
+    combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """Append to an unpartitioned table, and merge its small parts if it is time to."""
+    # What the last merge replaced has been left for one batch, for those who were reading it.
+    table.drop_superseded()
+    table.append(rows, load)
+    table.compact(combine)
+
+
 class PartialResults:
     """Aggregates per key that are stored in parts. ``keys`` and ``measures`` are DDL.
 
@@ -34,7 +47,7 @@ class PartialResults:
 
     def add(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add rows with the keys and measures, any number of them per key."""
-        self._append(self.combine(rows), load)
+        add_part(self.parts, self.combine(rows), load, self.combine)
 
     def read(self) -> DataFrame:
         """One row per key. A filter on a key reaches the stored parts."""
@@ -46,12 +59,6 @@ class PartialResults:
             *[function(name).alias(name) for name, function in self._functions.items()]
         )
 
-    def _append(self, combined: DataFrame, load: Load | None) -> None:
-        # What the last merge replaced has been left for one batch, for those who were reading it.
-        self.parts.drop_superseded()
-        self.parts.append(combined, load)
-        self.parts.compact(self.combine)
-
 
 class RevisedRows(PartialResults):
     """Distinct rows that later batches may take back: a part holds rows with weight 1 or -1."""
@@ -64,7 +71,7 @@ class RevisedRows(PartialResults):
         changes = new.select(*self.keys, F.lit(1).alias("weight"))
         if self.parts.version():
             changes = self.combine(changes.union(old.select(*self.keys, F.lit(-1))))
-        self._append(changes, load)
+        add_part(self.parts, changes, load, self.combine)
 
     def read(self) -> DataFrame:
         return super().read().drop("weight")

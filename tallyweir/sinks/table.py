@@ -109,7 +109,7 @@ class Table:
                 added |= self._write(combine(both))
             self._commit(self._folders | added, load)
 
-    def compact(self, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    def compact(self, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Merge the folders of an unpartitioned table's last appends, once there are enough.
 
         Merged folders wait in a group of their own, so a row is rewritten only a few times.

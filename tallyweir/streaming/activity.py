@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyweir.functions.time import MINUTE, floor_time, period_no, shift
 from tallyweir.operators.decode import MESSAGE_ID, accepted_events
 from tallyweir.operators.totals import WINDOW, is_late, window_totals
-from tallyweir.sinks.deltas import PartialResults, RevisedRows
+from tallyweir.sinks.deltas import PartialResults, RevisedRows, add_part
 from tallyweir.sinks.table import Load, Table
 from tallyweir.sources.increments import time_span
 from tallyweir.streaming.runner import StreamSettings, for_each_batch
@@ -128,8 +128,7 @@ class EventTimeTotals:
         labelled = events.withColumn("label", label)
         counted = labelled.where("label IS NULL")
         self.results.add(window_totals(counted, self.window, time=event_ts), load)
-        self.set_aside.append(labelled.where("label IS NOT NULL"), load)
-        self.set_aside.compact()
+        add_part(self.set_aside, labelled.where("label IS NOT NULL"), load)
 
 
 class RunningTotals:

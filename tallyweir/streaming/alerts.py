@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyweir.functions.time import MILLISECOND, SECOND, elapsed, interval, shift
 from tallyweir.operators.runs import RUNNING
 from tallyweir.operators.series import ERROR_COUNTER, LABELS, with_previous_value, with_rise
-from tallyweir.sinks.deltas import PartialResults, RevisedRows
+from tallyweir.sinks.deltas import PartialResults, RevisedRows, add_part
 from tallyweir.sinks.table import Load, Table
 from tallyweir.sources.increments import time_span
 from tallyweir.streaming.runner import StreamSettings, for_each_batch
@@ -174,5 +174,4 @@ class RunStartDelays:
             .withColumn("overdue", F.col("running_ts").isNull())
         )
         self.results.revise(old, delays, load)
-        self._running.append(new_running, load)
-        self._running.compact()
+        add_part(self._running, new_running, load)

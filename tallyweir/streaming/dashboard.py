@@ -12,7 +12,7 @@ from tallyweir.functions.time import ceil_time, instant_of, shift
 from tallyweir.jobs.dashboard import Panels
 from tallyweir.operators import dashboard
 from tallyweir.operators.ordered import each_step
-from tallyweir.sinks.deltas import PartialResults, RevisedRows
+from tallyweir.sinks.deltas import PartialResults, RevisedRows, add_part
 from tallyweir.sinks.table import Load, Table
 from tallyweir.sources.increments import time_span
 from tallyweir.sources.tables import METRIC_SAMPLES
@@ -82,9 +82,7 @@ class LiveDashboard:
         with staged(ranges, "ranges") as due:
             self._evaluate(new, due, instant_of(end), load)
         self._newest.add(new, load)
-        self._samples.append(new, load)
-        for table in (self._samples, self._totals):
-            table.compact()
+        add_part(self._samples, new, load)
 
     def changes(self) -> DataFrame:
         """Each step that a refresh 'added', 'changed' or 'removed', with its values afterwards."""
@@ -114,7 +112,7 @@ class LiveDashboard:
         with staged(spans, "spans") as spans:
             totals = in_due_ranges(dashboard.totals_panel(spans, grid))
             changes = _changes(in_due_ranges(self._current_totals()), totals)
-            self._totals.append(changes.withColumn("refresh_no", F.lit(load.position)), load)
+            add_part(self._totals, changes.withColumn("refresh_no", F.lit(load.position)), load)
             points = in_due_ranges(dashboard.error_points(spans, grid))
             self._series.revise(in_due_ranges(self._series.read()), points, load)
             readings = dashboard.gauge_readings(spans, grid).join(due, "range_end", "left_semi")

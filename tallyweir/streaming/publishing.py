@@ -28,7 +28,7 @@ PUBLISHED_SCHEMA = (
     "is_correction boolean, deployment_no int, revision bigint"
 )
 # Before and after every timestamp, in epoch microseconds.
-_EARLIEST, LATEST = -(10**17), 10**18
+EARLIEST, LATEST = -(10**17), 10**18
 
 
 class Publisher:
@@ -41,7 +41,7 @@ class Publisher:
     def __init__(self, totals: PartialResults, output: str, window: timedelta, deployment: int):
         self._spark, self._totals, self._output = totals.parts.spark, totals, output
         self._window, self._deployment = micros(window), deployment
-        self._revision, self._newest = 0, _EARLIEST
+        self._revision, self._newest = 0, EARLIEST
         self._quiet_calls = 0
 
     def resume(self) -> None:

@@ -4,6 +4,7 @@ Each batch adds its sums to stored totals, so every event counts, however late i
 only decides when a window is published; what comes after that is published as a correction.
 """
 
+from abc import ABC, abstractmethod
 from dataclasses import replace
 from datetime import timedelta
 
@@ -17,7 +18,7 @@ from tallyweir.jobs.replay import CorrectableTotals, decoded_for_totals
 from tallyweir.operators import envelopes
 from tallyweir.operators.decode import DEFAULT_FIELDS, OK, EventFields, decode_messages
 from tallyweir.operators.totals import WINDOW, window_totals
-from tallyweir.sinks.deltas import PartialResults
+from tallyweir.sinks.deltas import PartialResults, add_part
 from tallyweir.sinks.http import RECEIPT_SCHEMA, Endpoint, deliver_totals
 from tallyweir.sinks.table import Load, Table
 from tallyweir.sources.increments import time_span
@@ -27,15 +28,15 @@ from tallyweir.streaming.runner import Mode, StreamSettings, for_each_batch, sta
 COUNTER_TOPIC = "counters"
 
 
-class _PublishingJob:
+class _PublishingJob(ABC):
     """What the totals of the topic and of the bridge share.
 
     A ``deployment`` keeps its own totals and checkpoint; all of them publish to ``output``.
     """
 
-    def __init__(self, spark: SparkSession, output: str, sums: PartialResults, window, deployment):
-        self.spark, self.output, self.window, self._sums = spark, output, window, sums
-        self._deployment = deployment
+    def __init__(self, output: str, sums: PartialResults, window: timedelta, deployment: int):
+        self.spark, self.output, self.window = sums.parts.spark, output, window
+        self._sums, self._deployment = sums, deployment
         self.publisher = publishing.Publisher(sums, output, window, deployment)
 
     def deliver(self, endpoint: Endpoint | None, settings: StreamSettings) -> StreamingQuery:
@@ -57,8 +58,9 @@ class _PublishingJob:
     def receipts(self) -> DataFrame:
         return self.spark.read.schema(RECEIPT_SCHEMA).parquet(f"{self.output}/receipts")
 
+    @abstractmethod
     def _add(self, rows: DataFrame, load: Load) -> None:
-        raise NotImplementedError
+        """Add a batch's events to the totals, and keep its rejects."""
 
     def _run(self, rows: DataFrame, settings: StreamSettings) -> StreamingQuery:
         """Count rows with an ``arrived_ts``; those without a ``reason`` only tell the time.
@@ -67,22 +69,21 @@ class _PublishingJob:
         of a backlog causes no corrections.
         """
         self.publisher.resume()
-        clock = []
+        now = publishing.EARLIEST
 
         def handle(batch: DataFrame, load: Load) -> None:
+            nonlocal now
             summary = batch.selectExpr("unix_micros(max(arrived_ts))", "count(reason)")
             newest, counted = summary.first()
-            clock[:] = [max([newest - micros(settings.delay), *clock])]
+            now = max(now, newest - micros(settings.delay))
             if counted:
                 self._add(batch.where("reason IS NOT NULL"), load)
             if settings.mode is Mode.LIVE:
-                self.publisher.publish(*clock)
+                self.publisher.publish(now)
 
         query = for_each_batch(rows, settings.for_stage(f"totals-{self._deployment}"), handle)
-        if settings.mode is Mode.DRAIN:
-            self.publisher.publish(publishing.LATEST)
-        elif settings.mode is Mode.CATCH_UP and clock:
-            self.publisher.publish(*clock)
+        if settings.mode is not Mode.LIVE:
+            self.publisher.publish(publishing.LATEST if settings.mode is Mode.DRAIN else now)
         return query
 
 
@@ -98,7 +99,7 @@ class TotalsJob(_PublishingJob):
         deployment: int = 1,
     ):
         self.store = CorrectableTotals(spark, f"{output}/deployments/{deployment}", window, fields)
-        super().__init__(spark, output, self.store.totals, window, deployment)
+        super().__init__(output, self.store.totals, window, deployment)
 
     def run(
         self, messages: DataFrame, settings: StreamSettings, wall_clock: bool = False
@@ -110,9 +111,11 @@ class TotalsJob(_PublishingJob):
         """
         rows = decoded_for_totals(messages, self.store.fields)
         if wall_clock:
-            ticks = self.spark.readStream.format("rate-micro-batch")
-            ticks = ticks.options(rowsPerBatch=1, numPartitions=1).load()
-            rows = rows.unionByName(ticks.selectExpr("timestamp AS arrived_ts"), True)
+            # A tick makes a batch happen although no message came.
+            source = self.spark.readStream.format("rate-micro-batch")
+            ticks = source.options(rowsPerBatch=1, numPartitions=1).load()
+            ticks = ticks.selectExpr("timestamp AS arrived_ts")
+            rows = rows.unionByName(ticks, allowMissingColumns=True)
             rows = rows.withColumn("arrived_ts", F.current_timestamp())
             settings = replace(settings, delay=timedelta(0))
         return self._run(rows, settings)
@@ -148,7 +151,7 @@ class BridgeTotalsJob(_PublishingJob):
             "total bigint, events bigint, requests bigint, revision bigint",
             revision=F.max,
         )
-        super().__init__(spark, output, sums, window, deployment)
+        super().__init__(output, sums, window, deployment)
         self._seen = Table(spark, f"{folder}/requests", "request_id bigint, arrived_ts timestamp")
         self._skipped = Table(
             spark,
@@ -192,7 +195,5 @@ class BridgeTotalsJob(_PublishingJob):
         self._sums.add(totals.withColumn("revision", F.lit(self._sums.parts.version() + 1)), load)
         rejects = new.where(F.col("reason") != OK).distinct()
         rejects = rejects.withColumn("window_start", floor_time("arrived_ts", self.window))
-        self._skipped.append(rejects, load)
-        self._seen.append(new.where("position IS NULL OR position = 0"), load)
-        for table in (self._skipped, self._seen):
-            table.compact()
+        add_part(self._skipped, rejects, load)
+        add_part(self._seen, new.where("position IS NULL OR position = 0"), load)
