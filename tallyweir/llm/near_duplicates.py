@@ -92,15 +92,20 @@ def _linked_classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``id`` and ``class_id`` of the documents that have a link."""
     sketched = texts.select("id", _sketch("text", similarity).alias("sketch"))
     sketches = materialize(sketched.select("id", "sketch.*"), "sketches")
-    firsts = sketches.groupBy("digest", "check").agg(F.min("id").alias("first"))
-    with_first = sketches.join(firsts, ["digest", "check"])
-    copies = with_first.where("id <> first").selectExpr("first AS a", "id AS b")
+    firsts = sketches.groupBy("digest", "check").agg(F.min("id").alias("a"), F.max("id").alias("z"))
+    copies = materialize(
+        _joined(sketches, firsts.where("a < z"), ["digest", "check"])
+        .where("id <> a")
+        .selectExpr("a", "id AS b", "digest"),
+        "copies",
+    )
+    originals = sketches.join(copies.selectExpr("b AS id", "digest"), ["id", "digest"], "left_anti")
 
-    members = materialize(_shared_buckets(with_first.where("id = first"), similarity), "buckets")
+    members = materialize(_shared_buckets(originals, similarity), "buckets")
     candidates = materialize(texts.join(members, "id", "left_semi"), "candidates")
 
     star_links = _verified_links(_anchor_tiles(members, similarity), candidates, similarity)
-    classes = materialize(connected_components(star_links.union(copies)), "classes")
+    classes = materialize(connected_components(star_links.union(copies.drop("digest"))), "classes")
     other_links = materialize(
         _verified_links(_remaining_tiles(members, classes, similarity), candidates, similarity),
         "links",
@@ -115,7 +120,7 @@ def _linked_classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
             .selectExpr("node", "coalesce(merged, component) AS component")
         )
     least = classes.groupBy("component").agg(F.min("node").alias("class_id"))
-    return classes.join(least, "component").selectExpr("node AS id", "class_id")
+    return _joined(classes, least, "component").selectExpr("node AS id", "class_id")
 
 
 def _sketch(text: str, similarity: Similarity) -> Column:
@@ -148,13 +153,14 @@ def _shared_buckets(sketches: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.min("id").alias("anchor"), F.count("*").alias("size"))
         .where("size > 1")
     )
-    return banded.join(anchors.drop("size"), "bucket")
+    return _joined(banded, anchors.drop("size"), "bucket")
 
 
 def _anchor_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Tiles with an anchor on the left and one block of its buckets' members on the right."""
     others = members.where("id <> anchor").select("anchor", "id", "load").distinct()
-    blocks = others.groupBy("anchor").agg(_block_count(similarity).alias("blocks"))
+    block_count = F.ceil(F.sum("load") / similarity.block).alias("blocks")
+    blocks = materialize(others.groupBy("anchor").agg(block_count), "blocks")
     left = blocks.selectExpr("anchor", "explode(sequence(0, blocks - 1))", "anchor", "true")
     right = others.join(blocks, "anchor").selectExpr(
         "anchor", "pmod(xxhash64(id), blocks)", "id", "false"
@@ -175,10 +181,8 @@ def _remaining_tiles(members: DataFrame, classes: DataFrame, similarity: Similar
         .selectExpr("bucket", "anchor", "id", "load", "coalesce(component, id) AS label")
     )
     open_buckets = labelled.groupBy("bucket").agg(F.expr("min(label) <> max(label) AS is_open"))
-    pools = materialize(
-        labelled.join(open_buckets.where("is_open"), "bucket", "left_semi").drop("bucket").distinct(),
-        "pools",
-    )
+    unresolved = _joined(labelled, open_buckets.where("is_open").drop("is_open"), "bucket")
+    pools = materialize(unresolved.drop("bucket").distinct(), "pools")
     shapes = (
         pools.groupBy("anchor", "label")
         .agg(F.sum("load").alias("load"))
@@ -192,7 +196,7 @@ def _remaining_tiles(members: DataFrame, classes: DataFrame, similarity: Similar
         )
     )
     return (
-        pools.join(shapes, "anchor")
+        _joined(pools, shapes, "anchor")
         .selectExpr(
             "*",
             "if(label = largest, minor + pmod(xxhash64(id), major), pmod(xxhash64(id), minor)) own",
@@ -211,8 +215,13 @@ def _remaining_tiles(members: DataFrame, classes: DataFrame, similarity: Similar
     )
 
 
-def _block_count(similarity: Similarity) -> Column:
-    return F.ceil(F.sum("load") / similarity.block)
+def _joined(rows: DataFrame, groups: DataFrame, keys: str | list[str]) -> DataFrame:
+    """Join rows to one aggregate per group, any of which may hold much of the corpus.
+
+    Spark splits a large group only if the other side is not aggregated in the same stage. Stored,
+    that side also has a known size, and is broadcast if it is small.
+    """
+    return rows.join(materialize(groups, "groups"), keys)
 
 
 def _verified_links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
