@@ -1,3 +1,5 @@
+"""The pages here, the broken ones too, are made up for the tests."""
+
 import html
 import re
 
