@@ -1,3 +1,5 @@
+"""The streaming jobs. The broken payloads here are made up for the tests."""
+
 import json
 from datetime import timedelta
 from pathlib import Path
