@@ -98,15 +98,16 @@ def _grow(examples: Examples, is_target: np.ndarray, first: str) -> Rule:
 
 def _sure_coverage(
     rule: Rule, examples: Examples, is_target: np.ndarray, slack: Mapping[str, float]
-) -> int:
-    """The targets that a rule covers with room to spare, less a price for near misses."""
+) -> float:
+    """The targets that a rule covers with room to spare, discounted for others that come close."""
 
     def covered(inward: int) -> np.ndarray:
         steps = [inward * slack[it.statistic] * (1 if it.above else -1) for it in rule]
         moved = [it._replace(threshold=it.threshold + step) for it, step in zip(rule, steps)]
         return _covers(moved, examples)
 
-    return covered(1)[is_target].sum() - _MISTAKE_PRICE * covered(-1)[~is_target].sum()
+    sure, close = covered(1)[is_target].sum(), covered(-1)[~is_target].sum()
+    return sure * sure / (sure + _MISTAKE_PRICE * close + 1)
 
 
 def _best_cut(name: str, values: np.ndarray, is_target: np.ndarray):
