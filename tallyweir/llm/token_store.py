@@ -77,7 +77,8 @@ class TokenStore:
             .repartition("part")
             .sortWithinPartitions("part")
             .mapInArrow(self._locate, "key bigint, shard bigint, offset bigint, length bigint")
-            .repartition("shard")
+            # These rows are small and what they point to is not, so Spark must not merge the tasks.
+            .repartition(max(len(self.shard_files), 1), "shard")
             .sortWithinPartitions("shard", "offset")
             .mapInArrow(self._load, "key bigint, start bigint, n_tokens bigint, ids binary")
             .withColumnRenamed("key", key)
