@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyweir.llm.prefilter import anti_join, possible_partners, semi_join
 from tallyweir.llm.probminhash import SLOT_TYPE, Shingles, probability_jaccard
 from tallyweir.llm.texts import binary_array, map_texts, whole_text
 from tallyweir.operators.graph import connected_components
@@ -80,7 +81,7 @@ def drop_near_duplicates(
     Rows with a null key stay, and so do all rows that share a kept key.
     """
     dropped = _linked_classes(_texts(docs, key, text), similarity).where("class_id <> id")
-    return docs.join(dropped, docs[key] == dropped["id"], "left_anti")
+    return anti_join(docs, key, materialize(dropped.select("id"), "dropped"))
 
 
 def _texts(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -102,7 +103,7 @@ def _linked_classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     originals = sketches.join(copies.selectExpr("b AS id", "digest"), ["id", "digest"], "left_anti")
 
     members = materialize(_shared_buckets(originals, similarity), "buckets")
-    candidates = materialize(texts.join(members, "id", "left_semi"), "candidates")
+    candidates = materialize(semi_join(texts, "id", members.select("id")).distinct(), "candidates")
 
     star_links = _verified_links(_anchor_tiles(members, similarity), candidates, similarity)
     classes = materialize(connected_components(star_links.union(copies.drop("digest"))), "classes")
@@ -153,7 +154,8 @@ def _shared_buckets(sketches: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.min("id").alias("anchor"), F.count("*").alias("size"))
         .where("size > 1")
     )
-    return _joined(banded, anchors.drop("size"), "bucket")
+    anchors = materialize(anchors.drop("size"), "anchors")
+    return possible_partners(banded, "bucket", anchors.select("bucket")).join(anchors, "bucket")
 
 
 def _anchor_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:

@@ -28,7 +28,10 @@ def map_texts(
 
     @F.arrow_udf(result_type)
     def over_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(chunk) for chunk in chunks(texts)])
+        results = pa.concat_arrays([function(chunk) for chunk in chunks(texts)])
+        # Workers outlive their tasks, and would otherwise hold on to their largest batch's memory.
+        pa.default_memory_pool().release_unused()
+        return results
 
     return over_chunks(whole_text(text))
 

@@ -6,7 +6,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from tallyweir.llm import queries
+from tallyweir.llm import prefilter, queries
 from tallyweir.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from tallyweir.llm.probminhash import Shingles, probability_jaccard
 from tests.llm.corpus import LONG_TEXT, pairs, prose
@@ -93,6 +93,17 @@ def test_the_query_matches_brute_force(spark, sample_dir, sample_texts):
     assert found == {key: (label, key == label) for key, label in expected.items()}
 
 
+def test_the_bitmap_never_changes_a_joins_result(table, monkeypatch):
+    # So small that most keys share a bit with another.
+    monkeypatch.setattr(prefilter, "_WORDS", 2)
+    ids = [*range(-200, 200), 3, None]
+    rows = table("id int, bitmap_word string", [(key, "mine") for key in ids])
+    keys = table("id bigint", [(key,) for key in range(0, 900, 3)] * 2)
+    for join, wanted in ((prefilter.semi_join, True), (prefilter.anti_join, False)):
+        expected = [(key, "mine") for key in ids if (key in range(0, 900, 3)) == wanted]
+        assert Counter(map(tuple, join(rows, "id", keys).collect())) == Counter(expected)
+
+
 def test_odd_rows(odd_docs, no_docs, docs_of):
     docs = odd_docs.unionByName(docs_of([f"{LONG_TEXT} and more"]), allowMissingColumns=True)
     classes = pairs(near_duplicate_classes(docs), "doc_id", "class_id")
