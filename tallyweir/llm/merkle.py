@@ -13,8 +13,7 @@ Digests below the root are shortened to 48 bits in the string; the root covers t
 """
 
 import re
-from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from hashlib import sha256
 from typing import NamedTuple
 
@@ -55,9 +54,20 @@ def root(fingerprint_column: Column | str) -> Column:
 def likeness(one: Column | str, other: Column | str) -> Column:
     """The share of two texts' characters that lie in sentences both have; null for a null.
 
-    It is 1 for equal texts, empty ones included. The order of sentences does not count.
+    It is 1 for equal texts, empty ones included. The order of sentences does not count, and
+    neither do repeats.
     """
-    return _compared(likeness_of, pa.float64(), "double", one, other)
+
+    def characters(leaves: Column) -> Column:
+        lengths = F.transform(leaves, lambda it: F.conv(F.substr(it, F.lit(_SHOWN + 1)), 16, 10))
+        return F.aggregate(lengths, F.lit(0.0), lambda total, length: total + length.cast("double"))
+
+    mine, theirs = (
+        F.array_distinct(F.regexp_extract_all(tree, F.lit(f"{_SEPARATORS[-1]}([0-9a-f]+)")))
+        for tree in (one, other)
+    )
+    shared, total = characters(F.array_intersect(mine, theirs)), characters(F.concat(mine, theirs))
+    return F.when(root(one) == root(other), 1.0).otherwise(2 * shared / total)
 
 
 def edited_spans(before: Column | str, after: Column | str) -> Column:
@@ -66,8 +76,15 @@ def edited_spans(before: Column | str, after: Column | str) -> Column:
     Positions are code points, and an end is exclusive. Swap the arguments to find what was
     removed. A null fingerprint gives null.
     """
-    spans = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-    return _compared(edits_of, spans, "array<struct<start: bigint, end: bigint>>", before, after)
+    ship_library(SparkSession.active())
+
+    @F.arrow_udf("array<struct<start: bigint, end: bigint>>")
+    def compare(befores: pa.Array, afters: pa.Array) -> pa.Array:
+        pairs = zip(befores.to_pylist(), afters.to_pylist())
+        spans = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+        return pa.array([edits_of(old, new) if old and new else None for old, new in pairs], spans)
+
+    return compare(before, after)
 
 
 def fingerprint_of(text: str) -> str:
@@ -86,17 +103,6 @@ def fingerprint_of(text: str) -> str:
     return _branch(0, sections)[1]
 
 
-def likeness_of(one: str, other: str) -> float:
-    if one == other:
-        return 1.0
-    mine, theirs = (Counter(_leaves(_parse(tree))) for tree in (one, other))
-    shared, total = (
-        sum(leaf.length * count for leaf, count in leaves.items())
-        for leaves in (mine & theirs, mine + theirs)
-    )
-    return 2 * shared / total
-
-
 def edits_of(before: str, after: str) -> list[tuple[int, int]]:
     known, spans = set(), []
 
@@ -138,20 +144,3 @@ def _parse(written: str, depth: int = 0) -> Node:
     digest, *parts = written.split(_SEPARATORS[depth])
     children = [_parse(part, depth + 1) for part in parts]
     return Node(digest, sum(child.length for child in children), children)
-
-
-def _leaves(tree: Node) -> Iterator[Node]:
-    for section in tree.children:
-        for paragraph in section.children:
-            yield from paragraph.children
-
-
-def _compared(function: Callable, arrow_type: pa.DataType, result_type: str, one, other) -> Column:
-    ship_library(SparkSession.active())
-
-    @F.arrow_udf(result_type)
-    def compare(ones: pa.Array, others: pa.Array) -> pa.Array:
-        pairs = zip(ones.to_pylist(), others.to_pylist())
-        return pa.array([function(a, b) if a and b else None for a, b in pairs], arrow_type)
-
-    return compare(one, other)
