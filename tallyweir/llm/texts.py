@@ -13,6 +13,7 @@ from tallyweir.llm.shipping import ship_library
 
 # The helpers' temporary arrays are a multiple of this, whatever the size of Spark's batches.
 CHUNK_BYTES = 1 << 21
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text(text: Column | str) -> Column:
@@ -23,8 +24,15 @@ def whole_text(text: Column | str) -> Column:
 def map_texts(
     function: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str
 ) -> Column:
-    """Apply ``function``, which gives one value per text, to chunks of whole texts."""
-    ship_library(SparkSession.active())
+    """Apply ``function``, which gives one value per text, to chunks of whole texts.
+
+    A session that has not chosen a size for Arrow batches gets a small one. Spark's default lets
+    each task hold several hundred megabytes of texts and results outside the heap.
+    """
+    spark = SparkSession.active()
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(2 * CHUNK_BYTES))
 
     @F.arrow_udf(result_type)
     def over_chunks(texts: pa.Array) -> pa.Array:
