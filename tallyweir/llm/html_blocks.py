@@ -44,16 +44,19 @@ _HEADER_WORDS = _names("header head")
 _QUALIFIERS = _names("has with no without and")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Prose beside a headline counts so many times in the search for the article's container.
+_HEADLINE_WEIGHT = 4
 
 
 class Block(NamedTuple):
     """A run of text between two block-level tags.
 
     ``link_density`` is the share of its characters that lie in links. ``in_densest`` says whether
-    the block is inside the container that directly holds the most prose, and ``in_furniture``
-    whether an enclosing element declares itself as something else than content. ``in_content``
-    means the article element around that container or, without one, any element that is named as
-    content. For a block outside, ``content_elsewhere`` is the share of the prose that lies there.
+    the block is inside the container that holds the most prose, ``under_headline`` whether that
+    container also holds a headline, and ``in_furniture`` whether an enclosing element declares
+    itself as something else than content. ``in_content`` means the article element around that
+    container or, without one, any element that is named as content. For a block outside,
+    ``content_elsewhere`` is the share of the prose that lies there.
     """
 
     text: str
@@ -63,6 +66,7 @@ class Block(NamedTuple):
     in_furniture: bool
     in_content: bool
     in_densest: bool
+    under_headline: bool
     content_elsewhere: float
 
 
@@ -108,10 +112,7 @@ def split_blocks(html: str) -> list[Block]:
     _excuse_wrappers(parser.regions, parser.blocks)
 
     prose = [block for block in parser.blocks if not _is_furniture(block.place)]
-    held = Counter()
-    for block in prose:
-        held[_holder(block.place)] += block.unlinked_words
-    densest = max(held, key=held.get, default=None)
+    densest, has_headline = _densest(parser.containers, parser.blocks, prose)
     inside = {densest: True, None: False}
     article = densest and densest.article
 
@@ -119,7 +120,7 @@ def split_blocks(html: str) -> list[Block]:
         return place.article is article if article else place.content
 
     declared = sum(block.unlinked_words for block in prose if in_content(block.place))
-    content_share = declared / max(held.total(), 1)
+    content_share = declared / max(sum(block.unlinked_words for block in prose), 1)
     return [
         Block(
             text,
@@ -129,6 +130,7 @@ def split_blocks(html: str) -> list[Block]:
             _is_furniture(place),
             in_content(place),
             _lies_in(place, inside),
+            has_headline and _lies_in(place, inside),
             0.0 if in_content(place) else content_share,
         )
         for text, link_density, _, place in parser.blocks
@@ -158,9 +160,42 @@ def _is_furniture(place: _Element) -> bool:
     return bool(place.region and place.region.is_furniture)
 
 
-def _holder(place: _Element) -> _Element:
-    """The container that a block's words count for. A div with bare text is just a paragraph."""
-    return place.parent.container if place.tag == "div" else place.container
+def _densest(
+    containers: list[_Element], blocks: list[_Text], prose: list[_Text]
+) -> tuple[_Element | None, bool]:
+    """The container with the most prose, and whether it holds a headline.
+
+    A div or section around one block is just a paragraph, and a section beside a headline is a
+    part of its text: their words count for the container around them. An article element with a
+    headline wins over everything outside it, so that a short one is not taken for a teaser.
+    """
+    sizes = Counter(block.place.container for block in blocks)
+    for container in reversed(containers):
+        sizes[container.parent.container] += sizes[container]
+    headlines = [it.place for it in prose if it.place.heading == "h1" and it.unlinked_words]
+    headed = {place.container for place in headlines}
+    holders = {}
+    for container in containers:
+        outer = container.parent.container
+        is_paragraph = container.tag in ("div", "section") and sizes[container] == 1
+        if is_paragraph or (container.tag == "section" and outer in headed):
+            holders[container] = holders.get(outer, outer)
+
+    def holder(place: _Element) -> _Element:
+        container = place.parent.container if place.tag == "div" else place.container
+        return holders.get(container, container)
+
+    held = Counter()
+    for block in prose:
+        held[holder(block.place)] += block.unlinked_words
+    headed = {it for it in map(holder, headlines) if it.tag not in ("", "body")}
+    articles = {place.article for place in headlines if place.article}
+    densest = max(
+        held,
+        key=lambda it: (it.article in articles, held[it] * _HEADLINE_WEIGHT ** (it in headed)),
+        default=None,
+    )
+    return densest, densest in headed
 
 
 def _lies_in(element: _Element | None, known: dict[_Element | None, bool]) -> bool:
@@ -174,12 +209,13 @@ def _lies_in(element: _Element | None, known: dict[_Element | None, bool]) -> bo
 
 
 class _BlockParser(HTMLParser):
-    """Collects the page's blocks, and its regions in the order in which they open."""
+    """Collects the page's blocks, and its regions and containers in the order of their opening."""
 
     def __init__(self):
         super().__init__()
         self.blocks: list[_Text] = []
         self.regions: list[_Region] = []
+        self.containers: list[_Element] = []
         self._top = _Element()
         self._top.container = self._top
         self._open = Counter()
@@ -251,6 +287,7 @@ class _BlockParser(HTMLParser):
             element.article = element
         if tag in _CONTAINER_TAGS:
             element.container = element
+            self.containers.append(element)
         return element
 
     def _close(self, tag: str, barriers: tuple[str, ...] = ()) -> None:

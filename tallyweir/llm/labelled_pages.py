@@ -43,6 +43,10 @@ _LAYOUTS = (
     "<div>{notice}</div><div>{advert}</div><div>{body}</div><div>{legal}</div>",
     "{brand}{menu}{advert}{menu}{long_article}{links}{legal}{menu}",
     "{menu}{notice}{links}{long_article}{menu}{advert}{menu}{legal}",
+    "<div>{menu}</div><div>{article}</div><div>{menu}</div><div>{legal}</div>",
+    "<div>{brand}{menu}</div><div><div>{article}</div><div>{links}{menu}</div></div>{legal}",
+    "<div>{menu}</div><div>{headline}<section>{body}</section><section>{body}</section></div>",
+    "<nav>{menu}</nav><article>{article}</article><section>{comments}</section>",
     "{article}",
 )
 

@@ -30,6 +30,10 @@ LAYOUTS = {
     "in a form": f"<form><div>{MENU}</div><div id=content>{ARTICLE}</div><p>Send it</p></form>",
     "named wrapper": f"<div class='layout sidebar-right'><div>{MENU}</div>"
     f"<div>{ARTICLE}</div></div>",
+    "wrapped paragraphs": f"<div>{MENU}</div><div>"
+    f"{ARTICLE.replace('<p>', '<div><p>').replace('</p>', '</p></div>')}</div><div>{MENU}</div>",
+    "sections": f"<div>{MENU}</div><div><h1>A &amp; B</h1><section><p>{'<p>'.join(PARAGRAPHS[:2])}"
+    f"</section><section><p>{'<p>'.join(PARAGRAPHS[2:])}</section></div><div>{CHATTER}</div>",
     "unclosed": f"<title>T</title><script>x='<p>no</p>'</script><!-- <p>no --><article>{ARTICLE}"
     "<p hidden>no<div style='display: none'>no</div><![odd]><button>Like</button>",
 }
@@ -45,6 +49,17 @@ def test_articles_are_found_in_layouts_that_were_not_learned(table, tree):
     assert pairs(found, "name", "text") == dict.fromkeys(LAYOUTS, "\n".join(["A & B", *PARAGRAPHS]))
 
 
+def test_a_short_article_is_known_by_its_headline(table, tree):
+    short = "<h1>Road closed</h1><p>It opens again on Monday.</p>"
+    teaser = f"<article><h3><a href=/t>Read on</a></h3>{CHATTER}</article>"
+    pages = [
+        (f"<div>{MENU}</div><div>{short}</div><div>{MENU}</div><div>Made by us since 2001</div>",),
+        (f"<main><article>{short}</article></main><div>{teaser * 3}</div>",),
+    ]
+    found = extract_main_text(table("html string", pages), tree)
+    assert [row.text for row in found.collect()] == ["Road closed\nIt opens again on Monday."] * 2
+
+
 def test_held_out_pages_are_mostly_extracted_exactly(spark, tree):
     found = extract_main_text(labelled_pages(spark, seed=99), tree)
     assert found.selectExpr("avg(int(text = main_text))").first()[0] >= 0.95
