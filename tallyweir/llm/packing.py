@@ -1,5 +1,6 @@
 """Packing documents into training sequences of a fixed length, cutting as few as possible."""
 
+import json
 from collections import defaultdict
 from itertools import accumulate
 
@@ -45,33 +46,45 @@ def cut_into_pieces(
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, key: str = "doc_id", salts: int = 64
+    pieces: DataFrame,
+    capacity: int = SEQUENCE_TOKENS,
+    key: str = "doc_id",
+    salts: int = 64,
+    group_size: int = 1 << 20,
 ) -> DataFrame:
     """Add each piece's ``sequence_id`` (from 0) and its ``offset`` there, by best-fit decreasing.
 
     The packing is that of the whole table, not of its partitions. Spark counts the pieces of each
     ``length``, the counts decide where the n-th piece of a length goes, and Spark ranks the pieces.
-    Pieces of one length are ranked in ``salts`` separate groups, so a common length is spread over
-    that many tasks. Ties go by key and piece, and repeated rows are packed once each. A length
-    that is null or outside 1 to ``capacity`` is an error.
+    Pieces of one length are ranked in at least ``salts`` separate groups of about ``group_size`` at
+    most, so no task grows with a common length. Ties go by key and piece, and repeated rows are
+    packed once each. A length that is null or outside 1 to ``capacity`` is an error.
 
-    At most ``capacity * salts`` counts are collected, and the plan has one row per length.
+    One count per group is collected: ``capacity * salts`` at most, and one more for every
+    ``group_size`` pieces. The plan has one row per length.
     """
     spark = pieces.sparkSession
     kept = [name for name in pieces.columns if name not in ("sequence_id", "offset")]
     stored = materialize(pieces.select(kept), "pieces")
-    salted = stored.select(
+    rows = stored.select(
         F.struct(*kept).alias("row"),
         F.coalesce("length", F.lit(0)).cast("bigint").alias("length"),
-        F.pmod(F.xxhash64(key, "piece"), F.lit(salts)).alias("salt"),
+        F.xxhash64(key, "piece").alias("identity"),
     )
 
-    group_sizes = defaultdict(lambda: [0] * salts)
-    for length, salt, count in salted.groupBy("length", "salt").count().collect():
-        group_sizes[length][salt] = count
+    counts = dict(rows.groupBy("length").count().collect())
     placements = defaultdict(list)
-    for placement in best_fit_decreasing({n: sum(v) for n, v in group_sizes.items()}, capacity):
+    for placement in best_fit_decreasing(counts, capacity):
         placements[placement.length].append(placement)
+
+    groups = {length: max(salts, -(-count // group_size)) for length, count in counts.items()}
+    groups_of = F.from_json(
+        F.lit(json.dumps([groups.get(length) for length in range(capacity + 1)])), "array<bigint>"
+    )
+    salted = rows.withColumn("salt", F.pmod("identity", groups_of[F.col("length")]))
+    group_sizes = {length: [0] * number for length, number in groups.items()}
+    for length, salt, count in salted.groupBy("length", "salt").count().collect():
+        group_sizes[length][salt] = count
     plan = spark.createDataFrame(
         [(n, [0, *accumulate(sizes)], placements[n]) for n, sizes in group_sizes.items()],
         "length bigint, group_starts array<bigint>, "

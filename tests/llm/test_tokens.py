@@ -98,6 +98,17 @@ def test_the_packing_query_matches_brute_force(spark, sample_dir, sample_texts):
     assert fills_of(places) == plain_best_fit([piece[3] for piece in expected], 2048)
 
 
+def test_a_common_length_is_ranked_in_more_groups_and_packed_alike(table):
+    chance = random.Random(0)
+    lengths = [12] * 400 + [chance.randint(1, 32) for _ in range(200)]
+    rows = [(doc_id, 0, length) for doc_id, length in enumerate(lengths)]
+    pieces = table("doc_id bigint, piece int, length bigint", rows)
+    packed = pack_pieces(pieces, 32, salts=1, group_size=20).collect()
+    assert sorted(row[:3] for row in packed) == rows
+    places = [(row.sequence_id, row.offset, row.length) for row in packed]
+    assert fills_of(places) == plain_best_fit(lengths, 32)
+
+
 def test_odd_rows_are_packed_into_sequences_that_hold_every_id(odd_docs, no_docs):
     vocabulary = recipes.training_vocabulary()
     packed = pack_pieces(cut_into_pieces(odd_docs, vocabulary, 512), 512)
