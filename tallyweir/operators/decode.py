@@ -7,7 +7,7 @@ batch and streaming input alike and stays inside the JVM.
 import re
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions.json import fields_of, json_type_sql, with_first_value
@@ -30,6 +30,14 @@ _LONE_SURROGATE = (
 )
 # A string, to be kept, or a fraction whose further digits would make the parser round or give up.
 _LONG_FRACTION = rf"(?s)({_STRING})|(\.[0-9]{{20}})[0-9]++(?![eE])"
+# The parser refuses names and integers of some size. Shorter texts cannot hold either.
+_LONG = 900
+# The last quote of a valid name that is too long to be a known one, or a string to be kept.
+_VALID_CHARACTER = rf'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u{_HEX}{{4}})'
+_LONG_NAME = rf'(?s)"{_VALID_CHARACTER}{{{_LONG},}}+(")(?=\s*+:)|({_STRING})'
+# Everything up to the next value that is a very long integer, and that integer.
+_INTEGER = rf"(?<=[:,\[\s])-?[1-9][0-9]{{{_LONG},}}+(?=\s*+[,\]}}])"
+_LONG_INTEGER = rf'(?s)\G((?:{_STRING}|(?!{_INTEGER})[^"])*+)({_INTEGER})'
 
 
 @dataclass(frozen=True)
@@ -70,8 +78,7 @@ def decode_messages(
     """
     rows = messages.withColumn("_text", utf8_text(payload))
     rows = rows.withColumn("_plain", F.col("_text").rlike(_plain_pattern(fields)))
-    readable = F.regexp_replace("_text", _LONE_SURROGATE, r"$1\\uFFFD")
-    readable = F.regexp_replace(readable, _LONG_FRACTION, "$1$2")
+    readable = _readable(F.col("_text"))
     rows = rows.withColumn("_text", F.when(F.col("_plain"), F.col("_text")).otherwise(readable))
     rows, parsed = _parse(rows, "if(_plain, NULL, _text)", fields)
     # A filter on a plain projection is pushed below it with its own copy of the expression, which
@@ -123,6 +130,19 @@ def recover_misnamed(rejects: DataFrame, fields: EventFields = DEFAULT_FIELDS) -
     return events.drop("_repaired")
 
 
+def _readable(text: Column) -> Column:
+    """Respell what the parser would garble or refuse, in ways that leave the outcome the same.
+
+    An empty name is as unknown as a long one, and an integer in quotes gives the same user and is
+    as far beyond a counter's range.
+    """
+    shortened = F.regexp_replace(text, _LONG_NAME, "$1$1$2")
+    shortened = F.regexp_replace(shortened, _LONG_INTEGER, '$1"$2"')
+    text = F.when(F.octet_length(text) > _LONG, shortened).otherwise(text)
+    text = F.regexp_replace(text, _LONE_SURROGATE, r"$1\\uFFFD")
+    return F.regexp_replace(text, _LONG_FRACTION, "$1$2")
+
+
 def _plain_pattern(fields: EventFields) -> str:
     """The shape that producers normally send, which is valid as it stands and needs no parser.
 

@@ -57,6 +57,16 @@ CASES = [
     (b'{"counter":"x"}', "bad_type", None, None),
     (b'{"user":"a","counter":1,"x":null}', "unknown_field", None, None),
     (b'{"User":"a","counter":"x"}', "unknown_field", None, None),
+    (b'{"user":"a","' + b"n\\n" * 30_000 + b'" :1}', "unknown_field", None, None),
+    (b'{"user":{"' + b"n" * 60_000 + b'":1}}', "bad_type", None, None),
+    (b'{"user":"a","' + b"n" * 60_000 + b'\\x":1}', "malformed", None, None),
+    (b'{"user": "' + b"n" * 60_000 + b'"}', "ok", "n" * 60_000, 0),
+    (b'{"counter":1,"user": -' + b"8" * 1100 + b" }", "ok", "-" + "8" * 1100, 1),
+    (b'{"user":":' + b"8" * 1100 + b',"}', "ok", ":" + "8" * 1100 + ",", 0),
+    (b'{"user":"a","counter":' + b"8" * 1100 + b"}", "bad_type", None, None),
+    (b'{"x":[' + b"8" * 1100 + b"," + b"8" * 1100 + b"]}", "unknown_field", None, None),
+    (b'{"user":0' + b"8" * 1100 + b"}", "malformed", None, None),
+    (b'{"user":"a", ' + b"8" * 1100 + b":1}", "malformed", None, None),
     (b'{"counter":1}', "null_key", None, None),
     (b'{"user":"a","user":null}', "null_key", None, None),
     (b"{}", "null_key", None, None),
