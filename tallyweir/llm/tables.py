@@ -11,3 +11,9 @@ PAGES = InputTable("pages", "page_id bigint, url string, html string")
 
 # Judgements on some of the documents, each 0 or 1.
 LABELS = InputTable("labels", "doc_id bigint, quality int, toxic int")
+
+# One vector per row, with a class that several may share.
+EMBEDDINGS = InputTable("embeddings", "vec_id bigint, embedding array<float>, label int")
+
+# One row per turn of a finished conversation.
+CONVERSATIONS = InputTable("conversations", "conv_id bigint, turn bigint, role string, text string")
