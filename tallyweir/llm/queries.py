@@ -14,9 +14,11 @@ from tallyweir.llm.quality_classifier import score_quality, train_quality_classi
 from tallyweir.llm.quality_rules import apply_quality_rules, learn_quality_rules
 from tallyweir.llm.secret_samples import training_samples
 from tallyweir.llm.secret_scan import PATTERNS, scan_secrets
-from tallyweir.llm.tables import DOCUMENTS, PAGES
+from tallyweir.llm.tables import DOCUMENTS, EMBEDDINGS, PAGES
 from tallyweir.llm.token_store import TokenStore, write_token_store
 from tallyweir.llm.tokenization import token_count
+from tallyweir.llm.vector_codes import encode_vectors, is_finite, train_codebooks
+from tallyweir.operators.groups import with_group_aggregates
 from tallyweir.workspace import materialize, new_folder
 
 # The notices whose exact places the licence report counts.
@@ -122,3 +124,20 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         F.array_join(spans, ",").alias("spans"),
     )
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every finite embedding as four bytes, with its own error and that of its whole label."""
+    vectors = EMBEDDINGS.load(spark, data_dir).where(is_finite("embedding"))
+    books = train_codebooks(vectors)
+    codes = materialize(encode_vectors(vectors, books).drop("embedding"), "codes")
+    # Inside a struct, null labels are equal.
+    codes = codes.withColumn("label", F.struct("label"))
+    codes = with_group_aggregates(codes, ["label"], "vec_id", label_error=(F.try_sum, "error"))
+    return codes.select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(books.sha256()).alias("codebooks_sha256"),
+    )
