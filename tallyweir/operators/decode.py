@@ -11,6 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions.json import fields_of, json_type_sql, with_first_value
+from tallyweir.functions.json_syntax import (
+    STRING_CONTENT,
+    STRING_END,
+    VALID_CHARACTER,
+    without_lone_surrogates,
+)
 from tallyweir.functions.text import utf8_text
 
 OK = "ok"
@@ -22,19 +28,13 @@ REJECT_REASONS = (MALFORMED, UNKNOWN_FIELD, BAD_TYPE, NULL_KEY)
 
 MESSAGE_ID = ("partition_no", "offset_no")
 
-_HEX, _STRING = "[0-9a-fA-F]", r'"(?:[^"\\]++|\\.)*+"'
-# Everything up to the next escape of half a surrogate pair, and that escape.
-_LONE_SURROGATE = (
-    rf"(?s)\G((?:[^\\]++|\\[^u]|\\u(?![dD][89a-fA-F])|\\u[dD][89abAB]{_HEX}{{2}}\\u[dD][c-fC-F])*+)"
-    rf"\\u[dD][89a-fA-F]{_HEX}{{2}}"
-)
+_STRING = f'"{STRING_CONTENT}{STRING_END}'
 # A string, to be kept, or a fraction whose further digits would make the parser round or give up.
 _LONG_FRACTION = rf"(?s)({_STRING})|(\.[0-9]{{20}})[0-9]++(?![eE])"
 # The parser refuses names and integers of some size. Shorter texts cannot hold either.
 _LONG = 900
 # The last quote of a valid name that is too long to be a known one, or a string to be kept.
-_VALID_CHARACTER = rf'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u{_HEX}{{4}})'
-_LONG_NAME = rf'(?s)"{_VALID_CHARACTER}{{{_LONG},}}+(")(?=\s*+:)|({_STRING})'
+_LONG_NAME = rf'(?s)"{VALID_CHARACTER}{{{_LONG},}}+(")(?=\s*+:)|({_STRING})'
 # Everything up to the next value that is a very long integer, and that integer.
 _INTEGER = rf"(?<=[:,\[\s])-?[1-9][0-9]{{{_LONG},}}+(?=\s*+[,\]}}])"
 _LONG_INTEGER = rf'(?s)\G((?:{_STRING}|(?!{_INTEGER})[^"])*+)({_INTEGER})'
@@ -139,8 +139,7 @@ def _readable(text: Column) -> Column:
     shortened = F.regexp_replace(text, _LONG_NAME, "$1$1$2")
     shortened = F.regexp_replace(shortened, _LONG_INTEGER, '$1"$2"')
     text = F.when(F.octet_length(text) > _LONG, shortened).otherwise(text)
-    text = F.regexp_replace(text, _LONE_SURROGATE, r"$1\\uFFFD")
-    return F.regexp_replace(text, _LONG_FRACTION, "$1$2")
+    return F.regexp_replace(without_lone_surrogates(text), _LONG_FRACTION, "$1$2")
 
 
 def _plain_pattern(fields: EventFields) -> str:

@@ -3,6 +3,7 @@
 import json
 import math
 import re
+import time
 from decimal import Decimal
 from random import Random
 
@@ -158,6 +159,16 @@ def test_large_and_deep_payloads_do_not_stop_decoding(topic):
     ]
 
 
+def test_a_string_that_never_closes_is_read_only_once(topic):
+    twice_encoded = json.dumps({"user": json.dumps([{"user": "a"}] * 60_000)}).encode()
+    payloads = [b'{"user":"' + b'\\"' * 500_000, twice_encoded[:-2], twice_encoded[:-5]]
+    outcomes(topic, [b"{"])
+    started = time.monotonic()
+    assert {outcome[1] for outcome in outcomes(topic, payloads)} == {"malformed"}
+    # Reading on to the end from every escaped quote would take hours.
+    assert time.monotonic() - started < 20
+
+
 def test_half_a_surrogate_pair_still_names_a_user(topic):
     payloads = [b'{"user":"a\\ud83e"}', b'{"user":"a\\ud83ex"}', b'{"user":"a\\udd8a"}']
     assert {(reason, user[0]) for _, reason, user, _ in outcomes(topic, payloads)} == {("ok", "a")}
