@@ -7,10 +7,20 @@ from tallyweir.jobs.event_store import EventStore, quarantine_table
 from tallyweir.jobs.retention import TopicArchive
 from tallyweir.operators import decode, partitions, rejects, sketches
 from tallyweir.operators.decode import MESSAGE_ID
+from tallyweir.operators.records import RecordType, decode_records, with_causes
+from tallyweir.sinks.parquet import store
 from tallyweir.sources.increments import time_slices
 from tallyweir.sources.tables import CONSUMER_COMMITS, TOPIC_MESSAGES
 from tallyweir.workspace import materialize, new_folder
 
+# Events with the further fields that newer producers send, and with room for larger counters.
+EXTENDED_EVENT = RecordType(
+    "user string, counter bigint, unit string, source string, "
+    "meta struct<retry: boolean, tags: array<string>>",
+    required=["user"],
+    defaults={"counter": 0},
+)
+
 
 def value_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's bytes as text."""
@@ -36,6 +46,28 @@ def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode.readable_rejects(quarantine.read())
 
 
+def reject_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a report that names each reject's offending field, or where its JSON breaks."""
+    skipped = decode.rejected_messages(TOPIC_MESSAGES.load(spark, data_dir))
+    causes = with_causes(skipped.select(*MESSAGE_ID, "reason", "payload"), RecordType.of_events())
+    return store(causes.drop("payload"), new_folder(spark, "reject-report"))
+
+
+def decode_by_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message decoded strictly as an extended event, with its nested fields spread out."""
+    return decode_records(TOPIC_MESSAGES.load(spark, data_dir), EXTENDED_EVENT).selectExpr(
+        *MESSAGE_ID,
+        "reason",
+        "record.user AS user_name",
+        "record.counter",
+        "record.unit",
+        "record.source",
+        "record.meta.retry",
+        "array_size(record.meta.tags) AS tag_count",
+        "array_join(record.meta.tags, ',') AS tags",
+    )
+
+
 def reject_rate_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted and rejected messages, by reason, per hour and partition."""
     return rejects.hourly_reject_rates(_decoded(spark, data_dir))

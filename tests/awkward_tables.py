@@ -32,6 +32,11 @@ _ODD_PAYLOADS = [
     b'{"usr":"ada","counter":3}',
     '{"User":"é","é":1,"è":{"a":1,"a":2},"\\u00e9":null,"":[]} tail'.encode(),
     b'{"User":"ada","counter":false}',
+    b'{"user":"ada","unit":7,"source":"app","meta":{"retry":true,"tags":["a",null,1]}}',
+    b'{"user":"ada","counter":"9223372036854775807","meta":1,"meta":{"tags":[]}}',
+    b'{"user":[],"meta":{"retry":false,"Tags":[]}}',
+    b'{"user":"ada","meta":{"retry":"true"}}',
+    b'{"meta":{"tags":[{"other":1}]}}',
 ]
 _ODD_BODIES = [
     None,
@@ -49,6 +54,7 @@ _ODD_BODIES = [
 ]
 _TEXTS = [None, "INVALID", "INVALID", "invalid", " INVALID\t", "ınvalid", "", " ", "a\nb\n"]
 _TEXTS += ["a\rb", "it's %s {}", "é", "ok", "ok", "ok"]
+_TEXTS += ["é\n;999999999;0.01", ";0;1.00", "a;7;0.07", "a;1;0.00", "a;1;1.5", "a;1;1.50\n"]
 _ERRORS = ["app.Boom: made up\n\tat somewhere", "app.Boom", "app.Lost\n", "no class here", None]
 _RUNS = [f"{number * 0x9E3779B1 % 2**32:08x}" for number in range(1, 61)]
 _DEPLOYMENTS = ["east", "east", "west", "West"]
@@ -152,7 +158,7 @@ def _submissions(random: Random) -> list[tuple]:
             round(_near_midnight(random)),
             random.choice(["cron", "cron", "cron", "manual", None]),
             random.choice([None, -1, 0, 1, 2, 3]),
-            random.choice(["1.0", "1.0", "1.1", None]),
+            random.choice(["2.3.0", "2.3.0", "2.4.1-rc", None]),
             rerun_of.get(run),
         )
         for run in _RUNS
