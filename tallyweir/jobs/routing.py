@@ -13,9 +13,10 @@ from tallyweir.filesystem import FileSystem
 from tallyweir.functions.text import run_name
 from tallyweir.operators import routing
 from tallyweir.operators.runs import FAILED, FINISHED, RUNNING
-from tallyweir.sinks.lines import FOLDER, append_lines, read_lines
-from tallyweir.sinks.parquet import read_if_present, store
-from tallyweir.sinks.staging import StagedFiles
+from tallyweir.session import no_rows
+from tallyweir.sinks.lines import FOLDER, read_lines, write_route
+from tallyweir.sinks.parquet import store
+from tallyweir.sinks.run_folders import finished_folders, run_folder, status_folder, status_path
 
 _STATUS_SCHEMA = (
     "run_id string, state string, start_us bigint, end_us bigint, success_count bigint, "
@@ -28,32 +29,46 @@ class Run:
 
     def __init__(self, spark: SparkSession, output: str, policy: routing.RoutingPolicy):
         self.id, self.start_us = uuid.uuid4().hex, time.time_ns() // 1000
-        self.files = StagedFiles(spark, output, self.id)
         self.counts = {"success_count": 0, "error_count": 0}
-        self._policy = policy
+        self._files, self._output, self._policy = FileSystem(spark, output), output, policy
+        self._folders: list[str] = []
 
     def write(self, records: DataFrame) -> None:
-        """Write lines, audit and counters to the run's own folder, which no reader sees."""
-        routed, folder = routing.route_records(records, self._policy), self.files.folder
-        append_lines(routed, f"{folder}/lines")
-        audit = store(routing.audit_trail(routed), f"{folder}/audit/run_id={self.id}")
-        # Counting the stored log reads three narrow columns, not the records' text again.
-        totals = Observation()
-        counters = routing.count_outcomes(routing.with_logged_route(audit)).observe(
+        """Write audit, counters and lines to the run's own folders, which readers still skip.
+
+        Each record is handled once, into the audit, and the rest is derived from the stored audit.
+        So all three agree even about a transform that fails only now and then.
+        """
+        validated = routing.validate_records(records, self._policy)
+        audit = store(routing.audit_trail(validated, *routing.OUTCOME), self._new_folder("audit"))
+        routed, totals = routing.routed_from_audit(audit, self._policy), Observation()
+        counters = routing.count_outcomes(routed).observe(
             totals,
             F.expr("coalesce(sum(success_counter), 0) AS success_count"),
             F.expr("coalesce(sum(error_counter), 0) AS error_count"),
         )
-        counters.write.parquet(f"{folder}/counters/run_id={self.id}")
+        counters.write.parquet(self._new_folder("counters"))
         self.counts = totals.get
+        for route, count in ((routing.DATA, "success_count"), (routing.ERRORS, "error_count")):
+            if self.counts[count]:
+                write_route(routed, route, self._new_folder(f"lines/route={route}"))
+
+    def withdraw(self) -> None:
+        """Remove what this run has written."""
+        for folder in self._folders:
+            self._files.remove_folder(folder)
+
+    def _new_folder(self, inside: str) -> str:
+        self._folders.append(run_folder(f"{self._output}/{inside}", self.id))
+        return self._folders[-1]
 
 
 class RoutingJob:
     """Runs of the job into one output location. They may overlap, also from several applications.
 
-    A run only adds files, and only when it finishes. Under ``output`` it leaves its ``lines``, and
-    under its own id its ``counters`` per source run and task and its ``audit`` log. Its status is
-    in ``runs`` from the start, so a run that was killed stays there as running.
+    Under its own id a run adds its ``lines`` to each route, its ``counters`` per source run and
+    task, and its ``audit`` log. All of it shows at once, when the run's status says it finished. A
+    run that is killed before that shows nothing, and stays in ``runs`` as running.
     """
 
     def __init__(
@@ -79,9 +94,8 @@ class RoutingJob:
         self._record(run, RUNNING)
         try:
             yield run
-            run.files.commit()
         except BaseException as error:
-            run.files.withdraw()
+            run.withdraw()
             self._record(run, FAILED, end_us=time.time_ns() // 1000, error_text=str(error))
             raise
         self._record(run, FINISHED, end_us=time.time_ns() // 1000, **run.counts)
@@ -91,7 +105,7 @@ class RoutingJob:
 
     def line_counts(self) -> DataFrame:
         """The ``lines`` and ``bytes`` that each run has in each folder, from the visible files."""
-        run_id = F.regexp_extract("file_path", "/part-([0-9a-f]{32})-[^/]*$", 1).alias("run_id")
+        run_id = F.regexp_extract("file_path", "/run_id=([^/]*)/[^/]*/[^/]*$", 1).alias("run_id")
         return (
             self.lines()
             .groupBy("file_path", *FOLDER)
@@ -104,11 +118,12 @@ class RoutingJob:
         return self._read("counters", routing.COUNTERS_SCHEMA)
 
     def audit(self) -> DataFrame:
-        return self._read("audit", routing.AUDIT_SCHEMA)
+        """The log entries, with the step that each ``failed_at`` and a transform's ``result``."""
+        return self._read("audit", f"{routing.AUDIT_SCHEMA}, failed_at string, result string")
 
     def runs(self) -> DataFrame:
         """Each run's newest status."""
-        statuses = self.spark.read.schema(_STATUS_SCHEMA).json(f"{self.output}/runs")
+        statuses = self.spark.read.schema(_STATUS_SCHEMA).json(status_folder(self.output))
         newest = F.max_by(F.struct("*"), F.col("end_us").isNotNull()).alias("status")
         start_ts = F.timestamp_micros("status.start_us")
         return (
@@ -128,11 +143,14 @@ class RoutingJob:
 
     def _record(self, run: Run, state: str, **details: int | str) -> None:
         status = {"run_id": run.id, "state": state, "start_us": run.start_us, **details}
-        path = f"{self.output}/runs/{run.id}-{state}.json"
+        path = status_path(self.output, run.id, state)
         FileSystem(self.spark, path).publish_text(path, json.dumps(status))
 
     def _read(self, table: str, schema: str) -> DataFrame:
-        return read_if_present(self.spark, f"{self.output}/{table}", f"{schema}, run_id string")
+        root, schema = f"{self.output}/{table}", f"{schema}, run_id string"
+        if folders := finished_folders(self.spark, self.output, [root]):
+            return self.spark.read.schema(schema).option("basePath", root).parquet(*folders)
+        return no_rows(self.spark, schema)
 
 
 def route_by_rules(

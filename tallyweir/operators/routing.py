@@ -1,6 +1,7 @@
 """Validating text records and giving each one a route, an output line and a log entry.
 
-These are projections, so they work on streams too, and no record can make them fail.
+These are projections, so they work on streams too. A record whose validation or transform fails
+takes the error route; it never stops the job.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -22,15 +23,23 @@ ERROR_PREFIX = "Invalid Row: "
 PASSED_MESSAGE = "Row '%s' processed successfully"
 FAILED_MESSAGE = "Processing Row '%s' failed"
 
+# The steps at which a record can fail.
+VALIDATION = "validation"
+TRANSFORM = "transform"
+
 TASK = ("job_id", "task_id")
 AUDIT_SCHEMA = (
     "record_id bigint, job_id string, task_id bigint, logged_ts timestamp, level string, "
     "message string"
 )
+# What a log must hold besides, so that the lines can be written from it.
+OUTCOME = ("failed_at", "result")
 COUNTERS_SCHEMA = "job_id string, task_id bigint, success_counter bigint, error_counter bigint"
 
 # A test on a record's text.
 Rule = Callable[[Column], Column]
+# What becomes of a record's text. It fails by giving null, as Spark's ``try_`` functions do.
+Transform = Callable[[Column], Column]
 
 # Named defects for :func:`apply_rules`; each is true for a record that has it.
 STRICT_RULES: Mapping[str, Rule] = {
@@ -47,17 +56,19 @@ def is_not_marker(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class RoutingPolicy:
-    """Which records are good, and how the lines of both routes begin.
+    """Which records are good, and what the lines of both routes hold after their prefixes.
 
-    A record is good only where ``is_valid`` is true, so a null verdict sends it to the errors.
+    A record is good only where ``is_valid`` is true and ``on_success`` gives a result, which its
+    line then holds. ``on_error`` gets the original text of the others; where it fails as well, the
+    line keeps that text. Without a transform a line holds the text as it is. Neither transform sees
+    the records of the other route. For Python code, see :mod:`tallyweir.functions.transforms`.
     """
 
     is_valid: Rule = is_not_marker
     data_prefix: str = DATA_PREFIX
     error_prefix: str = ERROR_PREFIX
-
-    def route_of(self, text: Column) -> Column:
-        return F.when(self.is_valid(text), DATA).otherwise(ERRORS)
+    on_success: Transform | None = None
+    on_error: Transform | None = None
 
     def prefix_of(self, route: Column) -> Column:
         return F.when(route == DATA, self.data_prefix).otherwise(self.error_prefix)
@@ -67,19 +78,39 @@ DEFAULT_POLICY = RoutingPolicy()
 
 
 def validate_records(records: DataFrame, policy: RoutingPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Add ``route``: 'data' for a good ``record_text``, 'errors' for a bad one."""
-    return records.withColumn("route", policy.route_of(F.col("record_text")))
+    """Add ``route``, the step that a bad record ``failed_at``, and its transform's ``result``.
+
+    The result is null where the line shall hold the text itself.
+    """
+    text, failed_at = F.col("record_text"), F.col("failed_at")
+
+    def applied(transform: Transform, chosen: Column) -> Column:
+        # Spark calls a Python function outside its condition, so the argument is guarded too.
+        return F.when(chosen, transform(F.when(chosen, text)).cast("string"))
+
+    refusal = F.when(policy.is_valid(text), None).otherwise(VALIDATION)
+    rows = records.withColumns({"failed_at": refusal, "result": F.lit(None).cast("string")})
+    if policy.on_success:
+        rows = rows.withColumn("result", applied(policy.on_success, failed_at.isNull()))
+        failure = F.when(F.col("result").isNull(), TRANSFORM)
+        rows = rows.withColumn("failed_at", F.coalesce(failed_at, failure))
+    if policy.on_error:
+        fallback = applied(policy.on_error, failed_at.isNotNull())
+        rows = rows.withColumn("result", F.coalesce("result", fallback))
+    return rows.withColumn("route", F.when(failed_at.isNull(), DATA).otherwise(ERRORS))
 
 
 def route_records(records: DataFrame, policy: RoutingPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Add ``route``, the hourly ``bucket`` of ``read_ts`` and the ``line`` to write there."""
-    line = F.concat(policy.prefix_of(F.col("route")), _printable_text())
-    return validate_records(records, policy).withColumns(
-        {"bucket": hour_bucket("read_ts"), "line": line}
-    )
+    """Validate, and add the hourly ``bucket`` of ``read_ts`` and the ``line`` to write there."""
+    return with_lines(validate_records(records, policy), policy)
+
 
+def with_lines(validated: DataFrame, policy: RoutingPolicy = DEFAULT_POLICY) -> DataFrame:
+    line = F.concat(policy.prefix_of(F.col("route")), F.coalesce("result", _printable_text()))
+    return validated.withColumns({"bucket": hour_bucket("read_ts"), "line": line})
 
-def audit_trail(validated: DataFrame) -> DataFrame:
+
+def audit_trail(validated: DataFrame, *further: str) -> DataFrame:
     """One log entry per validated record, INFO if it passed and ERROR if not."""
     passed = F.col("route") == DATA
 
@@ -93,6 +124,7 @@ def audit_trail(validated: DataFrame) -> DataFrame:
         F.col("read_ts").alias("logged_ts"),
         F.when(passed, "INFO").otherwise("ERROR").alias("level"),
         F.when(passed, message(PASSED_MESSAGE)).otherwise(message(FAILED_MESSAGE)).alias("message"),
+        *further,
     )
 
 
@@ -102,17 +134,18 @@ def with_logged_route(entries: DataFrame) -> DataFrame:
 
 
 def routed_from_audit(entries: DataFrame, policy: RoutingPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Add the ``route``, ``bucket`` and ``line`` of the record that each entry reports."""
+    """Add the ``route``, ``bucket`` and ``line`` of each entry that has the ``OUTCOME`` columns."""
+    # Bytes are cut rather than characters, so a text that is no valid UTF-8 comes back unchanged.
+    message = F.col("message").cast("binary")
 
     def quoted_in(template: str) -> Column:
         before, after = map(len, template.split("%s"))
-        return F.substring("message", before + 1, F.length("message") - before - after)
+        return F.substring(message, before + 1, F.length(message) - before - after).cast("string")
 
     route = F.col("route")
     text = F.when(route == DATA, quoted_in(PASSED_MESSAGE)).otherwise(quoted_in(FAILED_MESSAGE))
-    return with_logged_route(entries).withColumns(
-        {"bucket": hour_bucket("logged_ts"), "line": F.concat(policy.prefix_of(route), text)}
-    )
+    record = {"record_text": text, "read_ts": F.col("logged_ts")}
+    return with_lines(with_logged_route(entries).withColumns(record), policy).drop(*record)
 
 
 def outcome_counts() -> list[Column]:
@@ -140,9 +173,11 @@ def apply_rules(
     text = F.col("record_text")
     failed = F.concat_ws(",", *[F.when(applies(text), name) for name, applies in rules.items()])
     return (
-        records.withColumn("failed_rules", failed)
+        validate_records(records, current)
+        .select(*records.columns, F.col("route").alias("_current"), failed.alias("failed_rules"))
         .withColumn("route", F.expr(f"if(failed_rules = '', '{DATA}', '{ERRORS}')"))
-        .withColumn("rerouted", F.col("route") != current.route_of(text))
+        .withColumn("rerouted", F.col("route") != F.col("_current"))
+        .drop("_current")
     )
 
 

@@ -5,18 +5,24 @@ from pyspark.sql import functions as F
 
 from tallyweir.filesystem import FileSystem
 from tallyweir.functions.text import utf8_text
+from tallyweir.session import no_rows
+from tallyweir.sinks.lines import visible_folders
+from tallyweir.sources.tables import SINK_OBJECTS
 
 
 def read_objects(spark: SparkSession, root: str) -> DataFrame:
     """List the files under ``root``; their text is read only if a query asks for it.
 
-    Keys are relative to ``root``, and ``route=data/bucket=...`` is spelled ``data/...``, so both
-    layouts of the routing job's output look the same.
+    Keys are relative to ``root``, and ``route=data/run_id=.../bucket=...`` is spelled ``data/...``,
+    so all layouts of the routing job's output look the same. Unfinished runs are left out.
     """
-    files = spark.read.format("binaryFile").load(root, recursiveFileLookup=True)
+    if not (folders := visible_folders(spark, root)):
+        return no_rows(spark, SINK_OBJECTS.schema)
+    files = spark.read.format("binaryFile").load(folders, recursiveFileLookup=True)
     relative = F.substr("path", F.lit(len(FileSystem(spark, root).qualified(root)) + 2))
+    key = F.regexp_replace(relative, r"\Aroute=([^/]*)/(?:run_id=[^/]*/)?bucket=", "$1/")
     return files.select(
-        F.regexp_replace(relative, r"\Aroute=([^/]*)/bucket=", "$1/").alias("object_key"),
+        key.alias("object_key"),
         F.col("modificationTime").alias("modified_ts"),
         utf8_text("content").alias("object_text"),
     )

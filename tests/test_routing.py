@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -6,10 +7,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallyweir.jobs.routing import RoutingJob, route_by_rules
+from tallyweir.filesystem import FileSystem
+from tallyweir.functions.transforms import affordable_units, fallible
+from tallyweir.jobs.routing import RoutingJob, Run, route_by_rules
 from tallyweir.operators import routing
 from tallyweir.plans.routing import route_records_rerun
 from tallyweir.plans.specifications import with_dependencies
+from tallyweir.sources.objects import read_objects
 from tallyweir.sources.records import records_from_text, records_from_values
 from tallyweir.sources.tables import INPUT_RECORDS
 from tests.support import HOUR_S, assert_same_rows, rows_of, run_sql
@@ -51,16 +55,17 @@ def test_a_run_writes_lines_counters_log_and_status(spark, tmp_path):
 
 
 def test_files_hold_each_line_unchanged_under_its_route_and_hour(spark, records, tmp_path):
-    RoutingJob(spark, str(tmp_path)).run(records(["é\r", "", None, "a\nb"], read_ts=HOUR_S - 1e-6))
+    texts = ["é\r", "", None, "a\nb"]
+    run_id = RoutingJob(spark, str(tmp_path)).run(records(texts, read_ts=HOUR_S - 1e-6))
     written = {
         str(path.parent.relative_to(tmp_path / "lines")): Counter(text.decode().split("\n"))
         for path, text in files_under(tmp_path / "lines").items()
     }
     assert written == {
-        "route=data/bucket=2025-01-06--00": Counter(
+        f"route=data/run_id={run_id}/bucket=2025-01-06--00": Counter(
             ["Processed: é\r", "Processed: ", "Processed: a", "b", ""]
         ),
-        "route=errors/bucket=2025-01-06--00": Counter(["Invalid Row: null", ""]),
+        f"route=errors/run_id={run_id}/bucket=2025-01-06--00": Counter(["Invalid Row: null", ""]),
     }
 
 
@@ -105,6 +110,76 @@ def test_a_run_has_a_status_at_once_and_shows_nothing_before_its_commit(spark, r
     assert not [path for path in files_under(tmp_path) if run.id in str(path)]
 
 
+@pytest.mark.parametrize("step", range(1, 7))
+def test_a_run_that_is_killed_shows_all_or_nothing(spark, records, tmp_path, monkeypatch, step):
+    """A run records its start, writes four folders and records its end. A kill undoes nothing."""
+    job, steps = RoutingJob(spark, str(tmp_path)), iter(range(step))
+    (tmp_path / "lines").mkdir()
+
+    def mortal(action):
+        def act(*arguments, **details):
+            if next(steps, None) is None:
+                raise SystemExit
+            return action(*arguments, **details)
+
+        return act
+
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        for owner, name in ((Run, "_new_folder"), (Run, "withdraw"), (RoutingJob, "_record")):
+            patch.setattr(owner, name, mortal(getattr(owner, name)))
+        patch.delattr(FileSystem, "move")
+        job.run(records(TEXTS))
+        raise SystemExit
+
+    files = read_objects(spark, str(tmp_path / "lines"))
+    shown = [rows.count() for rows in (job.lines(), job.audit(), job.counters(), files)]
+    expected = ("FINISHED", [4, 4, 1, 2]) if step == 6 else ("RUNNING", [0, 0, 0, 0])
+    assert (job.runs().first().state, shown) == expected
+
+
+def test_a_failed_transform_sends_its_record_to_the_errors(spark, records, tmp_path):
+    policy = routing.RoutingPolicy(
+        on_success=affordable_units,
+        on_error=lambda text: F.when(text.contains(";"), F.substring_index(text, ";", 1)),
+    )
+    job = RoutingJob(spark, str(tmp_path), policy)
+    job.run(records(["tea;10;3.33", "free;10;0.00", "no order", "INVALID", None]))
+    assert rows_of(job.audit(), "record_id", "failed_at", "message") == [
+        (0, None, "Row 'tea;10;3.33' processed successfully"),
+        (1, "transform", "Processing Row 'free;10;0.00' failed"),
+        (2, "transform", "Processing Row 'no order' failed"),
+        (3, "validation", "Processing Row 'INVALID' failed"),
+        (4, "validation", "Processing Row 'null' failed"),
+    ]
+    errors = [f"Invalid Row: {text}" for text in ("INVALID", "free", "no order", "null")]
+    assert [line for _, line in rows_of(job.lines(), "route", "line")] == [
+        "Processed: tea;3",
+        *errors,
+    ]
+    assert rows_of(job.counters(), "success_counter", "error_counter") == [(1, 4)]
+
+
+def test_code_that_fails_at_random_counts_each_record_once(spark, records, tmp_path):
+    def flaky(text: str) -> float:
+        if text == "INVALID":
+            raise SystemExit("a refused record must not be transformed")
+        return int(text) / random.randrange(2)
+
+    job = RoutingJob(spark, str(tmp_path), routing.RoutingPolicy(on_success=fallible(flaky)))
+    job.run(records([*map(str, range(200)), "INVALID"]))
+    passed = [number for (number,) in rows_of(job.audit().where("level = 'INFO'"), "record_id")]
+    expected = [f"Processed: {n}.0" if n in passed else f"Invalid Row: {n}" for n in range(200)]
+    assert rows_of(job.lines(), "line") == sorted(zip([*expected, "Invalid Row: INVALID"]))
+    counters = rows_of(job.counters(), "success_counter", "error_counter")
+    assert counters == [(len(passed), 201 - len(passed))] and 0 < len(passed) < 200
+
+
+def test_an_error_that_is_not_about_the_record_fails_the_run(spark, records, tmp_path):
+    policy = routing.RoutingPolicy(on_success=fallible(int, errors=(KeyError,)))
+    with pytest.raises(PySparkException):
+        RoutingJob(spark, str(tmp_path), policy).run(records(["no number"]))
+
+
 def test_only_the_exact_marker_and_null_are_bad(records):
     texts = ["INVALID", None, "invalid", "INVALID ", ""]
     routes = rows_of(routing.validate_records(records(texts)), "record_id", "route")
