@@ -61,8 +61,15 @@ ALL_DATA = TimeGrid()
 
 def value_spans(samples: DataFrame, metrics: Sequence[str], grid: TimeGrid = ALL_DATA) -> DataFrame:
     """Each value of the given metrics with the ``first_step`` and ``last_step`` that show it."""
+    return series_spans(samples, SERIES, F.col("metric").isin(*metrics), grid)
+
+
+def series_spans(
+    samples: DataFrame, series: Sequence[str], selected: Column, grid: TimeGrid = ALL_DATA
+) -> DataFrame:
+    """Like :func:`value_spans`, for the ``selected`` ones of series that other columns identify."""
     end = F.lit(grid.end) if grid.end else samples.agg(F.max("sample_ts")).scalar()
-    wanted = samples.where(F.col("metric").isin(*metrics))
+    wanted = samples.where(selected)
     if grid.start:
         wanted = wanted.where(F.col("sample_ts") > grid.start - grid.lookback)
     if grid.end:
@@ -70,10 +77,10 @@ def value_spans(samples: DataFrame, metrics: Sequence[str], grid: TimeGrid = ALL
 
     # Of the samples between two steps only the newest is ever seen. Keeping just that one removes
     # repeats, and leaves even the densest series no more rows to sort than there are steps.
-    newest = wanted.groupBy(*SERIES, ceil_time("sample_ts", grid.step).alias("first_step")).agg(
+    newest = wanted.groupBy(*series, ceil_time("sample_ts", grid.step).alias("first_step")).agg(
         F.max("sample_ts").alias("newest_ts"), F.max_by("sample_value", "sample_ts").alias("value")
     )
-    next_step = F.lead("first_step").over(Window.partitionBy(*SERIES).orderBy("first_step"))
+    next_step = F.lead("first_step").over(Window.partitionBy(*series).orderBy("first_step"))
     expiry = ceil_time(shift("newest_ts", grid.lookback), grid.step)
     last_step = F.least(shift(F.least("next_step", expiry), -grid.step), floor_time(end, grid.step))
     first_step = F.col("first_step")
@@ -82,14 +89,14 @@ def value_spans(samples: DataFrame, metrics: Sequence[str], grid: TimeGrid = ALL
     return (
         newest.withColumn("next_step", next_step)
         .where("value IS NOT NULL")
-        .select(*SERIES, "value", first_step.alias("first_step"), last_step.alias("last_step"))
+        .select(*series, "value", first_step.alias("first_step"), last_step.alias("last_step"))
     )
 
 
 def error_points(spans: DataFrame, grid: TimeGrid = ALL_DATA) -> DataFrame:
     """The per-series panel: every error counter's value, ``errors``, at every step."""
     errors = spans.where(F.col("metric") == ERROR_COUNTER)
-    return _points(errors, grid).selectExpr(*LABELS, "step_ts", "value AS errors")
+    return points_of(errors, grid).selectExpr(*LABELS, "step_ts", "value AS errors")
 
 
 def above_zero(points: DataFrame) -> DataFrame:
@@ -99,20 +106,27 @@ def above_zero(points: DataFrame) -> DataFrame:
 
 def totals_panel(spans: DataFrame, grid: TimeGrid = ALL_DATA) -> DataFrame:
     """Sums of the live series at every step. They are cumulative, and fall when a series ends."""
-    metric = F.col("metric")
-    return (
-        _points(spans, grid)
-        .groupBy("step_ts")
-        .agg(
-            *[sum_if(metric == name, "value").alias(line) for line, name in TOTAL_LINES.items()],
-            F.expr(f"count_if(metric = '{ERROR_COUNTER}' AND value > 0) AS erring_series"),
-        )
+    return _totals(points_of(spans, grid))
+
+
+def totals_at(
+    samples: DataFrame, instants: Sequence[datetime], lookback: timedelta = LOOKBACK
+) -> DataFrame:
+    """The totals panel at a few given instants, which need lie on no grid."""
+    near = F.col("sample_ts").between(min(instants) - lookback, max(instants))
+    newest = (
+        samples.where(near & F.col("metric").isin(*TOTAL_LINES.values()))
+        .withColumn("step_ts", F.explode(F.lit(sorted(set(instants)))))
+        .where(F.expr("sample_ts <= step_ts") & (shift("sample_ts", lookback) > F.col("step_ts")))
+        .groupBy(*SERIES, "step_ts")
+        .agg(F.max_by("sample_value", "sample_ts").alias("value"))
     )
+    return _totals(newest.where("value IS NOT NULL"))
 
 
 def summed_series(samples: DataFrame, metric: str, grid: TimeGrid = ALL_DATA) -> DataFrame:
     """One line of the totals panel: the ``total`` of a metric's live series at every step."""
-    points = _points(value_spans(samples, [metric], grid), grid)
+    points = points_of(value_spans(samples, [metric], grid), grid)
     return points.groupBy("step_ts").agg(F.sum("value").alias("total"))
 
 
@@ -190,7 +204,7 @@ def deployment_panel(samples: DataFrame, audit: DataFrame, grid: TimeGrid = ALL_
     """Each deployment's totals at every step, next to what its audit logged since the last one."""
     metric = F.col("metric")
     totals = (
-        _points(value_spans(samples, COUNTERS, grid), grid)
+        points_of(value_spans(samples, COUNTERS, grid), grid)
         .groupBy("deployment", "step_ts")
         .agg(
             sum_if(metric == SUCCESS_COUNTER, "value").alias("success_total"),
@@ -207,5 +221,14 @@ def deployment_panel(samples: DataFrame, audit: DataFrame, grid: TimeGrid = ALL_
     )
 
 
-def _points(spans: DataFrame, grid: TimeGrid) -> DataFrame:
+def points_of(spans: DataFrame, grid: TimeGrid) -> DataFrame:
+    """Each span at each of its steps."""
     return each_step(spans, F.col("first_step"), F.col("last_step"), grid.step)
+
+
+def _totals(points: DataFrame) -> DataFrame:
+    metric = F.col("metric")
+    return points.groupBy("step_ts").agg(
+        *[sum_if(metric == name, "value").alias(line) for line, name in TOTAL_LINES.items()],
+        F.expr(f"count_if(metric = '{ERROR_COUNTER}' AND value > 0) AS erring_series"),
+    )

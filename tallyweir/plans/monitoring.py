@@ -4,11 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyweir.jobs.dashboard import dashboard_from_records, dashboard_from_samples
 from tallyweir.operators import dashboard, routing, series
+from tallyweir.operators.labels import Matcher, Panel, range_query, with_run_labels
 from tallyweir.operators.runs import with_release_and_state
 from tallyweir.sinks.parquet import store
 from tallyweir.sources.tables import INPUT_RECORDS, METRIC_SAMPLES, RUN_STATUSES, RUN_SUBMISSIONS
 from tallyweir.workspace import new_folder
 
+RELEASE_PANELS = {
+    "release_errors": Panel(
+        series.ERROR_COUNTER, [Matcher("submitted_by", "!=", "manual")], by=["jar_version"]
+    ),
+    "manual_errors": Panel(
+        series.ERROR_COUNTER, [Matcher("submitted_by", "=", "manual")], by=["deployment", "job_id"]
+    ),
+    "task_successes": Panel(
+        series.SUCCESS_COUNTER,
+        [Matcher("jar_version", "=~", "2[.][34][.][0-9]+")],
+        by=["jar_version", "task_id"],
+    ),
+}
+
 
 def error_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all panels of the dashboard, and return the totals panel."""
@@ -22,6 +37,13 @@ def records_to_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard_from_records(records, new_folder(spark, "dashboard"))
 
 
+def dashboard_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors and successes at every step, selected and summed by release, submitter and task."""
+    samples = METRIC_SAMPLES.load(spark, data_dir)
+    labelled = with_run_labels(samples, RUN_SUBMISSIONS.load(spark, data_dir))
+    return range_query(labelled, RELEASE_PANELS)
+
+
 def error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every error counter's value at every step."""
     samples = METRIC_SAMPLES.load(spark, data_dir)
