@@ -1,6 +1,9 @@
 """Commands that run once over their input."""
 
-from argparse import Namespace
+import json
+import re
+from argparse import ArgumentParser, Namespace
+from pkgutil import resolve_name
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -8,13 +11,18 @@ from pyspark.sql import functions as F
 from tallyweir.cli.common import add_command, instant, seconds, show
 from tallyweir.jobs.compaction import compact_objects
 from tallyweir.jobs.dashboard import dashboard_from_samples
+from tallyweir.jobs.decoding import cause_counts, decode_topic
 from tallyweir.jobs.routing import RoutingJob
+from tallyweir.operators import labels
 from tallyweir.operators.dashboard import ALL_DATA, TimeGrid
+from tallyweir.operators.records import RecordType
+from tallyweir.operators.routing import RoutingPolicy, is_not_marker
+from tallyweir.operators.series import LABELS
 from tallyweir.operators.sink_objects import committed_objects, newest_per_route
 from tallyweir.plans import catalog
 from tallyweir.sources.objects import read_objects
 from tallyweir.sources.records import records_from_text, records_from_values
-from tallyweir.sources.tables import INPUT_RECORDS, METRIC_SAMPLES
+from tallyweir.sources.tables import INPUT_RECORDS, METRIC_SAMPLES, RUN_SUBMISSIONS, TOPIC_MESSAGES
 
 
 def add_commands(commands) -> None:
@@ -24,14 +32,29 @@ def add_commands(commands) -> None:
     source.add_argument("--text", help="text files with one record per line")
     source.add_argument("--values", nargs="+", help="the records themselves")
     parser.add_argument("--output", required=True)
+    for option in ("--is-valid", "--on-success", "--on-error"):
+        parser.add_argument(option, type=resolve_name, help="module:function from column to column")
+
+    parser = add_command(commands, decode)
+    parser.add_argument("--input", required=True, help="Parquet messages")
+    parser.add_argument("--output", required=True, help="a new folder")
+    parser.add_argument("--schema", required=True, help="the record type in DDL")
+    parser.add_argument("--required", nargs="+", default=(), help="paths of required fields")
+    parser.add_argument("--defaults", type=json.loads, default={}, help="JSON: values by path")
 
     parser = add_command(commands, dashboard)
     parser.add_argument("--input", required=True, help="Parquet metric samples")
     parser.add_argument("--output", required=True, help="a new folder")
-    parser.add_argument("--start", type=instant, help="ISO time, UTC unless it says otherwise")
-    parser.add_argument("--end", type=instant, help="by default the newest sample")
-    parser.add_argument("--step", type=seconds, default=ALL_DATA.step, help="seconds")
-    parser.add_argument("--lookback", type=seconds, default=ALL_DATA.lookback, help="seconds")
+    _add_grid(parser)
+
+    parser = add_command(commands, range_query)
+    parser.add_argument("metric")
+    parser.add_argument("--input", required=True, help="Parquet samples; labels may be a map")
+    parser.add_argument("--submissions", help="Parquet submissions, for release and submitter")
+    parser.add_argument("--where", type=_matcher, nargs="+", default=(), help="such as zone=~eu.*")
+    parser.add_argument("--by", nargs="+", default=(), help="the labels to keep apart")
+    parser.add_argument("--output", help="a new folder; without it the newest rows are shown")
+    _add_grid(parser)
 
     parser = add_command(commands, latest)
     parser.add_argument("--input", required=True, help="the folder that holds both routes")
@@ -54,19 +77,46 @@ def route(spark: SparkSession, arguments: Namespace) -> None:
         records = records_from_text(spark, arguments.text, job_id="text")
     else:
         records = INPUT_RECORDS.read(spark, arguments.input)
-    job = RoutingJob(spark, arguments.output)
+    policy = RoutingPolicy(
+        arguments.is_valid or is_not_marker,
+        on_success=arguments.on_success,
+        on_error=arguments.on_error,
+    )
+    job = RoutingJob(spark, arguments.output, policy)
     run_id = job.run(records)
     show(job.runs().where(F.col("run_id") == run_id), vertical=True)
 
 
+def decode(spark: SparkSession, arguments: Namespace) -> None:
+    """Decode messages into typed records, and report the cause of every reject."""
+    record_type = RecordType(arguments.schema, arguments.required, arguments.defaults)
+    messages = TOPIC_MESSAGES.read(spark, arguments.input)
+    show(cause_counts(decode_topic(messages, record_type, arguments.output).rejects))
+
+
 def dashboard(spark: SparkSession, arguments: Namespace) -> None:
     """Store the panels of the error dashboard."""
-    grid = TimeGrid(arguments.step, arguments.lookback, arguments.start, arguments.end)
     samples = METRIC_SAMPLES.read(spark, arguments.input)
-    panels = dashboard_from_samples(samples, arguments.output, grid)
+    panels = dashboard_from_samples(samples, arguments.output, _grid(arguments))
     show(panels.gauge.orderBy("range_end", ascending=False))
 
 
+def range_query(spark: SparkSession, arguments: Namespace) -> None:
+    """Select the series of a metric by any labels, and sum them by any labels at every step."""
+    samples = spark.read.parquet(arguments.input)
+    if arguments.submissions:
+        submissions = RUN_SUBMISSIONS.read(spark, arguments.submissions)
+        samples = labels.with_run_labels(samples, submissions)
+    elif "labels" not in samples.columns:
+        samples = labels.with_labels(samples, LABELS)
+    panel = labels.Panel(arguments.metric, arguments.where, arguments.by)
+    result = labels.range_query(samples, {arguments.metric: panel}, _grid(arguments))
+    if arguments.output:
+        result.write.parquet(arguments.output)
+    else:
+        show(result.orderBy(F.desc("step_ts"), "labels"))
+
+
 def latest(spark: SparkSession, arguments: Namespace) -> None:
     """Show the newest file of each route."""
     show(newest_per_route(committed_objects(read_objects(spark, arguments.input))), vertical=True)
@@ -84,3 +134,18 @@ def query(spark: SparkSession, arguments: Namespace) -> None:
         result.write.parquet(arguments.output)
     else:
         show(result)
+
+
+def _add_grid(parser: ArgumentParser) -> None:
+    parser.add_argument("--start", type=instant, help="ISO time, UTC unless it says otherwise")
+    parser.add_argument("--end", type=instant, help="by default the newest sample")
+    parser.add_argument("--step", type=seconds, default=ALL_DATA.step, help="seconds")
+    parser.add_argument("--lookback", type=seconds, default=ALL_DATA.lookback, help="seconds")
+
+
+def _grid(arguments: Namespace) -> TimeGrid:
+    return TimeGrid(arguments.step, arguments.lookback, arguments.start, arguments.end)
+
+
+def _matcher(text: str) -> labels.Matcher:
+    return labels.Matcher(*re.split("(=~|!~|!=|=)", text, maxsplit=1))

@@ -3,11 +3,12 @@
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyweir.cli.common import add_command, instant, seconds
+from tallyweir.cli.common import add_command, instant, seconds, show
 from tallyweir.operators.dashboard import GAUGE_RANGE
 from tallyweir.operators.totals import WINDOW
 from tallyweir.sinks.http import Endpoint
@@ -16,8 +17,9 @@ from tallyweir.sources.kafka import TopicSettings, read_topic
 from tallyweir.streaming import activity, alerts, routing
 from tallyweir.streaming.dashboard import LiveDashboard
 from tallyweir.streaming.deployments import Deployment
+from tallyweir.streaming.monitor import StreamMonitor
 from tallyweir.streaming.runner import Mode, StreamSettings
-from tallyweir.streaming.totals import BridgeTotalsJob
+from tallyweir.streaming.totals import BridgeTotalsJob, bytes_per_window
 
 _TOPIC = [tables.TOPIC_MESSAGES]
 # Each job with the tables that it streams, and those in which it looks things up.
@@ -39,6 +41,12 @@ _JOBS = {
 def add_commands(commands) -> None:
     _add_mode(add_command(commands, totals))
 
+    parser = add_command(commands, lag)
+    parser.add_argument("--input", required=True, help="folder of Parquet messages")
+    parser.add_argument("--output", required=True, help="the totals job's OUTPUT_DIR")
+    parser.add_argument("--group", required=True)
+    parser.add_argument("--deployment", type=int, default=1)
+
     parser = _add_settings(add_command(commands, bridge_totals))
     parser.add_argument("--input", required=True, help="folder of Parquet requests")
 
@@ -63,15 +71,11 @@ def missing_variables(environment: Mapping[str, str]) -> list[str]:
 
 def totals(spark: SparkSession, arguments: Namespace) -> None:
     """Publish window totals of the topic, configured by the environment."""
-    variable = os.environ.get
-    if source_dir := variable("SOURCE_DIR"):
-        files = int(variable("FILES_PER_BATCH", tables.FILES_PER_BATCH))
-        messages, clock = tables.TOPIC_MESSAGES.read_stream(spark, source_dir, files), "arrival"
-    else:
-        messages, clock = read_topic(spark, TopicSettings.from_environment(os.environ)), "wall"
-    clock = variable("CLOCK", clock)
-    if clock not in ("arrival", "wall"):
-        raise ValueError("CLOCK must be 'arrival' or 'wall'")
+    variable, source_dir = os.environ.get, os.environ.get("SOURCE_DIR")
+    clock = variable("CLOCK", "arrival" if source_dir else "wall")
+    start = variable("START", "newest")
+    if clock not in ("arrival", "wall") or start not in ("newest", "oldest"):
+        raise ValueError("CLOCK must be 'arrival' or 'wall', and START 'newest' or 'oldest'")
 
     not_before, url = variable("NOT_BEFORE"), variable("SINK_ENDPOINT")
     connections = int(variable("SINK_CONNECTIONS", Endpoint.connections))
@@ -82,43 +86,66 @@ def totals(spark: SparkSession, arguments: Namespace) -> None:
         not_before=instant(not_before) if not_before else None,
         wall_clock=clock == "wall",
         endpoint=Endpoint(url, connections) if url else None,
+        group=variable("GROUP_ID"),
     )
+    if source_dir:
+        files = int(variable("FILES_PER_BATCH", tables.FILES_PER_BATCH))
+        size = bytes_per_window(spark, deployment.window) if deployment.wall_clock else 0
+        size = int(variable("BYTES_PER_BATCH", size))
+        messages = tables.TOPIC_MESSAGES.read_stream(spark, source_dir, files, size)
+        backlog = tables.TOPIC_MESSAGES.read(spark, source_dir) if start == "newest" else None
+    else:
+        messages, backlog = read_topic(spark, TopicSettings.from_environment(os.environ)), None
+
     delay = seconds(variable("DELAY_SECONDS", StreamSettings.delay.total_seconds()))
-    settings = StreamSettings(os.environ["CHECKPOINT_DIR"], Mode(arguments.mode), delay)
-    _watch(spark, deployment.start(messages, settings))
+    mode = Mode(arguments.mode)
+    settings = StreamSettings(os.environ["CHECKPOINT_DIR"], mode, delay, name="totals")
+    with _monitor(spark, variable("METRICS_DIR")):
+        _watch(spark, deployment.start(messages, settings, backlog))
+
+
+def lag(spark: SparkSession, arguments: Namespace) -> None:
+    """Show how far the totals job's consumer group is behind each partition now."""
+    job = Deployment(arguments.output, arguments.deployment, group=arguments.group).job(spark)
+    topic = tables.TOPIC_MESSAGES.read(spark, arguments.input)
+    show(job.group.current_lag(topic).orderBy("lag_offsets", ascending=False))
 
 
 def bridge_totals(spark: SparkSession, arguments: Namespace) -> None:
     """Publish window totals of posted envelopes."""
     job, settings = BridgeTotalsJob(spark, arguments.output), _settings(arguments)
-    requests = tables.BRIDGE_REQUESTS.read_stream(spark, arguments.input, arguments.files_per_batch)
-    _watch(spark, [job.run(requests, settings)])
+    requests = _input(spark, arguments, tables.BRIDGE_REQUESTS, arguments.input)
+    with _monitor(spark, arguments.metrics):
+        _watch(spark, [job.run(requests, settings)])
 
 
 def route_stream(spark: SparkSession, arguments: Namespace) -> None:
     """Route records to the data and errors folders as their files appear."""
-    records = tables.INPUT_RECORDS.read_stream(spark, arguments.input, arguments.files_per_batch)
-    _watch(spark, [routing.route_stream(records, arguments.output, _settings(arguments))])
+    records = _input(spark, arguments, tables.INPUT_RECORDS, arguments.input)
+    with _monitor(spark, arguments.metrics):
+        _watch(spark, [routing.route_stream(records, arguments.output, _settings(arguments))])
 
 
 def live_dashboard(spark: SparkSession, arguments: Namespace) -> None:
     """Refresh a stored dashboard as samples appear, and show its last minutes each time."""
-    samples = tables.METRIC_SAMPLES.read_stream(spark, arguments.input, arguments.files_per_batch)
+    samples = _input(spark, arguments, tables.METRIC_SAMPLES, arguments.input)
 
     def show_totals(board: LiveDashboard) -> None:
         totals = board.panels(arguments.shown).totals.orderBy("step_ts")
         totals.show(arguments.shown // board.grid.step, truncate=False)
 
     board = LiveDashboard(spark, arguments.output)
-    _watch(spark, [board.run(samples, _settings(arguments), after_refresh=show_totals)])
+    with _monitor(spark, arguments.metrics):
+        _watch(spark, [board.run(samples, _settings(arguments), after_refresh=show_totals)])
 
 
 def stream(spark: SparkSession, arguments: Namespace) -> None:
     """Run one of the other streaming jobs as files appear in its input tables."""
     job, streams, *lookups = _JOBS[arguments.job]
-    inputs = [table.stream(spark, arguments.data, arguments.files_per_batch) for table in streams]
+    inputs = [_input(spark, arguments, table, table.path_in(arguments.data)) for table in streams]
     inputs += [table.load(spark, arguments.data) for table in lookups]
-    _watch(spark, [job(spark, arguments.output).run(*inputs, _settings(arguments))])
+    with _monitor(spark, arguments.metrics):
+        _watch(spark, [job(spark, arguments.output).run(*inputs, _settings(arguments))])
 
 
 def _add_mode(parser: ArgumentParser) -> None:
@@ -136,12 +163,27 @@ def _add_settings(parser: ArgumentParser) -> ArgumentParser:
         "--every", type=seconds, default=StreamSettings.trigger, help="seconds between batches"
     )
     parser.add_argument("--files-per-batch", type=int, default=tables.FILES_PER_BATCH)
+    parser.add_argument("--bytes-per-batch", type=int, help="a limit in the place of that in files")
+    parser.add_argument("--metrics", help="a folder for samples of the job's own counters")
     return parser
 
 
 def _settings(arguments: Namespace) -> StreamSettings:
     mode = Mode(arguments.mode)
-    return StreamSettings(arguments.checkpoint, mode, arguments.delay, arguments.every)
+    name = getattr(arguments, "job", arguments.command)
+    return StreamSettings(arguments.checkpoint, mode, arguments.delay, arguments.every, name)
+
+
+def _input(
+    spark: SparkSession, arguments: Namespace, table: tables.InputTable, path: str
+) -> DataFrame:
+    return table.read_stream(spark, path, arguments.files_per_batch, arguments.bytes_per_batch)
+
+
+def _monitor(spark: SparkSession, folder: str | None) -> AbstractContextManager:
+    """Samples name the application as their deployment, so all jobs can share one folder."""
+    deployment = spark.sparkContext.applicationId
+    return StreamMonitor(spark, folder, deployment) if folder else nullcontext()
 
 
 def _watch(spark: SparkSession, queries: Sequence[StreamingQuery]) -> None:

@@ -4,11 +4,9 @@ A series is one combination of metric, deployment, run and task. A scraper may d
 more than once, so every function here counts repeated rows once.
 """
 
-from collections.abc import Sequence
-from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweir.functions.numbers import or_zero, sum_if
@@ -31,6 +29,7 @@ LOOKBACK = timedelta(minutes=5)
 KEEP_ALIVE = timedelta(seconds=60)
 
 _BY_TIME = Ordering(SERIES, "sample_ts", 5 * MINUTE)
+_HELD = ("first", "last", "weight", *COUNTERS)
 
 
 def sample_counters(
@@ -40,49 +39,52 @@ def sample_counters(
 
     Returns one row per task and ``sample_ts`` with a column for each counter.
     """
-    return samples_of_ticks(tick_counts(validated, every), every, keep_alive)
-
-
-def tick_counts(validated: DataFrame, every: timedelta = SCRAPE_INTERVAL) -> DataFrame:
-    """What each task counted between two ticks, by the later ``tick``, and since when."""
-    return validated.groupBy(*TASK, ceil_time("read_ts", every).alias("tick")).agg(
+    ticks = validated.groupBy(*TASK, ceil_time("read_ts", every).alias("tick")).agg(
         *outcome_counts(), F.min("read_ts").alias("first_read_ts")
     )
-
-
-def samples_of_ticks(
-    ticks: DataFrame,
-    every: timedelta = SCRAPE_INTERVAL,
-    keep_alive: timedelta = KEEP_ALIVE,
-    end_marks: bool = False,
-) -> DataFrame:
-    """The samples for :func:`tick_counts`; an end mark is a null one tick after a task's last."""
     # However many records a task has, at most one row per tick is left of them.
     so_far = Window.partitionBy(*TASK).orderBy("tick")
     ticks = ticks.withColumns(
-        {
-            "successes": F.sum(SUCCESS_COUNTER).over(so_far),
-            "errors": F.sum(ERROR_COUNTER).over(so_far),
-            "born_ts": F.min("first_read_ts").over(so_far),
-            "next_tick": F.lead("tick").over(so_far),
-        }
+        {name: F.sum(name).over(so_far) for name in COUNTERS}
+        | {"born_ts": F.min("first_read_ts").over(so_far), "next_tick": F.lead("tick").over(so_far)}
     )
     last_of_life = F.greatest("tick", ceil_time(shift("born_ts", keep_alive), every))
-    ticks = ticks.withColumn("held_until", F.coalesce(shift("next_tick", -every), last_of_life))
-    marked_until = F.coalesce(shift("next_tick", -every), shift("held_until", every * end_marks))
-    return each_step(ticks, F.col("tick"), marked_until, every).selectExpr(
-        *TASK,
-        "step_ts AS sample_ts",
-        f"if(step_ts > held_until, NULL, successes) AS {SUCCESS_COUNTER}",
-        f"if(step_ts > held_until, NULL, errors) AS {ERROR_COUNTER}",
-    )
+    held_until = F.coalesce(shift("next_tick", -every), last_of_life)
+    samples = each_step(ticks, F.col("tick"), held_until, every)
+    return samples.selectExpr(*TASK, "step_ts AS sample_ts", *COUNTERS)
+
+
+def sample_changes(
+    ticks: DataFrame, every: timedelta = SCRAPE_INTERVAL, keep_alive: timedelta = KEEP_ALIVE
+) -> DataFrame:
+    """The samples to add and take back, by ``weight``, for changes to the timelines of tasks.
+
+    A tick holds its counters to the end of the task's life, followed by an end mark. It takes back
+    what the tick before it did in that way, and holds that one's counters just up to itself. Summed
+    over a timeline, only the last tick's end is left.
+    """
+
+    def held(first: Column, last: Column, source: str | None, sign: int) -> Column:
+        values = [F.col(source + it) if source is not None else F.lit(None) for it in COUNTERS]
+        fields = zip([first, last, sign * F.col("weight"), *values], _HELD)
+        return F.struct(*[value.alias(name) for value, name in fields])
+
+    stretches = [held(F.col("previous_tick"), shift("tick", -every), "previous_", 1)]
+    for source, sign in (("", 1), ("previous_", -1)):
+        tick = F.col(f"{source}tick")
+        last = F.greatest(tick, ceil_time(shift("first_tick", keep_alive), every))
+        mark = F.when(tick.isNotNull(), shift(last, every))
+        stretches += [held(tick, last, source, sign), held(mark, mark, None, sign)]
+    spans = ticks.select(*TASK, F.inline(F.array(*stretches)))
+    samples = each_step(spans, F.col("first"), F.col("last"), every)
+    return as_metric_rows(samples.selectExpr(*TASK, "step_ts AS sample_ts", "weight", *COUNTERS))
 
 
 def as_metric_rows(task_samples: DataFrame) -> DataFrame:
     """Turn the counter columns of :func:`sample_counters` into one row per metric."""
-    return task_samples.unpivot(
-        [*TASK, "sample_ts"], list(COUNTERS), "metric", "sample_value"
-    ).select("metric", *TASK, "sample_ts", "sample_value")
+    others = task_samples.drop(*COUNTERS).columns
+    rows = task_samples.unpivot(others, list(COUNTERS), "metric", "sample_value")
+    return rows.select("metric", *others, "sample_value")
 
 
 def with_rises(readings: DataFrame) -> DataFrame:
@@ -91,11 +93,7 @@ def with_rises(readings: DataFrame) -> DataFrame:
     A counter that fell has restarted at zero, so its whole value is new. The readings must be
     distinct and have values.
     """
-    return with_rise(with_previous_value(readings))
-
-
-def with_previous_value(readings: DataFrame, series: Sequence[str] = SERIES) -> DataFrame:
-    return with_previous(readings, replace(_BY_TIME, keys=series), previous_value="sample_value")
+    return with_rise(with_previous(readings, _BY_TIME, previous_value="sample_value"))
 
 
 def with_rise(readings: DataFrame) -> DataFrame:

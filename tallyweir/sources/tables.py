@@ -24,10 +24,20 @@ class InputTable:
         return spark.read.schema(self.schema).parquet(path)
 
     def read_stream(
-        self, spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH
+        self,
+        spark: SparkSession,
+        path: str,
+        files_per_batch: int = FILES_PER_BATCH,
+        bytes_per_batch: int | None = None,
     ) -> DataFrame:
-        """Read the files as a stream, oldest first."""
-        reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
+        """Read the files as a stream, oldest first.
+
+        A limit in bytes takes the place of that in files. A batch holds whole files, at least one.
+        """
+        limit = {"maxFilesPerTrigger": files_per_batch}
+        if bytes_per_batch:
+            limit = {"maxBytesPerTrigger": bytes_per_batch}
+        reader = spark.readStream.schema(self.schema).options(**limit)
         if FileSystem(spark, path).is_file(path):
             # A file stream takes a folder or a pattern, so match the one file by a pattern.
             path = f"{path[:-1]}[{path[-1]}]"

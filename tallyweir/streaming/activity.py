@@ -19,6 +19,7 @@ from tallyweir.sinks.deltas import PartialResults, RevisedRows, add_part
 from tallyweir.sinks.table import Load, Table
 from tallyweir.sources.increments import time_span
 from tallyweir.streaming.runner import StreamSettings, for_each_batch
+from tallyweir.streaming.timelines import timeline_changes
 
 _WINDOW_KEYS = "window_start timestamp, user_name string"
 _SUMS = "total bigint, events bigint"
@@ -36,11 +37,11 @@ class SlidingTotals:
     ):
         if length % slide:
             raise ValueError("The length must be a multiple of the slide")
-        self.length, self.slide = length, slide
+        self.output, self.length, self.slide = output, length, slide
         self.results = PartialResults(spark, output, _WINDOW_KEYS, _SUMS)
 
     def run(self, messages: DataFrame, settings: StreamSettings) -> StreamingQuery:
-        return for_each_batch(_events(messages), settings, self._add)
+        return for_each_batch(_events(messages), self.output, settings, self._add)
 
     def _add(self, events: DataFrame, load: Load) -> None:
         """Events are summed per slide first, and only those sums are repeated for each window."""
@@ -53,7 +54,7 @@ class UserSessions:
     """Each user's total per burst of activity; a silence longer than ``gap`` ends a session."""
 
     def __init__(self, spark: SparkSession, output: str, gap: timedelta = timedelta(minutes=5)):
-        self.gap = gap
+        self.output, self.gap = output, gap
         self.results = RevisedRows(
             spark,
             output,
@@ -61,7 +62,7 @@ class UserSessions:
         )
 
     def run(self, messages: DataFrame, settings: StreamSettings) -> StreamingQuery:
-        return for_each_batch(_events(messages), settings, self._add)
+        return for_each_batch(_events(messages), self.output, settings, self._add)
 
     def _add(self, events: DataFrame, load: Load) -> None:
         """Merge the batch's stretches with the stored sessions that they extend or connect."""
@@ -108,7 +109,7 @@ class EventTimeTotals:
         window: timedelta = WINDOW,
         tolerance: timedelta = MINUTE,
     ):
-        self.window, self.tolerance = window, tolerance
+        self.output, self.window, self.tolerance = output, window, tolerance
         self.results = PartialResults(spark, f"{output}/totals", _WINDOW_KEYS, _SUMS)
         self.set_aside = Table(
             spark,
@@ -118,7 +119,8 @@ class EventTimeTotals:
         )
 
     def run(self, messages: DataFrame, settings: StreamSettings) -> StreamingQuery:
-        return for_each_batch(_events(messages, *MESSAGE_ID, "sent_ts"), settings, self._add)
+        events = _events(messages, *MESSAGE_ID, "sent_ts")
+        return for_each_batch(events, self.output, settings, self._add)
 
     def _add(self, events: DataFrame, load: Load) -> None:
         event_ts = F.coalesce("sent_ts", "arrived_ts")
@@ -132,10 +134,13 @@ class EventTimeTotals:
 
 
 class RunningTotals:
-    """Lifetime totals: a ``history`` row per window and user, and a ``serving`` row per user."""
+    """Lifetime totals: a ``history`` row per window and user, and a ``serving`` row per user.
+
+    The sums are keyed state, so a batch reads neither table; it only appends its changes to them.
+    """
 
     def __init__(self, spark: SparkSession, output: str, window: timedelta = WINDOW):
-        self.window = window
+        self.output, self.window = output, window
         self.history = RevisedRows(
             spark,
             f"{output}/history",
@@ -144,32 +149,20 @@ class RunningTotals:
         self.serving = PartialResults(spark, f"{output}/serving", "user_name string", _SUMS)
 
     def run(self, messages: DataFrame, settings: StreamSettings) -> StreamingQuery:
-        return for_each_batch(_events(messages), settings, self._add)
+        sums = {"running_total": F.col("counter"), "running_events": F.lit(1)}
+        events = _events(messages).withColumns(
+            {"window_start": floor_time("arrived_ts", self.window), **sums}
+        )
+        changes = timeline_changes(events, ["user_name"], "window_start", [*sums], cumulative=True)
+        return for_each_batch(changes, self.output, settings, self._add)
 
-    def _add(self, events: DataFrame, load: Load) -> None:
-        """Only a user's windows from the batch's first one on can change.
-
-        What came before them is the user's lifetime total less those windows.
-        """
-        users = events.select("user_name").distinct()
-        onward = time_span(events, "arrived_ts").widened(before=self.window).onward("window_start")
-        old = self.history.read().where(onward).join(users, "user_name", "left_semi")
-        new = window_totals(events, self.window)
-        # The row without a window sorts first, and so starts the running sums.
-        openings = self.serving.read().join(users, "user_name", "left_semi")
-        openings = openings.union(old.selectExpr("user_name", "-total", "-events"))
-        windows = (
-            new.union(old.select(new.columns))
-            .unionByName(openings, allowMissingColumns=True)
-            .groupBy("window_start", "user_name")
-            .agg(*[F.sum(name).alias(name) for name in ("total", "events")])
+    def _add(self, changes: DataFrame, load: Load) -> None:
+        sums = ("total", "events")
+        windows = changes.selectExpr(
+            "*", *[f"running_{it} - zeroifnull(previous_running_{it}) AS {it}" for it in sums]
         )
-        # However many events a user sends, at most one row per window is left of them.
-        so_far = Window.partitionBy("user_name").orderBy("window_start")
-        running = {f"running_{name}": F.sum(name).over(so_far) for name in ("total", "events")}
-        history = windows.withColumns(running).where("window_start IS NOT NULL")
-        self.history.revise(old, history, load)
-        self.serving.add(events.selectExpr("user_name", "counter AS total", "1 AS events"), load)
+        self.history.add(windows, load)
+        self.serving.add(windows.withColumns({it: F.expr(f"weight * {it}") for it in sums}), load)
 
 
 class RetryFreeTotals:
@@ -197,7 +190,7 @@ class RetryFreeTotals:
     ):
         if horizon < window:
             raise ValueError("The horizon must cover at least one window")
-        self.window, self.horizon = window, horizon
+        self.output, self.window, self.horizon = output, window, horizon
         self.results = PartialResults(
             spark, f"{output}/totals", _WINDOW_KEYS, f"{_SUMS}, retries bigint"
         )
@@ -211,7 +204,7 @@ class RetryFreeTotals:
         )
 
     def run(self, messages: DataFrame, settings: StreamSettings) -> StreamingQuery:
-        return for_each_batch(_events(messages, self._TWIN), settings, self._add)
+        return for_each_batch(_events(messages, self._TWIN), self.output, settings, self._add)
 
     def _add(self, events: DataFrame, load: Load) -> None:
         """Add the difference that the batch makes to the verdicts on the twins near it in time."""

@@ -8,12 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyweir.functions.time import MILLISECOND, SECOND, elapsed, interval, shift
 from tallyweir.operators.runs import RUNNING
-from tallyweir.operators.series import ERROR_COUNTER, LABELS, with_previous_value, with_rise
+from tallyweir.operators.series import ERROR_COUNTER, LABELS, with_rise
 from tallyweir.sinks.deltas import PartialResults, RevisedRows, add_part
 from tallyweir.sinks.table import Load, Table
 from tallyweir.sources.increments import time_span
 from tallyweir.streaming.runner import StreamSettings, for_each_batch
-from tallyweir.workspace import staged
+from tallyweir.streaming.timelines import timeline_changes
 
 _LABELS = "deployment string, job_id string, task_id bigint"
 
@@ -21,69 +21,27 @@ _LABELS = "deployment string, job_id string, task_id bigint"
 class ErrorAlerts:
     """One alert for every sample at which an error counter rose, in whatever order samples come.
 
-    Each reading is stored with the value before it. A batch orders its series again from its own
-    first sample on, and so a late sample also corrects the alert that follows it.
+    Each series' readings are keyed state. A late sample takes its place among them, and so also
+    corrects the alert that follows it.
     """
 
     def __init__(self, spark: SparkSession, output: str):
+        self.output = output
         self.results = RevisedRows(
             spark,
             f"{output}/alerts",
             f"{_LABELS}, sample_ts timestamp, errors bigint, new_errors bigint, "
             "after_reset boolean",
         )
-        self._readings = RevisedRows(
-            spark,
-            f"{output}/readings",
-            f"{_LABELS}, sample_ts timestamp, sample_value bigint, previous_value bigint",
-        )
-        self._newest = PartialResults(
-            spark,
-            f"{output}/newest",
-            _LABELS,
-            "newest struct<sample_ts: timestamp, sample_value: bigint>",
-            newest=F.max,
-        )
 
     def run(self, samples: DataFrame, settings: StreamSettings) -> StreamingQuery:
-        readings = samples.where(f"metric = '{ERROR_COUNTER}' AND sample_value IS NOT NULL")
-        return for_each_batch(readings.drop("metric"), settings, self._add)
-
-    def _add(self, new: DataFrame, load: Load) -> None:
-        span = time_span(new, "sample_ts")
-        series = new.select(F.struct(*LABELS).alias("series")).distinct()
-
-        def of_these_series(rows: DataFrame) -> DataFrame:
-            return rows.join(series, F.struct(*LABELS) == F.col("series"), "left_semi")
-
-        old = of_these_series(self._readings.read().where(span.onward("sample_ts")))
-        # The value before the batch is the one before the first reading that is ordered again or,
-        # if there is none, the series' newest.
-        newest = of_these_series(self._newest.read()).selectExpr(
-            *LABELS, "true AS is_fallback", "newest.sample_ts", "newest.sample_value"
-        )
-        openings = (
-            newest.union(old.selectExpr(*LABELS, "false", "sample_ts", "previous_value"))
-            .groupBy(*LABELS)
-            .agg(F.expr("min_by(sample_value, (is_fallback, sample_ts)) AS sample_value"))
-            .withColumn("sample_ts", F.timestamp_micros(F.lit(span.first - 1)))
-        )
-        readings = new.union(old.select(new.columns)).distinct().unionByName(openings)
-        ordered = with_previous_value(readings, LABELS).where(span.onward("sample_ts"))
-        with staged(ordered, "readings") as ordered:
-            self.results.revise(_alerts(old), _alerts(ordered), load)
-            self._readings.revise(old, ordered, load)
-        self._newest.add(new.withColumn("newest", F.struct("sample_ts", "sample_value")), load)
-
-
-def _alerts(readings: DataFrame) -> DataFrame:
-    return (
-        with_rise(readings)
-        .where("rise > 0")
-        .withColumnsRenamed(
+        errors = samples.where(f"metric = '{ERROR_COUNTER}' AND sample_value IS NOT NULL")
+        changes = timeline_changes(errors, LABELS, "sample_ts", ["sample_value"], cumulative=False)
+        rises = with_rise(changes.withColumnRenamed("previous_sample_value", "previous_value"))
+        alerts = rises.where("rise > 0").withColumnsRenamed(
             {"sample_value": "errors", "rise": "new_errors", "is_reset": "after_reset"}
         )
-    )
+        return for_each_batch(alerts, self.output, settings, self.results.add)
 
 
 class StalledPartitions:
@@ -97,7 +55,7 @@ class StalledPartitions:
     def __init__(
         self, spark: SparkSession, output: str, patience: timedelta = timedelta(minutes=30)
     ):
-        self.patience = patience
+        self.output, self.patience = output, patience
         self.results = Table(
             spark,
             output,
@@ -111,7 +69,7 @@ class StalledPartitions:
             .agg(F.min("arrived_ts").alias("first_ts"), F.max("arrived_ts").alias("silent_from"))
             .drop("session_window")
         )
-        return for_each_batch(stretches, settings, self._report, output_mode="complete")
+        return for_each_batch(stretches, self.output, settings, self._report, "complete")
 
     def _report(self, stretches: DataFrame, load: Load) -> None:
         until = F.coalesce("resumed_ts", stretches.agg(F.max("silent_from")).scalar())
@@ -133,7 +91,7 @@ class RunStartDelays:
     """
 
     def __init__(self, spark: SparkSession, output: str, limit: timedelta = timedelta(minutes=2)):
-        self.limit = limit
+        self.output, self.limit = output, limit
         self.results = RevisedRows(
             spark,
             f"{output}/delays",
@@ -148,7 +106,7 @@ class RunStartDelays:
         submitted = submissions.select("job_id", "deployment", "created_ts")
         running = statuses.where(f"job_status.state = '{RUNNING}'").select("job_id", "changed_ts")
         both = submitted.unionByName(running, allowMissingColumns=True)
-        return for_each_batch(both, settings, self._add)
+        return for_each_batch(both, self.output, settings, self._add)
 
     def _add(self, batch: DataFrame, load: Load) -> None:
         """Match the runs that the batch mentions again; only those near it in time can change."""

@@ -36,7 +36,7 @@ class LiveDashboard:
     ):
         if grid.start or grid.end:
             raise ValueError("A live dashboard covers all of its samples")
-        self.grid = grid
+        self.output, self.grid = output, grid
         self._samples = Table(spark, f"{output}/samples", METRIC_SAMPLES.schema)
         self._newest = PartialResults(
             spark, f"{output}/newest", "metric string", "sample_ts timestamp", sample_ts=F.max
@@ -64,7 +64,7 @@ class LiveDashboard:
             self.refresh(new, replace(load, position=load.position + 1))
             after_refresh(self)
 
-        return for_each_batch(samples, settings, handle)
+        return for_each_batch(samples, self.output, settings, handle)
 
     def refresh(self, new: DataFrame, load: Load) -> None:
         """Take in new samples. The load's position is the ``refresh_no`` of the changes."""

@@ -3,12 +3,13 @@
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyweir.operators.totals import WINDOW
 from tallyweir.sinks.http import Endpoint
+from tallyweir.streaming.consumer_group import newest_offsets
 from tallyweir.streaming.runner import StreamSettings
 from tallyweir.streaming.totals import TotalsJob
 
@@ -18,8 +19,8 @@ class Deployment:
     """One life of the totals job. Starting the same ``number`` again resumes it.
 
     A new number starts with empty state, so the windows that its predecessor had open are never
-    published. It skips the backlog: the live topic is read from its newest offsets, and a folder
-    of messages from the arrival time ``not_before``.
+    published. It skips the backlog. The live topic does so by itself; in a folder of messages, a
+    ``group`` starts at each partition's newest offset. ``not_before`` skips by arrival time.
     """
 
     output: str
@@ -28,12 +29,23 @@ class Deployment:
     not_before: datetime | None = None
     wall_clock: bool = False
     endpoint: Endpoint | None = None
+    group: str | None = None
 
-    def start(self, messages: DataFrame, settings: StreamSettings) -> list[StreamingQuery]:
-        """Total ``messages``, publish the JSON lines and, given an endpoint, post them there."""
+    def job(self, spark: SparkSession) -> TotalsJob:
+        return TotalsJob(spark, self.output, self.window, deployment=self.number, group=self.group)
+
+    def start(
+        self, messages: DataFrame, settings: StreamSettings, backlog: DataFrame | None = None
+    ) -> list[StreamingQuery]:
+        """Total ``messages``, publish the JSON lines and, given an endpoint, post them there.
+
+        ``backlog`` is what the topic holds now. It is read only at a group's very first start.
+        """
         if self.not_before:
             messages = messages.where(F.col("arrived_ts") >= self.not_before)
-        job = TotalsJob(messages.sparkSession, self.output, self.window, deployment=self.number)
+        job = self.job(messages.sparkSession)
+        if job.group and backlog is not None:
+            job.group.start_at(newest_offsets(backlog))
         queries = [job.run(messages, settings, self.wall_clock)]
         if self.endpoint:
             queries.append(job.deliver(self.endpoint, settings))

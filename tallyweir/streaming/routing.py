@@ -1,12 +1,10 @@
 """Routing and counting records as they flow."""
 
-import zlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyweir.functions.time import MINUTE, floor_time
+from tallyweir.functions.time import MINUTE, ceil_time, floor_time
 from tallyweir.operators import dashboard, routing, series
 from tallyweir.sinks.deltas import PartialResults, RevisedRows
 from tallyweir.sinks.lines import FOLDER, append_lines, packed_lines, read_lines
@@ -14,7 +12,8 @@ from tallyweir.sinks.parquet import read_if_present
 from tallyweir.sinks.staging import StagedFiles
 from tallyweir.sinks.table import Load
 from tallyweir.sources.tables import METRIC_SAMPLES
-from tallyweir.streaming.runner import StreamSettings, for_each_batch, start
+from tallyweir.streaming.runner import OUTCOMES, StreamSettings, for_each_batch, to_files
+from tallyweir.streaming.timelines import timeline_changes
 
 _TASK = "job_id string, task_id bigint"
 _COUNTERS = "success_counter bigint, error_counter bigint"
@@ -32,16 +31,18 @@ def route_stream(
     the leftovers of a failed batch are never seen. Each batch's counters are in the query's
     progress, under ``outcomes``.
     """
-    routed = routing.route_records(records, policy).observe("outcomes", *routing.outcome_counts())
+    routed = routing.route_records(records, policy).observe(OUTCOMES, *routing.outcome_counts())
     writer = packed_lines(routed).writeStream.format("text").partitionBy(*FOLDER)
-    return start(records.sparkSession, writer.option("path", output), settings)
+    return to_files(records.sparkSession, writer, output, settings)
 
 
 class MonitoredRouting:
     """Routes, counts and logs in one stream: ``lines``, an ``audit`` and counter ``samples``.
 
     The samples are those that a scraper would have taken, so any dashboard query can read them.
-    Records may come in any order: a batch revises the samples of the tasks that it holds.
+    Records may come in any order: each task's counts are keyed state, and a batch revises only the
+    samples that it bears on. The policy is applied once for the lines and once for the counts, so
+    it must always give a record the same route.
     """
 
     def __init__(
@@ -52,26 +53,30 @@ class MonitoredRouting:
     ):
         self.spark, self.output, self.policy = spark, output, policy
         self.samples = RevisedRows(spark, f"{output}/samples", METRIC_SAMPLES.schema)
-        self._ticks = PartialResults(
-            spark,
-            f"{output}/ticks",
-            f"{_TASK}, tick timestamp",
-            f"{_COUNTERS}, first_read_ts timestamp",
-            first_read_ts=F.min,
-        )
 
     def run(
         self, records: DataFrame, submissions: DataFrame, settings: StreamSettings
     ) -> StreamingQuery:
         """``submissions`` is a fixed table that gives a run's deployment; it may lack the run."""
         deployments = submissions.select("job_id", "deployment")
+        validated = routing.validate_records(records, self.policy)
+        counts = validated.withColumns(
+            {
+                "tick": ceil_time("read_ts", series.SCRAPE_INTERVAL),
+                series.SUCCESS_COUNTER: F.col("route") == routing.DATA,
+                series.ERROR_COUNTER: F.col("route") == routing.ERRORS,
+            }
+        )
+        ticks = timeline_changes(counts, routing.TASK, "tick", series.COUNTERS, cumulative=True)
 
         def handle(batch: DataFrame, load: Load) -> None:
-            routed = routing.route_records(batch, self.policy)
+            routed = routing.with_lines(batch.where("tick IS NULL"), self.policy)
             self._write_files(routed, deployments, load)
-            self._revise_samples(series.tick_counts(routed), deployments, load)
+            samples = series.sample_changes(batch.where("tick IS NOT NULL"))
+            self.samples.add(samples.join(deployments, "job_id", "left"), load)
 
-        return for_each_batch(records, settings, handle)
+        both = validated.unionByName(ticks, allowMissingColumns=True)
+        return for_each_batch(both, self.output, settings, handle)
 
     def lines(self) -> DataFrame:
         return read_lines(self.spark, f"{self.output}/lines")
@@ -85,8 +90,7 @@ class MonitoredRouting:
         return dashboard.deployment_panel(self.samples.read(), self.audit())
 
     def _write_files(self, routed: DataFrame, deployments: DataFrame, load: Load) -> None:
-        name = f"{zlib.crc32(load.writer.encode()):08x}-{load.position}"
-        files = StagedFiles(self.spark, self.output, name)
+        files = StagedFiles(self.spark, self.output, f"{load.writer}-{load.position}")
         if files.is_committed():
             files.finish()
             return
@@ -95,16 +99,6 @@ class MonitoredRouting:
         entries.write.parquet(f"{files.folder}/audit")
         files.commit()
 
-    def _revise_samples(self, new: DataFrame, deployments: DataFrame, load: Load) -> None:
-        """The counts are committed last, so a batch that is run again starts from the same ones."""
-        task = list(routing.TASK)
-        tasks = new.select(task).distinct()
-        ticks = self._ticks.combine(self._ticks.read().join(tasks, task, "left_semi").union(new))
-        samples = series.as_metric_rows(series.samples_of_ticks(ticks, end_marks=True))
-        old = self.samples.read().join(tasks, task, "left_semi")
-        self.samples.revise(old, samples.join(deployments, "job_id", "left"), load)
-        self._ticks.add(new, load)
-
 
 class OutcomeCounters:
     """The success and error counter of every run and task, kept current batch by batch."""
@@ -115,7 +109,7 @@ class OutcomeCounters:
         output: str,
         policy: routing.RoutingPolicy = routing.DEFAULT_POLICY,
     ):
-        self.policy = policy
+        self.output, self.policy = output, policy
         self.results = PartialResults(spark, output, _TASK, _COUNTERS)
 
     def run(self, records: DataFrame, settings: StreamSettings) -> StreamingQuery:
@@ -123,7 +117,7 @@ class OutcomeCounters:
             self.results.add(routing.count_outcomes(outcomes), load)
 
         outcomes = routing.validate_records(records, self.policy).select(*routing.TASK, "route")
-        return for_each_batch(outcomes, settings, add)
+        return for_each_batch(outcomes, self.output, settings, add)
 
 
 class ErrorsByRelease:
@@ -135,7 +129,7 @@ class ErrorsByRelease:
         output: str,
         policy: routing.RoutingPolicy = routing.DEFAULT_POLICY,
     ):
-        self.policy = policy
+        self.output, self.policy = output, policy
         self.results = PartialResults(
             spark,
             output,
@@ -159,7 +153,8 @@ class ErrorsByRelease:
             self.results.add(per_run.join(submissions, "job_id", "left"), load)
 
         validated = routing.validate_records(records, self.policy)
-        return for_each_batch(validated.select("read_ts", "job_id", "route"), settings, add)
+        outcomes = validated.select("read_ts", "job_id", "route")
+        return for_each_batch(outcomes, self.output, settings, add)
 
     def shares(self) -> DataFrame:
         """The stored counts with their ``error_share``."""

@@ -11,8 +11,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tallyweir.functions.time import interval
 from tallyweir.session import default_settings, is_local
 from tallyweir.sinks.table import Load
+from tallyweir.streaming.ownership import OutputClaim
 from tallyweir.workspace import staged
 
+# The name under which a job's progress holds each batch's success and error counter.
+OUTCOMES = "outcomes"
+
 # A cluster that grows on demand may have very few cores when a query first starts.
 _MIN_CLUSTER_PARTITIONS = 200
 
@@ -44,42 +48,35 @@ class Mode(Enum):
 class StreamSettings:
     """``trigger`` paces a live query, and a window is published ``delay`` after its end.
 
-    The delay never decides what counts: rows that come later still correct the results.
+    The delay never decides what counts: rows that come later still correct the results. A job with
+    a ``name`` is sampled by a ``StreamMonitor``.
     """
 
     checkpoint: str
     mode: Mode = Mode.LIVE
     delay: timedelta = timedelta(seconds=10)
     trigger: timedelta = timedelta(seconds=5)
+    name: str | None = None
 
     def for_stage(self, name: str) -> "StreamSettings":
         """The settings for one of a job's several queries."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
 
-def start(
-    spark: SparkSession, writer: DataStreamWriter, settings: StreamSettings
+def to_files(
+    spark: SparkSession, writer: DataStreamWriter, output: str, settings: StreamSettings
 ) -> StreamingQuery:
-    """Start a query. A live one is returned running; any other has finished by then."""
-    writer = writer.option("checkpointLocation", settings.checkpoint)
-    if settings.mode is Mode.LIVE:
-        writer = writer.trigger(processingTime=interval(settings.trigger))
-    else:
-        writer = writer.trigger(availableNow=True)
-
-    # The checkpoint fixes the number of state partitions, and Spark's default ignores the cores.
-    cores = spark.sparkContext.defaultParallelism
-    partitions = cores if is_local(spark) else max(cores, _MIN_CLUSTER_PARTITIONS)
-    defaults = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}
-    with default_settings(spark, defaults):
-        query = writer.start()
-    if settings.mode is not Mode.LIVE:
-        query.awaitTermination()
-    return query
+    """Run one of Spark's file sinks. A live query is returned running; any other has finished."""
+    claim = OutputClaim(spark, output, settings.checkpoint)
+    claim.verify()
+    query = _start(spark, writer.option("path", output), settings)
+    claim.note()
+    return _awaited(query, settings)
 
 
 def for_each_batch(
     stream: DataFrame,
+    output: str,
     settings: StreamSettings,
     handle: Callable[[DataFrame, Load], None],
     output_mode: str = "append",
@@ -87,13 +84,40 @@ def for_each_batch(
     """Hand each non-empty batch to ``handle``, with the load that makes its writes idempotent.
 
     The batch is staged first. It can then be read many times without reading and decoding the
-    source again, and in the job's own session, where adaptive execution is not switched off.
+    source again, and in the job's own session, where adaptive execution is not switched off. The
+    query refuses to start if what ``handle`` has written to ``output`` is not of this checkpoint.
     """
     spark = stream.sparkSession
+    claim = OutputClaim(spark, output, settings.checkpoint)
+    claim.verify()
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with staged(batch, "batch", reader=spark) as rows:
             if not rows.isEmpty():
-                handle(rows, Load(settings.checkpoint, batch_id))
+                handle(rows, Load(claim.note(batch_id), batch_id))
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
+    return _awaited(_start(spark, writer, settings), settings)
+
 
-    return start(spark, stream.writeStream.outputMode(output_mode).foreachBatch(on_batch), settings)
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, settings: StreamSettings
+) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", settings.checkpoint)
+    if settings.mode is Mode.LIVE:
+        writer = writer.trigger(processingTime=interval(settings.trigger))
+    else:
+        writer = writer.trigger(availableNow=True)
+
+    # The checkpoint fixes the number of state partitions, and Spark's default ignores the cores.
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_local(spark) else max(cores, _MIN_CLUSTER_PARTITIONS)
+    defaults = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}
+    with default_settings(spark, defaults):
+        return writer.start(queryName=settings.name)
+
+
+def _awaited(query: StreamingQuery, settings: StreamSettings) -> StreamingQuery:
+    if settings.mode is not Mode.LIVE:
+        query.awaitTermination()
+    return query

@@ -16,16 +16,26 @@ from tallyweir.filesystem import FileSystem
 from tallyweir.functions.time import floor_time, micros
 from tallyweir.jobs.replay import CorrectableTotals, decoded_for_totals
 from tallyweir.operators import envelopes
-from tallyweir.operators.decode import DEFAULT_FIELDS, OK, EventFields, decode_messages
+from tallyweir.operators.decode import DEFAULT_FIELDS, MESSAGE_ID, OK, EventFields, decode_messages
+from tallyweir.operators.series import ERROR_COUNTER, SUCCESS_COUNTER
 from tallyweir.operators.totals import WINDOW, window_totals
 from tallyweir.sinks.deltas import PartialResults, add_part
 from tallyweir.sinks.http import RECEIPT_SCHEMA, Endpoint, deliver_totals
 from tallyweir.sinks.table import Load, Table
 from tallyweir.sources.increments import time_span
 from tallyweir.streaming import publishing
-from tallyweir.streaming.runner import Mode, StreamSettings, for_each_batch, start
+from tallyweir.streaming.consumer_group import ConsumerGroup
+from tallyweir.streaming.runner import OUTCOMES, Mode, StreamSettings, for_each_batch, to_files
 
 COUNTER_TOPIC = "counters"
+# About what one core decodes, counts and stores in a second, in bytes of Parquet.
+_BYTES_PER_CORE_SECOND = 500_000
+
+
+def bytes_per_window(spark: SparkSession, window: timedelta = WINDOW) -> int:
+    """A size of batch that the cluster works off in about the length of one window."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, int(cores * window.total_seconds() * _BYTES_PER_CORE_SECOND))
 
 
 class _PublishingJob(ABC):
@@ -48,8 +58,8 @@ class _PublishingJob(ABC):
         FileSystem(self.spark, published).make_folder(published)
         totals = self.spark.readStream.schema(publishing.PUBLISHED_SCHEMA).parquet(published)
         writer = deliver_totals(totals, endpoint).writeStream.format("parquet")
-        writer = writer.option("path", f"{self.output}/receipts")
-        return start(self.spark, writer, settings.for_stage("deliver"))
+        settings = replace(settings.for_stage("deliver"), name=None)
+        return to_files(self.spark, writer, f"{self.output}/receipts", settings)
 
     def published(self) -> DataFrame:
         """The totals and corrections that all deployments have published."""
@@ -81,14 +91,24 @@ class _PublishingJob(ABC):
             if settings.mode is Mode.LIVE:
                 self.publisher.publish(now)
 
-        query = for_each_batch(rows, settings.for_stage(f"totals-{self._deployment}"), handle)
+        rows = rows.observe(
+            OUTCOMES,
+            F.count_if(F.col("reason") == OK).alias(SUCCESS_COUNTER),
+            F.count_if(F.col("reason") != OK).alias(ERROR_COUNTER),
+        )
+        own_settings = settings.for_stage(f"totals-{self._deployment}")
+        query = for_each_batch(rows, self._sums.parts.path, own_settings, handle)
         if settings.mode is not Mode.LIVE:
             self.publisher.publish(publishing.LATEST if settings.mode is Mode.DRAIN else now)
         return query
 
 
 class TotalsJob(_PublishingJob):
-    """Totals of the topic's messages. ``store`` also holds the quarantine, and can replay it."""
+    """Totals of the topic's messages. ``store`` also holds the quarantine, and can replay it.
+
+    Given the name of a consumer ``group``, the job reads from where that group was started, and
+    commits its progress after each batch has been counted.
+    """
 
     def __init__(
         self,
@@ -97,8 +117,11 @@ class TotalsJob(_PublishingJob):
         window: timedelta = WINDOW,
         fields: EventFields = DEFAULT_FIELDS,
         deployment: int = 1,
+        group: str | None = None,
     ):
-        self.store = CorrectableTotals(spark, f"{output}/deployments/{deployment}", window, fields)
+        folder = f"{output}/deployments/{deployment}"
+        self.store = CorrectableTotals(spark, folder, window, fields)
+        self.group = ConsumerGroup(spark, f"{folder}/groups/{group}", group) if group else None
         super().__init__(output, self.store.totals, window, deployment)
 
     def run(
@@ -108,7 +131,12 @@ class TotalsJob(_PublishingJob):
 
         With ``wall_clock`` the moment of processing takes the place of that time. Nothing is late
         then, and a live query publishes a window when its time is up, even if the topic is silent.
+        A batch has one such moment, so let the source admit no more than :func:`bytes_per_window`;
+        a backlog then spreads over the windows in which it is worked off.
         """
+        if self.group:
+            place = F.struct(*MESSAGE_ID, "arrived_ts")
+            messages = self.group.unread(messages).withColumn("place", place)
         rows = decoded_for_totals(messages, self.store.fields)
         if wall_clock:
             # A tick makes a batch happen although no message came.
@@ -130,6 +158,8 @@ class TotalsJob(_PublishingJob):
 
     def _add(self, rows: DataFrame, load: Load) -> None:
         self.store.add(rows, load)
+        if self.group:
+            self.group.commit(rows.select("place.*", "counter"), load)
 
 
 class BridgeTotalsJob(_PublishingJob):

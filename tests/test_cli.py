@@ -1,3 +1,4 @@
+import pyarrow.parquet as pq
 import pytest
 
 from tallyweir import cli
@@ -50,6 +51,25 @@ def test_totals_takes_its_settings_from_the_environment(spark, run, inbox, monke
     assert rows_of(published) == [('{"user":"ada","total":8}',)]
 
 
+def test_totals_joins_a_group_and_reports_itself(run, inbox, monkeypatch, tmp_path):
+    topic = inbox(TOPIC_MESSAGES)
+    monkeypatch.setenv("SOURCE_DIR", str(topic.folder))
+    monkeypatch.setenv("GROUP_ID", "counting")
+    for name in ("OUTPUT_DIR", "CHECKPOINT_DIR", "METRICS_DIR"):
+        monkeypatch.setenv(name, str(tmp_path / name))
+    for first_offset in (0, 1000):
+        topic.deliver(messages(*[(0, event("ada", 2))] * 777, first_offset=first_offset))
+        run("totals", "--mode", "drain")
+    topic.deliver(messages((0, None), (3, None), first_offset=6217))
+
+    places = ["--input", topic.folder, "--output", tmp_path / "OUTPUT_DIR"]
+    assert "|1777|6219|4442|3000|" in run("lag", *places, "--group", "counting").replace(" ", "")
+    counts = tmp_path / "counts"
+    places = ["--input", tmp_path / "METRICS_DIR", "--output", counts, "--step", 0.001]
+    run("range-query", "success_counter", "--where", "job_id=~totals-.*", *places)
+    assert max(pq.read_table(counts)["total"].to_pylist()) == 777
+
+
 def test_totals_names_the_missing_settings(run, monkeypatch, capsys):
     for name in ("OUTPUT_DIR", "SOURCE_DIR", "TOPIC"):
         monkeypatch.delenv(name, raising=False)
@@ -66,6 +86,24 @@ def test_records_are_routed_shown_and_compacted(spark, run, tmp_path):
     assert read_lines(spark, str(tmp_path / "compacted")).count() == 2
 
 
+def test_a_transform_is_named_on_the_command_line(spark, run, tmp_path):
+    transform = "tallyweir.functions.transforms:affordable_units"
+    run("route", "--values", "tea;9;2.00", "tea", "--on-success", transform, "--output", tmp_path)
+    lines = read_lines(spark, str(tmp_path / "lines"))
+    assert rows_of(lines, "line") == [("Invalid Row: tea",), ("Processed: tea;4",)]
+
+
+def test_messages_are_decoded_by_a_given_schema(spark, run, inbox, tmp_path):
+    topic = inbox(TOPIC_MESSAGES)
+    topic.deliver(messages((0, b'{"to":{"id":1}}'), (0, b'{"to":{}}'), (0, b'{"to":')))
+    record_type = ["--schema", "to struct<id: int>, n int", "--required", "to.id"]
+    places = ["--input", topic.folder, "--output", tmp_path]
+    assert "to.id" in run("decode", *places, *record_type, "--defaults", '{"n": 5}')
+    assert rows_of(spark.read.parquet(str(tmp_path / "records")), "record.*") == [({"id": 1}, 5)]
+    rejects = spark.read.parquet(str(tmp_path / "rejects"))
+    assert rows_of(rejects, "position", "payload") == [(None, b'{"to":{}}'), (6, b'{"to":')]
+
+
 def test_records_are_routed_as_a_stream(spark, run, inbox, tmp_path):
     records = inbox(INPUT_RECORDS)
     records.deliver([(0, "run", 0, 0, "valid1")])

@@ -295,7 +295,7 @@ def test_the_routing_stream_feeds_the_dashboard_and_survives_a_crash(
     submissions = table(RUN_SUBMISSIONS, [("run", "r", "east", 0, *[None] * 4)])
     records.deliver([(0, "run", 0, 7, "good"), (1, "unknown", 0, 200, None)])
     broken = MonitoredRouting(spark, output)
-    broken.samples.revise = break_off
+    broken.samples.add = break_off
     with pytest.raises(Exception, match="Outage"):
         broken.run(records.stream(), submissions, settings(Mode.CATCH_UP))
     records.deliver([(2, "run", 0, 1, "INVALID")])
