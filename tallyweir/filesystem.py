@@ -10,8 +10,11 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
-        configuration = spark._jsparkSession.sessionState().newHadoopConf()
-        self._hadoop = self._path(location).getFileSystem(configuration)
+        self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
+        self._hadoop = self._path(location).getFileSystem(self._configuration)
+
+    def setting(self, name: str) -> str | None:
+        return self._configuration.get(name)
 
     def is_file(self, path: str) -> bool:
         return self._hadoop.isFile(self._path(path))
@@ -23,6 +26,10 @@ class FileSystem:
         """The absolute form of ``path`` with its scheme, as Spark reports file names."""
         return self._hadoop.makeQualified(self._path(path)).toString()
 
+    def resolved(self, path: str) -> str:
+        """Where an existing ``path`` really lies, beyond any mount table."""
+        return self._hadoop.resolvePath(self._path(path)).toString()
+
     def names(self, folder: str) -> list[str]:
         """List the entries of a folder; a missing folder has none."""
         if not self.exists(folder):
