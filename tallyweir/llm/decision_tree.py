@@ -1,4 +1,4 @@
-"""A small binary decision tree, grown by Gini impurity and applied as a Spark expression."""
+"""A small binary decision tree, grown by information gain and applied as a Spark expression."""
 
 from collections.abc import Mapping
 from typing import NamedTuple
@@ -19,20 +19,20 @@ class Split(NamedTuple):
 
 Tree = Split | bool
 
-# A split must remove this much impurity, about that of as many misplaced rows.
-_LEAST_GAIN = 1.5
+# A split must explain so many bits of the labels in all.
+_LEAST_GAIN = 16.0
 
 
 def grow_tree(
-    features: Mapping[str, np.ndarray], labels: np.ndarray, max_depth: int = 10, min_leaf: int = 5
+    features: Mapping[str, np.ndarray], labels: np.ndarray, max_depth: int = 16, min_leaf: int = 8
 ) -> Tree:
     """Split greedily while that makes the leaves purer. A tie, or no rows at all, gives True."""
     majority = bool(2 * labels.sum() >= len(labels))
     if not max_depth or labels.all() or not labels.any():
         return majority
-    cuts = [(*_purest_cut(values, labels, min_leaf), name) for name, values in features.items()]
-    impurity, threshold, feature = min(cuts, key=lambda cut: cut[0])
-    if labels.sum() * (1 - labels.mean()) - impurity < _LEAST_GAIN:
+    cuts = [(*_best_cut(values, labels, min_leaf), name) for name, values in features.items()]
+    gain, threshold, feature = max(cuts, key=lambda cut: cut[0])
+    if gain < _LEAST_GAIN:
         return majority
     is_low = features[feature] <= threshold
     low, high = (
@@ -50,14 +50,20 @@ def decide(tree: Tree, features: Mapping[str, Column]) -> Column:
     return F.when(is_low, decide(tree.low, features)).otherwise(decide(tree.high, features))
 
 
-def _purest_cut(values: np.ndarray, labels: np.ndarray, min_leaf: int) -> tuple[float, float]:
-    order = np.argsort(values, kind="stable")
-    values, hits = values[order], np.cumsum(labels[order])
+def _best_cut(values: np.ndarray, labels: np.ndarray, min_leaf: int) -> tuple[float, float]:
+    """The greatest gain in bits, and the threshold that has it."""
+    order = np.argsort(values)
+    values, hits, count = values[order], np.cumsum(labels[order]), len(values)
     sizes = np.flatnonzero(np.diff(values) > 0) + 1
-    sizes = sizes[(sizes >= min_leaf) & (sizes <= len(values) - min_leaf)]
+    sizes = sizes[(sizes >= min_leaf) & (sizes <= count - min_leaf)]
     if not len(sizes):
-        return np.inf, 0.0
-    low, high = hits[sizes - 1], hits[-1] - hits[sizes - 1]
-    impurity = low * (1 - low / sizes) + high * (1 - high / (len(values) - sizes))
-    best = np.argmin(impurity)
-    return float(impurity[best]), float((values[sizes[best] - 1] + values[sizes[best]]) / 2)
+        return 0.0, 0.0
+    low = hits[sizes - 1]
+    gains = _bits(hits[-1], count) - _bits(low, sizes) - _bits(hits[-1] - low, count - sizes)
+    size = sizes[gains.argmax()]
+    return float(gains.max()), float((values[size - 1] + values[size]) / 2)
+
+
+def _bits(chosen: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The entropy of telling ``chosen`` rows from the others, summed over all ``count`` rows."""
+    return sum(part * np.log2(count / np.maximum(part, 1)) for part in (chosen, count - chosen))

@@ -1,8 +1,12 @@
-"""Cutting a web page into a flat list of text blocks, each with what is known of its place."""
+"""Cutting a web page into a flat list of text blocks, with the words and links around each.
+
+Nothing here decides what is kept. Even an element that calls itself an advert is only measured.
+"""
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import accumulate, groupby
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -22,84 +26,103 @@ _UNSEEN_TAGS = _names(
     """title script style noscript template svg iframe object canvas select textarea button audio
     video"""
 )
-_CONTAINER_TAGS = _names("article aside body center div footer form header main nav section td")
-_SITE_TAGS = _names("nav aside footer menu dialog")
-_FURNITURE_TAGS = _SITE_TAGS | {"form"}
+_CONTAINER_TAGS = _names(
+    "article aside body center div footer form header ins li main nav section td"
+)
+_FURNITURE_TAGS = _names("nav aside footer menu dialog")
 _HEADING_TAGS = _names("h1 h2 h3 h4 h5 h6")
 # Elements that the next one of the same name ends, unless one of the given elements lies between.
 _SELF_ENDING = {"li": ("ul", "ol", "menu"), "a": (), "td": ("table",), "tr": ("table",)}
 
-# Words in a class, id or role that name the article, and those that name something else.
-_CONTENT_WORDS = _names("article content entry main post story prose")
+# Words in a class, id or role that often name something else than the article.
 _FURNITURE_WORDS = _names(
     """ad ads adv advert adverts advertisement advertising sponsor sponsored promo banner nav navbar
     navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar masthead footer foot
     contentinfo copyright legal sidebar side aside rail complementary widget related recommended
     popular trending teaser comment comments reply replies discussion respond cookie cookies consent
     gdpr notice alert popup modal newsletter subscribe signup login search share sharing social
-    tags"""
+    tags header"""
 )
-_HEADER_WORDS = _names("header head")
-# Classes such as "has-sidebar" describe a wrapper around the article, not a sidebar.
-_QUALIFIERS = _names("has with no without and")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# Prose beside a headline counts so many times in the search for the article's container.
-_HEADLINE_WEIGHT = 4
+_NO_HEADING = 7
 
 
 class Block(NamedTuple):
-    """A run of text between two block-level tags.
-
-    ``link_density`` is the share of its characters that lie in links. ``in_densest`` says whether
-    the block is inside the container that holds the most prose, ``under_headline`` whether that
-    container also holds a headline, and ``in_furniture`` whether an enclosing element declares
-    itself as something else than content. ``in_content`` means the article element around that
-    container or, without one, any element that is named as content. For a block outside,
-    ``content_elsewhere`` is the share of the prose that lies there.
+    """A run of text between two block-level tags. ``link_density`` is its share that is in links.
+
+    A block's *siblings* are the blocks of its container, itself included; an element around one
+    block is only a wrapping. Its *stretch* is the siblings that adjoin it, are wrapped like it and
+    are no menus. The page's *bulk* is the siblings of its weightiest stretch. Beyond the block
+    itself, only words outside links are counted.
     """
 
     text: str
     words: int
     link_density: float
-    is_heading: bool
-    in_furniture: bool
-    in_content: bool
-    in_densest: bool
-    under_headline: bool
-    content_elsewhere: float
-
-
-@dataclass(eq=False, slots=True)
-class _Region:
-    """A part of the page that declares itself to be something other than the article."""
-
-    outer: "_Region | None"
-    may_wrap: bool
-    words: int = 0
-    has_headline: bool = False
-    is_furniture: bool = True
+    # The words of the siblings that are wrapped like this, and the lesser of those and the bulk's
+    # as a share of the greater.
+    sibling_words: int
+    sibling_share: float
+    sibling_link_density: float
+    # The size of the stretch; a menu is in none.
+    stretch_words: int
+    stretch_blocks: int
+    # The siblings' words per block against the bulk's, and their part that is wrapped like this.
+    sibling_length_ratio: float
+    wrapped_alike: float
+    # The level of a heading, and the highest one among the siblings; 7 stands for none.
+    heading: int
+    sibling_heading: int
+    # What lies between the block and the weightiest stretch; the words are negative before it.
+    words_between: int
+    menus_between: int
+    # The containers to leave and to enter on the way from the bulk to the block.
+    levels_up: int
+    levels_down: int
+    # How many of these hold: that way enters an element that is furniture by its tag, it enters one
+    # with a name of furniture that the bulk has not, and it leaves an article element.
+    doubts: int
 
 
 @dataclass(eq=False, slots=True)
 class _Element:
-    """An open element, with the properties that it has or inherits."""
+    """An element with the properties that it has or inherits, and its place among the blocks."""
 
     tag: str = ""
+    parent: "_Element | None" = None
     unseen: bool = False
     link: bool = False
-    heading: str = ""
-    region: _Region | None = None
-    content: bool = False
+    heading: int = _NO_HEADING
+    furniture: "_Element | None" = None
+    hints: frozenset[str] = frozenset()
     article: "_Element | None" = None
-    container: "_Element | None" = None
-    parent: "_Element | None" = None
+    blocks: int = 0
+    siblings: "_Siblings | None" = None
+    wrappings: int = 0
+    levels: tuple[int, int] | None = None
+
+    @property
+    def wrapping(self) -> tuple:
+        return self.wrappings, self.hints, self.furniture
+
+
+@dataclass(eq=False, slots=True)
+class _Siblings:
+    container: _Element
+    blocks: int = 0
+    words: int = 0
+    linked_words: int = 0
+    heading: int = _NO_HEADING
+    words_by_wrapping: Counter = field(default_factory=Counter)
 
 
 class _Text(NamedTuple):
     text: str
     link_density: float
     unlinked_words: int
+    linked_words: int
+    is_menu: bool
     place: _Element
 
 
@@ -109,119 +132,114 @@ def split_blocks(html: str) -> list[Block]:
     parser.feed(html)
     parser.close()
     parser.end_block()
-    _excuse_wrappers(parser.regions, parser.blocks)
-
-    prose = [block for block in parser.blocks if not _is_furniture(block.place)]
-    densest, has_headline = _densest(parser.containers, parser.blocks, prose)
-    inside = {densest: True, None: False}
-    article = densest and densest.article
-
-    def in_content(place: _Element) -> bool:
-        return place.article is article if article else place.content
-
-    declared = sum(block.unlinked_words for block in prose if in_content(block.place))
-    content_share = declared / max(sum(block.unlinked_words for block in prose), 1)
-    return [
-        Block(
-            text,
-            text.count(" ") + 1,
-            link_density,
-            bool(place.heading),
-            _is_furniture(place),
-            in_content(place),
-            _lies_in(place, inside),
-            has_headline and _lies_in(place, inside),
-            0.0 if in_content(place) else content_share,
+    if not (texts := parser.blocks):
+        return []
+    _gather_siblings(parser.elements, texts)
+    words_before = list(accumulate((text.unlinked_words for text in texts), initial=0))
+    menus_before = list(accumulate((text.is_menu for text in texts), initial=0))
+
+    def form(at: int) -> tuple:
+        return texts[at].place.siblings, texts[at].place.wrapping, texts[at].is_menu
+
+    def words_of(stretch: list[int]) -> int:
+        return words_before[stretch[-1] + 1] - words_before[stretch[0]]
+
+    stretches = [list(stretch) for _, stretch in groupby(range(len(texts)), form)]
+    core = max(stretches, key=lambda it: _weight(texts, it[0], words_of(it)))
+    centre = texts[core[0]].place
+    around, bulk = _trace_ways(parser.elements, centre), centre.siblings
+    bulk_words = bulk.words_by_wrapping[centre.wrapping]
+
+    def between(before: list[int], at: int) -> int:
+        return min(before[at] - before[core[0]], 0) + max(before[at + 1] - before[core[-1] + 1], 0)
+
+    def block(at: int, stretch: list[int]) -> Block:
+        text, place, siblings = texts[at], texts[at].place, texts[at].place.siblings
+        words = siblings.words_by_wrapping[place.wrapping]
+        return Block(
+            text.text,
+            text.unlinked_words + text.linked_words,
+            text.link_density,
+            words,
+            (1 + min(words, bulk_words)) / (1 + max(words, bulk_words)),
+            siblings.linked_words / (siblings.words + siblings.linked_words),
+            0 if text.is_menu else words_of(stretch),
+            0 if text.is_menu else len(stretch),
+            siblings.words * bulk.blocks / (max(bulk.words, 1) * siblings.blocks),
+            words / max(siblings.words, 1),
+            place.heading,
+            siblings.heading,
+            between(words_before, at),
+            abs(between(menus_before, at)),
+            *place.levels,
+            (place.furniture not in around)
+            + (not place.hints <= centre.hints)
+            + (centre.article not in (None, place.article)),
         )
-        for text, link_density, _, place in parser.blocks
-    ]
 
+    return [block(at, stretch) for stretch in stretches for at in stretch]
 
-def _excuse_wrappers(regions: list[_Region], blocks: list[_Text]) -> None:
-    """Some sites put everything in a form, or in an element with a name like "sidebar-right".
 
-    Such a region is known by holding the headline and most of the page's words.
-    """
-    for block in blocks:
-        if region := block.place.region:
-            region.words += block.unlinked_words
-            region.has_headline |= block.place.heading == "h1"
-    for region in reversed(regions):
-        if region.outer:
-            region.outer.words += region.words
-            region.outer.has_headline |= region.has_headline
-    total = sum(block.unlinked_words for block in blocks)
-    for region in regions:
-        wraps = region.may_wrap and region.has_headline and 2 * region.words > total
-        region.is_furniture = not wraps or bool(region.outer and region.outer.is_furniture)
-
-
-def _is_furniture(place: _Element) -> bool:
-    return bool(place.region and place.region.is_furniture)
-
-
-def _densest(
-    containers: list[_Element], blocks: list[_Text], prose: list[_Text]
-) -> tuple[_Element | None, bool]:
-    """The container with the most prose, and whether it holds a headline.
-
-    A div or section around one block is just a paragraph, and a section beside a headline is a
-    part of its text: their words count for the container around them. An article element with a
-    headline wins over everything outside it, so that a short one is not taken for a teaser.
+def _weight(texts: list[_Text], first: int, words: int) -> float:
+    """A stretch's words, which count more after a headline or in an article and less in furniture.
+
+    A headline is worth some words by itself, so that the shortest article outweighs a notice.
     """
-    sizes = Counter(block.place.container for block in blocks)
-    for container in reversed(containers):
-        sizes[container.parent.container] += sizes[container]
-    headlines = [it.place for it in prose if it.place.heading == "h1" and it.unlinked_words]
-    headed = {place.container for place in headlines}
-    holders = {}
-    for container in containers:
-        outer = container.parent.container
-        is_paragraph = container.tag in ("div", "section") and sizes[container] == 1
-        if is_paragraph or (container.tag == "section" and outer in headed):
-            holders[container] = holders.get(outer, outer)
-
-    def holder(place: _Element) -> _Element:
-        container = place.parent.container if place.tag == "div" else place.container
-        return holders.get(container, container)
-
-    held = Counter()
-    for block in prose:
-        held[holder(block.place)] += block.unlinked_words
-    headed = {it for it in map(holder, headlines) if it.tag not in ("", "body")}
-    articles = {place.article for place in headlines if place.article}
-    densest = max(
-        held,
-        key=lambda it: (it.article in articles, held[it] * _HEADLINE_WEIGHT ** (it in headed)),
-        default=None,
-    )
-    return densest, densest in headed
-
-
-def _lies_in(element: _Element | None, known: dict[_Element | None, bool]) -> bool:
-    """Climb to an element whose answer is known, and note that answer for the whole way."""
-    way = []
-    while element not in known:
-        way.append(element)
-        element = element.parent
-    known.update(dict.fromkeys(way, known[element]))
-    return known[element]
+    openers = [text for text in texts[max(first - 1, 0) : first + 1] if not text.is_menu]
+    level, place = min((it.place.heading for it in openers), default=0), texts[first].place
+    weight = (words + 10 * (level == 1)) * {1: 8, 2: 2}.get(level, 1) * (not texts[first].is_menu)
+    doubt = 8 if place.furniture else 4 if place.hints else 1
+    return weight * (2 if place.article else 1) / doubt
+
+
+def _gather_siblings(elements: list[_Element], texts: list[_Text]) -> None:
+    for text in texts:
+        text.place.blocks += 1
+    for element in reversed(elements[1:]):
+        element.parent.blocks += element.blocks
+    for element in elements:
+        is_container = element.tag in _CONTAINER_TAGS
+        stands_alone = not element.parent or element is element.article
+        if stands_alone or (is_container and element.blocks > 1):
+            element.siblings = _Siblings(element)
+        else:
+            element.siblings = element.parent.siblings
+            is_wrapping = is_container and element.tag not in _SELF_ENDING
+            element.wrappings = element.parent.wrappings + is_wrapping
+    for text in texts:
+        siblings = text.place.siblings
+        siblings.blocks += 1
+        siblings.words += text.unlinked_words
+        siblings.linked_words += text.linked_words
+        siblings.heading = min(siblings.heading, text.place.heading)
+        siblings.words_by_wrapping[text.place.wrapping] += text.unlinked_words
+
+
+def _trace_ways(elements: list[_Element], centre: _Element) -> set[_Element | None]:
+    """Note each element's ``levels`` up and down from ``centre``; return all that enclose it."""
+    around, element, up = {None}, centre, 0
+    while element:
+        around.add(element)
+        element.levels = up, 0
+        element, up = element.parent, up + (element.siblings.container is element)
+    for element in elements:
+        if element.levels is None:
+            up, down = element.parent.levels
+            element.levels = up, down + (element.siblings.container is element)
+    return around
 
 
 class _BlockParser(HTMLParser):
-    """Collects the page's blocks, and its regions and containers in the order of their opening."""
+    """Collects the page's blocks, and its elements in the order of their opening."""
 
     def __init__(self):
         super().__init__()
-        self.blocks: list[_Text] = []
-        self.regions: list[_Region] = []
-        self.containers: list[_Element] = []
         self._top = _Element()
-        self._top.container = self._top
+        self.blocks: list[_Text] = []
+        self.elements = [self._top]
         self._open = Counter()
         self._parts: list[str] = []
-        self._place: _Element | None = None
-        self._linked = 0
+        self._place, self._longest, self._linked, self._links = self._top, 0, 0, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -244,50 +262,50 @@ class _BlockParser(HTMLParser):
         if self._top.unseen:
             return
         self._parts.append(data)
-        if self._place is None and not data.isspace():
-            self._place = self._top
+        # A block lies where its longest stretch of text does.
+        if len(data) > self._longest and not data.isspace():
+            self._place, self._longest = self._top, len(data)
         if self._top.link:
             self._linked += sum(map(len, data.split()))
+            self._links += 1
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         # Browsers read "<![" as a comment, where the inherited method fails on unknown keywords.
         return self.parse_bogus_comment(i, report)
 
     def end_block(self) -> None:
-        words, place = "".join(self._parts).split(), self._place
-        if words:
+        if words := "".join(self._parts).split():
             link_density = self._linked / sum(map(len, words))
-            unlinked = round(len(words) * (1 - link_density))
-            self.blocks.append(_Text(" ".join(words), link_density, unlinked, place))
-        self._parts, self._place, self._linked = [], None, 0
+            linked = round(len(words) * link_density)
+            # A menu is nearly all link, or several links with hardly more than a mark between them.
+            unlinked = len(words) - linked
+            is_menu = link_density > 0.8 or (self._links > 1 and unlinked <= self._links + 1)
+            text = " ".join(words)
+            self.blocks.append(_Text(text, link_density, unlinked, linked, is_menu, self._place))
+        self._parts, self._longest, self._linked, self._links = [], 0, 0, 0
 
     def _opened(self, tag: str, attributes: dict[str, str | None]) -> _Element:
         above = self._top
-        is_part = attributes and tag in _BLOCK_TAGS and tag not in ("html", "body")
-        hints = _hint_words(attributes) if is_part else frozenset()
         element = _Element(
             tag,
+            above,
             above.unseen or tag in _UNSEEN_TAGS or _is_hidden(attributes),
             above.link or (tag == "a" and "href" in attributes),
-            tag if tag in _HEADING_TAGS else above.heading,
-            above.region,
-            above.content or tag in ("article", "main") or bool(hints & _CONTENT_WORDS),
+            int(tag[1]) if tag in _HEADING_TAGS else above.heading,
+            above.furniture,
+            above.hints,
             above.article,
-            above.container,
-            above,
         )
-        # A header inside an article holds the headline; any other belongs to the site.
-        is_header = tag == "header" or bool(hints & _HEADER_WORDS)
         # An article inside another one is a comment on it, or a pointer to a related one.
-        is_aside = tag in _FURNITURE_TAGS or (tag == "article" and above.article)
-        if is_aside or hints & _FURNITURE_WORDS or (is_header and not element.content):
-            element.region = _Region(above.region, may_wrap=tag not in _SITE_TAGS and not is_header)
-            self.regions.append(element.region)
-        if tag == "article" and not above.article:
+        if tag in _FURNITURE_TAGS or (tag == "article" and above.article):
+            element.furniture = element
+        elif tag == "article":
             element.article = element
-        if tag in _CONTAINER_TAGS:
-            element.container = element
-            self.containers.append(element)
+        if attributes:
+            element.hints |= _hint_words(attributes) & _FURNITURE_WORDS
+        if tag == "form" or (tag == "header" and not above.article):
+            element.hints |= {tag}
+        self.elements.append(element)
         return element
 
     def _close(self, tag: str, barriers: tuple[str, ...] = ()) -> None:
@@ -304,10 +322,9 @@ class _BlockParser(HTMLParser):
         self._top = element.parent
 
 
-def _hint_words(attributes: dict[str, str | None]) -> frozenset[str]:
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).split()
-    parts = ({part.lower() for part in _NAME_PART.findall(name)} for name in names)
-    return frozenset().union(*(words for words in parts if not words & _QUALIFIERS))
+def _hint_words(attributes: dict[str, str | None]) -> set[str]:
+    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+    return {part.lower() for part in _NAME_PART.findall(names)}
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:

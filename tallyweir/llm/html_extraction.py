@@ -1,8 +1,9 @@
 """The main text of web pages, by a decision tree over their text blocks.
 
-A block is judged by its word count and link density, those of its two neighbours, and what the
-markup says about its place. See Kohlschütter, Fankhauser and Nejdl, "Boilerplate detection using
-shallow text features", 2010. Python only parses; Spark applies the tree and joins the text.
+A block is judged by its word count and link density, and by those of its neighbours: the two that
+adjoin it and its siblings. What the markup says is only further evidence, which the tree has seen
+mislead. See Kohlschütter, Fankhauser and Nejdl, "Boilerplate detection using shallow text
+features", 2010. Python only parses and counts; Spark applies the tree and joins the text.
 """
 
 import pyarrow as pa
@@ -74,7 +75,6 @@ def _features(blocks: Column, block: Column, at: Column) -> dict[str, Column]:
     """The numbers that describe a block; a missing neighbour has no words and no links."""
     features = {name: block[name].cast("double") for name in Block._fields[1:]}
     for side, neighbour in (("previous", F.get(blocks, at - 1)), ("next", F.get(blocks, at + 1))):
-        for name in ("words", "link_density"):
+        for name in ("words", "link_density", "sibling_share"):
             features[f"{side}_{name}"] = F.coalesce(neighbour[name].cast("double"), F.lit(0.0))
-    follows = F.coalesce(F.get(blocks, at + 1)["in_densest"], F.lit(False))
-    return features | {"heads_densest": (block["is_heading"] & follows).cast("double")}
+    return features

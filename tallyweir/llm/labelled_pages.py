@@ -1,113 +1,193 @@
 """A small labelled table of web pages, from which the block classifier learns by default.
 
-The pages are made up. They put the usual parts of a page into the usual layouts, marked by
-semantic elements, by class names or not at all, around articles of very different lengths. The
-classifier sees no words, so filler stands in for them.
+The pages are made up. Each puts the usual parts of a page together at random, around an article of
+any length. A page marks its parts by semantic elements, by class names or not at all, and many
+give the article a name that belongs to something else. The classifier sees no words, so filler
+stands in for them.
 """
 
 import random
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Each layout has a place for the article and for the other parts of a page.
-_LAYOUTS = (
-    "<header>{brand}<nav>{menu}</nav></header><div class='ad'>{advert}</div>"
-    "<article>{article}</article><aside>{sidebar}</aside><footer>{legal}</footer>",
-    "<div class='cookie-notice'>{notice}</div><nav>{menu}</nav><main><article>{article}"
-    "<div class='share'>{links}</div></article><section id='comments'>{comments}</section></main>"
-    "<form>{notice}</form><footer>{menu}{legal}</footer>",
-    "<div id='header'>{brand}{menu}</div><div id='content'><div class='post'>{article}</div>"
-    "<div class='comments'>{comments}</div></div><div id='sidebar'>{sidebar}</div>"
-    "<div id='footer'>{legal}</div>",
-    "<div>{brand}{menu}</div><div>{advert}</div><article>{article}</article><div>{comments}</div>"
-    "<div>{sidebar}</div><div>{legal}</div>",
-    "<div>{notice}</div><div>{menu}</div><main><div>{links}</div><div>{article}</div>{menu}</main>"
-    "<div>{sidebar}</div><div>{legal}</div>",
-    "<header>{brand}{menu}</header><div>{article}</div><aside>{sidebar}</aside>"
-    "<div class='comment-list'>{comments}</div><footer>{legal}</footer>",
-    "<div>{brand}</div><div>{menu}</div><div>{advert}</div><div>{long_article}</div>"
-    "<div>{sidebar}</div><div>{links}</div><div>{legal}</div>",
-    "<div>{notice}</div><div>{menu}</div><div><div>{sidebar}</div><div>{long_article}</div>"
-    "<div>{comments}</div></div><div>{legal}</div>",
-    "<nav>{menu}</nav><article><header>{article}</header><section>{article}</section>"
-    "<div class='advert'>{advert}</div><section>{article}</section>"
-    "<footer>{links}</footer></article>",
-    "<div>{brand}{menu}</div><div>{headline}<div>{body}</div></div><div>{legal}</div>",
-    "<table><tr><td>{menu}</td><td>{long_article}</td><td>{sidebar}</td></tr></table>{legal}",
-    "<div>{menu}</div><div class='story'>{article}<div class='promo'>{advert}</div>{body}"
-    "<aside>{sidebar}</aside><div class='comments'>{comments}</div></div><div>{legal}</div>",
-    "<div>{menu}</div><div>{long_article}<form>{notice}</form><div class='ads'>{advert}</div>{body}"
-    "</div><div>{advert}</div><div>{notice}</div>",
-    "<main><div>{advert}</div><article>{headline}<div class='content'>{body}</div></article>"
-    "<div>{comments}</div></main><div><article>{sidebar}</article></div>",
-    "<div>{notice}</div><div>{advert}</div><div>{body}</div><div>{legal}</div>",
-    "{brand}{menu}{advert}{menu}{long_article}{links}{legal}{menu}",
-    "{menu}{notice}{links}{long_article}{menu}{advert}{menu}{legal}",
-    "<div>{menu}</div><div>{article}</div><div>{menu}</div><div>{legal}</div>",
-    "<div>{brand}{menu}</div><div><div>{article}</div><div>{links}{menu}</div></div>{legal}",
-    "<div>{menu}</div><div>{headline}<section>{body}</section><section>{body}</section></div>",
-    "<nav>{menu}</nav><article>{article}</article><section>{comments}</section>",
-    "{article}",
-)
-
-
-def labelled_pages(spark: SparkSession, per_layout: int = 30, seed: int = 0) -> DataFrame:
+# For each part of a page, its semantic element and its class name.
+_MARKS = {
+    "top": ("header", "header"),
+    "menu": ("nav", "menu"),
+    "notice": ("div", "cookie-notice"),
+    "advert": ("div", "ad"),
+    "blurb": ("div", ""),
+    "links": ("div", "share"),
+    "signup": ("form", "newsletter"),
+    "sidebar": ("aside", "sidebar"),
+    "teasers": ("aside", "related"),
+    "comments": ("section", "comments"),
+    "bottom": ("footer", "footer"),
+}
+_WORDY = ("notice", "advert", "sidebar", "comments", "bottom")
+
+
+def labelled_pages(spark: SparkSession, count: int = 2400, seed: int = 0) -> DataFrame:
     """``html`` and its ``main_text``, the article's blocks joined by line feeds."""
     chance = random.Random(seed)
-    pages = [_Page(chance).render(layout) for layout in _LAYOUTS for _ in range(per_layout)]
-    return spark.createDataFrame(pages, "html string, main_text string").coalesce(1)
+    pages = [_Page(chance).render() for _ in range(count)]
+    return spark.createDataFrame(pages, "html string, main_text string").coalesce(4)
 
 
 class _Page:
-    """Fills the places of a layout, and notes the blocks of the article."""
+    """Writes one page from top to bottom, and notes the blocks of its article."""
 
     def __init__(self, chance: random.Random):
         self._chance, self._main, self._written = chance, [], 0
-
-    def render(self, layout: str) -> tuple[str, str]:
-        return f"<html><body>{layout.format_map(self)}</body></html>", "\n".join(self._main)
-
-    def __getitem__(self, place: str) -> str:
-        times = range(self._chance.randint(2, 6))
-        if place == "headline":
-            return self._main_blocks([self._block("h1", 1, 12)])
-        if place == "body":
-            return self._body(at_least=4)
-        if place in ("article", "long_article"):
-            return self["headline"] + self._body(at_least=4 if place == "long_article" else 0)
-        if place == "menu":
-            return f"<ul>{''.join(f'<li>{self._link(1, 3)}</li>' for _ in times)}</ul>"
-        if place == "links":
-            return f"<p>{self._words(1, 2)} {' | '.join(self._link(1, 3) for _ in times)}</p>"
-        if place == "sidebar":
-            return f"<h3>{self._words(1, 3)}</h3><p>{self._words(5, 30)}</p>{self['menu']}"
-        if place == "comments":
-            return "".join(
-                f"<div><p>{self._link(1, 2)} {self._words(1, 3)}</p>"
-                f"<p>{self._words(3, 45)}</p></div>"
-                for _ in times
-            )
-        return f"<p>{self._words(*{'brand': (1, 4), 'notice': (8, 35)}.get(place, (3, 20)))}</p>"
-
-    def _body(self, at_least: int) -> str:
-        blocks = [self._block("p", 25, 120) for _ in range(at_least)]
-        for _ in range(self._chance.choice([0, 1, 1, 2, 4, 8, 12])):
-            kind = self._chance.choice(
-                [("p", 1, 6), ("p", 5, 40), ("p", 30, 150), ("h2", 1, 8), ("li", 1, 15)]
-            )
-            blocks.insert(self._chance.randint(0, len(blocks)), self._block(*kind))
-        return self._main_blocks(blocks)
-
-    def _main_blocks(self, blocks: list[tuple[str, str]]) -> str:
-        self._main += [text for text, _ in blocks]
-        return "".join(html for _, html in blocks)
-
-    def _block(self, tag: str, least: int, most: int) -> tuple[str, str]:
-        text = self._words(least, most)
-        words = text.split()
-        linked = self._chance.randint(0, len(words) * 2 // 3) if self._chance.random() < 0.2 else 0
+        self._has_tags, self._has_names = self._maybe(0.5), self._maybe(0.5)
+        self._is_flat = not (self._has_tags or self._has_names) and self._maybe(0.2)
+        self._wraps_paragraphs = self._maybe(0.08)
+        self._paragraph_words = chance.choice([20, 30, 45, 70, 120])
+
+    def render(self) -> tuple[str, str]:
+        page = self._flat_page() if self._is_flat else self._nested_page()
+        return f"<html><body>{page}</body></html>", "\n".join(self._main)
+
+    def _flat_page(self) -> str:
+        """No part has an element of its own, and only links set the article apart."""
+        fences = [self._chance.choice([self._menu, self._links])() for _ in range(4)]
+        top = self._top() + self._notice() + fences[0] + f"<p>{self._advert()}</p>" + fences[1]
+        article = self._main_block("h1", 1, 14) + self._paragraphs(3)
+        return top + article + fences[2] + self._notice() + fences[3] + self._bottom()
+
+    def _nested_page(self) -> str:
+        top = self._some(notice=0.3, top=0.6, menu=0.7, advert=0.4) if self._maybe(0.85) else ""
+        columns = [self._main_column(), self._some(sidebar=0.5)]
+        self._chance.shuffle(columns)
+        if self._maybe(0.08):
+            middle = f"<table><tr><td>{self._menu()}<td>{'<td>'.join(columns)}</table>"
+        else:
+            middle = self._wrapped("div", "".join(columns), 0.3)
+        page = top + middle + self._some(signup=0.1, menu=0.2, bottom=0.9, notice=0.1)
+        return self._wrapped(self._chance.choice(["div", "form"]), page, 0.25)
+
+    def _main_column(self) -> str:
+        is_brief = self._maybe(0.25)
+        level = "h1" if is_brief or self._maybe(0.7) else "h2"
+        headline = self._main_block(level, 1, 14) if is_brief or self._maybe(0.95) else ""
+        if is_brief:
+            paragraphs = self._chance.randint(0 if self._has_tags else 1, 4)
+            lengths = self._chance.choices([3, 12, 40], k=paragraphs)
+            above, article = "", headline + "".join(self._main_block("p", 1, n) for n in lengths)
+        else:
+            headline += self._main_block("p", 8, 30) if headline and self._maybe(0.1) else ""
+            headline = self._wrapped("header" if self._has_tags else "div", headline, 0.15)
+            above, article = (headline, "") if self._maybe(0.2) else ("", headline)
+            article += self._body()
+        extras = [self._some(links=0.25), self._some(comments=0.4), self._some(teasers=0.15)]
+        inside = self._chance.choice([0, 1, 1, 2, 3])
+        tag = "article" if self._has_tags or self._maybe(0.25) else "div"
+        article = self._wrapped(tag, article + "".join(extras[:inside]), 1 if is_brief else 0.95)
+        below = self._some(blurb=0.3) + "".join(extras[inside:])
+        column = self._some(blurb=0.1, links=0.1) + above + article + below
+        return self._wrapped("main" if self._has_tags else "div", column, 0.5)
+
+    def _body(self) -> str:
+        """Stretches of paragraphs, in elements of their own or not, with something between them."""
+        stretches = self._chance.choice([1, 1, 1, 2, 2, 3])
+        tag, divided = self._chance.choice(["div", "section"]), self._maybe(0.5)
+        body, name = "", self._name()
+        for number in range(stretches):
+            # Among wrapped paragraphs not even a reader could tell an unmarked advert by its form.
+            if number and (self._has_names or not self._wraps_paragraphs):
+                body += self._some(advert=0.6) or self._some(signup=0.15, teasers=0.15)
+            paragraphs = self._paragraphs(2 if stretches > 1 and self._maybe(0.5) else 3)
+            is_apart = divided and (number or name != "post" or self._maybe(0.8))
+            body += f"<{tag} class='{name}'>{paragraphs}</{tag}>" if is_apart else paragraphs
+        return self._wrapped("div", body, 0.15)
+
+    def _paragraphs(self, at_least: int) -> str:
+        usual = "p", self._paragraph_words // 2, self._paragraph_words * 3 // 2
+        others = [("p", 1, 6), ("p", 5, 30), ("h2", 1, 8), ("h3", 1, 8), ("li", 1, 15)]
+        more = self._chance.choices([usual] * 4 + others, k=self._chance.choice([0, 1, 2, 3, 4, 8]))
+        kinds = self._chance.sample([usual] * at_least + more, at_least + len(more))
+        template = "<div>{}</div>" if self._wraps_paragraphs else "{}"
+        return "".join(template.format(self._main_block(*kind)) for kind in kinds)
+
+    def _main_block(self, tag: str, least: int, most: int) -> str:
+        self._main.append(self._words(least, most))
+        words = self._main[-1].split()
+        linked = self._chance.randint(0, len(words) * 2 // 3) if self._maybe(0.2) else 0
         html = f"<a href='/'>{' '.join(words[:linked])}</a> {' '.join(words[linked:])}"
-        return text, f"<{tag}>{html}</{tag}>"
+        return f"<{tag}>{html}</{tag}>"
+
+    def _wrapped(self, tag: str, html: str, likelihood: float) -> str:
+        return f"<{tag} class='{self._name()}'>{html}</{tag}>" if self._maybe(likelihood) else html
+
+    def _name(self) -> str:
+        """The class of an element around some of the article, which now and then misleads."""
+        return "post social" if self._maybe(0.25) else "post"
+
+    def _some(self, **likelihoods: float) -> str:
+        """Each of these parts of a page with its likelihood, marked as this page does it."""
+        html = ""
+        for part in [part for part, likelihood in likelihoods.items() if self._maybe(likelihood)]:
+            tag, name = _MARKS[part]
+            tag, name = tag if self._has_tags else "div", name if self._has_names else ""
+            content = getattr(self, f"_{part}")()
+            # A part that says what it is may be as wordy as an article.
+            if (name or tag in ("aside", "footer")) and part in _WORDY and self._maybe(0.25):
+                content += "".join(f"<p>{self._words(15, 70)}</p>" for _ in self._times(1, 3))
+            html += f"<{tag} class='{name}'>{content}</{tag}>"
+        return html
+
+    def _top(self) -> str:
+        tag = self._chance.choice(["p", "p", "h1"])
+        brand = self._chance.choice([self._words, self._link])(1, 3)
+        return f"<{tag}>{brand}</{tag}>{self._menu() if self._maybe(0.6) else ''}"
+
+    def _menu(self) -> str:
+        return f"<ul>{''.join(f'<li>{self._link(1, 3)}</li>' for _ in self._times(2, 4))}</ul>"
+
+    def _links(self) -> str:
+        return f"<p>{self._words(1, 2)} {' | '.join(self._link(1, 3) for _ in self._times(2, 5))}"
+
+    def _notice(self) -> str:
+        return f"<p>{self._words(3, 35)} {self._link(0, 2)}</p>"
+
+    def _advert(self) -> str:
+        return self._words(1, 25)
+
+    def _blurb(self) -> str:
+        return f"<p>{self._words(10, 50)}</p>"
+
+    def _signup(self) -> str:
+        return f"<p>{self._words(2, 20)}</p><input><button>{self._words(1, 2)}</button>"
+
+    def _sidebar(self) -> str:
+        parts = f"<h3>{self._words(1, 3)}</h3>", f"<p>{self._words(5, 40)}</p>", self._menu()
+        return "".join(part for part in parts if self._maybe(0.75))
+
+    def _teasers(self) -> str:
+        tag = "article" if self._has_tags else "div"
+        teasers = (f"<h3>{self._link(2, 9)}</h3>{self._words(0, 35)}" for _ in self._times(2, 3))
+        return "".join(f"<{tag}>{teaser}</{tag}>" for teaser in teasers)
+
+    def _comments(self) -> str:
+        """A comment has an element of its own, or is just a paragraph; it may name its author.
+
+        Unmarked paragraphs stay shorter than the article's, or they would be more of the article.
+        """
+        author = self._chance.choice([self._link, self._words, self._byline])
+        form, most = self._chance.choice(["div", "li"]), self._chance.choice([15, 25, 45, 80])
+        template, times = f"<{form}><p>{{}}</p><p>{{}}</p></{form}>", self._times(2, 5)
+        if self._maybe(0.3) and (self._has_names or len(self._main) > 5):
+            template, times = "<p>{} {}</p>", self._times(1, 4)
+            most = most if self._has_names else self._paragraph_words // 2
+        comments = "".join(template.format(author(1, 3), self._words(2, most)) for _ in times)
+        tag = self._chance.choice(["h2", "h3", "h4"])
+        return f"<{tag}>{self._words(0, 3)}</{tag}>{comments}"
+
+    def _bottom(self) -> str:
+        return f"{self._links() if self._maybe(0.3) else ''}<p>{self._words(2, 25)}</p>"
+
+    def _byline(self, least: int, most: int) -> str:
+        return f"{self._link(least, most)} {self._words(1, 3)}"
 
     def _link(self, least: int, most: int) -> str:
         return f"<a href='/'>{self._words(least, most)}</a>"
@@ -116,3 +196,9 @@ class _Page:
         """Filler that differs from that of every other block."""
         self._written += 1
         return " ".join([f"w{self._written:03d}"] * self._chance.randint(least, most))
+
+    def _times(self, least: int, most: int) -> range:
+        return range(self._chance.randint(least, most))
+
+    def _maybe(self, likelihood: float) -> bool:
+        return self._chance.random() < likelihood

@@ -12,6 +12,7 @@ from tallyweir.llm.html_blocks import split_blocks
 from tallyweir.llm.html_extraction import extract_main_text, train_block_classifier
 from tallyweir.llm.labelled_pages import labelled_pages
 from tallyweir.llm.tables import PAGES
+from tests.llm import layouts
 from tests.llm.corpus import pairs, prose
 
 PARAGRAPHS = [" ".join(prose(words, seed=words).split()) for words in (60, 3, 45, 90, 38)]
@@ -49,6 +50,22 @@ def test_articles_are_found_in_layouts_that_were_not_learned(table, tree):
     assert pairs(found, "name", "text") == dict.fromkeys(LAYOUTS, "\n".join(["A & B", *PARAGRAPHS]))
 
 
+@pytest.mark.parametrize("names", ["kept", "stripped", "misleading"])
+def test_class_names_do_not_decide_what_the_article_is(table, tree, names):
+    pages = [(it, *layouts.page(it, seed, names)) for it in layouts.LAYOUTS for seed in range(10)]
+    found = extract_main_text(table("layout string, html string, article string", pages), tree)
+    assert [row.layout for row in found.collect() if row.text != row.article] == []
+
+
+def test_the_root_and_most_other_splits_are_on_words_and_links(tree):
+    def features(node) -> list[str]:
+        is_leaf = isinstance(node, bool)
+        return [] if is_leaf else [node.feature, *features(node.low), *features(node.high)]
+
+    on_markup = [bool(re.search("heading|levels|doubts", name)) for name in features(tree)]
+    assert not on_markup[0] and sum(on_markup) < len(on_markup) / 2
+
+
 def test_a_short_article_is_known_by_its_headline(table, tree):
     short = "<h1>Road closed</h1><p>It opens again on Monday.</p>"
     teaser = f"<article><h3><a href=/t>Read on</a></h3>{CHATTER}</article>"
