@@ -54,6 +54,37 @@ def identifiers(spark: SparkSession, count: int = 24_000) -> DataFrame:
     )
 
 
+def numbered_names(spark: SparkSession, count: int = 16_000) -> DataFrame:
+    """``string`` and ``is_random``: dates, versions, book numbers, UUIDs and names that hold them.
+
+    Their digits look as random as those of a key. What gives them away is how they are grouped.
+    """
+    parts = F.split(F.lit(" ".join(_NAME_PARTS)), " ")
+    word = parts[F.pmod(F.xxhash64("id"), F.lit(len(_NAME_PARTS)))]
+    uuid = "regexp_replace(md5(string(id)), '(.{8})(.{4}).(...)(.{4})', '$1-$2-4$3-$4-')"
+    forms = [
+        "uuid",
+        "uuid",
+        "upper(uuid)",
+        "word || '/' || uuid",
+        "regexp_replace(digits, '(.)(..)(.{6})(.).*', 'ISBN-978-$1-$2-$3-$4')",
+        "day || 'T' || clock || 'Z_' || word",
+        "word || '_' || replace(day, '-') || '_' || replace(clock, '-')",
+        "upper(word) || '-' || day || '-' || left(digits, 6)",
+        "replace(day, '-', '/') || '/' || word || '-' || left(digits, 4)",
+        "word || regexp_replace(digits, '(.)(..)(.).*', '-v$1-$2-$3-rc$1-x86_64')",
+    ]
+    return (
+        spark.range(count, numPartitions=4)
+        .withColumn("word", word)
+        .selectExpr("*", f"{uuid} AS uuid", "string(date_from_unix_date(int(id) + 8000)) AS day")
+        .selectExpr("*", "lpad(pmod(xxhash64(id, 1), 10000000000), 10, '0') AS digits")
+        .selectExpr("*", "format_string('%02d-%02d-%02d', id % 23, id % 59, id % 53) AS clock")
+        .selectExpr(f"elt(int(id % {len(forms)} + 1), {', '.join(forms)}) AS string")
+        .withColumn("is_random", F.lit(False))
+    )
+
+
 def corpus_words(
     docs: DataFrame, max_documents: int = 1000, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -69,6 +100,7 @@ def corpus_words(
 
 
 def training_samples(docs: DataFrame, max_documents: int = 1000) -> DataFrame:
-    """All three kinds of samples together."""
+    """All four kinds of samples together."""
     spark = docs.sparkSession
-    return random_strings(spark).union(identifiers(spark)).union(corpus_words(docs, max_documents))
+    made_up = random_strings(spark).union(identifiers(spark)).union(numbered_names(spark))
+    return made_up.union(corpus_words(docs, max_documents))

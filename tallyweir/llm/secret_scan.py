@@ -14,6 +14,7 @@ from tallyweir.llm.markov import RandomnessModel, bound
 from tallyweir.llm.texts import whole_text
 
 _SPANS = "array<struct<start: bigint, rank: int, kind: string, end: bigint>>"
+_PIECE = 256
 
 
 @dataclass(frozen=True)
@@ -121,17 +122,25 @@ def _without_redundant(spans: Column) -> Column:
 
 
 def _between(text: Column, spans: Column) -> Column:
-    """The parts of a text before, between and after the stretches that ordered spans cover."""
+    """The parts of a text before, between and after the stretches that ordered spans cover.
 
-    def gaps(reach: Column) -> Column:
+    Spark finds a code point by walking a string from its start, so each part is taken from just the
+    short pieces of the text that it touches.
+    """
+
+    def gaps(reach: Column, pieces: Column) -> Column:
         def gap(start: Column, at: Column) -> Column:
             after = F.coalesce(F.get(reach, at - 1), F.lit(0))
             opens = (at == 0) | (at == F.size(spans)) | (start > after)
-            return F.when(opens, F.substr(text, after + 1, start - after))
+            first, last = (F.floor(place / _PIECE).cast("int") for place in (after, start))
+            touched = F.array_join(F.slice(pieces, first + 1, last - first + 1), "")
+            return F.when(opens, F.substr(touched, after % _PIECE + 1, start - after))
 
         return F.transform(F.array_append(spans["start"], F.length(text).cast("bigint")), gap)
 
-    return bound(_running(spans["end"], F.greatest), gaps)
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PIECE}}}+"), 0)
+    reach = _running(spans["end"], F.greatest)
+    return bound(pieces, lambda cut: bound(reach, lambda known: gaps(known, cut)))
 
 
 def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
