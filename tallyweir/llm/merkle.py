@@ -7,20 +7,24 @@ string that holds the whole tree, so none of this needs the texts again::
     <root>/<section>/<section>      root: SHA-256 in hex
     <digest>;<paragraph>;...        a section
     <digest>,<sentence>,...         a paragraph
-    <digest><length>                a sentence, with its code points in hex
+    <digest><length>                a sentence or a part of a long one, with its code points in hex
 
 Digests below the root are shortened to 48 bits in the string; the root covers the full ones.
 """
 
 import re
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Iterator
 from hashlib import sha256
-from typing import NamedTuple
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tallyweir.llm.hashing import mix
 from tallyweir.llm.shipping import ship_library
 from tallyweir.llm.texts import map_texts
 
@@ -28,15 +32,12 @@ _PARAGRAPH = re.compile(r"[^\n]+\n*|\n+")
 _SENTENCE = re.compile(r"[^.!?。]+[.!?。]*\s*|[.!?。]+\s*")
 _SHOWN = 12
 _SEPARATORS = "/;,"
+_LEAF_LENGTH = re.compile(rf",\w{{{_SHOWN}}}(\w+)")
 # Besides blank lines and headings, one paragraph in so many ends a section, chosen by its digest.
 # An inserted paragraph then changes one section and does not shift all later ones.
 _PARAGRAPHS_PER_SECTION = 4
-
-
-class Node(NamedTuple):
-    digest: str
-    length: int
-    children: Sequence["Node"] = ()
+# A longer sentence is cut where its content says, so an edit moves only the cuts near it.
+_LONGEST_LEAF, _SHORTEST_LEAF, _CHARACTERS_PER_CUT = 400, 16, 96
 
 
 def fingerprint(text: Column | str) -> Column:
@@ -52,29 +53,25 @@ def root(fingerprint_column: Column | str) -> Column:
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
-    """The share of two texts' characters that lie in sentences both have; null for a null.
+    """The share of two texts' characters that lie outside their :func:`edited_spans`.
 
-    It is 1 for equal texts, empty ones included. The order of sentences does not count, and
-    neither do repeats.
+    It is 1 exactly for equal texts, empty ones included. A null fingerprint gives null.
     """
+    ship_library(SparkSession.active())
 
-    def characters(leaves: Column) -> Column:
-        lengths = F.transform(leaves, lambda it: F.conv(F.substr(it, F.lit(_SHOWN + 1)), 16, 10))
-        return F.aggregate(lengths, F.lit(0.0), lambda total, length: total + length.cast("double"))
+    @F.arrow_udf("double")
+    def compare(ones: pa.Array, others: pa.Array) -> pa.Array:
+        pairs = zip(ones.to_pylist(), others.to_pylist())
+        return pa.array([likeness_of(a, b) if a and b else None for a, b in pairs], pa.float64())
 
-    mine, theirs = (
-        F.array_distinct(F.regexp_extract_all(tree, F.lit(f"{_SEPARATORS[-1]}([0-9a-f]+)")))
-        for tree in (one, other)
-    )
-    shared, total = characters(F.array_intersect(mine, theirs)), characters(F.concat(mine, theirs))
-    return F.when(root(one) == root(other), 1.0).otherwise(2 * shared / total)
+    return compare(one, other)
 
 
 def edited_spans(before: Column | str, after: Column | str) -> Column:
     """The stretches of the second text that the first lacks, as ``start`` and ``end``.
 
-    Positions are code points, and an end is exclusive. Swap the arguments to find what was
-    removed. A null fingerprint gives null.
+    A sentence that was moved or repeated is an edit too. Positions are code points, and an end is
+    exclusive. Swap the arguments to find what was removed. A null fingerprint gives null.
     """
     ship_library(SparkSession.active())
 
@@ -93,7 +90,7 @@ def fingerprint_of(text: str) -> str:
         if paragraphs and paragraph.startswith("#"):
             sections.append(_branch(1, paragraphs))
             paragraphs = []
-        digest, _ = node = _branch(2, [_leaf(part) for part in _SENTENCE.findall(paragraph)])
+        digest, _ = node = _branch(2, [_leaf(part) for part in _sentences(paragraph)])
         paragraphs.append(node)
         if paragraph.endswith("\n\n") or digest[-1] % _PARAGRAPHS_PER_SECTION == 0:
             sections.append(_branch(1, paragraphs))
@@ -103,29 +100,88 @@ def fingerprint_of(text: str) -> str:
     return _branch(0, sections)[1]
 
 
+def likeness_of(one: str, other: str) -> float:
+    if one == other:
+        return 1.0
+    shared = sum(_length(node) for node, is_kept in _compared([one], [other], 0) if is_kept)
+    return shared and 2 * shared / (_length(one) + _length(other))
+
+
 def edits_of(before: str, after: str) -> list[tuple[int, int]]:
-    known, spans = set(), []
-
-    def remember(node: Node) -> None:
-        known.add(node.digest)
-        for child in node.children:
-            remember(child)
-
-    def descend(node: Node, start: int) -> None:
-        if node.digest in known or not node.length:
-            return
-        if not node.children:
-            joined = spans.pop()[0] if spans and spans[-1][1] == start else start
-            spans.append((joined, start + node.length))
-        for child in node.children:
-            descend(child, start)
-            start += child.length
-
-    remember(_parse(before))
-    descend(_parse(after), 0)
+    spans, end = [], 0
+    for node, is_kept in _compared([before], [after], 0):
+        start, end = end, end + _length(node)
+        if not is_kept:
+            spans.append((spans.pop()[0] if spans and spans[-1][1] == start else start, end))
     return spans
 
 
+def _compared(old: list[str], new: list[str], depth: int) -> Iterator[tuple[str, bool]]:
+    """Cover the written nodes ``new`` with nodes below them, each marked if ``old`` has it too.
+
+    Equal children are matched in order, and only those between two matches are opened further.
+    """
+    if depth == len(_SEPARATORS) or not (old and new):
+        yield from ((node, False) for node in new)
+        return
+    mark = _SEPARATORS[depth]
+    old, new = ([mark + it for node in side for it in node.split(mark)[1:]] for side in (old, new))
+    matches = [(-1, -1), *_matched_in_order(old, new), (len(old), len(new))]
+    for (old_done, new_done), (old_next, new_next) in pairwise(matches):
+        yield from _compared(old[old_done + 1 : old_next], new[new_done + 1 : new_next], depth + 1)
+        if new_next < len(new):
+            yield new[new_next], True
+
+
+def _matched_in_order(old: list[str], new: list[str]) -> list[tuple[int, int]]:
+    """Pair the n-th places of equal nodes, and keep the longest chain that rises on both sides.
+
+    A common end is paired first, so that a repeat before it does not shift its pairs.
+    """
+    tail = []
+    while len(tail) < min(len(old), len(new)) and old[~len(tail)] == new[~len(tail)]:
+        tail.append((len(old) - len(tail) - 1, len(new) - len(tail) - 1))
+    places = defaultdict(list)
+    for at in reversed(range(len(old) - len(tail))):
+        places[old[at]].append(at)
+    ends, chains = [], [None]
+    for at, node in enumerate(new[: len(new) - len(tail)]):
+        if places.get(node):
+            partner = places[node].pop()
+            size = bisect_left(ends, partner)
+            ends[size : size + 1] = [partner]
+            chains[size + 1 : size + 2] = [((partner, at), chains[size])]
+    chain = chains[-1]
+    while chain:
+        pair, chain = chain
+        tail.append(pair)
+    return tail[::-1]
+
+
+def _length(node: str) -> int:
+    return sum(int(digits, 16) for digits in _LEAF_LENGTH.findall(node))
+
+
+def _sentences(paragraph: str) -> Iterator[str]:
+    for sentence in _SENTENCE.findall(paragraph):
+        start = 0
+        for cut in _content_cuts(sentence) if len(sentence) > _LONGEST_LEAF else ():
+            while cut - start >= _SHORTEST_LEAF:
+                end = min(cut, start + _LONGEST_LEAF)
+                yield sentence[start:end]
+                start = end
+        if start < len(sentence):
+            yield sentence[start:]
+
+
+def _content_cuts(sentence: str) -> list[int]:
+    """The places that the four code points before them choose, and the end."""
+    points = np.frombuffer(sentence.encode("utf-32-le"), "<u4").astype(np.uint64)
+    couples = mix(points[:-1] << np.uint64(32) | points[1:])
+    hashes = mix(couples[:-2] * np.uint64(3) + couples[2:])
+    return [*(np.flatnonzero(hashes % _CHARACTERS_PER_CUT == 0) + 4).tolist(), len(sentence)]
+
+
 def _leaf(sentence: str) -> tuple[bytes, str]:
     digest = sha256(b"\x03" + sentence.encode()).digest()
     return digest, f"{digest.hex()[:_SHOWN]}{len(sentence):x}"
@@ -136,11 +192,3 @@ def _branch(depth: int, children: list[tuple[bytes, str]]) -> tuple[bytes, str]:
     digest = sha256(bytes([depth]) + b"".join([child[0] for child in children])).digest()
     shown = digest.hex()[: _SHOWN if depth else None]
     return digest, _SEPARATORS[depth].join([shown, *[child[1] for child in children]])
-
-
-def _parse(written: str, depth: int = 0) -> Node:
-    if depth == len(_SEPARATORS):
-        return Node(written[:_SHOWN], int(written[_SHOWN:], 16))
-    digest, *parts = written.split(_SEPARATORS[depth])
-    children = [_parse(part, depth + 1) for part in parts]
-    return Node(digest, sum(child.length for child in children), children)

@@ -1,9 +1,12 @@
+import random
+from hashlib import sha256
+
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyweir.llm import merkle
-from tallyweir.llm.merkle import edits_of, fingerprint_of
+from tallyweir.llm.merkle import edits_of, fingerprint_of, likeness_of
 from tests.llm.corpus import ODD_ROWS, pairs, prose
 
 TEXTS = st.text("ab .!\n#é😀", max_size=40)
@@ -15,8 +18,8 @@ def test_roots_are_equal_exactly_for_equal_texts(one, other):
 
 
 def test_likeness_is_the_share_of_characters_in_common_sentences(table):
-    cases = [("Ab. Cd. ", "Cd. Ef😀. ", 8 / 17), ("A. A. ", "A. B. ", 2 / 3)]
-    cases += [("", "A.", 0), ("", "", 1)]
+    cases = [("Ab. Cd. ", "Cd. Ef😀. ", 8 / 17), ("A. A. ", "A. B. ", 1 / 2)]
+    cases += [("", "A.", 0), ("", "", 1), ("A. B. ", "B. A. A. ", 6 / 15)]
     texts = table("a string, b string, expected double", cases)
     found = merkle.likeness(merkle.fingerprint("a"), merkle.fingerprint("b"))
     assert texts.where(found != F.col("expected")).collect() == []
@@ -28,6 +31,55 @@ def test_the_leaves_cover_the_whole_text(text):
     assert edits_of(fingerprint_of(text), fingerprint_of(text)) == []
 
 
+def test_each_digest_is_that_of_the_nodes_below_it(sample_docs, sample_texts):
+    def digest(node: str, depth: int, unread: list[str]) -> bytes:
+        if depth == 3:
+            content = "".join(unread.pop() for _ in range(int(node[12:], 16))).encode()
+        else:
+            content = b"".join(digest(it, depth + 1, unread) for it in node.split("/;,"[depth])[1:])
+        found = sha256(bytes([depth]) + content)
+        assert node.startswith(found.hexdigest()[: 12 if depth else 64])
+        return found.digest()
+
+    for key, written in sample_docs.select("doc_id", merkle.fingerprint("text")).collect():
+        unread = list(reversed(sample_texts[key]))
+        assert digest(written, 0, unread) and not unread
+
+
+def test_likeness_is_that_of_the_longest_common_subsequence_of_distinct_sentences():
+    chance, sentences = random.Random(0), [f"{letter}. " for letter in "abcdefghijkl"]
+    for _ in range(300):
+        one, other = (chance.sample(sentences, chance.randint(1, 12)) for _ in range(2))
+        common = [[0] * (len(other) + 1)]
+        for sentence in one:
+            common.append([0])
+            for at, partner in enumerate(other):
+                diagonal = common[-2][at] + (sentence == partner)
+                common[-1].append(max(diagonal, common[-2][at + 1], common[-1][at]))
+        found = likeness_of(fingerprint_of("".join(one)), fingerprint_of("".join(other)))
+        assert found == 2 * common[-1][-1] / (len(one) + len(other))
+
+
+@given(TEXTS, TEXTS)
+def test_what_is_not_edited_stands_in_the_old_text_in_the_same_order(before, after):
+    edits = edits_of(fingerprint_of(before), fingerprint_of(after))
+    kept = [it for at, it in enumerate(after) if not any(a <= at < b for a, b in edits)]
+    remaining = iter(before)
+    assert all(character in remaining for character in kept)
+
+
+def test_moved_and_repeated_sentences_are_edits():
+    assert edits_of(fingerprint_of("A. B. C. "), fingerprint_of("B. C. A. ")) == [(6, 9)]
+    assert edits_of(fingerprint_of("A. B. "), fingerprint_of("A. A. B. ")) == [(0, 3)]
+
+
+def test_one_more_character_in_a_text_without_stops_is_located():
+    text = "".join(filter(str.isalpha, prose(3000, seed=8)))
+    before, after = fingerprint_of(text), fingerprint_of(f"{text[:500]}😀{text[500:]}")
+    [(start, end)] = edits_of(before, after)
+    assert start <= 500 < end < start + 1000 and likeness_of(before, after) > 0.9
+
+
 def test_an_inserted_paragraph_is_located_and_leaves_other_sections_alone(table):
     lines = prose(3000, seed=5).splitlines(keepends=True)
     head, added = "".join(lines[:20]), "Something new 😀. And more.\n"
