@@ -1,14 +1,17 @@
 """Classes of near-duplicate documents, by ProbMinHash, banding and exact verification.
 
-Two documents are linked if they share a band of their signatures and the exact probability
-Jaccard similarity of their weighted shingles reaches the threshold. A class is a connected
-component of these links. No bucket is capped, and no list of a bucket's pairs is ever built:
+Two documents that share a band of their signatures are linked if the exact probability Jaccard
+similarity of their weighted shingles reaches the threshold. A class is a connected component of
+such verified links. No bucket is capped, and no list of a bucket's pairs is ever built:
 
 1. Documents with the same shingles are linked to the first of them and take no further part.
 2. Every member of a bucket is verified against the bucket's first document, its anchor. That is
    linear work, and it connects most of any group of copies.
-3. Where a bucket still holds several classes, the documents outside the largest one are compared
-   with all others, in tiles of bounded size that are spread over the cluster.
+3. Buckets that still hold several classes are typically of documents that share a template. Their
+   members are put in new buckets by their rarest shingles, which loses no similar pair but keeps
+   such documents apart, and are verified against the anchors of those.
+4. Where one of these still holds several classes, the documents outside the largest one are
+   compared with all others, in tiles of bounded size that are spread over the cluster.
 """
 
 import math
@@ -22,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tallyweir.llm.prefilter import anti_join, possible_partners, semi_join
 from tallyweir.llm.probminhash import SLOT_TYPE, Shingles, probability_jaccard
+from tallyweir.llm.rare_shingles import prefix_buckets
 from tallyweir.llm.texts import binary_array, map_texts, whole_text
 from tallyweir.operators.graph import connected_components
 from tallyweir.workspace import materialize
@@ -36,6 +40,8 @@ class Similarity:
 
     With the defaults, two documents exactly at the threshold share no band once in 17,000 cases,
     and at 0.85 once in four million. ``block`` is about the most documents on a side of a tile.
+    Inside a tile, a pair is not verified if its signatures agree ``screen`` standard deviations
+    less than at the threshold; with ``math.inf`` every pair is.
     """
 
     threshold: float = 0.8
@@ -43,6 +49,7 @@ class Similarity:
     bands: int = 32
     band_slots: int = 6
     block: int = 256
+    screen: float = 5.0
 
     @property
     def slots(self) -> int:
@@ -50,9 +57,8 @@ class Similarity:
 
     @property
     def least_agreement(self) -> float:
-        """Signatures that agree in fewer slots are five standard deviations below the threshold."""
         expected = self.slots * self.threshold
-        return expected - 5 * math.sqrt(expected * (1 - self.threshold))
+        return max(0.0, expected - self.screen * math.sqrt(expected * (1 - self.threshold)))
 
 
 def near_duplicate_classes(
@@ -107,23 +113,32 @@ def _linked_classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     star_links = _verified_links(_anchor_tiles(members, similarity), candidates, similarity)
     classes = materialize(connected_components(star_links.union(copies.drop("digest"))), "classes")
-    other_links = materialize(
-        _verified_links(_remaining_tiles(members, classes, similarity), candidates, similarity),
-        "links",
-    )
-    if not other_links.isEmpty():
-        # The links join whole classes, so only the few classes that they touch are traced again.
-        merged = connected_components(other_links).toDF("component", "merged")
-        lone = merged.join(classes, "component", "left_anti").selectExpr("component", "component")
-        classes = (
-            classes.union(lone)
-            .join(merged, "component", "left")
-            .selectExpr("node", "coalesce(merged, component) AS component")
-        )
+    undecided = _open_members(members.where("id <> anchor"), classes)
+    undecided = materialize(undecided.groupBy("id").agg(F.max("load").alias("load")), "undecided")
+    if not undecided.isEmpty():
+        undecided = materialize(candidates.join(undecided, "id"), "candidates")
+        classes = _settled(undecided, classes, similarity)
     least = classes.groupBy("component").agg(F.min("node").alias("class_id"))
     return _joined(classes, least, "component").selectExpr("node AS id", "class_id")
 
 
+def _settled(texts: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Merge the classes of all similar pairs among ``texts``."""
+    members = prefix_buckets(texts, similarity.shingle_words, similarity.threshold)
+    members = materialize(_open_members(members, classes), "buckets")
+    if members.isEmpty():
+        return classes
+    strangers = _labelled(members, classes, "anchor", "host").where("label <> host")
+    tiles = _labelled(_anchor_tiles(strangers, similarity), classes)
+    classes = _merged(classes, _verified_links(tiles, texts, similarity))
+
+    members = _open_members(members.where("id <> anchor"), classes)
+    pools = materialize(members.drop("bucket").distinct(), "pools")
+    if pools.isEmpty():
+        return classes
+    return _merged(classes, _verified_links(_remaining_tiles(pools, similarity), texts, similarity))
+
+
 def _sketch(text: str, similarity: Similarity) -> Column:
     def sketch(texts: pa.Array) -> pa.Array:
         shingles = Shingles.of(texts, similarity.shingle_words)
@@ -171,20 +186,38 @@ def _anchor_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     return sides.selectExpr("*", "0L AS left_block", "false AS is_last", "id AS label")
 
 
-def _remaining_tiles(members: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Tiles that cover all pairs of a bucket that are not in one class yet.
+def _labelled(
+    rows: DataFrame, classes: DataFrame, key: str = "id", name: str = "label"
+) -> DataFrame:
+    """Add the label of each key's class; a document without links is its own."""
+    joined = rows.drop(name).join(classes.toDF(key, name), key, "left")
+    return joined.withColumn(name, F.coalesce(name, key))
 
-    The open buckets of an anchor are pooled, since they hold mostly the same documents. A pool is
-    cut into blocks, those of its largest class last, and each of the others meets every later one.
-    """
-    labelled = (
-        members.where("id <> anchor")
-        .join(classes.toDF("id", "component"), "id", "left")
-        .selectExpr("bucket", "anchor", "id", "load", "coalesce(component, id) AS label")
-    )
+
+def _open_members(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members of the buckets that hold several classes, each with its ``label``."""
+    labelled = _labelled(members, classes)
     open_buckets = labelled.groupBy("bucket").agg(F.expr("min(label) <> max(label) AS is_open"))
-    unresolved = _joined(labelled, open_buckets.where("is_open").drop("is_open"), "bucket")
-    pools = materialize(unresolved.drop("bucket").distinct(), "pools")
+    return _joined(labelled, open_buckets.where("is_open").drop("is_open"), "bucket")
+
+
+def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """Links between labels join whole classes, so only the few that they touch are traced again."""
+    links = materialize(links, "links")
+    if links.isEmpty():
+        return classes
+    merged = connected_components(links).toDF("component", "merged")
+    lone = merged.join(classes, "component", "left_anti").selectExpr("component", "component")
+    relabelled = classes.union(lone).join(merged, "component", "left")
+    return materialize(relabelled.selectExpr("node", "nvl(merged, component) component"), "classes")
+
+
+def _remaining_tiles(pools: DataFrame, similarity: Similarity) -> DataFrame:
+    """Tiles that cover all pairs of a pool that are not in one class yet.
+
+    A pool is the open buckets of an anchor, since they hold mostly the same documents. It is cut
+    into blocks, those of its largest class last, and each of the others meets every later one.
+    """
     shapes = (
         pools.groupBy("anchor", "label")
         .agg(F.sum("load").alias("load"))

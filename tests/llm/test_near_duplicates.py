@@ -6,9 +6,10 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from tallyweir.llm import prefilter, queries
+from tallyweir.llm import near_duplicates, prefilter, queries
 from tallyweir.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from tallyweir.llm.probminhash import Shingles, probability_jaccard
+from tallyweir.llm.rare_shingles import prefix_buckets
 from tests.llm.corpus import LONG_TEXT, pairs, prose
 
 
@@ -87,6 +88,32 @@ def test_a_link_between_two_that_are_both_far_from_their_anchor_is_found(docs_of
     assert pairs(found, "doc_id", "class_id") == {0: 0, 1: 1, 2: 1}
 
 
+def test_every_similar_pair_shares_a_bucket_of_rare_shingles(docs_of):
+    chance, base, refrain = random.Random(1), prose(90, seed=7).split(), f" {prose(6, seed=8)}"
+    texts = [
+        edited(" ".join(base[: chance.randint(65, 90)]), chance.randrange(3), number % 9)
+        + refrain * chance.choice([0, 1, 2, 30])
+        + f" {prose(chance.randrange(12), seed=100 + number)}"
+        for number in range(150)
+    ]
+    buckets, weighted = defaultdict(set), list(map(weights, texts))
+    docs = docs_of(texts).selectExpr("doc_id AS id", "text", "1 AS load")
+    for row in prefix_buckets(docs, 5, 0.8).collect():
+        buckets[row.id].add(row.bucket)
+    every_pair = combinations(range(len(texts)), 2)
+    similar = [(a, b) for a, b in every_pair if by_definition(weighted[a], weighted[b]) >= 0.8]
+    assert len(similar) > 50 and all(buckets[a] & buckets[b] for a, b in similar)
+
+
+@pytest.mark.parametrize("own_words", [range(40, 41), range(10, 45)])
+def test_documents_of_one_template_are_not_all_compared(docs_of, monkeypatch, own_words):
+    monkeypatch.delattr(near_duplicates, "_remaining_tiles")
+    sizes = random.Random(2).choices(own_words, k=120)
+    texts = [f"{prose(160, seed=9)} {prose(size, 100 + n)}" for n, size in enumerate(sizes)]
+    found = pairs(near_duplicate_classes(docs_of(texts)), "doc_id", "class_id")
+    assert found == classes_by_brute_force(dict(enumerate(texts)))
+
+
 def test_the_query_matches_brute_force(spark, sample_dir, sample_texts):
     expected = classes_by_brute_force(sample_texts)
     found = pairs(queries.near_duplicates(spark, sample_dir), "doc_id", "class_id", "is_kept")
