@@ -6,7 +6,6 @@ move on to the next level. A key's slot is the number of marks before its own. S
 """
 
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 
@@ -19,9 +18,10 @@ _BITS_PER_KEY = 2
 
 @dataclass(frozen=True)
 class PerfectHash:
-    """The levels' bits as 64-bit ``words``, and the number of words in each level."""
+    """The levels' bits as 64-bit ``words``, the marks before each, and the words per level."""
 
     words: np.ndarray
+    marks_before: np.ndarray
     level_words: np.ndarray
 
     @classmethod
@@ -37,7 +37,8 @@ class PerfectHash:
             levels.append(np.packbits(alone, bitorder="little").view("<u8"))
             keys = keys[~alone[places]]
         sizes = np.array([len(level) for level in levels], "<i8")
-        return cls(np.concatenate([np.empty(0, "<u8"), *levels]), sizes)
+        words = np.concatenate([np.empty(0, "<u8"), *levels])
+        return cls(words, bounds_of(np.bitwise_count(words))[:-1], sizes)
 
     def slots(self, keys: np.ndarray) -> np.ndarray:
         """Each key's slot. A key that is not one of the known ones gets any slot, or -1."""
@@ -46,16 +47,12 @@ class PerfectHash:
         for level, size in enumerate(self.level_words.tolist()):
             word_no, bit = np.divmod(_places(keys[waiting], level, size * _WORD_BITS), _WORD_BITS)
             word, mark = self.words[first_word + word_no], np.uint64(1) << bit.astype(np.uint64)
-            rank = self._marks_before[first_word + word_no] + np.bitwise_count(word & (mark - 1))
+            rank = self.marks_before[first_word + word_no] + np.bitwise_count(word & (mark - 1))
             found = word & mark != 0
             slots[waiting[found]] = rank[found]
             waiting, first_word = waiting[~found], first_word + size
         return slots
 
-    @cached_property
-    def _marks_before(self) -> np.ndarray:
-        return bounds_of(np.bitwise_count(self.words))
-
 
 def _places(keys: np.ndarray, level: int, bits: int) -> np.ndarray:
     return (mix(keys, seed=level + 1) % np.uint64(bits)).astype(np.int64)

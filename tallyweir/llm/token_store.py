@@ -2,25 +2,24 @@
 
 A store is a folder::
 
-    ids-<n>-<attempt>.bin      the ids of one range of keys: little-endian integers, nothing else
+    ids-<n>-<m>-<attempt>.bin  the ids of one range of keys: little-endian integers, nothing else
     index-<n>-<attempt>.bin    for the keys of one hash part: a minimal perfect hash function, and
                                in each slot a fingerprint, a shard, an offset and a length
     manifest.json              the width of an id, the shards in key order, and the index parts
 
 Tasks write the files themselves, under names that no other attempt uses. The manifest is written
 last and lists only the files of attempts that Spark committed, so a lost executor or a
-speculative task cannot damage a store. The location must be one that ``pyarrow.fs`` can open.
+speculative task cannot damage a store. They reach the location as ``raw_files`` describes.
 """
 
 import json
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from functools import lru_cache
-from itertools import accumulate, chain, pairwise
+from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +27,7 @@ from pyspark.sql import functions as F
 from tallyweir.filesystem import FileSystem
 from tallyweir.llm.hashing import mix
 from tallyweir.llm.perfect_hash import PerfectHash
+from tallyweir.llm.raw_files import RawFolder, StoredArray
 from tallyweir.llm.shipping import ship_library
 from tallyweir.llm.texts import binary_array, bounds_of, chunks, whole_text
 from tallyweir.llm.tokenization import ID_TYPE, Vocabulary
@@ -35,13 +35,15 @@ from tallyweir.workspace import staged
 
 _SLOT = np.dtype([("fingerprint", "<u8"), ("shard", "<u4"), ("offset", "<u8"), ("length", "<u4")])
 _IDS_PER_BATCH = 1 << 21
+# An index part begins with its number of slots and the sizes of its levels, filled up with zeros.
+_HEADER = np.dtype([("slots", "<i8"), ("level_words", "<i8", 63)])
 
 
 @dataclass(frozen=True)
 class TokenStore:
     """A written store. ``shard_starts[i]`` is the number of ids before shard ``i``."""
 
-    location: str
+    folder: RawFolder
     id_type: str
     shard_files: list[str]
     shard_starts: list[int]
@@ -49,17 +51,19 @@ class TokenStore:
 
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> "TokenStore":
-        files = FileSystem(spark, location)
-        manifest = json.loads(files.read_text(f"{location}/manifest.json"))
-        return cls(**manifest | {"location": files.qualified(location)})
+        manifest = json.loads(FileSystem(spark, location).read_text(f"{location}/manifest.json"))
+        return cls(RawFolder.of(spark, location), **manifest)
 
     def get(self, key: int) -> np.ndarray | None:
-        """One document's ids, or None. This needs no Spark: a data loader can call it."""
+        """One document's ids, or None. Less than a kilobyte of the index is read for that.
+
+        This needs no Spark, so a data loader can call it.
+        """
         keys = np.array([key], np.int64)
         _, slots = self._find(int(_part_of(keys, len(self.index_files))[0]), keys)
         if not len(slots):
             return None
-        with _read(self.location, self.shard_files[slots["shard"][0]]) as shard:
+        with self.folder.open(self.shard_files[slots["shard"][0]]) as shard:
             return self._ids_at(shard, int(slots["offset"][0]), int(slots["length"][0]))
 
     def fetch(self, keys: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -88,9 +92,14 @@ class TokenStore:
         """The keys that are stored, and their slots."""
         if self.index_files[part] is None:
             return keys[:0], np.empty(0, _SLOT)
-        function, slots = _index_part(self.location, self.index_files[part])
         unsigned = keys.view(np.uint64)
-        found = slots[function.slots(unsigned)]
+        if len(keys) > 1:
+            function, slots = _loaded_index(self.folder, self.index_files[part])
+            found = slots[function.slots(unsigned)]
+        else:
+            with self.folder.open(self.index_files[part]) as index:
+                function, slots = _stored_index(index)
+                found = slots[function.slots(unsigned)]
         # No two keys have the same fingerprint, so an unknown key is never taken for a known one.
         known = found["fingerprint"] == mix(unsigned)
         return keys[known], found[known]
@@ -105,7 +114,7 @@ class TokenStore:
     def _load(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard_no, run in _runs(batch, batch["shard"].to_numpy()):
-                with _read(self.location, self.shard_files[shard_no]) as shard:
+                with self.folder.open(self.shard_files[shard_no]) as shard:
                     # The documents that start within one stretch of the shard are read at once.
                     for _, near in _runs(run, run["offset"].to_numpy() // _IDS_PER_BATCH):
                         yield self._documents(shard, self.shard_starts[shard_no], near)
@@ -136,28 +145,32 @@ def write_token_store(
     key: str = "doc_id",
     text: str = "text",
     keys_per_part: int = 1 << 18,
+    ids_per_shard: int = 1 << 27,
 ) -> TokenStore:
     """Encode all documents and write them, in ascending order of an integer key, to a new folder.
 
-    Each range of keys that Spark's shuffle gives a task becomes one shard. An empty or null text
-    is stored as the end id alone. A row with a null key cannot be addressed and is left out; of
-    rows with the same key, the one with the least text is stored.
+    The keys are cut into as many ranges as the input has partitions, and a range into shards of at
+    most ``ids_per_shard`` ids and one more document. An empty or null text is stored as the end id
+    alone. A row with a null key cannot be addressed and is left out; of rows with the same key, the
+    one with the least text is stored.
     """
     spark = docs.sparkSession
     ship_library(spark)
     files = FileSystem(spark, location)
     if files.exists(location):
         raise FileExistsError(location)
-    location = files.qualified(location)
+    files.make_folder(location)
+    folder = RawFolder.of(spark, location)
     id_type = "<u2" if vocabulary.size() <= 1 << 16 else "<u4"
 
+    texts = docs.select(F.col(key).cast("bigint").alias("key"), whole_text(text).alias("text"))
+    ranges = max(texts.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
     written = (
-        docs.select(F.col(key).cast("bigint").alias("key"), whole_text(text).alias("text"))
-        .where("key IS NOT NULL")
-        .repartitionByRange("key")
+        texts.where("key IS NOT NULL")
+        .repartitionByRange(ranges, "key")
         .sortWithinPartitions("key", "text")
         .mapInArrow(
-            lambda batches: _write_shard(batches, location, vocabulary, id_type),
+            lambda batches: _write_shards(batches, folder, vocabulary, id_type, ids_per_shard),
             "key bigint, file string, offset bigint, length bigint",
         )
     )
@@ -168,52 +181,61 @@ def write_token_store(
         parts = max(-(-sum(shard[3] for shard in shards) // keys_per_part), len(shards), 1)
 
         def write_part(entries: pa.Table) -> pa.Table:
-            return _write_index_part(entries, location, shard_numbers)
+            return _write_index_part(entries, folder, shard_numbers)
 
         indexed = _with_part(catalog, parts).groupBy("part")
         index_files = dict(indexed.applyInArrow(write_part, "part bigint, file string").collect())
 
-    store = TokenStore(
-        location,
-        id_type,
-        list(shard_numbers),
-        list(accumulate((shard[2] for shard in shards), initial=0)),
-        [index_files.get(part) for part in range(parts)],
-    )
-    files.publish_text(f"{location}/manifest.json", json.dumps(asdict(store) | {"location": "."}))
-    return store
+    manifest = {
+        "id_type": id_type,
+        "shard_files": list(shard_numbers),
+        "shard_starts": list(accumulate((shard[2] for shard in shards), initial=0)),
+        "index_files": [index_files.get(part) for part in range(parts)],
+    }
+    files.publish_text(f"{location}/manifest.json", json.dumps(manifest))
+    return TokenStore(folder, **manifest)
 
 
-def _write_shard(
-    batches: Iterator[pa.RecordBatch], location: str, vocabulary: Vocabulary, id_type: str
+def _write_shards(
+    batches: Iterator[pa.RecordBatch],
+    folder: RawFolder,
+    vocabulary: Vocabulary,
+    id_type: str,
+    ids_per_shard: int,
 ) -> Iterator[pa.RecordBatch]:
-    first = next(batches, None)
-    if first is None:
-        return
-    name, written, last_key = _file_name("ids", TaskContext.get().partitionId()), 0, None
-    with _create(location, name) as shard:
-        for batch in chain([first], batches):
-            keys = batch["key"].to_numpy()
-            is_new = np.concatenate([[keys[0] != last_key], keys[1:] != keys[:-1]])
-            batch, last_key = batch if is_new.all() else batch.filter(is_new), keys[-1]
-            lengths = []
-            for texts in chunks(batch["text"]):
-                ids, bounds = vocabulary.encode(texts)
+    stretches = _encoded(batches, vocabulary, ids_per_shard)
+    for number, of_shard in groupby(stretches, lambda stretch: stretch[0]):
+        name, written = _file_name(f"ids-{TaskContext.get().partitionId():06d}", number), 0
+        with folder.create(name) as shard:
+            for _, keys, lengths, ids in of_shard:
                 shard.write(ids.astype(id_type))
-                lengths.append(np.diff(bounds))
-            offsets = written + bounds_of(np.concatenate(lengths))
-            written = offsets[-1]
-            yield pa.record_batch(
-                {
-                    "key": batch["key"],
-                    "file": pa.repeat(name, len(batch)),
-                    "offset": offsets[:-1],
-                    "length": np.diff(offsets),
-                }
-            )
-
-
-def _write_index_part(entries: pa.Table, location: str, shard_numbers: dict[str, int]) -> pa.Table:
+                places = {"offset": written + bounds_of(lengths)[:-1], "length": lengths}
+                yield pa.record_batch({"key": keys, "file": pa.repeat(name, len(keys)), **places})
+                written += len(ids)
+
+
+def _encoded(
+    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, ids_per_shard: int
+) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray]]:
+    """Stretches of documents that start in the same shard: its number, keys, lengths and ids."""
+    before, last_key = 0, None
+    for batch in batches:
+        keys = batch["key"].to_numpy()
+        is_new = np.concatenate([[keys[0] != last_key], keys[1:] != keys[:-1]])
+        batch, last_key, done = batch if is_new.all() else batch.filter(is_new), keys[-1], 0
+        for texts in filter(len, chunks(batch["text"])):
+            ids, bounds = vocabulary.encode(texts)
+            keys = batch["key"].slice(done, len(texts))
+            spans = pa.record_batch({"key": keys, "start": bounds[:-1], "end": bounds[1:]})
+            for number, run in _runs(spans, (before + bounds[:-1]) // ids_per_shard):
+                starts, ends = run["start"].to_numpy(), run["end"].to_numpy()
+                yield number, run["key"], ends - starts, ids[starts[0] : ends[-1]]
+            before, done = before + len(ids), done + len(texts)
+
+
+def _write_index_part(
+    entries: pa.Table, folder: RawFolder, shard_numbers: dict[str, int]
+) -> pa.Table:
     keys = entries["key"].to_numpy().view(np.uint64)
     function = PerfectHash.build(keys)
     slots, order = np.empty(len(keys), _SLOT), function.slots(keys)
@@ -223,17 +245,31 @@ def _write_index_part(entries: pa.Table, location: str, shard_numbers: dict[str,
     slots["length"][order] = entries["length"].to_numpy()
     part = entries["part"][0].as_py()
     name = _file_name("index", part)
-    with _create(location, name) as index:
-        for values in (function.words, function.level_words, slots):
-            np.lib.format.write_array(index, values)
+    header = np.zeros(1, _HEADER)
+    header["slots"] = len(slots)
+    header["level_words"][0, : len(function.level_words)] = function.level_words
+    with folder.create(name) as index:
+        for values in (header, function.words, function.marks_before.astype("<i8"), slots):
+            index.write(values.tobytes())
     return pa.table({"part": [part], "file": [name]})
 
 
-@lru_cache(maxsize=8)
-def _index_part(location: str, name: str) -> tuple[PerfectHash, np.ndarray]:
-    with _read(location, name) as index:
-        words, level_words, slots = (np.lib.format.read_array(index) for _ in range(3))
-    return PerfectHash(words, level_words), slots
+def _stored_index(index: pa.NativeFile) -> tuple[PerfectHash, StoredArray]:
+    """A part's function and slots, which read from the open file only what is looked up."""
+    [header] = StoredArray(index, 0, _HEADER, 1).whole()
+    level_words = np.trim_zeros(header["level_words"])
+    words = StoredArray(index, _HEADER.itemsize, np.dtype("<u8"), int(level_words.sum()))
+    marks_before = StoredArray(index, words.end, np.dtype("<i8"), words.count)
+    slots = StoredArray(index, marks_before.end, _SLOT, int(header["slots"]))
+    return PerfectHash(words, marks_before, level_words), slots
+
+
+@lru_cache(maxsize=2)
+def _loaded_index(folder: RawFolder, name: str) -> tuple[PerfectHash, np.ndarray]:
+    with folder.open(name) as index:
+        stored, slots = _stored_index(index)
+        words, marks_before = stored.words.whole(), stored.marks_before.whole()
+        return PerfectHash(words, marks_before, stored.level_words), slots.whole()
 
 
 def _part_of(keys: np.ndarray, parts: int) -> np.ndarray:
@@ -256,20 +292,3 @@ def _runs(batch: pa.RecordBatch, values: np.ndarray) -> Iterator[tuple[int, pa.R
 
 def _file_name(kind: str, number: int) -> str:
     return f"{kind}-{number:06d}-{TaskContext.get().taskAttemptId()}.bin"
-
-
-def _file_system(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    if location.startswith("file:"):
-        return pyarrow.fs.LocalFileSystem(), location.removeprefix("file:")
-    return pyarrow.fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
-
-
-def _create(location: str, name: str) -> pa.NativeFile:
-    system, folder = _file_system(location)
-    system.create_dir(folder)
-    return system.open_output_stream(f"{folder}/{name}")
-
-
-def _read(location: str, name: str) -> pa.NativeFile:
-    system, folder = _file_system(location)
-    return system.open_input_file(f"{folder}/{name}")

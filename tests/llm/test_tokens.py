@@ -17,6 +17,7 @@ from tallyweir.llm import queries, recipes
 from tallyweir.llm.best_fit import best_fit_decreasing
 from tallyweir.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from tallyweir.llm.perfect_hash import PerfectHash
+from tallyweir.llm.raw_files import RawFolder, StoredArray
 from tallyweir.llm.token_store import TokenStore, write_token_store
 from tests.llm.corpus import ODD_ROWS, pairs, prose
 
@@ -165,6 +166,31 @@ def test_shards_hold_raw_ids_in_key_order_and_the_index_knows_its_keys(spark, ta
     assert sorted(row.doc_id for row in store.fetch(asked).collect()) == sorted(texts)
 
 
+def test_shards_keep_their_size_and_one_lookup_reads_little(docs_of, tmp_path, monkeypatch):
+    texts, vocabulary = [prose(20, seed) for seed in range(3000)], recipes.storage_vocabulary()
+    store = write_token_store(docs_of(texts), str(tmp_path / "a"), vocabulary, ids_per_shard=2000)
+    longest = max(len(plain_ids(vocabulary, text)) for text in texts)
+    assert len(store.shard_files) > 50 and max(np.diff(store.shard_starts)) < 2000 + longest
+
+    def counting(array, first, count):
+        sizes.append(count * array.dtype.itemsize)
+        return read(array, first, count)
+
+    sizes, read = [], StoredArray._read
+    monkeypatch.setattr(StoredArray, "_read", counting)
+    assert store.get(1234).tolist() == plain_ids(vocabulary, texts[1234]) and 0 < sum(sizes) < 1024
+
+
+def test_a_store_follows_the_sessions_mount_table(spark, tmp_path):
+    session, vocabulary = spark.newSession(), recipes.storage_vocabulary()
+    session.conf.set("fs.viewfs.mounttable.tokens.link./data", tmp_path.as_uri())
+    docs = session.createDataFrame([(7, "some text")], "doc_id bigint, text string")
+    write_token_store(docs, "viewfs://tokens/data/store", vocabulary)
+    store = TokenStore.open(session, "viewfs://tokens/data/store")
+    assert store.get(7).tolist() == plain_ids(vocabulary, "some text")
+    assert store.folder == RawFolder(f"file:{tmp_path}/store")
+
+
 def test_odd_rows_are_stored_once_per_key(odd_docs, no_docs, docs_of, tmp_path):
     vocabulary = recipes.storage_vocabulary()
     docs = odd_docs.unionByName(docs_of(["", "zzz"]), allowMissingColumns=True)
