@@ -50,10 +50,13 @@ NOTICES = (
     Notice("lgpl", "lesser general public license", 3),
     Notice("agpl", "affero general public license", 3),
     Notice("gfdl", "gnu free documentation license", 3),
-    Notice("apache", "apache license", 2),
-    Notice("mit", "mit license", 1),
+    Notice("apache", "apache license", 1),
+    Notice("mit", "mit license"),
+    Notice("mit", "mit licence"),
+    Notice("mit", "licensed under the mit license", 2),
     Notice("mit", "permission is hereby granted, free of charge", 4),
-    Notice("bsd", "bsd license", 1),
+    Notice("bsd", "bsd license"),
+    Notice("bsd", "bsd licence"),
     Notice("bsd", "redistribution and use in source and binary forms", 5),
     Notice("mpl", "mozilla public license", 3),
     Notice("epl", "eclipse public license", 3),

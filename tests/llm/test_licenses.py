@@ -88,3 +88,8 @@ def test_odd_rows(odd_docs, no_docs, docs_of):
     assert len(scan_licenses(docs_of(["all rights reserved " * 5000])).first().notices) == 5000
     with pytest.raises(Exception, match="too short"):
         scan_licenses(docs_of(["mit"]), [Notice("mit", "mit", 2)]).collect()
+
+
+def test_short_notices_are_not_found_in_ordinary_prose(docs_of):
+    texts = ["does it license music", "a bad license plate", "the cache license", "a space license"]
+    assert [row.labels for row in scan_licenses(docs_of(texts)).collect()] == [[]] * len(texts)
