@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyweir.llm import queries, recipes
 from tallyweir.llm.mixing import Level, Mixture, allocate, mix
+from tallyweir.llm.tokenization import token_count
 from tests.llm.corpus import ODD_ROWS
 
 LEVELS = (Level("domain", {"web": 3}), Level("lang", {"en": 2, ("books", "en"): 1, "xx": 0}))
@@ -78,7 +79,28 @@ def test_leaves_take_whole_epochs_and_a_seeded_prefix(table):
     assert chosen(docs, replace(mixture, tokens=3900)) > found
 
 
-def test_the_query_meets_every_leafs_quota(spark, sample_dir):
+def test_the_query_chooses_what_walking_each_leafs_epochs_does(spark, sample_dir, sample_docs):
+    mixture, leaves = recipes.REPEATING_MIXTURE, defaultdict(list)
+    orders = [F.xxhash64(F.lit(mixture.seed), F.lit(n), F.xxhash64("doc_id")) for n in range(4)]
+    tokens = token_count("text", recipes.training_vocabulary())
+    columns = "doc_id", tokens, F.array(orders), recipes.domain_of("source"), "lang", "source"
+    for key, size, places, *leaf in sample_docs.select(*columns).collect():
+        leaves[tuple(leaf)].append((key, size, places))
+    available = {leaf: sum(size for _, size, _ in docs) for leaf, docs in leaves.items()}
+
+    expected, borderline = set(), set()
+    for leaf, left in by_repeated_sharing(available, mixture, sum(available.values())).items():
+        for epoch in range(mixture.max_epochs):
+            for key, size, _ in sorted(leaves[leaf], key=lambda doc: doc[2][epoch] % 2**64):
+                # Quotas are rounded on each of the three levels.
+                borderline |= {(key, epoch)} if abs(size / 2 - left) <= 3 else set()
+                expected |= {(key, epoch)} if size / 2 < left else set()
+                left -= size
+    found = queries.source_mixture(spark, sample_dir).select("doc_id", "epoch").collect()
+    assert set(map(tuple, found)) ^ expected <= borderline and len(borderline) < 5
+
+
+def test_the_query_meets_the_domains_weights(spark, sample_dir):
     rows = queries.source_mixture(spark, sample_dir).collect()
     assert len({(row.doc_id, row.epoch) for row in rows}) == len(rows)
     assert max(row.epoch for row in rows) < recipes.REPEATING_MIXTURE.max_epochs

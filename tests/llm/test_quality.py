@@ -1,5 +1,6 @@
 """The learned rules and the passage classifier. The junk in these tests is made up."""
 
+import math
 import re
 from collections import Counter
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyweir.llm import attention, queries, recipes
 from tallyweir.llm.decision_list import DecisionList, learn_decision_list
-from tallyweir.llm.passages import PASSAGE_WORDS
+from tallyweir.llm.passages import PASSAGE_WORDS, describe_passages
 from tallyweir.llm.quality_classifier import (
     keep_good_documents,
     score_quality,
@@ -88,6 +89,25 @@ def test_the_scores_query_predicts_held_out_labels(spark, sample_dir, sample_tex
     assert np.mean([scores[key] == (True, good) for key, good in held_out.items()]) >= 0.97
 
 
+def test_scores_are_those_of_weighing_one_passage_after_the_other(spark, sample_dir, sample_docs):
+    model = train_quality_classifier(sample_docs, recipes.training_labels(spark, sample_dir))
+    weights = model.weights
+
+    def by_brute_force(text: str) -> float:
+        weighed, total = 0, 0
+        for passage in describe_passages(pa.array([text]))[0]:
+            inputs = np.clip((passage - model.centre) / model.scale, -3, 3)
+            encoded = np.maximum(0, inputs @ weights["encoder"] + weights["encoder_bias"])
+            gated = np.tanh(encoded @ weights["content"]) / (1 + np.exp(-encoded @ weights["gate"]))
+            weight = math.exp(gated @ weights["attention"])
+            weighed, total = weighed + weight * (encoded @ weights["output"]), total + weight
+        return 1 / (1 + math.exp(-weighed / total - weights["output_bias"][0]))
+
+    rows = score_quality(sample_docs, model).collect()
+    expected = [by_brute_force(row.text) for row in rows]
+    assert [row.score for row in rows] == pytest.approx(expected, abs=1e-8)
+
+
 def test_attention_finds_the_one_bad_passage_of_a_long_text(docs_of, table):
     def text(number: int) -> str:
         passages = [prose(PASSAGE_WORDS, seed=100 * number + part) for part in range(12)]
