@@ -51,7 +51,7 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return LABELS.load(spark, data_dir).where(~is_held_out())
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document goes, with a checksum in place of its ids."""
-    pieces = cut_into_pieces(docs, training_vocabulary())
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+def packing_plan(docs: DataFrame, with_ids: bool = False) -> DataFrame:
+    """Where each piece of each document goes, with a checksum of its ids and perhaps the ids."""
+    pieces = cut_into_pieces(docs, training_vocabulary()).withColumn("ids_crc32", F.crc32("ids"))
+    return pack_pieces(pieces if with_ids else pieces.drop("ids"))
