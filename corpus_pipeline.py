@@ -23,18 +23,27 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier trained on ``labels`` rejects; with no labels, none."""
+    """Drop the documents that a classifier trained on ``labels`` rejects; with no labels, none.
+
+    Every passage of a text counts, however long that is. A score right at the threshold passes.
+    """
     model = train_quality_classifier(docs, recipes.training_labels(spark, sf_dir))
     return keep_good_documents(docs.select(COLUMNS), model)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each class; rows with that id or a null one stay."""
+    """Keep the document with the least id of each class; rows with that id or a null one stay.
+
+    Texts are compared whole, and a similarity right at the threshold makes a link.
+    """
     return drop_near_duplicates(docs.select(COLUMNS))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder, and count the characters again. No row goes."""
+    """Replace every secret by a placeholder, and count the characters again. No row goes.
+
+    Secrets that overlap or touch get one placeholder. The time is linear in a text's length.
+    """
     redacted = redact_secrets(docs.select(COLUMNS), train_randomness_model(training_samples(docs)))
     return redacted.withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast("bigint"))
 
@@ -42,7 +51,8 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Choose four fifths of the tokens by the weights of domains, languages and sources.
 
-    No document is repeated. A null language or source is one of its own.
+    No document is repeated or cut, however long it is. A null language or source is one of its own,
+    and rows of a source that share an id are chosen together.
     """
     placed = docs.select(*COLUMNS, recipes.domain_of("source").alias("domain"))
     tokens = token_count("text", recipes.training_vocabulary())
@@ -50,8 +60,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row its place in sequences of 2,048 tokens."""
-    return recipes.packing_plan(docs)
+    """Give every piece of every row its ids and its place in sequences of 2,048 tokens.
+
+    A longer text is cut into several pieces, and ties in length go by a hash of id and piece.
+    ``packing.assemble_sequences`` joins the result into one row per sequence.
+    """
+    return recipes.packing_plan(docs, with_ids=True)
 
 
 STAGES = [
