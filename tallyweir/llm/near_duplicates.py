@@ -128,8 +128,9 @@ def _settled(texts: DataFrame, classes: DataFrame, similarity: Similarity) -> Da
     members = materialize(_open_members(members, classes), "buckets")
     if members.isEmpty():
         return classes
+    # Stored, so that no aggregation follows the join and Spark may split a common anchor.
     strangers = _labelled(members, classes, "anchor", "host").where("label <> host")
-    tiles = _labelled(_anchor_tiles(strangers, similarity), classes)
+    tiles = _labelled(_anchor_tiles(materialize(strangers, "strangers"), similarity), classes)
     classes = _merged(classes, _verified_links(tiles, texts, similarity))
 
     members = _open_members(members.where("id <> anchor"), classes)
