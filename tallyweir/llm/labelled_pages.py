@@ -28,9 +28,13 @@ _WORDY = ("notice", "advert", "sidebar", "comments", "bottom")
 
 
 def labelled_pages(spark: SparkSession, count: int = 2400, seed: int = 0) -> DataFrame:
-    """``html`` and its ``main_text``, the article's blocks joined by line feeds."""
+    """``html`` and its ``main_text``, the article's blocks joined by line feeds.
+
+    There are ``count`` whole pages, and a bare note for every forty of them.
+    """
     chance = random.Random(seed)
     pages = [_Page(chance).render() for _ in range(count)]
+    pages += [_Page(chance).render_note() for _ in range(count // 40)]
     return spark.createDataFrame(pages, "html string, main_text string").coalesce(4)
 
 
@@ -48,6 +52,11 @@ class _Page:
         page = self._flat_page() if self._is_flat else self._nested_page()
         return f"<html><body>{page}</body></html>", "\n".join(self._main)
 
+    def render_note(self) -> tuple[str, str]:
+        """A page that is one paragraph without a headline, with at most a menu before it."""
+        note = self._main_block("p", 1, self._chance.choice([5, 40]))
+        return self._some(menu=0.3) + note, self._main[0]
+
     def _flat_page(self) -> str:
         """No part has an element of its own, and only links set the article apart."""
         fences = [self._chance.choice([self._menu, self._links])() for _ in range(4)]
