@@ -28,9 +28,14 @@ class TimeSpan(NamedTuple):
         return self.overlaps(column, column)
 
 
+def span_bounds(time: Column | str) -> dict[str, Column]:
+    """The aggregates that make up a :class:`TimeSpan`, by the names of its fields."""
+    return {"first": F.unix_micros(F.min(time)), "last": F.unix_micros(F.max(time))}
+
+
 def time_span(rows: DataFrame, column: str) -> TimeSpan | None:
     """The least and greatest value of a timestamp; None without rows."""
-    first, last = rows.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()
+    first, last = rows.agg(*span_bounds(column).values()).first()
     return None if first is None else TimeSpan(first, last)
 
 

@@ -17,8 +17,8 @@ from tallyweir.operators.decode import MESSAGE_ID, accepted_events
 from tallyweir.operators.totals import WINDOW, is_late, window_totals
 from tallyweir.sinks.deltas import PartialResults, RevisedRows, add_part
 from tallyweir.sinks.table import Load, Table
-from tallyweir.sources.increments import time_span
-from tallyweir.streaming.runner import StreamSettings, for_each_batch
+from tallyweir.sources.increments import TimeSpan
+from tallyweir.streaming.runner import StreamSettings, for_each_batch, for_each_period
 from tallyweir.streaming.timelines import timeline_changes
 
 _WINDOW_KEYS = "window_start timestamp, user_name string"
@@ -62,9 +62,9 @@ class UserSessions:
         )
 
     def run(self, messages: DataFrame, settings: StreamSettings) -> StreamingQuery:
-        return for_each_batch(_events(messages), self.output, settings, self._add)
+        return for_each_period(_events(messages), self.output, settings, self._add)
 
-    def _add(self, events: DataFrame, load: Load) -> None:
+    def _add(self, events: DataFrame, load: Load, span: TimeSpan) -> None:
         """Merge the batch's stretches with the stored sessions that they extend or connect."""
         # The events of one period of the gap's length are in one session, so however many a user
         # sends, one row per period is left to sort.
@@ -74,7 +74,7 @@ class UserSessions:
             F.sum("counter").alias("total"),
             F.count("*").alias("events"),
         )
-        near = time_span(events, "arrived_ts").widened(self.gap, self.gap)
+        near = span.widened(self.gap, self.gap)
         old = self.results.read().where(near.overlaps("session_start", "last_event_ts"))
         old = old.join(events.select("user_name").distinct(), "user_name", "left_semi")
 
@@ -204,9 +204,9 @@ class RetryFreeTotals:
         )
 
     def run(self, messages: DataFrame, settings: StreamSettings) -> StreamingQuery:
-        return for_each_batch(_events(messages, self._TWIN), self.output, settings, self._add)
+        return for_each_period(_events(messages, self._TWIN), self.output, settings, self._add)
 
-    def _add(self, events: DataFrame, load: Load) -> None:
+    def _add(self, events: DataFrame, load: Load, span: TimeSpan) -> None:
         """Add the difference that the batch makes to the verdicts on the twins near it in time."""
         new = events.select(
             "twin",
@@ -219,7 +219,7 @@ class RetryFreeTotals:
         )
         dated = new.where("twin IS NOT NULL")
         reach = self.horizon + 2 * self.window
-        near = time_span(events, "arrived_ts").widened(reach, reach).covers("window_start")
+        near = span.widened(reach, reach).covers("window_start")
         old = self._twins.read().where(near)
         old = old.join(dated.select("twin").distinct(), "twin", "left_semi")
         verdicts = (

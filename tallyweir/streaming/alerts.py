@@ -11,8 +11,8 @@ from tallyweir.operators.runs import RUNNING
 from tallyweir.operators.series import ERROR_COUNTER, LABELS, with_rise
 from tallyweir.sinks.deltas import PartialResults, RevisedRows, add_part
 from tallyweir.sinks.table import Load, Table
-from tallyweir.sources.increments import time_span
-from tallyweir.streaming.runner import StreamSettings, for_each_batch
+from tallyweir.sources.increments import TimeSpan
+from tallyweir.streaming.runner import StreamSettings, for_each_batch, for_each_period
 from tallyweir.streaming.timelines import timeline_changes
 
 _LABELS = "deployment string, job_id string, task_id bigint"
@@ -106,11 +106,11 @@ class RunStartDelays:
         submitted = submissions.select("job_id", "deployment", "created_ts")
         running = statuses.where(f"job_status.state = '{RUNNING}'").select("job_id", "changed_ts")
         both = submitted.unionByName(running, allowMissingColumns=True)
-        return for_each_batch(both, self.output, settings, self._add)
+        time = F.coalesce("created_ts", "changed_ts")
+        return for_each_period(both, self.output, settings, self._add, time)
 
-    def _add(self, batch: DataFrame, load: Load) -> None:
+    def _add(self, batch: DataFrame, load: Load, span: TimeSpan) -> None:
         """Match the runs that the batch mentions again; only those near it in time can change."""
-        span = time_span(batch.selectExpr("coalesce(created_ts, changed_ts) AS ts"), "ts")
         runs = batch.select("job_id").distinct()
         old = self.results.read().where(span.widened(self.limit).covers("created_ts"))
         old = old.join(runs, "job_id", "left_semi")

@@ -1,21 +1,24 @@
 """Starting streaming queries, and the three ways in which they can run."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from enum import Enum
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyweir.functions.time import interval
 from tallyweir.session import default_settings, is_local
 from tallyweir.sinks.table import Load
+from tallyweir.sources.increments import TimeSpan, span_bounds
 from tallyweir.streaming.ownership import OutputClaim
 from tallyweir.workspace import staged
 
 # The name under which a job's progress holds each batch's success and error counter.
 OUTCOMES = "outcomes"
+_ROWS = "_rows"
 
 # A cluster that grows on demand may have very few cores when a query first starts.
 _MIN_CLUSTER_PARTITIONS = 200
@@ -87,14 +90,47 @@ def for_each_batch(
     source again, and in the job's own session, where adaptive execution is not switched off. The
     query refuses to start if what ``handle`` has written to ``output`` is not of this checkpoint.
     """
+    return for_each_measured_batch(stream, output, settings, handle, {}, output_mode)
+
+
+def for_each_period(
+    stream: DataFrame,
+    output: str,
+    settings: StreamSettings,
+    handle: Callable[[DataFrame, Load, TimeSpan], None],
+    time: Column | str = "arrived_ts",
+) -> StreamingQuery:
+    """Like :func:`for_each_batch`, with the batch's span of a ``time`` that is never null."""
+
+    def with_span(rows: DataFrame, load: Load, **bounds: int) -> None:
+        handle(rows, load, TimeSpan(**bounds))
+
+    return for_each_measured_batch(stream, output, settings, with_span, span_bounds(time))
+
+
+def for_each_measured_batch(
+    stream: DataFrame,
+    output: str,
+    settings: StreamSettings,
+    handle: Callable[..., None],
+    measures: Mapping[str, Column],
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Like :func:`for_each_batch`, with aggregates of the batch as keyword arguments to ``handle``.
+
+    The tasks that stage the batch gather these ``measures``, so they cost no scan of their own.
+    """
     spark = stream.sparkSession
     claim = OutputClaim(spark, output, settings.checkpoint)
     claim.verify()
+    aggregates = [it.alias(name) for name, it in {**measures, _ROWS: F.count("*")}.items()]
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        with staged(batch, "batch", reader=spark) as rows:
-            if not rows.isEmpty():
-                handle(rows, Load(claim.note(batch_id), batch_id))
+        seen = Observation()
+        with staged(batch.observe(seen, *aggregates), "batch", reader=spark) as rows:
+            measured = dict(seen.get)
+            if measured.pop(_ROWS):
+                handle(rows, Load(claim.note(batch_id), batch_id), **measured)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     return _awaited(_start(spark, writer, settings), settings)

@@ -22,10 +22,16 @@ from tallyweir.operators.totals import WINDOW, window_totals
 from tallyweir.sinks.deltas import PartialResults, add_part
 from tallyweir.sinks.http import RECEIPT_SCHEMA, Endpoint, deliver_totals
 from tallyweir.sinks.table import Load, Table
-from tallyweir.sources.increments import time_span
+from tallyweir.sources.increments import TimeSpan, span_bounds
 from tallyweir.streaming import publishing
 from tallyweir.streaming.consumer_group import ConsumerGroup
-from tallyweir.streaming.runner import OUTCOMES, Mode, StreamSettings, for_each_batch, to_files
+from tallyweir.streaming.runner import (
+    OUTCOMES,
+    Mode,
+    StreamSettings,
+    for_each_measured_batch,
+    to_files,
+)
 
 COUNTER_TOPIC = "counters"
 # About what one core decodes, counts and stores in a second, in bytes of Parquet.
@@ -69,8 +75,8 @@ class _PublishingJob(ABC):
         return self.spark.read.schema(RECEIPT_SCHEMA).parquet(f"{self.output}/receipts")
 
     @abstractmethod
-    def _add(self, rows: DataFrame, load: Load) -> None:
-        """Add a batch's events to the totals, and keep its rejects."""
+    def _add(self, rows: DataFrame, load: Load, span: TimeSpan) -> None:
+        """Add a batch's events, which arrived within ``span``, and keep its rejects."""
 
     def _run(self, rows: DataFrame, settings: StreamSettings) -> StreamingQuery:
         """Count rows with an ``arrived_ts``; those without a ``reason`` only tell the time.
@@ -81,13 +87,11 @@ class _PublishingJob(ABC):
         self.publisher.resume()
         now = publishing.EARLIEST
 
-        def handle(batch: DataFrame, load: Load) -> None:
+        def handle(batch: DataFrame, load: Load, first: int, last: int, counted: int) -> None:
             nonlocal now
-            summary = batch.selectExpr("unix_micros(max(arrived_ts))", "count(reason)")
-            newest, counted = summary.first()
-            now = max(now, newest - micros(settings.delay))
+            now = max(now, last - micros(settings.delay))
             if counted:
-                self._add(batch.where("reason IS NOT NULL"), load)
+                self._add(batch.where("reason IS NOT NULL"), load, TimeSpan(first, last))
             if settings.mode is Mode.LIVE:
                 self.publisher.publish(now)
 
@@ -97,7 +101,8 @@ class _PublishingJob(ABC):
             F.count_if(F.col("reason") != OK).alias(ERROR_COUNTER),
         )
         own_settings = settings.for_stage(f"totals-{self._deployment}")
-        query = for_each_batch(rows, self._sums.parts.path, own_settings, handle)
+        measures = {**span_bounds("arrived_ts"), "counted": F.count("reason")}
+        query = for_each_measured_batch(rows, self._sums.parts.path, own_settings, handle, measures)
         if settings.mode is not Mode.LIVE:
             self.publisher.publish(publishing.LATEST if settings.mode is Mode.DRAIN else now)
         return query
@@ -156,7 +161,7 @@ class TotalsJob(_PublishingJob):
         """The messages that could not be counted, with their bytes and the ``reason``."""
         return self.store.quarantine.read()
 
-    def _add(self, rows: DataFrame, load: Load) -> None:
+    def _add(self, rows: DataFrame, load: Load, span: TimeSpan) -> None:
         self.store.add(rows, load)
         if self.group:
             self.group.commit(rows.select("place.*", "counter"), load)
@@ -214,10 +219,10 @@ class BridgeTotalsJob(_PublishingJob):
         """What could not be counted; a refused envelope has no position."""
         return self._skipped.read()
 
-    def _add(self, rows: DataFrame, load: Load) -> None:
+    def _add(self, rows: DataFrame, load: Load, span: TimeSpan) -> None:
         """Requests are marked as seen last, so a repeated batch finds the same ones new."""
         # Copies have the same time, so only the requests of the batch's period are searched.
-        seen = self._seen.read().where(time_span(rows, "arrived_ts").covers("arrived_ts"))
+        seen = self._seen.read().where(span.covers("arrived_ts"))
         new = rows.join(seen, "request_id", "left_anti")
         events = new.where(F.col("reason") == OK).drop("message").distinct()
         requests = F.count_distinct("request_id").alias("requests")

@@ -14,7 +14,7 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyweir.functions.time import SECOND
+from tallyweir.functions.time import SECOND, micros
 from tallyweir.operators.dashboard import totals_at
 from tallyweir.operators.partitions import consumer_lag
 from tallyweir.sources.tables import (
@@ -30,7 +30,7 @@ from tallyweir.streaming.deployments import Deployment
 from tallyweir.streaming.monitor import StreamMonitor
 from tallyweir.streaming.ownership import CheckpointMismatch
 from tallyweir.streaming.routing import OutcomeCounters, route_stream
-from tallyweir.streaming.runner import Mode, StreamSettings
+from tallyweir.streaming.runner import Mode, StreamSettings, for_each_period
 from tallyweir.streaming.totals import TotalsJob
 from tests.support import event, messages, rows_of
 from tests.test_stream_restarts import forget_last_commit
@@ -54,6 +54,19 @@ def message(partition: int, offset: int, arrived: float, payload: bytes | None)
     return offset, partition, arrived, None, None, payload
 
 
+def test_a_batch_is_measured_by_the_one_job_that_stages_it(spark, inbox, output, settings):
+    topic, spans = inbox(TOPIC_MESSAGES), []
+    for arrivals in ([9, 2.5, 4], [], [7], [-1]):
+        topic.deliver([message(0, number, at, None) for number, at in enumerate(arrivals)])
+    stream = topic.stream(files_per_batch=1).where("second(arrived_ts) <> 7")
+    query = for_each_period(stream, output, settings(), lambda rows, load, span: spans.append(span))
+
+    origin = min(spans).first + micros(SECOND)
+    seconds = [[(bound - origin) / micros(SECOND) for bound in span] for span in sorted(spans)]
+    assert seconds == [[-1, -1], [2.5, 9]]
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(query.runId)) == 4
+
+
 @pytest.mark.parametrize("job", ["totals", "files"])
 def test_a_job_refuses_to_start_on_an_emptied_checkpoint(spark, inbox, output, settings, job):
     def run():
