@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from tallyweir.workspace import materialize
 
+# Enough for a star, and for stars whose centres form a star.
+_PASSES_BY_VALUE = 2
+
 
 def find_roots(links: DataFrame) -> DataFrame:
     """Follow ``node -> parent`` links to their end, giving ``node``, ``root`` and ``depth``.
@@ -47,14 +50,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each pass renames every node to the neighbour (or itself) with the least hash and drops the
     edges that collapse, which shrinks any graph by a constant factor on average. See Bögeholz,
     Brand and Todor, "In-database connected component analysis", 2020.
+
+    The first passes take the least neighbour by value instead. Groups are usually linked to their
+    first member, and such a star then collapses at once; by hashes it takes ln(size) passes.
     """
     renamings = []
-    edges = materialize(edges.select("a", "b").where("a <> b").distinct(), "edges")
+    edges = materialize(edges.select("a", "b").where("a <> b"), "edges")
     for salt in count():
+        rank = "neighbour" if salt < _PASSES_BY_VALUE else f"xxhash64(neighbour, {salt})"
         renaming = materialize(
             edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
             .groupBy("node")
-            .agg(F.expr(f"min_by(neighbour, xxhash64(neighbour, {salt})) AS component")),
+            .agg(F.expr(f"min_by(neighbour, {rank}) AS component")),
             "renaming",
         )
         renamings.append(renaming)

@@ -1,7 +1,9 @@
 from collections import defaultdict
 from random import Random
 
+from tallyweir.operators import graph
 from tallyweir.operators.graph import connected_components, find_roots
+from tallyweir.workspace import materialize
 from tests.support import rows_of
 
 
@@ -35,3 +37,17 @@ def test_components_match_a_plain_search(table):
     for node, component in rows_of(connected_components(table("a bigint, b bigint", edges))):
         found[component].add(node)
     assert set(map(frozenset, found.values())) == set(groups.values())
+
+
+def test_stars_around_their_least_nodes_take_two_passes_whatever_their_size(table, monkeypatch):
+    stored = []
+
+    def noting(rows, label):
+        stored.append(label)
+        return materialize(rows, label)
+
+    monkeypatch.setattr(graph, "materialize", noting)
+    edges = [(node % 10, node) for node in range(10, 20_000)] + [(0, 1), (1, 0), (0, 2)]
+    components = connected_components(table("a bigint, b bigint", edges))
+    assert rows_of(components.groupBy("component").count(), "count") == [(2000,)] * 7 + [(6000,)]
+    assert stored.count("renaming") == 2
