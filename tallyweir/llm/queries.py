@@ -32,8 +32,12 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of those that patterns find, and all spans."""
+    """Each document's secrets: counts and a digest of those that patterns find, and all spans.
+
+    The span of a pattern is its whole match, so that of an assignment includes the keyword.
+    """
     docs = DOCUMENTS.load(spark, data_dir)
+    model = train_randomness_model(training_samples(docs))
     kinds = [pattern.kind for pattern in PATTERNS]
 
     def of_kinds(*wanted: str) -> Column:
@@ -43,7 +47,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
         parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(parts, ",")
 
-    return scan_secrets(docs, train_randomness_model(training_samples(docs))).select(
+    return scan_secrets(docs, model, with_lead=True).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds],
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),

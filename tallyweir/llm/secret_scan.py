@@ -43,28 +43,35 @@ PATTERNS = (
 RANDOM_TOKEN = SecretPattern("random", "[A-Za-z0-9+/_-]{20,}={0,2}")
 
 
-def secret_spans(text: Column | str, model: RandomnessModel, min_bits: float = 12.0) -> Column:
+def secret_spans(
+    text: Column | str, model: RandomnessModel, min_bits: float = 12.0, with_lead: bool = False
+) -> Column:
     """All secrets of a text as ``kind``, ``start`` and ``end``: code points, the end exclusive.
 
     They are ordered by start, and then by kind as in :data:`PATTERNS`; kinds may overlap. The kind
     ``random`` is a token with at least ``min_bits`` of evidence that has a letter and is not wholly
     inside the span of a pattern. An empty or null text has none.
+
+    A span covers the secret alone, which is what redaction needs. ``with_lead`` makes it cover the
+    whole match, so that of an assignment starts at its keyword.
     """
 
     def looks_random(token: Column) -> Column:
         return token.rlike("[A-Za-z]") & (model.log_likelihood_ratio(token) >= min_bits)
 
     def all_spans(whole: Column) -> Column:
-        known = [_spans_of(whole, pattern, rank) for rank, pattern in enumerate(PATTERNS)]
-        random = _spans_of(whole, RANDOM_TOKEN, len(PATTERNS), looks_random)
+        known = [_spans_of(whole, it, rank, with_lead) for rank, it in enumerate(PATTERNS)]
+        random = _spans_of(whole, RANDOM_TOKEN, len(PATTERNS), with_lead, looks_random)
         return bound(F.array_sort(F.concat(*known, random)), _without_redundant)
 
     return bound(whole_text(text), all_spans)
 
 
-def scan_secrets(docs: DataFrame, model: RandomnessModel, text: str = "text") -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, model: RandomnessModel, text: str = "text", with_lead: bool = False
+) -> DataFrame:
     """Add ``secrets``, the :func:`secret_spans` of each text."""
-    return docs.withColumn("secrets", secret_spans(text, model))
+    return docs.withColumn("secrets", secret_spans(text, model, with_lead=with_lead))
 
 
 def redact_secrets(
@@ -82,7 +89,7 @@ def redact_secrets(
 
 
 def _spans_of(
-    text: Column, pattern: SecretPattern, rank: int, accepts: Callable | None = None
+    text: Column, pattern: SecretPattern, rank: int, with_lead: bool, accepts: Callable | None = None
 ) -> Column:
     """Spark's regex functions give no positions, so add up the matches and what lies between."""
     regex = F.lit(f"{pattern.lead}({pattern.secret})")
@@ -95,8 +102,11 @@ def _spans_of(
         matches, gaps = F.regexp_extract_all(text, regex, 0), F.split(text, regex)
         steps = F.zip_with(matches, gaps, lambda match, gap: F.length(match) + F.length(gap))
         ends = _running(F.slice(steps, 1, F.size(lengths)), lambda a, b: a + b)
+        widths = lengths
+        if with_lead and pattern.lead:
+            widths = F.zip_with(lengths, matches, lambda n, match: F.when(n > 0, F.length(match)))
         spans = F.zip_with(
-            lengths, ends, lambda n, end: F.struct(end - n, F.lit(rank), F.lit(pattern.kind), end)
+            widths, ends, lambda n, end: F.struct(end - n, F.lit(rank), F.lit(pattern.kind), end)
         )
         found = F.filter(spans.cast(_SPANS), lambda span: span["start"].isNotNull())
         return F.when(F.array_max(lengths) > 0, found).otherwise(F.array().cast(_SPANS))
