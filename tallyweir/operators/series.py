@@ -4,6 +4,7 @@ A series is one combination of metric, deployment, run and task. A scraper may d
 more than once, so every function here counts repeated rows once.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -55,13 +56,17 @@ def sample_counters(
 
 
 def sample_changes(
-    ticks: DataFrame, every: timedelta = SCRAPE_INTERVAL, keep_alive: timedelta = KEEP_ALIVE
+    ticks: DataFrame,
+    every: timedelta = SCRAPE_INTERVAL,
+    keep_alive: timedelta = KEEP_ALIVE,
+    labels: Sequence[str] = TASK,
 ) -> DataFrame:
     """The samples to add and take back, by ``weight``, for changes to the timelines of tasks.
 
     A tick holds its counters to the end of the task's life, followed by an end mark. It takes back
     what the tick before it did in that way, and holds that one's counters just up to itself. Summed
-    over a timeline, only the last tick's end is left.
+    over a timeline, only the last tick's end is left. Stretches that cancel each other do so before
+    they become samples, and the result stays partitioned by ``labels``, which identify a task.
     """
 
     def held(first: Column, last: Column, source: str | None, sign: int) -> Column:
@@ -75,15 +80,24 @@ def sample_changes(
         last = F.greatest(tick, ceil_time(shift("first_tick", keep_alive), every))
         mark = F.when(tick.isNotNull(), shift(last, every))
         stretches += [held(tick, last, source, sign), held(mark, mark, None, sign)]
-    spans = ticks.select(*TASK, F.inline(F.array(*stretches)))
+    spans = (
+        ticks.repartition(*labels)
+        .select(*labels, F.inline(F.array(*stretches)))
+        .where("first <= last")
+        .groupBy(*labels, "first", "last", *COUNTERS)
+        .agg(F.sum("weight").alias("weight"))
+        .where("weight <> 0")
+    )
     samples = each_step(spans, F.col("first"), F.col("last"), every)
-    return as_metric_rows(samples.selectExpr(*TASK, "step_ts AS sample_ts", "weight", *COUNTERS))
+    return as_metric_rows(samples.selectExpr(*labels, "step_ts AS sample_ts", "weight", *COUNTERS))
 
 
 def as_metric_rows(task_samples: DataFrame) -> DataFrame:
     """Turn the counter columns of :func:`sample_counters` into one row per metric."""
     others = task_samples.drop(*COUNTERS).columns
-    rows = task_samples.unpivot(others, list(COUNTERS), "metric", "sample_value")
+    # Unlike ``unpivot``, this lets Spark remember how the rows are partitioned.
+    pairs = [F.expr(f"('{name}' AS metric, {name} AS sample_value)") for name in COUNTERS]
+    rows = task_samples.select(*others, F.inline(F.array(*pairs)))
     return rows.select("metric", *others, "sample_value")
 
 

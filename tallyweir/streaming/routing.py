@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyweir.functions.time import MINUTE, ceil_time, floor_time
+from tallyweir.functions.time import MINUTE, ceil_time, floor_time, instant_of
 from tallyweir.operators import dashboard, routing, series
 from tallyweir.sinks.deltas import PartialResults, RevisedRows
 from tallyweir.sinks.lines import FOLDER, append_lines, packed_lines, read_lines
 from tallyweir.sinks.parquet import read_if_present
 from tallyweir.sinks.staging import StagedFiles
 from tallyweir.sinks.table import Load
+from tallyweir.sources.increments import time_span
 from tallyweir.sources.tables import METRIC_SAMPLES
 from tallyweir.streaming.runner import OUTCOMES, StreamSettings, for_each_batch, to_files
 from tallyweir.streaming.timelines import timeline_changes
@@ -72,8 +73,8 @@ class MonitoredRouting:
         def handle(batch: DataFrame, load: Load) -> None:
             routed = routing.with_lines(batch.where("tick IS NULL"), self.policy)
             self._write_files(routed, deployments, load)
-            samples = series.sample_changes(batch.where("tick IS NOT NULL"))
-            self.samples.add(samples.join(deployments, "job_id", "left"), load)
+            changes = batch.where("tick IS NOT NULL").join(deployments, "job_id", "left")
+            self.samples.add(series.sample_changes(changes, labels=series.LABELS), load)
 
         both = validated.unionByName(ticks, allowMissingColumns=True)
         return for_each_batch(both, self.output, settings, handle)
@@ -87,7 +88,14 @@ class MonitoredRouting:
 
     def panel(self) -> DataFrame:
         """Each deployment's totals and log entries per step, from what is stored."""
-        return dashboard.deployment_panel(self.samples.read(), self.audit())
+        parts = self.samples.parts.read()
+        # The instants that still have a sample follow from the weights, without combining the rows.
+        instants = parts.groupBy("sample_ts").agg(F.sum("weight").alias("samples"))
+        span = time_span(instants.where("samples > 0"), "sample_ts")
+        grid = dashboard.TimeGrid(end=instant_of(span.last) if span else None)
+        # One shuffle serves both for combining the parts and for following each series.
+        samples = self.samples.combine(parts.repartition(*series.SERIES)).drop("weight")
+        return dashboard.deployment_panel(samples, self.audit(), grid)
 
     def _write_files(self, routed: DataFrame, deployments: DataFrame, load: Load) -> None:
         files = StagedFiles(self.spark, self.output, f"{load.writer}-{load.position}")

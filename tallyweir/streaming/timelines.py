@@ -5,10 +5,14 @@ only its own keys, and of each only the newest page of entries, unless rows are
 back as far as that key's earliest new row. So nothing is dropped, and what a batch reads does not
 grow with the history. Tasks combine their rows per key and instant before the shuffle, so even the
 busiest key sends no more than one entry per instant and task.
+
+A call from Spark into Python costs more than a short timeline does, so keys are dealt into shards
+by a hash and one call serves all keys that a batch has in a shard.
 """
 
 import sys
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +24,8 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 # Tasks get this module's code with their closure, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The state is stored by shard, so a checkpoint can be resumed only with the same number.
+_SHARDS = 4096
 _ENTRIES_PER_PAGE = 32
 _ROWS_COMBINED_AT_ONCE = 1 << 20
 _CHANGES_PER_ROW = 1 << 12
@@ -46,7 +52,8 @@ def timeline_changes(
     )
     changes = (
         narrow.mapInArrow(lambda batches: _packed(batches, combine), "key string, entries binary")
-        .groupBy("key")
+        .withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(_SHARDS)))
+        .groupBy("shard")
         .transformWithState(
             _Timelines(len(values), combine), "key string, numbers array<bigint>", "Append", "None"
         )
@@ -64,56 +71,85 @@ def timeline_changes(
 
 
 class _Timelines(StatefulProcessor):
-    """A key's ``head`` holds its newest entries and counts the full ``pages`` before them."""
+    """A key's head holds its newest entries and counts the full ``pages`` before them.
+
+    The keys of a shard are worked on together: a row of an array is a key's number and an entry.
+    """
 
     def __init__(self, width: int, combine: np.ufunc):
         self._width, self._combine = width, combine
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self._head = handle.getValueState("head", "pages bigint, first bigint, entries binary")
-        self._pages = handle.getMapState("pages", "page bigint", "entries binary")
+        head = "pages bigint, first bigint, entries binary"
+        self._heads = handle.getMapState("heads", "name string", head)
+        self._pages = handle.getMapState("pages", "name string, page bigint", "entries binary")
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        new = self._gathered(rows)
-        pages, first, packed = self._head.get() or (0, new[0, 0], b"")
-        # Go back to an entry before all new ones. It stays as it is, and stands for all before it.
-        opened = [self._unpacked(packed)]
-        while pages and opened[-1][0, 0] >= new[0, 0]:
-            pages -= 1
-            opened.append(self._unpacked(self._pages.getValue((pages,))[0]))
-        old = np.concatenate(opened[::-1])
-        merged, new_first = self._merged(old, new), min(first, new[0, 0])
-
-        *full, head = np.split(merged, range(_ENTRIES_PER_PAGE, len(merged), _ENTRIES_PER_PAGE))
-        for page, entries in enumerate(full, pages):
-            self._pages.updateValue((page,), (entries.tobytes(),))
-        self._head.update((pages + len(full), int(new_first), head.tobytes()))
-
-        changes = _difference(_with_context(old, first), _with_context(merged, new_first))
-        for start in range(0, len(changes), _CHANGES_PER_ROW):
-            yield Row(key=key[0], numbers=changes[start : start + _CHANGES_PER_ROW].ravel())
-
-    def _gathered(self, rows: Iterator[Row]) -> np.ndarray:
-        """What all tasks sent for a key, combined on the way so that repeats do not pile up."""
-        parts, waiting = [], 0
+        names, new = self._gathered(rows)
+        earliest = new[~_follows(new), 1].tolist()
+        has_state = self._heads.exists()
+        pages, firsts, opened = zip(*[self._opened(*it, has_state) for it in zip(names, earliest)])
+        old = self._numbered(range(len(names)), opened)
+        merged, new_firsts = self._merged(old, new), np.minimum(firsts, earliest)
+        for timeline in zip(names, pages, new_firsts.tolist(), _by_key(merged, len(names))):
+            self._store(*timeline)
+
+        changes = _difference(_with_context(old, firsts), _with_context(merged, new_firsts))
+        for name, own in zip(names, _by_key(changes, len(names))):
+            for start in range(0, len(own), _CHANGES_PER_ROW):
+                yield Row(key=name, numbers=own[start : start + _CHANGES_PER_ROW].ravel())
+
+    def _gathered(self, rows: Iterator[Row]) -> tuple[list[str], np.ndarray]:
+        """The keys and what all tasks sent, combined on the way so that repeats do not pile up."""
+
+        def combined() -> np.ndarray:
+            return _combined(np.vstack([known, self._numbered(owners, parts)]), self._combine)
+
+        numbers, known = {}, self._numbered([], [])
+        owners, parts, waiting = [], [], 0
         for row in rows:
-            parts.append(self._unpacked(row.entries))
-            waiting += len(parts[-1])
-            if waiting > _ROWS_COMBINED_AT_ONCE:
-                parts, waiting = [_combined(np.concatenate(parts), self._combine)], 0
-        return _combined(np.concatenate(parts), self._combine)
+            owners.append(numbers.setdefault(row.key, len(numbers)))
+            parts.append(row.entries)
+            waiting += len(parts[-1]) // (8 * self._width)
+            if waiting > max(_ROWS_COMBINED_AT_ONCE, len(known)):
+                known = combined()
+                owners, parts, waiting = [], [], 0
+        return list(numbers), combined()
+
+    def _opened(self, name: str, since: int, has_state: bool) -> tuple[int, int, bytes]:
+        """How many of a key's pages stay shut, its first time, and the entries after those pages.
+
+        They go back to an entry before ``since``. It stays as it is, and stands for all before it.
+        """
+        pages, first, *opened = (has_state and self._heads.getValue((name,))) or (0, since, b"")
+        while pages and np.frombuffer(opened[-1], np.int64)[0] >= since:
+            pages -= 1
+            opened.append(self._pages.getValue((name, pages))[0])
+        return pages, first, b"".join(opened[::-1])
+
+    def _store(self, name: str, pages: int, first: int, entries: np.ndarray) -> None:
+        starts = range(0, len(entries), _ENTRIES_PER_PAGE)
+        *full, head = (entries[start : start + _ENTRIES_PER_PAGE].tobytes() for start in starts)
+        for page, packed in enumerate(full, pages):
+            self._pages.updateValue((name, page), (packed,))
+        self._heads.updateValue((name,), (pages + len(full), first, head))
 
     def _merged(self, old: np.ndarray, new: np.ndarray) -> np.ndarray:
+        rows = np.vstack([old, new])
         if self._combine is not np.add:
-            return _combined(np.concatenate([old, new]), self._combine)
-        increments = np.concatenate([old, new])
-        increments[1 : len(old), 1:] -= old[:-1, 1:]
-        merged = _combined(increments, np.add)
-        merged[:, 1:] = np.cumsum(merged[:, 1:], axis=0)
+            return _combined(rows, self._combine)
+        later = np.flatnonzero(_follows(old))
+        rows[later, 2:] -= old[later - 1, 2:]
+        merged = _combined(rows, np.add)
+        sums = np.cumsum(merged[:, 2:], axis=0)
+        of_other_keys = (sums - merged[:, 2:])[~_follows(merged)]
+        merged[:, 2:] = sums - of_other_keys[merged[:, 0]]
         return merged
 
-    def _unpacked(self, packed: bytes) -> np.ndarray:
-        return np.frombuffer(packed, np.int64).reshape(-1, self._width)
+    def _numbered(self, numbers: Sequence[int], packed: Sequence[bytes]) -> np.ndarray:
+        entries = np.frombuffer(b"".join(packed), np.int64).reshape(-1, self._width)
+        sizes = [len(it) // (8 * self._width) for it in packed]
+        return np.column_stack([np.repeat(np.array(numbers, np.int64), sizes), entries])
 
 
 def _packed(batches: Iterator[pa.RecordBatch], combine: np.ufunc) -> Iterator[pa.RecordBatch]:
@@ -123,7 +159,7 @@ def _packed(batches: Iterator[pa.RecordBatch], combine: np.ufunc) -> Iterator[pa
         key, *numbers = pa.Table.from_batches(held).columns
         key = key.combine_chunks().dictionary_encode()
         rows = np.column_stack([column.to_numpy() for column in (key.indices, *numbers)])
-        rows = _combined(rows, combine, by=2)
+        rows = _combined(rows, combine)
         entries = np.split(rows[:, 1:], np.flatnonzero(np.diff(rows[:, 0])) + 1)
         return pa.record_batch({"key": key.dictionary, "entries": [it.tobytes() for it in entries]})
 
@@ -137,22 +173,35 @@ def _packed(batches: Iterator[pa.RecordBatch], combine: np.ufunc) -> Iterator[pa
         yield pack(held)
 
 
-def _combined(rows: np.ndarray, combine: np.ufunc, by: int = 1) -> np.ndarray:
-    """One row for each value of the first ``by`` columns, in ascending order."""
-    rows = rows[np.lexsort(rows[:, :by].T[::-1])]
-    opens = np.flatnonzero(np.append(True, (rows[1:, :by] != rows[:-1, :by]).any(axis=1)))
-    return np.hstack([rows[opens, :by], combine.reduceat(rows[:, by:], opens)])
+def _combined(rows: np.ndarray, combine: np.ufunc) -> np.ndarray:
+    """One row for each key and time, in ascending order."""
+    rows = rows[np.lexsort((rows[:, 1], rows[:, 0]))]
+    opens = np.flatnonzero(np.append(True, (rows[1:, :2] != rows[:-1, :2]).any(axis=1)))
+    return np.hstack([rows[opens, :2], combine.reduceat(rows[:, 2:], opens)])
+
+
+def _follows(rows: np.ndarray) -> np.ndarray:
+    """Whether each row has the key of the row before it."""
+    return np.diff(rows[:, 0], prepend=-1) == 0
+
+
+def _by_key(rows: np.ndarray, keys: int) -> Iterator[np.ndarray]:
+    """The rows of each key in turn, without its number."""
+    bounds = np.searchsorted(rows[:, 0], np.arange(keys + 1)).tolist()
+    return (rows[start:end, 1:] for start, end in pairwise(bounds))
 
 
-def _with_context(entries: np.ndarray, first: int) -> np.ndarray:
+def _with_context(rows: np.ndarray, firsts: Sequence[int]) -> np.ndarray:
     """Each entry with the one before it, or with itself if there is none, and the first time."""
-    previous = entries[np.maximum(np.arange(len(entries)) - 1, 0)]
-    return np.hstack([entries, previous, np.full((len(entries), 1), first)])
+    previous = rows[np.arange(len(rows)) - _follows(rows), 1:]
+    return np.column_stack([rows, previous, np.take(firsts, rows[:, 0])])
 
 
 def _difference(old: np.ndarray, new: np.ndarray) -> np.ndarray:
-    """The rows that only one side has, with their weights. ``new`` has all the times of ``old``."""
-    places = np.searchsorted(new[:, 0], old[:, 0])
-    same = (new[places] == old).all(axis=1)
-    gone, come = old[~same], np.delete(new, places[same], axis=0)
-    return np.column_stack([np.vstack([gone, come]), np.repeat([-1, 1], [len(gone), len(come)])])
+    """The rows that only one side has, with their weights, in the order of key and time."""
+    rows = np.vstack([old, new])
+    order = np.lexsort((rows[:, 1], rows[:, 0]))
+    rows = rows[order]
+    differs = (rows[1:] != rows[:-1]).any(axis=1)
+    alone = np.append(True, differs) & np.append(differs, True)
+    return np.column_stack([rows, np.where(order < len(old), -1, 1)])[alone]

@@ -17,10 +17,12 @@ from pyspark.errors import StreamingQueryException
 from tallyweir.functions.time import SECOND, micros
 from tallyweir.operators.dashboard import totals_at
 from tallyweir.operators.partitions import consumer_lag
+from tallyweir.operators.series import sample_changes
 from tallyweir.sources.tables import (
     CONSUMER_COMMITS,
     INPUT_RECORDS,
     METRIC_SAMPLES,
+    RUN_SUBMISSIONS,
     TOPIC_MESSAGES,
 )
 from tallyweir.streaming import timelines
@@ -29,10 +31,10 @@ from tallyweir.streaming.alerts import ErrorAlerts
 from tallyweir.streaming.deployments import Deployment
 from tallyweir.streaming.monitor import StreamMonitor
 from tallyweir.streaming.ownership import CheckpointMismatch
-from tallyweir.streaming.routing import OutcomeCounters, route_stream
+from tallyweir.streaming.routing import MonitoredRouting, OutcomeCounters, route_stream
 from tallyweir.streaming.runner import Mode, StreamSettings, for_each_period
 from tallyweir.streaming.totals import TotalsJob
-from tests.support import event, messages, rows_of
+from tests.support import event, messages, physical_plan, rows_of
 from tests.test_stream_restarts import forget_last_commit
 from tests.test_streaming import PATIENCE, break_off
 
@@ -206,6 +208,55 @@ def test_late_rows_reach_back_over_many_pages_of_state(spark, inbox, output, set
     assert rows_of(job.serving.read()) == [("a", sum(sums), 160)]
 
 
+def test_keys_that_share_a_shard_keep_their_own_timelines(
+    spark, inbox, output, settings, monkeypatch
+):
+    for limit in ("_SHARDS", "_ENTRIES_PER_PAGE", "_ROWS_COMBINED_AT_ONCE", "_CHANGES_PER_ROW"):
+        monkeypatch.setattr(timelines, limit, 2)
+    random, topic, totals = Random(1), inbox(TOPIC_MESSAGES), Counter()
+    for users, windows in (("abcd", range(9, 20)), ("cdefg", range(19, 30)), ("aceh", range(30))):
+        events = [
+            (random.choice(users), 5 * random.choice(windows), random.randrange(-9, 9))
+            for _ in range(60)
+        ]
+        topic.deliver(messages(*[(second, event(user, value)) for user, second, value in events]))
+        for user, second, value in events:
+            totals[user, second] += value
+    job = RunningTotals(spark, output)
+    job.run(topic.stream(files_per_batch=1), settings())
+    expected, so_far = [], Counter()
+    for (user, second), total in sorted(totals.items()):
+        so_far[user] += total
+        expected.append((user, second, total, so_far[user]))
+    columns = "user_name", "window_start", "total", "running_total"
+    assert rows_of(job.history.read(), *columns) == expected
+
+
+def test_stretches_that_cancel_out_never_become_samples(table):
+    schema = (
+        "job_id string, task_id bigint, first_tick timestamp, weight bigint, "
+        "tick timestamp, success_counter bigint, error_counter bigint, "
+        "previous_tick timestamp, previous_success_counter bigint, previous_error_counter bigint"
+    )
+    entries = [(5 * n, n + 1, 0) for n in range(10)]
+    rows = [("run", 0, 0, 1, *a, *b) for a, b in zip(entries, [(None,) * 3, *entries])]
+    changes = sample_changes(table(schema, rows)).where("metric = 'success_counter'")
+    held = [(5 * n, min(n + 1, 10), 1) for n in range(13)]
+    assert rows_of(changes, "sample_ts", "sample_value", "weight") == [*held, (65, None, 1)]
+
+
+def test_the_panel_shuffles_the_stored_samples_once(spark, inbox, table, output, settings):
+    records, job = inbox(INPUT_RECORDS), MonitoredRouting(spark, output)
+    # The second record moves the end of the task's life to an earlier time.
+    for record in ((0, "run", 0, 30, "good"), (1, "run", 0, 0, "good")):
+        records.deliver([record])
+    job.run(records.stream(files_per_batch=1), table(RUN_SUBMISSIONS, []), settings())
+    panel = job.panel()
+    assert physical_plan(panel).count("Exchange hashpartitioning(metric") == 1
+    expected = [(second, 1 + (second >= 30)) for second in range(0, 65, 5)]
+    assert rows_of(panel, "step_ts", "success_total") == expected
+
+
 KEYED = {
     RunningTotals: (TOPIC_MESSAGES, lambda key, n, value: message(0, n, 5 * n, event(key, value))),
     ErrorAlerts: (METRIC_SAMPLES, lambda key, *sample: ("error_counter", "east", key, 0, *sample)),
