@@ -3,8 +3,8 @@
 Every key has a timeline in Spark's state store: one entry of integers per instant. A batch touches
 only its own keys, and of each only the newest page of entries, unless rows are late; then it goes
 back as far as that key's earliest new row. So nothing is dropped, and what a batch reads does not
-grow with the history. Tasks combine their rows per key and instant before the shuffle, so even the
-busiest key sends no more than one entry per instant and task.
+grow with the history. Tasks combine their rows per key and instant before the shuffle, a bounded
+chunk at a time, so even the busiest key sends no more than one entry per instant and chunk.
 
 A call from Spark into Python costs more than a short timeline does, so keys are dealt into shards
 by a hash and one call serves all keys that a batch has in a shard.
@@ -27,7 +27,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The state is stored by shard, so a checkpoint can be resumed only with the same number.
 _SHARDS = 4096
 _ENTRIES_PER_PAGE = 32
-_ROWS_COMBINED_AT_ONCE = 1 << 20
+# A Python worker needs a few hundred bytes for each of these rows, and keeps them when it is idle.
+_ROWS_COMBINED_AT_ONCE = 1 << 16
 _CHANGES_PER_ROW = 1 << 12
 
 
@@ -153,15 +154,15 @@ class _Timelines(StatefulProcessor):
 
 
 def _packed(batches: Iterator[pa.RecordBatch], combine: np.ufunc) -> Iterator[pa.RecordBatch]:
-    """One row per key with its combined entries, for every million rows of a task."""
+    """One row per key with its combined entries, for every chunk of a task's rows."""
 
     def pack(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         key, *numbers = pa.Table.from_batches(held).columns
         key = key.combine_chunks().dictionary_encode()
         rows = np.column_stack([column.to_numpy() for column in (key.indices, *numbers)])
         rows = _combined(rows, combine)
-        entries = np.split(rows[:, 1:], np.flatnonzero(np.diff(rows[:, 0])) + 1)
-        return pa.record_batch({"key": key.dictionary, "entries": [it.tobytes() for it in entries]})
+        entries = [it.tobytes() for it in _by_key(rows, len(key.dictionary))]
+        return pa.record_batch({"key": key.dictionary, "entries": entries})
 
     held = []
     for batch in filter(len, batches):

@@ -5,12 +5,15 @@ The broken payloads here are made up for the tests.
 
 import shutil
 import time
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
 from datetime import timedelta
 from itertools import accumulate
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -232,6 +235,29 @@ def test_keys_that_share_a_shard_keep_their_own_timelines(
     assert rows_of(job.history.read(), *columns) == expected
 
 
+def test_a_longer_task_needs_no_more_memory_to_combine_its_rows():
+    def peak(batches: int) -> int:
+        numbers = (np.arange(10_000 * n, 10_000 * (n + 1)) for n in range(batches))
+        rows = (
+            pa.record_batch({"key": (it % 100).astype(str), "time": it, "events": np.ones_like(it)})
+            for it in numbers
+        )
+        tracemalloc.start()
+        try:
+            events = sum(
+                np.frombuffer(entries, np.int64)[1::2].sum()
+                for packed in timelines._packed(rows, np.add)
+                for entries in packed["entries"].to_pylist()
+            )
+            assert events == 10_000 * batches
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    short = peak(20)
+    assert peak(200) < 1.2 * short
+
+
 def test_stretches_that_cancel_out_never_become_samples(table):
     schema = (
         "job_id string, task_id bigint, first_tick timestamp, weight bigint, "
