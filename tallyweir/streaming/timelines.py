@@ -7,11 +7,13 @@ grow with the history. Tasks combine their rows per key and instant before the s
 chunk at a time, so even the busiest key sends no more than one entry per instant and chunk.
 
 A call from Spark into Python costs more than a short timeline does, so keys are dealt into shards
-by a hash and one call serves all keys that a batch has in a shard.
+by a hash and one call serves all keys that a batch has in a shard. So does a call from Python to
+the state store, so the newest entries of a shard's keys are stored in groups of bounded size.
 """
 
 import sys
 from collections.abc import Iterator, Sequence
+from hashlib import sha256
 from itertools import pairwise
 
 import numpy as np
@@ -27,6 +29,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The state is stored by shard, so a checkpoint can be resumed only with the same number.
 _SHARDS = 4096
 _ENTRIES_PER_PAGE = 32
+_HEADS_PER_GROUP = 128
 # A Python worker needs a few hundred bytes for each of these rows, and keeps them when it is idle.
 _ROWS_COMBINED_AT_ONCE = 1 << 16
 _CHANGES_PER_ROW = 1 << 12
@@ -74,6 +77,9 @@ def timeline_changes(
 class _Timelines(StatefulProcessor):
     """A key's head holds its newest entries and counts the full ``pages`` before them.
 
+    A group has the heads of the keys whose digests start with its prefix. One that gets too large
+    hands them on to longer prefixes and stays behind, empty.
+
     The keys of a shard are worked on together: a row of an array is a key's number and an entry.
     """
 
@@ -81,19 +87,22 @@ class _Timelines(StatefulProcessor):
         self._width, self._combine = width, combine
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        head = "pages bigint, first bigint, entries binary"
-        self._heads = handle.getMapState("heads", "name string", head)
+        heads = "pages array<bigint>, firsts array<bigint>, entries array<binary>"
+        self._groups = handle.getMapState("heads", "prefix string", f"names array<string>, {heads}")
         self._pages = handle.getMapState("pages", "name string, page bigint", "entries binary")
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
         names, new = self._gathered(rows)
         earliest = new[~_follows(new), 1].tolist()
-        has_state = self._heads.exists()
-        pages, firsts, opened = zip(*[self._opened(*it, has_state) for it in zip(names, earliest)])
+        groups = dict(self._groups_of(names))
+        heads = {name: head for group in groups.values() for name, head in group.items()}
+        pages, firsts, opened = zip(*map(self._opened, names, map(heads.get, names), earliest))
         old = self._numbered(range(len(names)), opened)
         merged, new_firsts = self._merged(old, new), np.minimum(firsts, earliest)
-        for timeline in zip(names, pages, new_firsts.tolist(), _by_key(merged, len(names))):
-            self._store(*timeline)
+        for name, *timeline in zip(names, pages, new_firsts.tolist(), _by_key(merged, len(names))):
+            heads[name] = self._store_pages(name, *timeline)
+        for prefix, group in groups.items():
+            self._store_group(prefix, list(group), heads)
 
         changes = _difference(_with_context(old, firsts), _with_context(merged, new_firsts))
         for name, own in zip(names, _by_key(changes, len(names))):
@@ -117,23 +126,41 @@ class _Timelines(StatefulProcessor):
                 owners, parts, waiting = [], [], 0
         return list(numbers), combined()
 
-    def _opened(self, name: str, since: int, has_state: bool) -> tuple[int, int, bytes]:
+    def _groups_of(self, names: list[str], prefix: str = "") -> Iterator[tuple[str, dict]]:
+        """The prefix and all heads of each group with one of these keys. A new key has no head."""
+        stored = self._groups.getValue((prefix,)) or ()
+        if stored and not stored[0]:
+            for longer, part in _by_longer_prefix(names, prefix).items():
+                yield from self._groups_of(part, longer)
+        else:
+            yield prefix, dict.fromkeys(names) | {name: head for name, *head in zip(*stored)}
+
+    def _store_group(self, prefix: str, names: list[str], heads: dict[str, Sequence]) -> None:
+        if len(names) > _HEADS_PER_GROUP:
+            for longer, part in _by_longer_prefix(names, prefix).items():
+                self._store_group(longer, part, heads)
+            names = []
+        fields = [[heads[name][n] for name in names] for n in range(3)]
+        self._groups.updateValue((prefix,), (names, *fields))
+
+    def _opened(self, name: str, head: Sequence | None, since: int) -> tuple[int, int, bytes]:
         """How many of a key's pages stay shut, its first time, and the entries after those pages.
 
         They go back to an entry before ``since``. It stays as it is, and stands for all before it.
         """
-        pages, first, *opened = (has_state and self._heads.getValue((name,))) or (0, since, b"")
+        pages, first, *opened = head or (0, since, b"")
         while pages and np.frombuffer(opened[-1], np.int64)[0] >= since:
             pages -= 1
             opened.append(self._pages.getValue((name, pages))[0])
         return pages, first, b"".join(opened[::-1])
 
-    def _store(self, name: str, pages: int, first: int, entries: np.ndarray) -> None:
+    def _store_pages(self, name: str, pages: int, first: int, entries: np.ndarray) -> tuple:
+        """Store the full pages of these entries, and return the key's new head."""
         starts = range(0, len(entries), _ENTRIES_PER_PAGE)
         *full, head = (entries[start : start + _ENTRIES_PER_PAGE].tobytes() for start in starts)
         for page, packed in enumerate(full, pages):
             self._pages.updateValue((name, page), (packed,))
-        self._heads.updateValue((name,), (pages + len(full), first, head))
+        return pages + len(full), first, head
 
     def _merged(self, old: np.ndarray, new: np.ndarray) -> np.ndarray:
         rows = np.vstack([old, new])
@@ -174,6 +201,14 @@ def _packed(batches: Iterator[pa.RecordBatch], combine: np.ufunc) -> Iterator[pa
         yield pack(held)
 
 
+def _by_longer_prefix(names: list[str], prefix: str) -> dict[str, list[str]]:
+    """The keys by the prefix of their digest that has one digit more."""
+    parts = {}
+    for name in names:
+        parts.setdefault(sha256(name.encode()).hexdigest()[: len(prefix) + 1], []).append(name)
+    return parts
+
+
 def _combined(rows: np.ndarray, combine: np.ufunc) -> np.ndarray:
     """One row for each key and time, in ascending order."""
     rows = rows[np.lexsort((rows[:, 1], rows[:, 0]))]

@@ -11,11 +11,13 @@ from dataclasses import replace
 from datetime import timedelta
 from itertools import accumulate
 from random import Random
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import Row
 
 from tallyweir.functions.time import SECOND, micros
 from tallyweir.operators.dashboard import totals_at
@@ -216,6 +218,7 @@ def test_keys_that_share_a_shard_keep_their_own_timelines(
 ):
     for limit in ("_SHARDS", "_ENTRIES_PER_PAGE", "_ROWS_COMBINED_AT_ONCE", "_CHANGES_PER_ROW"):
         monkeypatch.setattr(timelines, limit, 2)
+    monkeypatch.setattr(timelines, "_HEADS_PER_GROUP", 2)
     random, topic, totals = Random(1), inbox(TOPIC_MESSAGES), Counter()
     for users, windows in (("abcd", range(9, 20)), ("cdefg", range(19, 30)), ("aceh", range(30))):
         events = [
@@ -258,6 +261,33 @@ def test_a_longer_task_needs_no_more_memory_to_combine_its_rows():
     assert peak(200) < 1.2 * short
 
 
+def test_many_keys_share_a_call_to_the_state_and_one_key_reads_little():
+    sizes = []
+
+    class State(dict):
+        def getValue(self, key):
+            sizes.append(len(repr(self.get(key))))
+            return self.get(key)
+
+        def updateValue(self, key, value):
+            sizes.append(len(repr(value)))
+            self[key] = value
+
+    def newest_totals(keys, instant: int) -> list[int]:
+        sizes.clear()
+        rows = [Row(key=str(key), entries=np.int64([instant, key]).tobytes()) for key in keys]
+        return [row.numbers[1] for row in processor.handleInputRows((0,), iter(rows), None)]
+
+    processor = timelines._Timelines(2, np.add)
+    processor.init(SimpleNamespace(getMapState=lambda *schema: State()))
+    for batch, count in enumerate((100, 1000, 10_000)):
+        expected = [key * (batch + 1 - (key >= 100) - (key >= 1000)) for key in range(count)]
+        assert newest_totals(range(count), batch) == expected
+        assert len(sizes) < count / 20
+    assert newest_totals([7], 3) == [28]
+    assert len(sizes) <= 4 and sum(sizes) < 20_000
+
+
 def test_stretches_that_cancel_out_never_become_samples(table):
     schema = (
         "job_id string, task_id bigint, first_tick timestamp, weight bigint, "
