@@ -15,6 +15,9 @@ from tallyweir.workspace import materialize
 _OFFSETS_PER_BLOCK = 1_000_000
 _BY_OFFSET = Ordering(["partition_no"], "offset_no", _OFFSETS_PER_BLOCK)
 _BY_ARRIVAL = Ordering(["partition_no"], "arrived_ts", MINUTE)
+# A message is compared with every commit in its block, so these blocks span few commits.
+_OFFSET_STRETCHES = Ordering(["partition_no"], "offset_no", 10_000)
+_ARRIVAL_STRETCHES = Ordering(["partition_no"], "arrived_ts", 10 * MINUTE)
 
 
 def partition_skew(messages: DataFrame) -> DataFrame:
@@ -87,6 +90,24 @@ def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def between_commits(commits: DataFrame, messages: DataFrame) -> DataFrame:
+    """Fewer rows than ``messages`` that give these commits the same :func:`consumer_lag`.
+
+    Lag depends only on a greatest offset and an earliest arrival. So one row with those two can
+    stand for all messages that lie on the same side of every commit, in time and in offsets.
+    """
+    times = commits.selectExpr("partition_no", "committed_ts AS arrived_ts")
+    offsets = commits.selectExpr("partition_no", "next_offset - 1 AS offset_no")
+    rows = messages.select("partition_no", "offset_no", "arrived_ts")
+    rows = _with_stretch(rows, times, _ARRIVAL_STRETCHES)
+    rows = _with_stretch(rows, offsets, _OFFSET_STRETCHES)
+    return (
+        rows.groupBy(rows.drop("offset_no", "arrived_ts").columns)
+        .agg(F.max("offset_no").alias("offset_no"), F.min("arrived_ts").alias("arrived_ts"))
+        .select("partition_no", "offset_no", "arrived_ts")
+    )
+
+
 def consumer_rewinds(commits: DataFrame) -> DataFrame:
     """The commits with which a group moved backward, and the offsets that it reads ``again``.
 
@@ -109,3 +130,21 @@ def consumer_rewinds(commits: DataFrame) -> DataFrame:
             "from_offset - to_offset AS again",
         )
     )
+
+
+def _with_stretch(rows: DataFrame, ends: DataFrame, ordering: Ordering) -> DataFrame:
+    """Add each row's block and the first of the ``ends`` in it that is not before the row."""
+    position, block = ordering.position, ordering.block_column
+    stretches = ordering.cut(ends).select(
+        F.col("partition_no").alias("_partition"),
+        F.col(block).alias("_block"),
+        F.lag(position).over(ordering.within_block()).alias("_after"),
+        F.col(position).alias(f"_{position}_end"),
+    )
+    is_inside = F.expr(
+        f"partition_no = _partition AND {block} = _block "
+        f"AND (_after IS NULL OR {position} > _after) AND {position} <= _{position}_end"
+    )
+    stretches = stretches.where(f"NOT _after <=> _{position}_end")
+    joined = ordering.cut(rows).join(stretches, is_inside, "left")
+    return joined.drop("_partition", "_block", "_after")

@@ -22,14 +22,19 @@ class StagedFiles:
     def __init__(self, spark: SparkSession, location: str, name: str):
         self._files, self._location, self._name = FileSystem(spark, location), location, name
         self._draft = f"{name}-{uuid.uuid4().hex}"
-        self._record = f"{location}/_staging/{name}{_COMMITTED}"
         self._moved: list[str] = []
         self.folder = f"{location}/_staging/{self._draft}"
 
+    @property
+    def _record(self) -> str:
+        return f"{self._location}/_staging/{self._name}{_COMMITTED}"
+
     def is_committed(self) -> bool:
         return self._files.exists(self._record)
 
-    def commit(self) -> None:
+    def commit(self, name: str | None = None) -> None:
+        """``name`` takes the place of the first one, if it depends on what was written."""
+        self._name = name or self._name
         self._files.publish_text(self._record, self._draft)
         self.finish()
         self._files.remove_folder(self.folder)

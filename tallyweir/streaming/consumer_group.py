@@ -7,10 +7,11 @@ has no "newest offsets" to start from. A group supplies both. All of it is one r
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyweir.operators.partitions import consumer_lag
+from tallyweir.operators.partitions import between_commits, consumer_lag
 from tallyweir.sinks.deltas import add_part
 from tallyweir.sinks.table import Load, Table
 from tallyweir.sources.tables import CONSUMER_COMMITS
+from tallyweir.workspace import materialize
 
 _SCHEMA = f"{CONSUMER_COMMITS.schema}, commit_no bigint, messages bigint, counter_sum bigint"
 # A group has a single writer, so a reader can ask how far it is without knowing the query's id.
@@ -81,8 +82,11 @@ class ConsumerGroup:
 
     def lag(self, messages: DataFrame) -> DataFrame:
         """The commits, each with how far it was behind the topic ``messages`` at its time."""
-        commits, key = self.commits(), ["group_name", "partition_no", "committed_ts", "next_offset"]
-        return commits.join(consumer_lag(commits.select(key), messages), key)
+        # The commits lie in many small files, and every step below looks at them.
+        commits = materialize(self.commits(), "commits")
+        key = ["group_name", "partition_no", "committed_ts", "next_offset"]
+        lag = consumer_lag(commits.select(key), between_commits(commits, messages))
+        return commits.join(lag, key)
 
     def current_lag(self, messages: DataFrame) -> DataFrame:
         """How far the last commit is behind each partition, at the newest arrival in the topic.

@@ -8,9 +8,11 @@ All deployments of a job publish to the same three folders::
 """
 
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,7 +23,7 @@ from tallyweir.session import no_rows
 from tallyweir.sinks.deltas import PartialResults
 from tallyweir.sinks.parquet import read_if_present, store
 from tallyweir.sinks.staging import StagedFiles, committed_names
-from tallyweir.sources.increments import time_span
+from tallyweir.sources.increments import TimeSpan, span_bounds, time_span
 
 PUBLISHED_SCHEMA = (
     "window_start timestamp, user_name string, total bigint, events bigint, json_line string, "
@@ -42,6 +44,8 @@ class Publisher:
         self._spark, self._totals, self._output = totals.parts.spark, totals, output
         self._window, self._deployment = micros(window), deployment
         self._revision, self._newest = 0, EARLIEST
+        # The last revision whose changes are known, and the first window that they may concern.
+        self._followed, self._changed_from = 0, LATEST
         self._quiet_calls = 0
 
     def resume(self) -> None:
@@ -50,25 +54,55 @@ class Publisher:
         own = [(int(name[1]), int(name[2])) for name in names if name[0] == str(self._deployment)]
         if own:
             self._revision, self._newest = max(own)
-            self._files(self._revision, self._newest).finish()
+            StagedFiles(self._spark, self._output, self._name(*max(own))).finish()
+        self._followed, self._changed_from = self._revision, LATEST
+
+    @contextmanager
+    def adding(self, first: int) -> Iterator[None]:
+        """Enclose a write to the totals of events from ``first`` on, in epoch microseconds.
+
+        While all writes are announced like this, publishing need not search for what they changed.
+        """
+        is_in_step = self._totals.parts.version() == self._followed
+        yield
+        if is_in_step:
+            self._followed = self._totals.parts.version()
+            self._changed_from = min(self._changed_from, first - first % self._window)
 
     def publish(self, now: int) -> None:
         """Publish what is new in the windows that have ended by ``now``, in epoch microseconds."""
-        revision = self._totals.parts.version()
+        revision, last_ended = self._totals.parts.version(), max(now - self._window, self._newest)
         is_open = F.expr(f"window_start > timestamp_micros({self._newest})")
         is_due = is_open | (F.col("revision") > self._revision)
-        has_ended = F.unix_micros("window_start") <= max(now - self._window, self._newest)
         waiting = self._totals.parts.read().where(is_due)
-        span = time_span(waiting.where(has_ended), "window_start")
-        if span is None:
+        if revision == self._followed and self._changed_from <= last_ended:
+            span = TimeSpan(min(self._changed_from, self._newest + 1), last_ended)
+        else:
+            has_ended = F.unix_micros("window_start") <= last_ended
+            span = time_span(waiting.where(has_ended), "window_start")
+
+        if span and self._write(span.covers("window_start") & is_due, is_open, revision):
+            self._quiet_calls = 0
+        else:
             self._quiet_calls = self._quiet_calls + 1 if waiting.isEmpty() else 0
-            return
+        # Whatever still waits is in windows after the newest published one.
+        self._followed, self._changed_from = revision, LATEST
 
+    def await_silence(self, query: StreamingQuery, patience: timedelta) -> None:
+        """Wait until a live wall-clock query has read all its input and published those windows."""
+        deadline, self._quiet_calls = time.monotonic() + patience.total_seconds(), 0
+        # The first quiet batch may have looked for input before this call.
+        while self._quiet_calls < 2 and not query.awaitTermination(0.1):
+            if time.monotonic() > deadline:
+                raise TimeoutError(f"Windows are still open after {patience}")
+
+    def _write(self, is_due: Column, is_open: Column, revision: int) -> bool:
+        """Publish the totals that are due, and tell whether there were any."""
         user, total = F.col("user_name"), F.col("total")
         line = F.when(is_open, total_as_json(user, total)).otherwise(
             correction_as_json(F.col("window_start"), user, total)
         )
-        due = self._totals.read().where(span.covers("window_start") & is_due)
+        due = self._totals.read().where(is_due)
         due = due.select(
             "window_start",
             "user_name",
@@ -79,27 +113,27 @@ class Publisher:
             F.lit(self._deployment).alias("deployment_no"),
             "revision",
         )
-        newest = max(span.last, self._newest)
-        files = self._files(revision, newest)
-        stored = store(due, f"{files.folder}/published")
+        files = StagedFiles(self._spark, self._output, self._name(revision, self._newest))
+        seen = Observation()
+        bounds = [it.alias(name) for name, it in span_bounds("window_start").items()]
+        stored = store(due.observe(seen, *bounds), f"{files.folder}/published")
+        span = TimeSpan(**seen.get)
+        if span.first is None:
+            files.withdraw()
+            return False
+
         if span.last > self._newest:
             stored.where("NOT is_correction").select("json_line").write.text(f"{files.folder}/json")
         if span.first <= self._newest:
             corrections = stored.where("is_correction").select("json_line")
             corrections.write.text(f"{files.folder}/corrections")
-        files.commit()
-        self._revision, self._newest, self._quiet_calls = revision, newest, 0
-
-    def await_silence(self, query: StreamingQuery, patience: timedelta) -> None:
-        """Wait until a live wall-clock query has read all its input and published those windows."""
-        deadline, self._quiet_calls = time.monotonic() + patience.total_seconds(), 0
-        # The first quiet batch may have looked for input before this call.
-        while self._quiet_calls < 2 and not query.awaitTermination(0.1):
-            if time.monotonic() > deadline:
-                raise TimeoutError(f"Windows are still open after {patience}")
+        newest = max(span.last, self._newest)
+        files.commit(self._name(revision, newest))
+        self._revision, self._newest = revision, newest
+        return True
 
-    def _files(self, revision: int, newest: int) -> StagedFiles:
-        return StagedFiles(self._spark, self._output, f"{self._deployment}_{revision}_{newest}")
+    def _name(self, revision: int, newest: int) -> str:
+        return f"{self._deployment}_{revision}_{newest}"
 
 
 def publications(spark: SparkSession, output: str) -> DataFrame:

@@ -91,7 +91,8 @@ class _PublishingJob(ABC):
             nonlocal now
             now = max(now, last - micros(settings.delay))
             if counted:
-                self._add(batch.where("reason IS NOT NULL"), load, TimeSpan(first, last))
+                with self.publisher.adding(first):
+                    self._add(batch.where("reason IS NOT NULL"), load, TimeSpan(first, last))
             if settings.mode is Mode.LIVE:
                 self.publisher.publish(now)
 
@@ -102,7 +103,9 @@ class _PublishingJob(ABC):
         )
         own_settings = settings.for_stage(f"totals-{self._deployment}")
         measures = {**span_bounds("arrived_ts"), "counted": F.count("reason")}
-        query = for_each_measured_batch(rows, self._sums.parts.path, own_settings, handle, measures)
+        query = for_each_measured_batch(
+            rows, self._sums.parts.path, own_settings, handle, measures, split_by="reason"
+        )
         if settings.mode is not Mode.LIVE:
             self.publisher.publish(publishing.LATEST if settings.mode is Mode.DRAIN else now)
         return query
