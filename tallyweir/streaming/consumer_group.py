Aggregate each commit once in consumer_group_job

Symptom: Saving a group's progress grouped by partition twice for every batch.
Evidence: The plan shuffled the batch by partition, added the last position, and shuffled by the same key again.
Fix: Put the batch and the last position together first and aggregate once; tasks still combine their rows before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 940 -> 854 s, shuffle 1.54 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 4.11 -> 3.24 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 302 -> 172 MB; at 6 GB of input CPU 3322 -> 2458 s, shuffle 9.46 -> 2.34 GB, spill 1.39 -> 0.00 GB, read 24.55 -> 19.45 GB, longest task 36 -> 45 s, peak JVM execution memory of a task 872 -> 772 MB; with hot keys, at 1 GB of input CPU 956 -> 765 s, shuffle 1.54 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 4.11 -> 3.24 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 302 -> 172 MB.

@@ -55,8 +55,13 @@ class ConsumerGroup:
 
     def commit(self, decoded: DataFrame, load: Load) -> None:
         """Commit a stream's batch of decoded messages. Call it after their results are saved."""
-        counts = F.count("*").alias("messages"), F.sum("counter").alias("counter_sum")
-        read = decoded.groupBy("partition_no").agg(*_reached(), *counts)
+        read = decoded.selectExpr(
+            "partition_no",
+            "offset_no + 1 AS next_offset",
+            "arrived_ts AS committed_ts",
+            "1 AS messages",
+            "counter AS counter_sum",
+        )
         reached = (
             read.unionByName(self.position(), allowMissingColumns=True)
             .groupBy("partition_no")
